@@ -31,12 +31,6 @@ def enriched_views(spark: SparkSession, location: str) -> DataFrame:
     return engagement.enrich_views(*read_inputs(spark, location, *_VIEWS_AND_CATALOG))
 
 
-def enriched_views_deduplicated(spark: SparkSession, location: str) -> DataFrame:
-    """Every viewing record exactly once, with its genres and highlight titles."""
-    tables = read_inputs(spark, location, *_VIEWS_AND_CATALOG)
-    return engagement.enrich_views(*tables, engagement.CORRECTED_METRICS)
-
-
 def engagement_windows(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Twelve viewing metrics per user for each of five look-back windows."""
     tables = read_inputs(spark, location, *_VIEWS_AND_CATALOG)

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewmill.functions.dates import month_end
 from viewmill.operators.frames import stack
 from viewmill.sources.inputs import read_declared
 from viewmill.sources.tables import replace_table
@@ -36,3 +37,13 @@ def read_markets(
 def load_markets(spark: SparkSession, sources: Mapping[str, str], table: str) -> None:
     """Replace ``table`` by the tracker rows of all markets. A rerun leaves the same table."""
     replace_table(read_markets(spark, sources), table)
+
+
+def monthly_volume(tracker_views: DataFrame) -> DataFrame:
+    """Rows and distinct ids per market and month, to check a load against its sources."""
+    return tracker_views.groupBy("market", month_end("event_time").alias("month_end")).agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("user_id").alias("users"),
+        F.count_distinct("device_id").alias("devices"),
+        F.count_distinct("distinct_id").alias("distinct_ids"),
+    )
