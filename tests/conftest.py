@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.variants import write_empty, write_hostile
 from viewmill.operators.skew import HOT_KEY_ROWS
 from viewmill.session import build_session
 
@@ -38,6 +39,18 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def hostile(data_root, tmp_path_factory):
+    """A folder of inputs with nulls, copies and hot keys."""
+    return write_hostile(data_root / "sf0.001", tmp_path_factory.mktemp("hostile"))
+
+
+@pytest.fixture(scope="session")
+def empty(data_root, tmp_path_factory):
+    """A folder of inputs without rows."""
+    return write_empty(data_root / "sf0.001", tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def low_hot_key_threshold(spark):
     """Treat every key with a handful of rows as hot, so that the splitting code runs."""

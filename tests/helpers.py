@@ -6,6 +6,7 @@ from datetime import date, datetime
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -41,7 +42,7 @@ def arrow_table(schema, rows):
 
 def frame(spark, schema, rows):
     """A DataFrame under a schema, or under that of the input table so named."""
-    return spark.createDataFrame(arrow_table(schema, rows))
+    return spark.createDataFrame(arrow_table(schema, rows), INPUT_SCHEMAS.get(schema, schema))
 
 
 def consent_rows(messages, first_seq=1):
@@ -50,6 +51,33 @@ def consent_rows(messages, first_seq=1):
     return list(enumerate(texts, start=first_seq))
 
 
+def failing(rows, condition):
+    """The same rows, except that computing one that meets the condition fails the task."""
+    return rows.where(F.assert_true(~condition, F.lit("made-up failure")).isNull())
+
+
+def stop_once(table, method, at_batch=None, afterwards=False):
+    """Make a table's next write, or that of a given batch, raise before or after it is done."""
+    write = getattr(table, method)
+
+    def stopping(number, *arguments):
+        if at_batch not in (None, number):
+            return write(number, *arguments)
+        setattr(table, method, write)
+        if afterwards:
+            write(number, *arguments)
+        raise RuntimeError("made-up stop")
+
+    setattr(table, method, stopping)
+
+
+def files_in(folder):
+    """The files below a folder with their modification times."""
+    files = {file: file.stat().st_mtime_ns for file in folder.rglob("*") if file.is_file()}
+    assert files
+    return files
+
+
 def rows_of(result, *columns):
     """A DataFrame's rows, or some of their columns, as sorted tuples."""
     chosen = result.select(*columns) if columns else result

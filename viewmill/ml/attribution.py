@@ -1,6 +1,16 @@
-"""Guessing which account made an anonymous event on a device that several accounts share."""
+"""Guessing which account made an anonymous event on a device that several accounts share.
 
-from pyspark.sql import Column, DataFrame
+The evidence is sittings: an account being signed in during one four-hour slot of one day. A moment
+lies in five nested blocks of a device's time: all time, its quarter, its month, that slot of the
+day throughout the month, and the one sitting. An account's chance in a block is its share of the
+block's sittings, drawn towards its chance in the enclosing block (hierarchical Dirichlet smoothing;
+MacKay and Peto, 1995). How strongly is learned, so a kind of block that predicts nothing is ignored.
+
+The likeliest account in a block either has a sitting in it or is the likeliest in the enclosing
+block. So only each block's leader is kept, and events are never paired with all accounts.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewmill.operators.skew import salted_join
@@ -8,63 +18,61 @@ from viewmill.plans.identity.stitching import DEVICE
 from viewmill.sources.scratch import materialize
 
 _HOURS_PER_SLOT = 4
-_SLOTS = 2 * 24 // _HOURS_PER_SLOT
+_LEVELS = range(5)
 
-# How much an account's events count for a week that lies one week further from them.
-_WEEKLY_DECAY = 0.5
+# The weights that are tried for the enclosing block, counted in sittings.
+_STRENGTHS = (0.25, 0.5, 1.0, 2.0, 4.0, 8.0, 16.0, 64.0)
 
+# A sitting cannot be left out of itself, so its weight is set: who is there then is the likeliest.
+_SITTING_STRENGTH = 0.25
 
-def learn_habits(tracker_views: DataFrame) -> DataFrame:
-    """Per device and account, its signed-in events by week and by time slot.
 
-    A slot is a four-hour part of a weekday or of a weekend day. Both lists are bounded by the
-    calendar, however many events there are.
-    """
-    signed_in = _in_context(tracker_views).dropna(subset=["user_id", "device_id"])
-    slots = [f"slot_{slot}" for slot in range(_SLOTS)]
-    weekly = signed_in.groupBy(*DEVICE, F.col("user_id").alias("account"), "week").agg(
-        F.count("*").alias("events"),
-        *[F.count_if(F.col("slot") == slot).alias(name) for slot, name in enumerate(slots)],
-    )
-    return weekly.groupBy(*DEVICE, "account").agg(
-        F.sum("events").alias("events"),
-        F.collect_list(F.struct("week", "events")).alias("by_week"),
-        F.array(*map(F.sum, slots)).alias("by_slot"),
+def learn_habits(tracker_views: DataFrame) -> DataFrame:
+    """For each block of each shared device's time, its likeliest account and that one's chance."""
+    counts = materialize(_sitting_counts(tracker_views))
+    chance, blocks = 1 / F.col("candidates"), []
+    for level, strength in zip(_LEVELS, _learn_strengths(counts)):
+        chance = _smoothed(level, strength, chance)
+        inherited = strength / (F.col(f"all_{level}") + strength)
+        blocks.append(F.struct(_block(level), chance.alias("chance"), inherited.alias("inherited")))
+    return (
+        counts.select(*DEVICE, "candidates", "account", F.inline(F.array(*blocks)))
+        .groupBy(*DEVICE, "block", "candidates", "inherited")
+        .agg(
+            F.min_by("account", F.struct(-F.col("chance"), "account")).alias("account"),
+            F.max("chance").alias("chance"),
+        )
     )
 
 
 def attribute_events(events: DataFrame, habits: DataFrame) -> DataFrame:
-    """The events on shared devices, each with the account that most likely made it.
+    """The events on shared devices, each with the likeliest of its device's ``candidates``.
 
-    This is naive Bayes. An account's weight is its activity on the device around the event's week,
-    times the smoothed share of its events in the event's slot; for an event without a time it is
-    its number of events. ``probability`` is the winner's share of the weights of all
-    ``candidates``. Accounts are weighed once per week and slot, not once per event.
+    That account is ``attributed_user_id`` and its chance is ``probability``. An event without a
+    time goes to the account with most sittings.
     """
-    placed = _in_context(events).withColumn("context", F.struct("week", "slot"))
-    contexts = placed.select(*DEVICE, "context").distinct()
-    week, slot = F.col("context.week"), F.col("context.slot")
 
-    def add_week(total: Column, seen: Column) -> Column:
-        weeks_apart = F.abs(F.datediff(week, seen["week"])) / 7
-        return total + F.coalesce(seen["events"] * F.pow(_WEEKLY_DECAY, weeks_apart), F.lit(0))
+    def narrow(outer: Column, block: Column) -> Column:
+        kept = outer.withField("chance", outer["chance"] * block["inherited"])
+        return F.when(kept["chance"] > block["chance"], kept).otherwise(block)
 
-    nearby = F.aggregate(F.array_sort("by_week"), F.col("events") / 1000, add_week)
-    in_slot = (F.col("by_slot")[slot] + 1) / (F.col("events") + _SLOTS)
-    weight = F.col("weight")
+    placed = events.withColumn("moment", _moment())
+    leader = F.struct(F.size("block").alias("level"), "account", "chance", "inherited")
     choices = (
-        salted_join(materialize(habits), contexts, DEVICE, fans_out=True)
-        .withColumn("weight", F.coalesce(nearby * in_slot, "events"))
-        .groupBy(*DEVICE, "context")
-        .agg(
-            F.min_by("account", F.struct(-weight, "account")).alias("attributed_user_id"),
-            (F.max(weight) / F.sum(weight)).alias("probability"),
-            F.count("*").alias("candidates"),
-        )
-        .where(F.col("candidates") > 1)
+        placed.select(*DEVICE, "moment")
+        .distinct()
+        .withColumn("block", F.explode(F.array_distinct(F.array(*map(_block, _LEVELS)))))
+        .join(habits, [*DEVICE, "block"])
+        .groupBy(*DEVICE, "moment", "candidates")
+        .agg(F.array_sort(F.collect_list(leader)).alias("leaders"))
+        .withColumn("choice", F.aggregate("leaders", F.col("leaders")[0], narrow))
+    )
+    return salted_join(placed, choices, [*DEVICE, "moment"]).select(
+        *events.columns,
+        F.col("choice.account").alias("attributed_user_id"),
+        F.col("choice.chance").alias("probability"),
+        "candidates",
     )
-    attributed = salted_join(placed, choices, [*DEVICE, "context"])
-    return attributed.select(*events.columns, "attributed_user_id", "probability", "candidates")
 
 
 def attribute_anonymous_events(tracker_views: DataFrame) -> DataFrame:
@@ -74,8 +82,48 @@ def attribute_anonymous_events(tracker_views: DataFrame) -> DataFrame:
     return attribute_events(events, learn_habits(tracker_views))
 
 
-def _in_context(events: DataFrame) -> DataFrame:
+def _moment() -> Column:
+    """An event's [quarter, month, slot, day]; empty if its time is unknown."""
     day = F.col("event_time").cast("date")
-    hour = F.hour("event_time") + F.when(F.weekday(day) >= 5, 24).otherwise(0)
-    slot = F.floor(hour / _HOURS_PER_SLOT).cast("int")
-    return events.withColumns({"week": F.trunc(day, "week"), "slot": slot})
+    slot = F.floor(F.hour("event_time") / _HOURS_PER_SLOT)
+    return F.array_compact(F.array(F.year(day) * 4 + F.quarter(day), F.month(day), slot, F.day(day)))
+
+
+def _block(level: int) -> Column:
+    return F.slice("moment", 1, level).alias("block")
+
+
+def _sitting_counts(tracker_views: DataFrame) -> DataFrame:
+    """Each sitting on a shared device, with its account's and all sittings in each of its blocks."""
+    signed_in = tracker_views.dropna(subset=["user_id", "device_id"])
+    sittings = signed_in.select(*DEVICE, "user_id", _moment()).toDF(*DEVICE, "account", "moment")
+    accounts = sittings.groupBy(*DEVICE).agg(F.count_distinct("account").alias("candidates"))
+    sittings = materialize(salted_join(sittings.distinct(), accounts.where("candidates > 1"), DEVICE))
+
+    # Both kinds of window hold at most one row per slot of the calendar.
+    def per_block(prefix: str, total: Column, *keys: str) -> dict[str, Column]:
+        windows = [Window.partitionBy(*keys, F.slice("moment", 1, level)) for level in _LEVELS]
+        return {f"{prefix}_{level}": total.over(window) for level, window in enumerate(windows)}
+
+    own = sittings.repartition(*DEVICE, "account")
+    everyone = sittings.groupBy(*DEVICE, "moment").count().repartition(*DEVICE)
+    return own.withColumns(per_block("own", F.count("*"), *DEVICE, "account")).join(
+        everyone.withColumns(per_block("all", F.sum("count"), *DEVICE)), [*DEVICE, "moment"]
+    )
+
+
+def _smoothed(level: int, strength: float, outer: Column, left_out: int = 0) -> Column:
+    own, everyone = (F.col(f"{whose}_{level}") - left_out for whose in ("own", "all"))
+    return (own + strength * outer) / (everyone + strength)
+
+
+def _learn_strengths(counts: DataFrame) -> list[float]:
+    """From the widest block inwards, the weights that best predict each sitting from the others."""
+    chance, learned = 1 / F.col("candidates"), []
+    for level in _LEVELS[:-1]:
+        trials = [_smoothed(level, strength, chance, left_out=1) for strength in _STRENGTHS]
+        fits = counts.agg(*[F.sum(F.log(trial)) for trial in trials]).first()
+        best = max(range(len(trials)), key=lambda index: (fits[index] or 0.0, index))
+        chance = trials[best]
+        learned.append(_STRENGTHS[best])
+    return [*learned, _SITTING_STRENGTH]

@@ -109,4 +109,4 @@ def _categories(rows: DataFrame, names: Sequence[str]) -> list[tuple[str, str]]:
     found = values.take(MAX_INDICATORS + 1)
     if len(found) > MAX_INDICATORS:
         raise ValueError(f"{', '.join(names)} hold more than {MAX_INDICATORS} different values")
-    return sorted((row.name, row.value) for row in found)
+    return sorted(map(tuple, found), key=lambda pair: (names.index(pair[0]), pair[1]))

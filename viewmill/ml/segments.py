@@ -31,9 +31,10 @@ def taste_shares(
 def segment_viewers(shares: DataFrame, segments: int = 6, seed: int = SEED) -> DataFrame:
     """Add a ``segment`` from 0, learned by k-means from the unscaled :func:`taste_shares`."""
     shares = materialize(shares)
-    if shares.isEmpty():
+    tastes = shares.drop("user_id")
+    # Spark's k-means fails unless it can find two centres.
+    if len(tastes.distinct().take(2)) < 2:
         return shares.withColumn("segment", F.lit(0))
-    assembler = VectorAssembler(inputCols=shares.drop("user_id").columns, outputCol="features")
-    points = assembler.transform(shares)
+    points = VectorAssembler(inputCols=tastes.columns, outputCol="features").transform(shares)
     model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")
