@@ -96,7 +96,7 @@ def test_preparation_can_leave_out_the_test_rows(passengers):
     assert data.preparation.means["age"] == pytest.approx(mean)
 
 
-def test_a_training_run_beats_the_commonest_label_and_is_kept(spark, location, passengers, tmp_path):
+def test_a_run_beats_the_commonest_label_and_is_kept(spark, location, passengers, tmp_path):
     lines, registry = read_input(spark, location, "passenger_lines"), f"{tmp_path}/runs"
     outcome = train_classifier(lines, registry)
     tested = outcome.predictions.where("split = 'test'").toPandas()

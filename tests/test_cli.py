@@ -67,7 +67,7 @@ def test_inputs_are_loaded_and_merged(spark, run, inputs, tmp_path, capsys):
 
 
 def test_sql_files_take_parameters(run, inputs, tmp_path):
-    (tmp_path / "a.sql").write_text("SELECT DISTINCT market FROM tracker_views WHERE market <> :skip")
+    (tmp_path / "a.sql").write_text("SELECT market FROM tracker_views WHERE market <> :skip")
     (tmp_path / "b.sql").write_text("SELECT max(country) AS last_country FROM countries")
     files = f"{tmp_path}/a.sql=countries:country {tmp_path}/b.sql"
     assert "|CH" in run(f"sql {files} --inputs {inputs} --use tracker_views --set skip=DE")

@@ -135,6 +135,11 @@ def test_the_state_survives_a_stop_and_repeated_batches(spark, tmp_path, batches
     assert state.applied() == list(range(batches))
 
 
+def test_the_census_tells_apart_messages_whose_keys_look_like_a_schema(spark):
+    census = json_key_census(events(spark, {"a": 1, "b": 1}, {"a: BIGINT, b": 1}))
+    assert rows_of(census, "json_path") == [("$",), ("$.a",), ("$.a: BIGINT, b",), ("$.b",)]
+
+
 def test_the_census_goes_to_any_depth_and_counts_a_message_once(spark):
     deep = '{"k":' * 40 + "[{}]" + "}" * 40
     log = events(spark, '{"a.b": 1, "a": {"b": 2.5, "": null}, "B": "true"}', deep, "null", "{")

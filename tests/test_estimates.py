@@ -20,7 +20,7 @@ def location(request, data_root):
     return request.getfixturevalue(request.param)
 
 
-def estimated_and_exact(spark, location, query, exact):
+def both_results(spark, location, query, exact):
     """Both results as dicts from their first two columns to the others."""
     estimates = rows_of(named_queries()[query](spark, str(location)))
     truth = run_sql(definition(exact), location).fetchall()
@@ -28,25 +28,25 @@ def estimated_and_exact(spark, location, query, exact):
 
 
 def test_window_reach(spark, location):
-    got, exact = estimated_and_exact(spark, location, "window_reach_approx", "exact_window_reach")
+    got, exact = both_results(spark, location, "window_reach_approx", "exact_window_reach")
     assert got == {key: pytest.approx(counts, rel=0.05, abs=2) for key, counts in exact.items()}
 
 
 def test_monthly_users(spark, location):
-    got, exact = estimated_and_exact(spark, location, "monthly_users_approx", "monthly_users_stitched")
+    got, exact = both_results(spark, location, "monthly_users_approx", "monthly_users_stitched")
     dated = {key: counts for key, counts in exact.items() if key[1] is not None}
     assert got == {key: pytest.approx(counts, rel=0.05, abs=2) for key, counts in dated.items()}
 
 
 def test_genre_overlap(spark, location):
-    got, exact = estimated_and_exact(spark, location, "audience_overlap_approx", "exact_genre_overlap")
-    allowed = {key: pytest.approx(sizes, abs=max(2, sizes[0] * 0.05)) for key, sizes in exact.items()}
+    got, exact = both_results(spark, location, "audience_overlap_approx", "exact_genre_overlap")
+    allowed = {key: pytest.approx(pair, abs=max(2, pair[0] * 0.05)) for key, pair in exact.items()}
     assert got == allowed
     assert all(0 <= both <= either for either, both in got.values())
 
 
 def test_watch_time_percentiles(spark, location):
-    got, exact = estimated_and_exact(
+    got, exact = both_results(
         spark, location, "watch_time_quantiles_approx", "sorted_watch_times"
     )
     assert got.keys() == exact.keys()
@@ -60,7 +60,7 @@ def test_watch_time_percentiles(spark, location):
 
 
 def test_frequent_ids(spark, location):
-    got, exact = estimated_and_exact(spark, location, "frequent_ids_approx", "exact_id_counts")
+    got, exact = both_results(spark, location, "frequent_ids_approx", "exact_id_counts")
     assert {key for key, (rows, total) in exact.items() if rows >= 0.01 * total} <= got.keys()
     for key, (estimate, total) in got.items():
         assert total == exact[key][1] and exact[key][0] >= 0.005 * total
@@ -76,7 +76,7 @@ def test_a_value_at_the_threshold_is_found_among_very_many_others(spark):
 
 def test_summarising_a_day_again_replaces_only_that_day(spark, tmp_path):
     def views(*seen):
-        rows = [{"user_id": u, "base_date": day(when), "device_platform": "web"} for u, when in seen]
+        rows = [{"user_id": u, "base_date": day(on), "device_platform": "web"} for u, on in seen]
         return frame(spark, "video_views", rows)
 
     summaries = ReachSummaries(spark, str(tmp_path))

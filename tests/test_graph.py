@@ -11,7 +11,7 @@ from viewmill.operators.graph import connected_components, nearest_sources
 
 def chain(members):
     pairs = zip(members, members[1:])
-    return {(member, f"between {left} {right}") for left, right in pairs for member in (left, right)}
+    return {(member, f"between {pair}") for pair in pairs for member in pair}
 
 
 def tangle(seed, members, links):

@@ -13,7 +13,7 @@ from viewmill.plans.identity.stitching import (
 
 
 def tracker(spark, *events, market="DE"):
-    rows = [(user, device, user or device, time and at(time), market) for user, device, time in events]
+    rows = [(user, device, user or device, t and at(t), market) for user, device, t in events]
     return frame(spark, "tracker_views", rows)
 
 
@@ -39,7 +39,8 @@ def test_ids_never_link_across_markets(spark):
 
 def test_the_comparison_is_sorted_with_the_unknown_month_last(spark):
     events = tracker(spark, ("u", "d", None), ("u", "d", "06-01"), (None, None, "04-01"))
-    view = {"market": "DE", "user_id": "u", "base_date": day("05-05"), "is_arbitrage_traffic": False}
+    organic = {"market": "DE", "is_arbitrage_traffic": False}
+    view = {**organic, "user_id": "u", "base_date": day("05-05")}
     comparison = identity_comparison(events, frame(spark, "screen_views", [view]))
     assert [tuple(row)[1:] for row in comparison.collect()] == [
         ("tracker", day("04-30"), 0, 0),
@@ -52,7 +53,8 @@ def test_the_comparison_is_sorted_with_the_unknown_month_last(spark):
 def test_an_event_gets_only_what_was_known_at_its_time(spark):
     anonymous = [(None, "d", time) for time in ("05-01", "05-02", "05-03", "05-05", None)]
     sign_ins = [("u2", "d", "05-02"), ("u1", "d", "05-02"), ("u3", "d", "05-04"), ("u0", "d", None)]
-    resolved = point_in_time_identity(tracker(spark, *anonymous, *sign_ins)).where("user_id IS NULL")
+    events = tracker(spark, *anonymous, *sign_ins)
+    resolved = point_in_time_identity(events).where("user_id IS NULL")
     identities = [row[1] for row in rows_of(resolved, "event_time", "resolved_id")]
     assert identities == ["d", "u1", "u1", "u3", "d"]
 

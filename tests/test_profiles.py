@@ -103,7 +103,8 @@ def test_a_merge_makes_the_table_equal_the_snapshot(spark, tmp_path):
     sign_ups = [("JNDE-changed", at("10-31 23:59:59")), ("JNDE-same", at("11-01 00:00"))]
     earlier = inputs(spark, hashes, answers)
     later = replace(
-        inputs(spark, hashes[:-1], answers), account_created=frame(spark, "account_created", sign_ups)
+        inputs(spark, hashes[:-1], answers),
+        account_created=frame(spark, "account_created", sign_ups),
     )
     table, log = f"{tmp_path}/profiles", f"{tmp_path}/changes"
     replace_table(build_profiles(earlier, day("10-24"), PROFILES_OF_THE_DAY), table)

@@ -54,7 +54,8 @@ def events(*seen):
 
 def test_an_older_message_never_replaces_a_newer_one(spark, folder, deliver):
     job = LatestConsent(spark, folder)
-    deliver(job, consent_events=consent_rows([answer("u", "10-02"), answer("v", "10-02"), "broken"]))
+    punctual = [answer("u", "10-02"), answer("v", "10-02"), "broken"]
+    deliver(job, consent_events=consent_rows(punctual))
     late = [answer("u", "10-01", False), answer("u", "10-03", False, url="ssogate")]
     late += [answer("v", "10-02", None), answer(None, "10-02"), "[]"]
     state = deliver(job, stop_after=job.users, consent_events=consent_rows(late, first_seq=10))
@@ -70,7 +71,8 @@ def test_members_join_and_leave(spark, folder, deliver):
         usual = {"device_platform": "ott", "base_date": AS_OF}
         return {**usual, "user_id": user, "total_duration_sec": seconds}
 
-    job, users = AudienceMembers(spark, folder, AS_OF), ["JNDE-corrected", "JNDE-quits", "JNDE-stays"]
+    job = AudienceMembers(spark, folder, AS_OF)
+    users = ["JNDE-corrected", "JNDE-quits", "JNDE-stays"]
     views = [watched(user, 14_400) for user in users]
     assert deliver(job, stop_after=job.members, video_views=views).isEmpty()
     assert deliver(job, consent_events=consent_rows(answer(u, "10-01") for u in users)).count() == 3
@@ -116,7 +118,8 @@ def test_a_late_first_view_moves_its_session(spark, folder, deliver):
         return (number, None, None, session, screen, moment, moment and moment.date(), None, "CH")
 
     job = LandingSessions(spark, folder)
-    early = [view(1, None, "Search", None), view(2, "s", "Home", "05-02"), view(3, "t", "Home", "05-02")]
+    early = [view(1, None, "Search", None)]
+    early += [view(2, "s", "Home", "05-02"), view(3, "t", "Home", "05-02")]
     counts = deliver(job, screen_views=early)
     assert rows_of(counts, "screen_name", "sessions") == [("Home", 2), ("Search", 1)]
     deliver(job, stop_after=job.sessions, screen_views=[view(4, None, None, "05-01"), early[1]])
@@ -137,8 +140,10 @@ def test_late_traffic_counts_in_all_four_of_its_windows(spark, folder, deliver):
 
 def test_a_late_sign_in_changes_who_was_first_on_a_device(spark, folder, deliver):
     job = SharedDevices(spark, folder)
-    assert deliver(job, tracker_views=events(("a", "10:00"), ("b", None), (None, "09:00"))).isEmpty()
-    shared = deliver(job, stop_after=job.pairs, tracker_views=events(("b", "12:00"), ("a", "13:00")))
+    unshared = events(("a", "10:00"), ("b", None), (None, "09:00"))
+    assert deliver(job, tracker_views=unshared).isEmpty()
+    second_user = events(("b", "12:00"), ("a", "13:00"))
+    shared = deliver(job, stop_after=job.pairs, tracker_views=second_user)
     assert rows_of(shared) == [("DE", "d", 2, "a", at("03-31 12:00"))]
     shared = deliver(job, tracker_views=events(("b", "08:00"), ("c", "08:00")))
     assert rows_of(shared) == [("DE", "d", 3, "b", at("03-31 08:00"))]
@@ -163,5 +168,6 @@ def test_a_view_counts_once_for_each_of_its_genres(spark, folder, deliver):
     genres = [("a", "Comedy"), ("a", "Romantic Comedy"), ("a", "Non-Fiction"), ("b", "News")]
     job = GenreWatchTime(spark, folder, frame(spark, "asset_genres", genres))
     deliver(job, video_views=[watched("a", 5), watched("b", None)])
-    totals = deliver(job, stop_after=job.totals, video_views=[watched("a", -1), watched(None, None)])
-    assert rows_of(totals.drop("base_date")) == [("comedy", 2, 4), ("fiction", 2, 4), ("other", 2, None)]
+    later = [watched("a", -1), watched(None, None)]
+    totals = deliver(job, stop_after=job.totals, video_views=later).drop("base_date")
+    assert rows_of(totals) == [("comedy", 2, 4), ("fiction", 2, 4), ("other", 2, None)]

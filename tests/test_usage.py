@@ -21,7 +21,8 @@ def view(session, screen, time):
 
 def test_installations_without_an_id_count_as_one(spark):
     pairs = [("none", None), ("one", "u"), ("one", None), (None, "u"), (None, "v")]
-    rows = [{"session_installation_id": i, "user_id": u, "base_date": day("05-01")} for i, u in pairs]
+    dated = {"base_date": day("05-01")}
+    rows = [{**dated, "session_installation_id": app, "user_id": user} for app, user in pairs]
     histogram = installation_histogram(screen_views(spark, *rows), market="CH")
     assert dict(histogram.collect()) == {"weird": 1, "equal to 1": 1, "greater than 1": 1}
 
@@ -55,6 +56,6 @@ def test_a_redelivered_view_is_no_transition_but_a_repeated_screen_is(spark):
 
 def test_a_rolling_window_includes_both_of_its_ends(spark):
     visits = [("a", "05-01"), ("b", "05-15"), ("b", "05-16"), ("c", "05-31"), ("c", "06-01")]
-    views = screen_views(spark, *[{"user_id": user, "base_date": day(when)} for user, when in visits])
+    views = screen_views(spark, *[{"user_id": user, "base_date": day(on)} for user, on in visits])
     counts = [row[2:] for row in rows_of(rolling_active_users(views))]
     assert counts == [(1, 1, 1), (1, 2, 2), (1, 1, 2), (1, 1, 3), (1, 1, 2)]

@@ -29,9 +29,10 @@ def chance_of_ranking_right(scores, labels):
 
 
 def test_the_lapse_model_ranks_held_out_viewers(spark, location, tmp_path):
-    outcome = train_lapse_model(read_input(spark, location, "video_views"), day("10-17"), str(tmp_path))
+    views = read_input(spark, location, "video_views")
+    outcome = train_lapse_model(views, day("10-17"), str(tmp_path))
     labels = """
-        SELECT user_id, (NOT bool_or(base_date BETWEEN '2024-10-18' AND '2024-10-31'))::INT AS lapsed
+        SELECT user_id, if(bool_or(base_date BETWEEN '2024-10-18' AND '2024-10-31'), 0, 1) AS lapsed
         FROM video_views WHERE user_id IS NOT NULL GROUP BY ALL
         HAVING bool_or(base_date BETWEEN '2024-09-17' AND '2024-10-17')
     """
@@ -97,7 +98,7 @@ def test_anonymous_events_go_to_the_account_with_the_matching_habit(spark, low_h
     habits += [("lark", "own", "05-01 06:00")]
     asked = [(None, "shared", time) for time in ("05-02 07:00", "05-02 23:00", "09-03 22:00", None)]
     asked += [(None, "own", "05-02 07:00"), (None, None, "05-02 07:00")]
-    events = [(user, device, None, time and at(time), "DE") for user, device, time in habits + asked]
+    events = [(user, device, None, t and at(t), "DE") for user, device, t in habits + asked]
     attributed = attribute_anonymous_events(frame(spark, "tracker_views", events))
     rows = rows_of(attributed, "event_time", "attributed_user_id", "candidates", "probability")
     assert [row[1:3] for row in rows] == [("lark", 3), ("owl", 3), ("heir", 3), ("owl", 3)]

@@ -41,7 +41,8 @@ def test_a_window_includes_its_first_day_and_the_future(spark):
 
 @pytest.mark.parametrize(("dedupe", "copies"), [(False, 6), (True, 1)])
 def test_repeated_highlight_entries_multiply_a_view(spark, dedupe, copies):
-    record = {"entitlement_id": "e", "media_id": "m", "gracenote_id": "g", "total_duration_sec": 100}
+    ids = {"entitlement_id": "e", "media_id": "m", "gracenote_id": "g"}
+    record = {**ids, "total_duration_sec": 100}
     assets = [("m", None, "Moosball")] * 2 + [(None, "g", "QUILLHAVEN 2")] * 3
     row = metrics(spark, [record], assets, dedupe_highlights=dedupe)
     assert (row.vv_last_30d, row.wt_last_30d, row.vv_show_30d) == (1, 100 * copies, copies)
@@ -58,7 +59,8 @@ def test_only_the_fortnight_minds_the_case_of_reality(spark):
 
 def test_playbacks_are_distinct_while_other_metrics_count_records(spark):
     kinds = [None, "odc", "linear"]
-    row = metrics(spark, [{"entitlement_id": "e", "media_id": "m", "livestream_type": k} for k in kinds])
+    records = [{"entitlement_id": "e", "media_id": "m", "livestream_type": kind} for kind in kinds]
+    row = metrics(spark, records)
     assert (row.vv_last_14d, row.vv_vod_14d, row.vv_live_14d) == (1, 3, 1)
 
 
@@ -101,9 +103,11 @@ def test_a_backfill_replaces_only_its_dates_and_completes_missing_ones(spark, tm
 
     backfill_engagement(views(spark), *catalog(spark), [second], folder)
     dates = [first, second, third]
-    assert backfill_engagement(one_view, *catalog(spark), dates, folder, only_missing=True) == [third]
+    written = backfill_engagement(one_view, *catalog(spark), dates, folder, only_missing=True)
+    assert written == [third]
     assert files_in(tmp_path / f"as_of={first}") == untouched
-    assert rows_of(read_backfill(spark, folder).groupBy("as_of").count()) == [(first, 5), (third, 4)]
+    stored = read_backfill(spark, folder)
+    assert rows_of(stored.groupBy("as_of").count()) == [(first, 5), (third, 4)]
 
 
 def test_a_load_can_be_restarted_but_not_repeated(spark, tmp_path):

@@ -11,7 +11,11 @@ from viewmill.sources.schemas import INPUT_SCHEMAS
 HOT_USER = "JNDE-hot"
 
 _NEVER_NULL = {"loaded_at", "event_seq", "market", "passenger_id", "line_no", "csv_line"}
-_UNIQUE = {"consent_events": "event_seq", "passengers": "passenger_id", "passenger_lines": "line_no"}
+_UNIQUE = {
+    "consent_events": "event_seq",
+    "passengers": "passenger_id",
+    "passenger_lines": "line_no",
+}
 _HOT_VALUES = {
     "video_views": {"user_id": HOT_USER},
     "screen_views": {"session_installation_id": "i-hot", "session_instance_id": "s1"},

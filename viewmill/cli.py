@@ -13,8 +13,10 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from viewmill.ml.forest import DEFAULT_FOREST, ForestSettings
-from viewmill.ml.passengers import score_with_saved_model, train_classifier
+from viewmill.ml.passengers import PASSENGERS, score_with_saved_model, train_classifier
+from viewmill.ml.propensity import train_lapse_model
 from viewmill.ml.runs import read_records
+from viewmill.ml.tuning import DEPTHS, tune_depth
 from viewmill.operators.statistics import describe_numeric, key_check
 from viewmill.plans.audiences.delivery import export_audiences
 from viewmill.plans.audiences.selection import TELEVISION_WEEK, HeavyViewing, consented_audience
@@ -31,6 +33,7 @@ from viewmill.plans.viewing import loading
 from viewmill.plans.viewing.backfill import backfill_engagement
 from viewmill.plans.viewing.daily import DailyViewing
 from viewmill.plans.viewing.engagement import EngagementRules
+from viewmill.plans.viewing.reach import ReachSummaries
 from viewmill.registry import named_queries
 from viewmill.session import build_session
 from viewmill.sources import markets, tables
@@ -206,11 +209,12 @@ def load_consent(spark: SparkSession, args: Namespace) -> None:
     load_messages(read_input(spark, args.inputs, "consent_events"), args.table, args.quarantine)
 
 
-@command(INPUTS, FOLDER, BATCH)
+@command(INPUTS, FOLDER, BATCH, *RESULT)
 def upsert_consent(spark: SparkSession, args: Namespace) -> None:
     """Upsert a batch of new consent messages into the table of current states."""
-    events = read_input(spark, args.inputs, "consent_events")
-    ConsentState(spark, args.folder).apply(args.batch, events)
+    state = ConsentState(spark, args.folder)
+    state.apply(args.batch, read_input(spark, args.inputs, "consent_events"))
+    _deliver(state.read(), args)
 
 
 @command(INPUTS, TABLE, QUARANTINE)
@@ -226,6 +230,18 @@ def merge_views(spark: SparkSession, args: Namespace) -> None:
     DailyViewing(spark, args.folder).merge(args.batch, views)
 
 
+@command(INPUTS, FOLDER)
+def summarise_reach(spark: SparkSession, args: Namespace) -> None:
+    """Store the reach summaries of the days that the viewing records cover."""
+    ReachSummaries(spark, args.folder).summarise(read_input(spark, args.inputs, "video_views"))
+
+
+@command(FOLDER, AS_OF, *RESULT)
+def reach(spark: SparkSession, args: Namespace) -> None:
+    """Estimate each window's viewers and playbacks from the stored summaries."""
+    _deliver(ReachSummaries(spark, args.folder).reach(args.as_of), args)
+
+
 @command(option("sources", "each as MARKET=TABLE", nargs="+", type=assignment), TABLE)
 def load_markets(spark: SparkSession, args: Namespace) -> None:
     """Load the raw tracker tables of several markets into one."""
@@ -248,7 +264,7 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     option("files", "each as PATH, PATH=VIEW or PATH=VIEW:COLUMN,COLUMN", nargs="+", type=sql_file),
     option("--set", "a parameter as NAME=VALUE", action="append", type=assignment, default=[]),
     option("--inputs", "location of the tables named by --use", default="./"),
-    option("--use", "an input that the SQL reads", action="append", choices=INPUT_SCHEMAS, default=[]),
+    option("--use", "an input to read", action="append", choices=INPUT_SCHEMAS, default=[]),
     *RESULT,
 )
 def sql(spark: SparkSession, args: Namespace) -> None:
@@ -274,6 +290,25 @@ def train(spark: SparkSession, args: Namespace) -> None:
     _report({"trees": args.trees, "accuracy": outcome.accuracy, "model": outcome.model_location})
 
 
+@command(
+    TABLE,
+    REGISTRY,
+    option("--depths", "the depth limits to compare", nargs="+", type=int, default=DEPTHS),
+    *RESULT,
+)
+def tune(spark: SparkSession, args: Namespace) -> None:
+    """Choose the classifier's depth by cross-validation on a table, and keep the best model."""
+    rows = tables.read_table(spark, args.table)
+    _deliver(tune_depth(rows, PASSENGERS, args.registry, args.depths), args)
+
+
+@command(INPUTS, REGISTRY, option("--cut-off", "the last day that features see", type=day), *RESULT)
+def train_lapse(spark: SparkSession, args: Namespace) -> None:
+    """Train and keep a model of who stops watching, and score the recent viewers."""
+    views = read_input(spark, args.inputs, "video_views")
+    _deliver(train_lapse_model(views, args.cut_off, args.registry).scores, args)
+
+
 @command(option("--model", "a saved model"), TABLE, option("--output", "table for the scores"))
 def score(spark: SparkSession, args: Namespace) -> None:
     """Score a table with a saved classifier."""
@@ -290,19 +325,22 @@ def runs(spark: SparkSession, args: Namespace) -> None:
     option("job", "the streaming job", choices=STREAM_JOBS),
     option("--landing", "folder with a subfolder of arriving Parquet files per input"),
     FOLDER,
-    option("--interval", 'such as "1 minute"; without it the job catches up and ends', default=None),
+    option("--interval", 'such as "1 minute"; without it, catch up and end', default=None),
     option("--files-per-batch", "the most files per input and batch", type=int, default=1000),
     option("--inputs", "location of asset_genres, for genre-watch-time", default="./"),
     AS_OF,
+    *RESULT,
 )
 def stream(spark: SparkSession, args: Namespace) -> None:
-    """Run a streaming job, going on from where it stopped."""
-    job, settings = STREAM_JOBS[args.job], {}
-    if job is AudienceMembers:
+    """Run a streaming job from where it stopped. One that catches up then gives its result."""
+    kind, settings = STREAM_JOBS[args.job], {}
+    if kind is AudienceMembers:
         settings["as_of"] = args.as_of
-    if job is GenreWatchTime:
+    if kind is GenreWatchTime:
         settings["asset_genres"] = read_input(spark, args.inputs, "asset_genres")
-    job(spark, args.folder, **settings).follow(args.landing, args.files_per_batch, args.interval)
+    job = kind(spark, args.folder, **settings)
+    job.follow(args.landing, args.files_per_batch, args.interval)
+    _deliver(job.read(), args)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

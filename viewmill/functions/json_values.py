@@ -1,65 +1,87 @@
-"""Typed values from landed JSON. Anything unreadable becomes null instead of failing the job."""
+"""Typed values from landed JSON. Anything unreadable becomes null instead of failing the job.
+
+Spark's parsers stop after the first JSON value and accept whatever follows it. So a text is parsed
+as the first element of an array that must go on with a known mark, which exposes trailing text.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_END_KEY = "end_of_message_5f0c"
+_END_MARK = f'{{"{_END_KEY}":true}}'
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
+
+# How a yes and a no may be written, apart from case and surrounding spaces.
+_YES = ("true", "t", "yes", "y", "1")
+_NO = ("false", "f", "no", "n", "0")
+
+_NUMBER = r"^-?\d[\d.eE+-]*\z"
 _ISO_TIME = r"^(\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d+)?)?)(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
-_END_MARK = "end of message 5f0c"
 
 
-def parse_message(text: Column) -> Column:
-    """Parse a text into an envelope for :func:`message_value`.
+def json_object(text: Column, schema: str) -> Column:
+    """A struct of the keys that ``schema`` declares; null unless the text is one JSON object.
 
-    Spark's parser stops after the first JSON value and accepts whatever follows it. Parsed as the
-    first element of an array that must go on with a known mark, trailing text is noticed.
+    Declare a key as ``string``, which gives the JSON text of other values, or as ``variant``. Then
+    no value can fail its message. This is about three times as fast as going through a variant.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit(f",{_END_MARK}]}}"))
+    layout = f"values array<struct<{schema}, {_END_KEY} boolean>>, corrupt string"
 
+    def unwrap(parsed: Column) -> Column:
+        is_whole = parsed["corrupt"].isNull() & F.get(parsed["values"], 1)[_END_KEY]
+        return F.when(is_whole, F.get(parsed["values"], 0))
 
-def message_value(envelope: Column) -> Column:
-    """The variant in an envelope; null unless the text was exactly one JSON value."""
-    is_whole = F.try_variant_get(envelope, "$[1]", "string") == _END_MARK
-    return F.when(is_whole, F.try_variant_get(envelope, "$[0]", "variant"))
+    return _let(F.from_json(wrapped, layout, _STRICT), unwrap)
 
 
-def json_type(text: Column) -> Column:
-    """The type of the value that a valid JSON text holds, told by its first character."""
-    first = F.substring(F.ltrim(text, F.lit(" \t\r\n")), 1, 1)
-    return (
-        F.when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first == '"', "string")
-        .when(first.isin("t", "f"), "boolean")
-        .when(first == "n", "null")
-        .otherwise("number")
-    )
+def json_value(text: Column) -> Column:
+    """The variant that a text holds; null unless it is exactly one JSON value."""
+
+    def unwrap(parsed: Column) -> Column:
+        is_whole = F.try_variant_get(parsed, f"$[1].{_END_KEY}", "boolean")
+        return F.when(is_whole, F.try_variant_get(parsed, "$[0]", "variant"))
+
+    return _let(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{_END_MARK}]"))), unwrap)
 
 
 def json_text(value: Column, path: str) -> Column:
-    """The string at a path. Other values give their JSON text."""
+    """The string at a path in a variant. Other values give their JSON text."""
     return F.try_variant_get(value, path, "string")
 
 
-def json_flag(value: Column, path: str) -> Column:
-    """The yes-or-no answer at a path.
+def json_flag(message: Column, text: Column, key: str) -> Column:
+    """The yes-or-no answer under a key of a :func:`json_object` that was read from ``text``.
 
-    Booleans count as they are, 0 is false and other numbers are true. The strings true/false, t/f,
-    yes/no, y/n and 1/0 count in any case and with surrounding spaces, but no other padding.
+    Booleans count as they are, 0 is false and other numbers are true, and so are the usual words.
     """
-    is_plain = ~json_text(value, path).rlike(r"\p{Cntrl}")
-    return F.when(is_plain, F.try_variant_get(value, path, "boolean"))
+    written = message[key]
+    word = F.lower(F.trim(written))
+    # Only for a rare spelling such as 2 is the text parsed again, to tell a number from a string.
+    if_number = F.try_variant_get(F.try_parse_json(text), f"$.{key}", "boolean")
+    return (
+        F.when(word.isin(*_YES), True)
+        .when(word.isin(*_NO), False)
+        .when(written.rlike(_NUMBER), if_number)
+    )
 
 
-def json_time(value: Column, path: str) -> Column:
-    """The ISO date or time at a path, as written: a zone or offset is ignored."""
-    return F.regexp_extract(json_text(value, path), _ISO_TIME, 1).try_cast("timestamp_ntz")
+def json_time(written: Column) -> Column:
+    """An ISO date or time as it is written: a zone or offset is ignored."""
+    return F.regexp_extract(written, _ISO_TIME, 1).try_cast("timestamp_ntz")
 
 
-def json_members(value: Column, text: Column) -> Column:
-    """The distinct (``json_path``, ``json_type``) of all object members in a variant, at any depth.
+def json_members(text: Column) -> Column:
+    """The distinct (``json_path``, ``json_type``) of a text's value and its members at any depth.
 
-    Arrays are not entered. The variant is opened one level per step; its ``text`` holds at least
-    as many opening braces as it has levels.
+    Arrays are not entered. The value is opened one level per step, and a text holds at least as
+    many opening braces as it has levels.
     """
 
     def children(parent: Column) -> Column:
@@ -79,22 +101,27 @@ def json_members(value: Column, text: Column) -> Column:
 
     def describe(member: Column) -> Column:
         return F.struct(
-            member["path"].alias("json_path"), _variant_type(member["value"]).alias("json_type")
+            member["path"].alias("json_path"), _json_type(member["value"]).alias("json_type")
         )
 
-    top = F.array(F.array(F.struct(F.lit("$"), value)))
+    top = F.array(F.array(F.struct(F.lit("$"), json_value(text))))
     braces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("{")))
     levels = F.aggregate(
-        F.array_repeat(F.lit(0), braces),
+        F.array_repeat(F.lit(0), F.coalesce(braces, F.lit(0))),
         top.cast("array<array<struct<path: string, value: variant>>>"),
         descend,
     )
-    members = F.filter(F.flatten(levels), lambda member: member["path"] != "$")
-    return F.array_distinct(F.transform(members, describe))
+    return F.array_distinct(F.transform(F.flatten(levels), describe))
 
 
-def _variant_type(value: Column) -> Column:
+def _json_type(value: Column) -> Column:
+    # How Spark's names for the types of variants begin. All others are kinds of numbers.
     names = {"OBJE": "object", "ARRA": "array", "STRI": "string", "BOOL": "boolean", "VOID": "null"}
-    by_prefix = F.create_map(*[F.lit(text) for pair in names.items() for text in pair])
-    prefix = F.substring(F.schema_of_variant(value), 1, 4)
-    return F.coalesce(F.try_element_at(by_prefix, prefix), F.lit("number"))
+    by_prefix = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
+    name = F.try_element_at(by_prefix, F.substring(F.schema_of_variant(value), 1, 4))
+    return F.when(value.isNull(), "invalid").otherwise(F.coalesce(name, F.lit("number")))
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once, however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]

@@ -12,7 +12,7 @@ TEST_SHARE = 0.2
 
 
 def uniform_of(key: str, seed: int | str) -> Column:
-    """A number from 0 up to 1 that is spread evenly over keys. Any engine with MD5 can repeat it."""
+    """A number from 0 up to 1, spread evenly over keys. Any engine with MD5 can repeat it."""
     digest = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col(key).cast("string")))
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") / float(2**32)
 

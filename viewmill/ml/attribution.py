@@ -4,7 +4,7 @@ The evidence is sittings: an account being signed in during one four-hour slot o
 lies in five nested blocks of a device's time: all time, its quarter, its month, that slot of the
 day throughout the month, and the one sitting. An account's chance in a block is its share of the
 block's sittings, drawn towards its chance in the enclosing block (hierarchical Dirichlet smoothing;
-MacKay and Peto, 1995). How strongly is learned, so a kind of block that predicts nothing is ignored.
+MacKay and Peto, 1995). How strongly is learned, so blocks that predict nothing count for little.
 
 The likeliest account in a block either has a sitting in it or is the likeliest in the enclosing
 block. So only each block's leader is kept, and events are never paired with all accounts.
@@ -86,7 +86,8 @@ def _moment() -> Column:
     """An event's [quarter, month, slot, day]; empty if its time is unknown."""
     day = F.col("event_time").cast("date")
     slot = F.floor(F.hour("event_time") / _HOURS_PER_SLOT)
-    return F.array_compact(F.array(F.year(day) * 4 + F.quarter(day), F.month(day), slot, F.day(day)))
+    quarter = F.year(day) * 4 + F.quarter(day)
+    return F.array_compact(F.array(quarter, F.month(day), slot, F.day(day)))
 
 
 def _block(level: int) -> Column:
@@ -94,11 +95,12 @@ def _block(level: int) -> Column:
 
 
 def _sitting_counts(tracker_views: DataFrame) -> DataFrame:
-    """Each sitting on a shared device, with its account's and all sittings in each of its blocks."""
+    """Each sitting on a shared device, with its account's and all sittings in its five blocks."""
     signed_in = tracker_views.dropna(subset=["user_id", "device_id"])
     sittings = signed_in.select(*DEVICE, "user_id", _moment()).toDF(*DEVICE, "account", "moment")
     accounts = sittings.groupBy(*DEVICE).agg(F.count_distinct("account").alias("candidates"))
-    sittings = materialize(salted_join(sittings.distinct(), accounts.where("candidates > 1"), DEVICE))
+    shared = accounts.where(F.col("candidates") > 1)
+    sittings = materialize(salted_join(sittings.distinct(), shared, DEVICE))
 
     # Both kinds of window hold at most one row per slot of the calendar.
     def per_block(prefix: str, total: Column, *keys: str) -> dict[str, Column]:

@@ -12,8 +12,9 @@ from viewmill.functions.sampling import SEED, TEST_SHARE, split_of
 from viewmill.ml.features import Preparation, TableLayout
 from viewmill.operators.frames import literal_rows
 
+# Every partition sends its statistics for all open nodes, so there are no more than needed.
 _ROWS_PER_PARTITION = 250_000
-_MIN_PARTITIONS = 4
+_MIN_PARTITIONS = 8
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmill.ml.features import TableLayout
-from viewmill.ml.forest import DEFAULT_FOREST, ForestSettings, TrainingData, accuracy, fit_forest, score
+from viewmill.ml.forest import (
+    DEFAULT_FOREST,
+    ForestSettings,
+    TrainingData,
+    accuracy,
+    fit_forest,
+    score,
+)
 from viewmill.ml.runs import Run
 from viewmill.sources.csv_text import SKIPPED, TYPED, parse_lines
 from viewmill.sources.schemas import INPUT_SCHEMAS

@@ -17,14 +17,14 @@ from viewmill.sources.scratch import materialize
 def taste_shares(
     video_views: DataFrame, asset_genres: DataFrame, as_of: date, days: int = 90
 ) -> DataFrame:
-    """Per user, the share of their recent views that is of each genre, and the share that is live."""
+    """Per user, the shares of their recent views that are of each genre and that are live."""
     kinds = {**{genre: F.col(f"is_{genre}") for genre in GENRES}, "live": is_live()}
     return (
         video_views.where(F.col("user_id").isNotNull())
         .where(F.col("base_date") >= days_before(as_of, days))
         .join(genre_flags(asset_genres), "asset_id", "left")
         .groupBy("user_id")
-        .agg(*[(F.count_if(it) / F.count("*")).alias(f"{kind}_share") for kind, it in kinds.items()])
+        .agg(*[(F.count_if(kinds[kind]) / F.count("*")).alias(f"{kind}_share") for kind in kinds])
     )
 
 
@@ -36,5 +36,6 @@ def segment_viewers(shares: DataFrame, segments: int = 6, seed: int = SEED) -> D
     if len(tastes.distinct().take(2)) < 2:
         return shares.withColumn("segment", F.lit(0))
     points = VectorAssembler(inputCols=tastes.columns, outputCol="features").transform(shares)
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment").fit(points)
+    means = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment")
+    model = means.fit(points)
     return model.transform(points).drop("features")

@@ -4,5 +4,5 @@ WITH known AS (
     WHERE survived IN (0, 1)
 )
 SELECT passenger_id,
-       coalesce(COLUMNS(* EXCLUDE (passenger_id)), avg(COLUMNS(* EXCLUDE (passenger_id))) OVER (), 0)
+       coalesce(COLUMNS(* EXCLUDE passenger_id), avg(COLUMNS(* EXCLUDE passenger_id)) OVER (), 0)
 FROM known

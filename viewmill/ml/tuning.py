@@ -1,12 +1,11 @@
 """Choosing a forest's depth limit by cross-validation."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, replace
+from functools import partial
 from statistics import fmean
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +22,9 @@ from viewmill.ml.forest import (
 )
 from viewmill.ml.runs import Run
 from viewmill.operators.frames import literal_rows
+from viewmill.session import in_parallel
+
+DEPTHS = (4, 8, 12)
 
 _REPORT_SCHEMA = """
     max_depth int, fold int, fold_rows bigint, accuracy double, mean_accuracy double,
@@ -41,7 +43,7 @@ def tune_depth(
     rows: DataFrame,
     layout: TableLayout,
     registry: str,
-    depths: Sequence[int] = (4, 8, 12),
+    depths: Sequence[int] = DEPTHS,
     folds: int = 3,
     settings: ForestSettings = DEFAULT_FOREST,
     parallelism: int = 4,
@@ -56,7 +58,6 @@ def tune_depth(
     data = TrainingData.of(rows, layout, settings)
     fold = fold_of(layout.key, folds, settings.seed)
 
-    @inheritable_thread_target(spark)
     def try_out(depth: int, held_out: int) -> _Trial:
         model = fit_forest(data, replace(settings, max_depth=depth), only=fold != held_out)
         scored = score(model, data.side("train").where(fold == held_out))
@@ -67,8 +68,7 @@ def tune_depth(
 
     # The deepest forests take longest, so they start first.
     grid = [(depth, index + 1) for depth in sorted(depths, reverse=True) for index in range(folds)]
-    with ThreadPoolExecutor(parallelism) as pool:
-        trials = sorted(pool.map(try_out, *zip(*grid)))
+    trials = sorted(in_parallel(spark, [partial(try_out, *cell) for cell in grid], parallelism))
     means = {d: fmean(t.accuracy for t in trials if t.max_depth == d) for d in sorted(depths)}
     best = max(means, key=means.get)
 

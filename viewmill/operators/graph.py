@@ -42,7 +42,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
-    """For each ``member`` that can reach one of ``sources``: the ``hops`` and the nearest ``source``.
+    """For each ``member`` that can reach one of ``sources``: the nearest ``source`` and ``hops``.
 
     Members of one group are one hop apart, and ties go to the least source. This is a
     breadth-first search from all sources at once, without a limit on the distance.

@@ -1,9 +1,7 @@
 """Totals over many overlapping date ranges, without reading the rows once per range."""
 
 from collections.abc import Mapping, Sequence
-from datetime import date
-from functools import reduce
-from operator import add
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -28,10 +26,9 @@ class LookBack(NamedTuple):
         """The earliest day in the period."""
         return days_before(self.as_of, self.window_days)
 
-    def holds(self, day: Column) -> Column:
+    def holds(self, day: date) -> bool:
         """Whether a day lies in the period."""
-        started = day >= self.first_day
-        return started & (day <= self.as_of) if self.ends_at_as_of else started
+        return day >= self.first_day and (day <= self.as_of or not self.ends_at_as_of)
 
 
 def totals_by_period(
@@ -85,9 +82,13 @@ def totals_by_period(
 
 
 def _tag_with_periods(rows: DataFrame, day: Column, periods: Sequence[LookBack]) -> DataFrame:
-    # Plain bounds on the day reach the scan and prune partitions; the bit set would not.
-    rows = rows.where(day >= min(period.first_day for period in periods))
-    if all(period.ends_at_as_of for period in periods):
-        rows = rows.where(day <= max(period.as_of for period in periods))
-    bits = [F.shiftleft(period.holds(day).cast("long"), bit) for bit, period in enumerate(periods)]
-    return rows.withColumn("_periods", reduce(add, bits))
+    """Look each day up in a small calendar, whose last entry stands for all later days."""
+    first, last = min(p.first_day for p in periods), max(p.as_of for p in periods)
+    days = [first + timedelta(days=offset) for offset in range((last - first).days + 2)]
+    sets = [sum(period.holds(it) << bit for bit, period in enumerate(periods)) for it in days]
+    calendar = F.expr(f"array({', '.join(f'{bits}L' for bits in sets)})")
+
+    # Plain bounds on the day reach the scan and prune partitions; the lookup would not.
+    rows = rows.where(day >= first if sets[-1] else day.between(first, last))
+    offset = F.least(F.datediff(day, F.lit(first)), F.lit(len(days) - 1))
+    return rows.withColumn("_periods", F.get(calendar, offset))

@@ -63,13 +63,14 @@ def describe_numeric(rows: DataFrame) -> DataFrame:
     counts = value_counts(cells, ["column_name"], "value")
 
     value, weight = F.col("value"), F.col("occurrences")
+    # One row per column, so it can always be broadcast.
     centres = counts.groupBy("column_name").agg(
         F.sum(weight).alias("n"), (F.sum(value * weight) / F.sum(weight)).alias("mean")
     )
     # Squares are taken around the mean, which keeps small deviations of large values accurate.
     squares = F.sum((value - F.col("mean")) ** 2 * weight)
     moments = (
-        counts.join(centres, "column_name")
+        counts.join(F.broadcast(centres), "column_name")
         .groupBy("column_name", "n", "mean")
         .agg(
             F.sqrt(F.try_divide(squares, F.col("n") - 1)).alias("std"),

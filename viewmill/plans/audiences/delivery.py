@@ -13,7 +13,7 @@ from viewmill.sources.scratch import materialize
 
 
 def consenting_hashes(profiles: DataFrame) -> DataFrame:
-    """Per destination, the email hashes with a consenting user, and how many such users they have."""
+    """Per destination, the email hashes with consenting users, and how many those are."""
     return (
         profiles.select("user_id", "email_hash", *DESTINATIONS)
         .distinct()
@@ -55,7 +55,7 @@ def sync_delta(
 ) -> DataFrame:
     """Who joins or leaves each destination's heavy-viewer audience between two days, and why.
 
-    A member is a heavy viewer who consents, judged by what was known at the end of each day.
+    A member is a heavy viewer who consents, going by what was known at the end of each day.
     """
     days = {"before": earlier, "after": later}
 

@@ -84,7 +84,7 @@ def with_highlight_matches(views: DataFrame, highlights: DataFrame) -> DataFrame
 
 def show_titles(assets: DataFrame) -> DataFrame:
     """Each ``catalog_id`` with its one ``show_title``: the least of its tidied titles."""
-    titled = assets.select(catalog_id().alias("catalog_id"), tidy_name("tvshow_title").alias("title"))
+    titled = assets.select(catalog_id(), tidy_name("tvshow_title")).toDF("catalog_id", "title")
     return titled.dropna().groupBy("catalog_id").agg(F.min("title").alias("show_title"))
 
 

@@ -9,7 +9,8 @@ WITH totals AS (
 )
 SELECT week_start, device_platform,
        row_number() OVER (PARTITION BY week_start, device_platform
-                          ORDER BY viewers DESC, watch_seconds DESC, show_title)::INTEGER AS show_rank,
+                          ORDER BY viewers DESC, watch_seconds DESC, show_title)::INTEGER
+           AS show_rank,
        show_title, viewers, watch_seconds
 FROM totals
 QUALIFY show_rank <= 10

@@ -6,10 +6,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewmill.functions.json_values import json_flag, json_text, json_time
+from viewmill.functions.json_values import json_flag, json_time, json_value
+from viewmill.operators.frames import computed_once
 from viewmill.operators.keyed import last_per_key
 from viewmill.settings import HISTORY_FLOOR
 from viewmill.sources.json_messages import parse_messages
+from viewmill.sources.scratch import materialize
 from viewmill.sources.tables import replace_table
 
 # The questions of the consent prompt, named as in the messages.
@@ -41,25 +43,51 @@ MESSAGE_ORDER = ("ingestion_time", "event_seq")
 FLAGS_SCHEMA = ", ".join(f"{flag} boolean" for flag in FLAGS)
 QUARANTINE_SCHEMA = "event_seq bigint, record_content string, reason string"
 
+_KEYS = ("user_id", *FLAGS, "ingestion_time", "device_platform", "url")
 
-def read_messages(consent_events: DataFrame, required: Sequence[str] = ()) -> DataFrame:
-    """The messages that are JSON objects and have the ``required`` fields, as typed rows."""
-    return _inspect(consent_events, required).where("reason IS NULL").drop("record_content", "reason")
 
+def read_messages(consent_events: DataFrame) -> DataFrame:
+    """The messages that are JSON objects, as typed rows."""
+    return _inspect(consent_events).where("is_object").drop("is_object", "record_content")
 
-def rejected_messages(consent_events: DataFrame, required: Sequence[str] = ()) -> DataFrame:
-    """The messages that :func:`read_messages` leaves out, unchanged and with a ``reason``."""
-    rejected = _inspect(consent_events, required).where("reason IS NOT NULL")
-    return rejected.select("event_seq", "record_content", "reason")
+
+def sort_messages(
+    consent_events: DataFrame, required: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """Parse once, and part the typed messages from the rejected ones.
+
+    A message is rejected if it is no JSON object or lacks a ``required`` field. It then keeps its
+    text unchanged and gets a ``reason``.
+    """
+    text = F.col("record_content")
+    unreadable = (
+        F.when(text.isNull() | (F.trim(text) == ""), "empty")
+        .when(json_value(text).isNull(), "malformed_json")
+        .otherwise("not_an_object")
+    )
+    reason = F.when(~F.col("is_object"), unreadable)
+    for name in required:
+        reason = reason.when(F.col(name).isNull(), f"no_{name}")
+    is_rejected = F.col("reason").isNotNull()
+    inspected = materialize(
+        _inspect(consent_events)
+        .withColumn("reason", reason)
+        .withColumn("record_content", F.when(is_rejected, text))
+    )
+    typed = inspected.where(~is_rejected).drop("is_object", "record_content", "reason")
+    return typed, inspected.where(is_rejected).select("event_seq", "record_content", "reason")
 
 
 def load_messages(consent_events: DataFrame, table: str, quarantine: str) -> None:
     """Replace ``table`` by the readable messages and ``quarantine`` by all others."""
-    replace_table(rejected_messages(consent_events), quarantine)
-    replace_table(read_messages(consent_events), table)
+    typed, rejected = sort_messages(consent_events)
+    replace_table(rejected, quarantine)
+    replace_table(typed, table)
 
 
-def reaches_profiles(floor: date = HISTORY_FLOOR, excluded_url: str | None = LOGIN_GATEWAY) -> Column:
+def reaches_profiles(
+    floor: date = HISTORY_FLOOR, excluded_url: str | None = LOGIN_GATEWAY
+) -> Column:
     """Whether a message is recent enough, and from an accepted page, to count for a profile."""
     is_recent = F.col("consent_date") > floor
     if excluded_url is None:
@@ -88,28 +116,18 @@ def latest_consent(
     return latest.select("user_id", *fields, F.col("device_platform").alias("device_type"))
 
 
-def _inspect(consent_events: DataFrame, required: Sequence[str]) -> DataFrame:
-    message = F.col("message")
-    user, time = json_text(message, "$.user_id"), json_time(message, "$.ingestion_time")
-    fields = {
-        "raw_user_id": user,
-        "user_id": F.trim(user),
-        **{flag: json_flag(message, f"$.{flag}") for flag in FLAGS},
-        "ingestion_time": time,
-        "consent_date": time.cast("date"),
-        "device_platform": json_text(message, "$.device_platform"),
-        "url": json_text(message, "$.url"),
-    }
-    reason = (
-        F.when(F.coalesce(F.trim("record_content"), F.lit("")) == "", "empty")
-        .when(F.col("message_type") == "invalid", "malformed_json")
-        .when(F.col("message_type") != "object", "not_an_object")
-    )
-    for name in required:
-        reason = reason.when(fields[name].isNull(), f"no_{name}")
-    return parse_messages(consent_events).select(
+def _inspect(consent_events: DataFrame) -> DataFrame:
+    text, message = F.col("record_content"), F.col("message")
+    parsed = parse_messages(consent_events, ", ".join(f"{key} string" for key in _KEYS))
+    return computed_once(parsed, "ingestion_time", json_time(message["ingestion_time"])).select(
         "event_seq",
-        *[value.alias(name) for name, value in fields.items()],
-        "record_content",
-        reason.alias("reason"),
+        message["user_id"].alias("raw_user_id"),
+        F.trim(message["user_id"]).alias("user_id"),
+        *[json_flag(message, text, flag).alias(flag) for flag in FLAGS],
+        "ingestion_time",
+        F.col("ingestion_time").cast("date").alias("consent_date"),
+        "message.device_platform",
+        "message.url",
+        message.isNotNull().alias("is_object"),
+        text,
     )

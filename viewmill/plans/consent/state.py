@@ -8,16 +8,14 @@ from viewmill.plans.consent.messages import (
     FLAGS_SCHEMA,
     MESSAGE_ORDER,
     QUARANTINE_SCHEMA,
-    read_messages,
-    rejected_messages,
+    sort_messages,
 )
 from viewmill.sources.batches import BatchLog, KeyedTable
-from viewmill.sources.scratch import materialize
+from viewmill.sources.scratch import materialize, scratch_scope
 
 STATE_SCHEMA = f"""
     user_id string, {FLAGS_SCHEMA}, ingestion_time timestamp_ntz, event_seq bigint, messages bigint
 """
-_REQUIRED = ("user_id", "ingestion_time")
 
 
 class ConsentState:
@@ -27,13 +25,14 @@ class ConsentState:
         self.users = KeyedTable(spark, f"{folder}/users", STATE_SCHEMA, ["user_id"])
         self.quarantine = BatchLog(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
 
+    @scratch_scope()
     def apply(self, number: int, consent_events: DataFrame) -> None:
         """Upsert a batch of new messages. Numbers must rise; a batch applied before is skipped."""
         if self.users.log.has(number):
             return
-        self.quarantine.append(number, rejected_messages(consent_events, _REQUIRED))
-        messages = read_messages(consent_events, _REQUIRED).withColumn("messages", F.lit(1))
-        arrived = materialize(_per_user(messages))
+        messages, rejected = sort_messages(consent_events, required=["user_id", "ingestion_time"])
+        self.quarantine.append(number, rejected)
+        arrived = materialize(_per_user(messages.withColumn("messages", F.lit(1))))
         known = self.users.lookup(arrived.select("user_id"))
         self.users.upsert(number, _per_user(known.unionByName(arrived)))
 
@@ -61,5 +60,6 @@ def in_landing_order(consent_events: DataFrame, batches: int) -> list[DataFrame]
 
 def _per_user(rows: DataFrame) -> DataFrame:
     latest = F.max_by(F.struct(*FLAGS, *MESSAGE_ORDER), F.struct(*MESSAGE_ORDER))
-    merged = rows.groupBy("user_id").agg(latest.alias("latest"), F.sum("messages").alias("messages"))
+    total = F.sum("messages").alias("messages")
+    merged = rows.groupBy("user_id").agg(latest.alias("latest"), total)
     return merged.select("user_id", "latest.*", "messages")

@@ -54,7 +54,7 @@ def identity_clusters(events: DataFrame) -> DataFrame:
 
 
 def monthly_households(screen_views: DataFrame, floor: date = ACTIVITY_FLOOR) -> DataFrame:
-    """Per market and month: users, and the households that linked accounts and installations form."""
+    """Per market and month: users, and the households of linked accounts and installations."""
     activity = materialize(
         organic_views(screen_views, floor)
         .where(visitor_id().isNotNull())

@@ -107,5 +107,5 @@ def _resolved_ids(events: DataFrame) -> DataFrame:
         .select(*DEVICE, F.col("device_id").alias("user_id"))
     )
     months = on_devices.select(*DEVICE, "month_end").distinct()
-    by_device = salted_join(stack([owners, ownerless]), months, DEVICE)
+    by_device = salted_join(materialize(stack([owners, ownerless])), months, DEVICE)
     return stack([by_device, seen.where(F.col("device_id").isNull())])

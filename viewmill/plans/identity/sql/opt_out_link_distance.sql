@@ -1,6 +1,8 @@
 -- uses: latest_consent
 WITH RECURSIVE links AS (
-    SELECT DISTINCT user_id, device_id FROM tracker_views WHERE market = 'DE' AND user_id IS NOT NULL
+    SELECT DISTINCT user_id, device_id
+    FROM tracker_views
+    WHERE market = 'DE' AND user_id IS NOT NULL
 ), nearest(user_id, hops, nearest_refuser) USING KEY (user_id) AS (
     SELECT user_id, 0, user_id FROM latest_consent WHERE NOT amazon_audiences
     UNION ALL

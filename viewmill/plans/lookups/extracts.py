@@ -33,7 +33,7 @@ def playbacks_after_floor(
 def fortnight_playbacks(
     spark: SparkSession, location: str, as_of: date = REPORT_DATE, days: int = 14
 ) -> DataFrame:
-    """The playbacks of the 14-day profile window, marked where they are in the audience week too."""
+    """The playbacks of the 14-day profile window, marked if they are in the audience week too."""
     recent = playbacks(spark, location).where(F.col("base_date") >= days_before(as_of, days))
     return recent.withColumn("in_audience_week", TELEVISION_WEEK.is_recent("base_date", as_of))
 

@@ -16,13 +16,14 @@ from viewmill.sources.json_messages import json_objects
 
 def account_versions(spark: SparkSession, location: str) -> DataFrame:
     """Every readable version of an account record, as a typed row."""
-    record = F.col("message")
-    return json_objects(read_input(spark, location, "user_snapshots")).select(
-        F.trim(json_text(record, "$.accountId")).alias("user_id"),
-        json_time(record, "$.updatedAt").alias("updated_at"),
-        json_text(record, "$.accountData.emailHash").alias("email_hash"),
-        json_text(record, "$.accountData.country").alias("country"),
-        json_text(record, "$.accountData.plan").alias("plan"),
+    keys = "accountId string, updatedAt string, accountData variant"
+    data = F.col("message.accountData")
+    return json_objects(read_input(spark, location, "user_snapshots"), keys).select(
+        F.trim("message.accountId").alias("user_id"),
+        json_time(F.col("message.updatedAt")).alias("updated_at"),
+        json_text(data, "$.emailHash").alias("email_hash"),
+        json_text(data, "$.country").alias("country"),
+        json_text(data, "$.plan").alias("plan"),
     )
 
 
@@ -40,24 +41,21 @@ def email_hash_lengths(spark: SparkSession, location: str) -> DataFrame:
 
 def consent_platforms(spark: SparkSession, location: str) -> DataFrame:
     """Readable consent messages by the platform that they name."""
-    messages = json_objects(read_input(spark, location, "consent_events"))
-    platform = json_text(F.col("message"), "$.device_platform").alias("device_platform")
-    return _count(messages, platform, "messages")
+    messages = json_objects(read_input(spark, location, "consent_events"), "device_platform string")
+    return _count(messages, F.col("message.device_platform"), "messages")
 
 
 def consent_by_banner(spark: SparkSession, location: str) -> DataFrame:
     """Messages and ad consents per day and version of the consent banner."""
-    message = F.col("message")
+    keys = f"ingestion_time string, {AD_DESTINATION} string, context variant"
+    granted = json_flag(F.col("message"), F.col("record_content"), AD_DESTINATION)
     return (
-        json_objects(read_input(spark, location, "consent_events"))
+        json_objects(read_input(spark, location, "consent_events"), keys)
         .groupBy(
-            json_time(message, "$.ingestion_time").cast("date").alias("consent_date"),
-            F.try_variant_get(message, "$.context.banner", "int").alias("banner"),
-        )
-        .agg(
-            F.count("*").alias("messages"),
-            F.count_if(json_flag(message, f"$.{AD_DESTINATION}")).alias("granted"),
+            json_time(F.col("message.ingestion_time")).cast("date").alias("consent_date"),
+            F.try_variant_get("message.context", "$.banner", "int").alias("banner"),
         )
+        .agg(F.count("*").alias("messages"), F.count_if(granted).alias("granted"))
     )
 
 
@@ -82,7 +80,8 @@ def padded_viewer_ids(spark: SparkSession, location: str) -> DataFrame:
 
 def catalog_ids(spark: SparkSession, location: str) -> DataFrame:
     """Catalogue entries per id under which views find them."""
-    return _count(read_input(spark, location, "assets"), catalog_id().alias("catalog_id"), "entries")
+    assets = read_input(spark, location, "assets")
+    return _count(assets, catalog_id().alias("catalog_id"), "entries")
 
 
 def sign_ups_by_window(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:

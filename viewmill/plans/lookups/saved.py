@@ -18,7 +18,7 @@ from viewmill.sources.tables import create_table, read_table, replace_table
 def saved_shared_installations(
     spark: SparkSession, location: str, table: str | None = None
 ) -> DataFrame:
-    """Save the installations with several users as a new table, by default in a scratch database."""
+    """Save the installations with several users as a new table, by default a scratch one."""
     table = table or f"{_scratch_database(spark)}.shared_installations"
     create_table(users_per_installation(spark, location).where("users > 1"), table)
     return read_table(spark, table)

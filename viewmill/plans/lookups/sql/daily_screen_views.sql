@@ -1 +1,4 @@
-SELECT base_date, count(*) AS view_count FROM screen_views GROUP BY ALL ORDER BY base_date NULLS LAST
+SELECT base_date, count(*) AS view_count
+FROM screen_views
+GROUP BY ALL
+ORDER BY base_date NULLS LAST

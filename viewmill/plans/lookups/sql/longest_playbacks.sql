@@ -1,2 +1,5 @@
 -- uses: playbacks
-SELECT * FROM playbacks ORDER BY total_duration_sec DESC, user_id, entitlement_id, base_date LIMIT 100
+SELECT *
+FROM playbacks
+ORDER BY total_duration_sec DESC, user_id, entitlement_id, base_date
+LIMIT 100

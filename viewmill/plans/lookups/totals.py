@@ -92,7 +92,9 @@ def daily_viewing_mix(spark: SparkSession, location: str) -> DataFrame:
 
 def platforms_per_user(spark: SparkSession, location: str) -> DataFrame:
     """The platforms that each user has watched on, as one sorted text."""
-    listed = F.expr("listagg(DISTINCT device_platform, ', ') WITHIN GROUP (ORDER BY device_platform)")
+    listed = F.expr(
+        "listagg(DISTINCT device_platform, ', ') WITHIN GROUP (ORDER BY device_platform)"
+    )
     views = read_input(spark, location, "video_views")
     return views.groupBy("user_id").agg(listed.alias("platforms"))
 

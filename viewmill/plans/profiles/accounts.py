@@ -22,10 +22,9 @@ LIFETIME_TOTALS = ("total_video_views", "total_watchtime_sec")
 
 def email_hashes(user_snapshots: DataFrame) -> DataFrame:
     """The distinct pairs of account and email hash in all versions of the account records."""
-    record = F.col("message")
-    pairs = json_objects(user_snapshots).select(
-        F.trim(json_text(record, "$.accountId")).alias("user_id"),
-        json_text(record, "$.accountData.emailHash").alias("email_hash"),
+    pairs = json_objects(user_snapshots, "accountId string, accountData variant").select(
+        F.trim("message.accountId").alias("user_id"),
+        json_text(F.col("message.accountData"), "$.emailHash").alias("email_hash"),
     )
     return pairs.dropna(subset="email_hash").distinct()
 
@@ -45,7 +44,7 @@ def new_users(account_created: DataFrame, as_of: date, days: int = ACTIVITY_DAYS
 def active_days(
     screen_views: DataFrame, as_of: date, days: int = ACTIVITY_DAYS, market: str = MAIN_MARKET
 ) -> DataFrame:
-    """Each user's days with a screen view since ``days`` before ``as_of``, bought traffic included."""
+    """Each user's days with a screen view, bought or not, since ``days`` before ``as_of``."""
     return (
         screen_views.where(F.col("market") == market)
         .where(F.col("base_date") >= days_before(as_of, days))

@@ -16,7 +16,7 @@ from viewmill.settings import MAIN_ACCOUNT_PREFIX
 
 
 def duplicate_users(profiles: DataFrame) -> DataFrame:
-    """The users with several profile rows, and how many hashes and factsheet versions cause them."""
+    """The users with several profile rows, and the hashes and factsheet versions behind them."""
     return (
         profiles.groupBy("user_id")
         .agg(

@@ -17,7 +17,7 @@ from viewmill.plans.profiles.table import (
     build_profiles,
 )
 from viewmill.sources.batches import BatchLog
-from viewmill.sources.tables import read_table, replace_table
+from viewmill.sources.tables import read_table, replace_table, table_exists
 
 _log = logging.getLogger(__name__)
 
@@ -60,17 +60,17 @@ def merge_profiles(snapshot: DataFrame, table: str, changes_folder: str) -> Data
 
     Each change has the row's new values, a ``change_type`` and, for an update, its comma-separated
     ``changed_columns``. The list is added to ``changes_folder`` before the table is touched, so a
-    restart may list a change twice but never loses one.
+    restart may list a change twice but never loses one. A missing table counts as empty.
     """
     spark = snapshot.sparkSession
-    stored = read_table(spark, table)
+    stored = read_table(spark, table) if table_exists(spark, table) else snapshot.limit(0)
     found = changes_between(stored, snapshot, PROFILE_KEY)
     found = found.withColumn("changed_columns", F.array_join("changed_columns", ","))
 
     log = BatchLog(spark, changes_folder, found.schema.toNullable().toDDL())
     number = log.next_number()
     log.append(number, found)
-    changes = log.read_batch(number)
+    changes = log.read_batches(number)
     if not changes.isEmpty():
         unchanged = not_matching(stored, changes.select(*PROFILE_KEY))
         written = changes.where(F.col("change_type") != "delete").select(*stored.columns)

@@ -3,7 +3,8 @@ WITH progress AS (
     SELECT max(CASE
         WHEN take_seconds_rule IS DISTINCT FROM 'all' THEN 1
         WHEN NOT starts_with(user_id, 'JNDE') THEN 2
-        WHEN NOT EXISTS (FROM email_hashes h WHERE h.user_id = f.user_id AND email_hash <> '') THEN 3
+        WHEN NOT EXISTS (FROM email_hashes h
+                         WHERE h.user_id = f.user_id AND email_hash <> '') THEN 3
         WHEN NOT EXISTS (FROM latest_consent c WHERE c.user_id = f.user_id) THEN 4
         WHEN NOT EXISTS (FROM latest_consent c
                          WHERE c.user_id = f.user_id

@@ -126,7 +126,7 @@ def metric_columns(rules: EngagementRules = PROFILE_METRICS) -> list[str]:
 
 
 def pack_window_metrics(profiles: DataFrame) -> DataFrame:
-    """Put one array, ``window_metrics``, in place of the viewing columns, ordered by their names."""
+    """Put one array, ``window_metrics``, in place of the viewing columns, ordered by name."""
     metrics = [name for name in profiles.columns if _WINDOW_METRIC.fullmatch(name)]
     columns = [F.col(name) for name in profiles.columns if name not in metrics]
     packed = F.array(*sorted(metrics)).alias("window_metrics")

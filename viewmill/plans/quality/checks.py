@@ -3,21 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewmill.functions.json_values import json_members
+from viewmill.functions.json_values import json_members, json_value
 from viewmill.plans.profiles.accounts import EVERY_VIEW_RULE
-from viewmill.sources.json_messages import parse_messages
 
 
 def json_key_census(rows: DataFrame, column: str = "record_content") -> DataFrame:
-    """How many messages hold each JSON path with each type. The path ``$`` is the whole message."""
-    whole = F.struct(F.lit("$").alias("json_path"), F.col("message_type").alias("json_type"))
-    members = F.coalesce(json_members(F.col("message"), F.col(column)), F.array())
-    return (
-        parse_messages(rows, column)
-        .select(F.inline(F.array_append(members, whole)))
-        .groupBy("json_path", "json_type")
-        .agg(F.count("*").alias("messages"))
+    """How many messages hold each JSON path with each type. The path ``$`` is the whole message.
+
+    Messages of one shape have the same paths, so only one example of each shape is taken apart.
+    """
+    shapes = rows.groupBy(F.schema_of_variant(json_value(F.col(column)))).agg(
+        F.count("*").alias("messages"), F.first(column).alias("example")
     )
+    members = shapes.select(F.inline(json_members(F.col("example"))), "messages")
+    return members.groupBy("json_path", "json_type").agg(F.sum("messages").alias("messages"))
 
 
 def frequent_values(rows: DataFrame, column: str, min_share: float = 0.01) -> DataFrame:

@@ -27,7 +27,7 @@ def rolling_active_users(
     """Exact distinct visitors per market on each day, and from N days before it through that day.
 
     A window counts a visitor through their last active day in it. So each active day stands for its
-    visitor until their next one, and only the number of such stretches per day and length is needed.
+    visitor until their next one, and only the count of such stretches per day and length is needed.
     It is that small table, not the visits, that is spread over the following days.
     """
     longest = max(windows) + 1
@@ -75,10 +75,12 @@ def cohort_retention(account_created: DataFrame, screen_views: DataFrame) -> Dat
     # Every account also gets a null month, whose count is the size of its cohort.
     months = F.explode(F.array_append("months", F.lit(None).cast("date")))
     since = F.col("months_since")
-    size = F.max(F.when(since.isNull(), F.col("count"))).over(Window.partitionBy("cohort_month_end"))
+    cohort = Window.partitionBy("cohort_month_end")
+    size = F.max(F.when(since.isNull(), F.col("count"))).over(cohort)
     return (
         accounts.withColumn("month", months)
-        .groupBy("cohort_month_end", months_apart("cohort_month_end", "month").alias("months_since"))
+        .withColumn("months_since", months_apart("cohort_month_end", "month"))
+        .groupBy("cohort_month_end", since)
         .count()
         .select(
             "cohort_month_end",

@@ -25,7 +25,7 @@ def installation_histogram(spark: SparkSession, location: str) -> DataFrame:
 def landing_sessions(
     spark: SparkSession, location: str, view: str = "landing_sessions"
 ) -> DataFrame:
-    """Sessions per day that begin on the home screen, also offered to SQL under the name ``view``."""
+    """Sessions per day that begin on the home screen, also offered to SQL as ``view``."""
     series = sessions.landing_sessions(read_input(spark, location, "screen_views"))
     return offer_as_view(series, view)
 

@@ -66,7 +66,7 @@ def session_summaries(screen_views: DataFrame) -> DataFrame:
 
 
 def screen_transitions(screen_views: DataFrame) -> DataFrame:
-    """How often each screen is followed by each other one; a null ``to_screen`` ends the session."""
+    """How often each screen is followed by each other; a null ``to_screen`` ends the session."""
     views = _placed_views(screen_views, "screen_name").where(F.col("screen_name").isNotNull())
     order = ["ingestion_ntz", "event_seq"]
     following = min_after(F.struct(*order, "screen_name"))

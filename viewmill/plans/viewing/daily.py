@@ -10,42 +10,45 @@ from viewmill.functions.dates import midnight
 from viewmill.sources.batches import BatchLog
 from viewmill.sources.tables import read_table, replace_partitions
 
-TOTALS_SCHEMA = """
+_TOTALS_SCHEMA = """
     user_id string, base_date date, view_rows bigint, entitlements bigint, watch_seconds bigint,
     last_loaded_at timestamp_ntz
 """
 _PLAYBACKS_SCHEMA = """
-    base_date date, user_id string, entitlement_id string, view_rows bigint, watch_seconds bigint,
-    last_loaded_at timestamp_ntz
+    base_date date, user_id string, entitlement_id string, total_duration_sec bigint,
+    loaded_at timestamp_ntz
 """
 
 
 class DailyViewing:
     """Daily totals in ``folder``, stored by ``base_date``.
 
-    Distinct counts cannot be added up, so each load is first kept as one row per playback and day.
-    The days that it touches are then recomputed from those rows, and no other day is rewritten.
-    Every step can be repeated, so a merge that was stopped is finished by calling it again.
+    Distinct counts cannot be added up, so the five columns behind the totals are kept of each load.
+    The days that a load touches are recomputed from the loads that hold them, and no other day is
+    rewritten. Every step can be repeated, so a stopped merge is finished by calling it again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.totals = f"{folder}/totals"
         self.playbacks = BatchLog(spark, f"{folder}/playbacks", _PLAYBACKS_SCHEMA)
-        self.merged_days = BatchLog(spark, f"{folder}/merged_days", "base_date date")
+        self.merged_days = BatchLog(spark, f"{folder}/merged_days", "base_date date, load bigint")
 
     def merge(self, number: int, video_views: DataFrame) -> None:
         """Merge a numbered load, however late its rows are. A load merged before is skipped."""
         if self.merged_days.has(number):
             return
-        self.playbacks.append(number, _playbacks(video_views))
-        touched = self.playbacks.read_batch(number).select("base_date").distinct()
+        usable = video_views.dropna(subset=["user_id", "base_date"])
+        self.playbacks.append(number, usable.sortWithinPartitions("base_date"))
+        days = self.playbacks.read_batches(number).select("base_date").distinct()
+
         # As literals, the days let the scan skip the row groups of all other days.
-        days = [row.base_date for row in touched.collect()]
-        affected = self.playbacks.read().where(F.col("base_date").isin(days))
-        totals = _daily_totals(affected).hint("rebalance", "base_date")
+        is_touched = F.col("base_date").isin([row.base_date for row in days.collect()])
+        earlier = self.merged_days.read().where(is_touched).select("load").distinct().collect()
+        affected = self.playbacks.read_batches(number, *[row.load for row in earlier])
+        totals = _daily_totals(affected.where(is_touched)).hint("rebalance", "base_date")
         replace_partitions(totals, self.totals, "base_date")
-        self.merged_days.append(number, touched)
+        self.merged_days.append(number, days.withColumn("load", F.lit(number).cast("long")))
 
     def applied(self) -> list[int]:
         """The numbers of the loads that have been merged."""
@@ -53,8 +56,7 @@ class DailyViewing:
 
     def read(self) -> DataFrame:
         """The totals, one row per user and day."""
-        stored = read_table(self.spark, self.totals, TOTALS_SCHEMA)
-        return stored.select("user_id", "base_date", *stored.drop("user_id", "base_date").columns)
+        return read_table(self.spark, self.totals, _TOTALS_SCHEMA)
 
 
 def in_load_order(video_views: DataFrame, cuts: Sequence[date]) -> list[DataFrame]:
@@ -66,23 +68,10 @@ def in_load_order(video_views: DataFrame, cuts: Sequence[date]) -> list[DataFram
     return [*batches, rest]
 
 
-def _playbacks(video_views: DataFrame) -> DataFrame:
-    return (
-        video_views.dropna(subset=["user_id", "base_date"])
-        .groupBy("base_date", "user_id", "entitlement_id")
-        .agg(
-            F.count("*").alias("view_rows"),
-            F.sum("total_duration_sec").alias("watch_seconds"),
-            F.max("loaded_at").alias("last_loaded_at"),
-        )
-        .sortWithinPartitions("base_date")
-    )
-
-
 def _daily_totals(playbacks: DataFrame) -> DataFrame:
     return playbacks.groupBy("user_id", "base_date").agg(
-        F.sum("view_rows").alias("view_rows"),
+        F.count("*").alias("view_rows"),
         F.count_distinct("entitlement_id").alias("entitlements"),
-        F.sum("watch_seconds").alias("watch_seconds"),
-        F.max("last_loaded_at").alias("last_loaded_at"),
+        F.sum("total_duration_sec").alias("watch_seconds"),
+        F.max("loaded_at").alias("last_loaded_at"),
     )

@@ -147,17 +147,16 @@ def engagement_metrics(
 
 def engagement_per_user(metrics: DataFrame, rules: EngagementRules = PROFILE_METRICS) -> DataFrame:
     """One date's :func:`engagement_metrics` as a column per metric and window, null if empty."""
-    wide = (
-        metrics.groupBy("user_id")
-        .pivot("window_days", list(rules.windows))
-        .agg(*[F.max(name).alias(name) for name in rules.metrics])
-    )
-    names = [window_column(name, days) for days in rules.windows for name in rules.metrics]
-    return wide.toDF("user_id", *names)
+    columns = [
+        F.expr(f"max(if(window_days = {days}, `{name}`, NULL)) AS `{window_column(name, days)}`")
+        for days in rules.windows
+        for name in rules.metrics
+    ]
+    return metrics.groupBy("user_id").agg(*columns)
 
 
 def engagement_windows(metrics: DataFrame, rules: EngagementRules = PROFILE_METRICS) -> DataFrame:
-    """One date's :func:`engagement_metrics`, with a row of nulls for each of a user's empty windows."""
+    """One date's :func:`engagement_metrics`, with rows of nulls for a user's empty windows."""
 
     def window_row(days: int) -> Column:
         values = [F.col(window_column(name, days)).alias(name) for name in rules.metrics]

@@ -13,6 +13,7 @@ from viewmill.plans.viewing.daily import DailyViewing, in_load_order
 from viewmill.plans.viewing.reach import ReachSummaries
 from viewmill.settings import REPORT_DATE
 from viewmill.sources.inputs import read_input, read_inputs
+from viewmill.sources.schemas import INPUT_SCHEMAS
 from viewmill.sources.scratch import scratch_folder
 from viewmill.sources.sql_files import SqlFile, offer_as_view, run_sql_files
 from viewmill.sources.tables import read_table
@@ -53,7 +54,7 @@ def video_views_load(spark: SparkSession, location: str) -> DataFrame:
     table, quarantine = f"{folder}/views", f"{folder}/quarantine"
     views = read_input(spark, location, "video_views")
     loading.load_views(views, table, quarantine)
-    loaded = read_table(spark, table, views.schema)
+    loaded = read_table(spark, table, INPUT_SCHEMAS["video_views"])
     return loading.load_summary(loaded, read_table(spark, quarantine))
 
 

@@ -21,7 +21,7 @@ class ReachSummaries:
         self.sketches = KeyedTable(spark, folder, _SCHEMA, _KEYS)
 
     def summarise(self, video_views: DataFrame) -> None:
-        """Store the summaries of the days in ``video_views``, replacing any earlier ones of theirs."""
+        """Store the summaries of the days in ``video_views``, replacing their earlier ones."""
         daily = (
             video_views.dropna(subset=_KEYS)
             .groupBy(*_KEYS)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from viewmill.operators.periods import LookBack, totals_by_period
 from viewmill.settings import HISTORY_FLOOR, LOOK_BACK_WINDOWS
 
-AD_DIMENSIONS = ("content_owner", "device_platform", "distribution_tenant")
+AD_DIMENSIONS = {"content_owner": 4, "device_platform": 2, "distribution_tenant": 1}
 PERCENTILES = (25, 50, 75, 90, 99)
 
 
@@ -17,23 +17,32 @@ def ad_load_cube(video_views: DataFrame, floor: date = HISTORY_FLOOR) -> DataFra
     """Viewers, watch time and ads per hour for every combination of owner, platform and channel.
 
     ``rolled_up`` has a bit for each dimension that a row sums over (4, 2 and 1 in that order),
-    which tells a subtotal from a null value. Views are reduced per user before the cube copies them.
+    which tells a subtotal from a null value. Each user's few rows are brought together and rolled
+    up where they lie; ``cube`` would shuffle eight copies of them to count distinct users.
     """
     measures = ["total_duration_sec", "started_ads_preroll", "started_ads_midroll"]
-    per_user = (
+    sums = [F.sum(name).alias(name) for name in measures]
+    kept = [
+        F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)).alias(name)
+        for name, bit in AD_DIMENSIONS.items()
+    ]
+    cube = (
         video_views.where(F.col("base_date") > floor)
-        .groupBy(*AD_DIMENSIONS, "user_id")
-        .agg(*[F.sum(name).alias(name) for name in measures])
-    )
-    cube = per_user.cube(*AD_DIMENSIONS).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.count_distinct("user_id").alias("users"),
-        F.sum("total_duration_sec").alias("watch_seconds"),
-        (F.sum("started_ads_preroll") + F.sum("started_ads_midroll")).alias("ads"),
+        .groupBy("user_id", *AD_DIMENSIONS)
+        .agg(*sums)
+        .repartition("user_id")
+        .withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(AD_DIMENSIONS))))))
+        .groupBy("user_id", "rolled_up", *kept)
+        .agg(*sums)
+        .groupBy("rolled_up", *AD_DIMENSIONS)
+        .agg(
+            F.count("user_id").alias("users"),
+            F.sum("total_duration_sec").alias("watch_seconds"),
+            (F.sum("started_ads_preroll") + F.sum("started_ads_midroll")).alias("ads"),
+        )
     )
     seconds = F.col("watch_seconds")
-    per_hour = F.when(seconds > 0, 3600.0 * F.col("ads") / seconds).alias("ads_per_hour")
-    return cube.select("rolled_up", *AD_DIMENSIONS, "users", "watch_seconds", "ads", per_hour)
+    return cube.withColumn("ads_per_hour", F.when(seconds > 0, 3600.0 * F.col("ads") / seconds))
 
 
 def watch_time_percentiles(

@@ -1,9 +1,15 @@
-"""The Spark session that the command line runs on."""
+"""Starting a Spark session, and keeping it busy with several jobs at once."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -15,7 +21,19 @@ SETTINGS = {
 }
 
 
-def build_session(name: str = "viewmill", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "viewmill", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or join a session. Master, memory and shuffle width are left to the cluster."""
     config = {**SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=config).getOrCreate()
+
+
+def in_parallel(
+    spark: SparkSession, steps: Sequence[Callable[[], Result]], at_once: int = 8
+) -> list[Result]:
+    """Run independent steps that start Spark jobs side by side, in the caller's job group."""
+    inheriting = [inheritable_thread_target(spark)(step) for step in steps]
+    with ThreadPoolExecutor(at_once) as pool:
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
+    return [step.result() for step in running]

@@ -6,8 +6,7 @@ complete folders are the record of what has been applied. Each table has one wri
 """
 
 import re
-from collections.abc import Iterator, Sequence
-from itertools import islice
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -18,7 +17,7 @@ from pyspark.sql.types import StructType
 from viewmill.operators.keyed import last_per_key, matching
 from viewmill.sources import filesystem
 
-_FOLDER_NAME = re.compile(r"(\d{12})-(batch|snapshot)-[0-9a-f]{32}")
+_FOLDER_NAME = re.compile(r"(\d{19})-(batch|snapshot)-[0-9a-f]{32}")
 
 
 class StoredBatch(NamedTuple):
@@ -39,15 +38,17 @@ class BatchLog:
 
     def append(self, number: int, rows: DataFrame, is_snapshot: bool = False) -> None:
         """Add the rows of a batch, unless that batch is there already."""
+        if not 0 <= number < 2**63:
+            raise ValueError(f"{number} cannot be the number of a batch")
         if self.has(number):
             return
         kind = "snapshot" if is_snapshot else "batch"
-        writer = rows.select(*self.schema.names).write.options(**filesystem.MARK_COMPLETE)
-        writer.parquet(f"{self.folder}/{number:012d}-{kind}-{uuid4().hex}")
+        writer = rows.to(self.schema).write.options(**filesystem.MARK_COMPLETE)
+        writer.parquet(f"{self.folder}/{number:019d}-{kind}-{uuid4().hex}")
 
     def has(self, number: int) -> bool:
         """Whether a batch has been applied."""
-        return any(batch.number == number for batch in islice(self.newest_first(number), 1))
+        return any(self.newest_first(lambda stored: stored == number))
 
     def applied(self) -> list[int]:
         """The numbers of the applied batches, in rising order."""
@@ -59,27 +60,25 @@ class BatchLog:
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
-        return self.rows_of(list(self.newest_first()))
+        return self.rows_of(self.newest_first())
 
-    def read_batch(self, number: int) -> DataFrame:
-        """The rows of one batch."""
-        newest = islice(self.newest_first(number), 1)
-        return self.rows_of([batch for batch in newest if batch.number == number])
+    def read_batches(self, *numbers: int) -> DataFrame:
+        """The rows of some batches."""
+        return self.rows_of(self.newest_first(lambda stored: stored in numbers))
 
-    def newest_first(self, through: int | None = None) -> Iterator[StoredBatch]:
-        """The complete batches, from number ``through`` or the newest downwards."""
+    def newest_first(self, wanted: Callable[[int], bool] = lambda _: True) -> Iterator[StoredBatch]:
+        """The complete batches whose number is ``wanted``, from the highest number downwards."""
         for name in reversed(filesystem.list_names(self.spark, self.folder)):
-            match = _FOLDER_NAME.fullmatch(name)
-            if not match or (through is not None and int(match[1]) > through):
-                continue
-            if filesystem.is_complete(self.spark, f"{self.folder}/{name}"):
-                yield StoredBatch(int(match[1]), match[2] == "snapshot", f"{self.folder}/{name}")
+            match, path = _FOLDER_NAME.fullmatch(name), f"{self.folder}/{name}"
+            if match and wanted(int(match[1])) and filesystem.is_complete(self.spark, path):
+                yield StoredBatch(int(match[1]), match[2] == "snapshot", path)
 
-    def rows_of(self, batches: Sequence[StoredBatch]) -> DataFrame:
+    def rows_of(self, batches: Iterable[StoredBatch]) -> DataFrame:
         """The rows of the given batches."""
-        if not batches:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*[batch.path for batch in batches])
+        paths = [batch.path for batch in batches]
+        if not paths:
+            return self.spark.range(0).to(self.schema).limit(0)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
 
 class KeyedTable:
@@ -105,7 +104,7 @@ class KeyedTable:
         self.log = BatchLog(spark, folder, f"{schema}, _batch bigint, _present boolean")
         self.columns = self.log.schema.names[:-2]
         self.keys = list(keys)
-        self.newest_by = [*newest_by, "_batch", "_present"]
+        self.newest_by = [*newest_by, "_batch"]
         self.snapshot_every = snapshot_every
 
     def upsert(self, number: int, rows: DataFrame, present: str | None = None) -> None:
@@ -113,15 +112,15 @@ class KeyedTable:
 
         If ``present`` names a column, the keys of rows where it is not true are removed.
         """
-        if self.log.has(number):
-            return
-        if number < self.log.next_number():
+        earlier = self._since_snapshot()
+        if earlier and number <= earlier[0].number:
+            if self.log.has(number):
+                return
             raise ValueError(f"batch {number} comes after later batches of {self.log.folder}")
         is_present = F.col(present).eqNullSafe(True) if present else F.lit(True)
         changes = rows.select(
-            *self.columns, F.lit(number).cast("long").alias("_batch"), is_present.alias("_present")
+            *self.columns, F.lit(number).alias("_batch"), is_present.alias("_present")
         )
-        earlier = self._since_snapshot()
         if len(earlier) < self.snapshot_every:
             self.log.append(number, changes)
         else:
@@ -139,7 +138,7 @@ class KeyedTable:
 
     def _since_snapshot(self, through: int | None = None) -> list[StoredBatch]:
         batches = []
-        for batch in self.log.newest_first(through):
+        for batch in self.log.newest_first(lambda number: through is None or number <= through):
             batches.append(batch)
             if batch.is_snapshot:
                 break

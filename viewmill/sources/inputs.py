@@ -1,8 +1,11 @@
 """The raw input tables, read under their declared schemas."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from viewmill.session import in_parallel
 from viewmill.sources.schemas import INPUT_SCHEMAS, check_schema
 from viewmill.sources.tables import is_folder, read_table
 
@@ -26,5 +29,5 @@ def read_input(spark: SparkSession, location: str, name: str) -> DataFrame:
 
 
 def read_inputs(spark: SparkSession, location: str, *names: str) -> list[DataFrame]:
-    """Read several inputs of one location, in the order given."""
-    return [read_input(spark, location, name) for name in names]
+    """Read several inputs of one location. Their files are listed and checked side by side."""
+    return in_parallel(spark, [partial(read_input, spark, location, name) for name in names])

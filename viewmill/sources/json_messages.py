@@ -3,20 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewmill.functions.json_values import json_type, message_value, parse_message
+from viewmill.functions.json_values import json_object
 from viewmill.operators.frames import computed_once
 
 
-def parse_messages(rows: DataFrame, column: str = "record_content") -> DataFrame:
-    """Add the parsed ``message`` and its ``message_type``, which is ``'invalid'`` for bad JSON."""
-    text = F.col(column)
-    wrapped = computed_once(rows, "_envelope", parse_message(text))
-    parsed = computed_once(wrapped, "message", message_value(F.col("_envelope"))).drop("_envelope")
-    kind = F.when(F.col("message").isNull(), "invalid").otherwise(json_type(text))
-    return parsed.withColumn("message_type", kind)
+def parse_messages(rows: DataFrame, schema: str, column: str = "record_content") -> DataFrame:
+    """Add the struct ``message`` with the declared keys; null where the text is no JSON object."""
+    return computed_once(rows, "message", json_object(F.col(column), schema))
 
 
-def json_objects(rows: DataFrame, column: str = "record_content") -> DataFrame:
-    """The rows whose text is a JSON object, with that object as the variant ``message``."""
-    parsed = parse_messages(rows, column)
-    return parsed.where(F.col("message_type") == "object").drop("message_type")
+def json_objects(rows: DataFrame, schema: str, column: str = "record_content") -> DataFrame:
+    """The rows whose text is a JSON object, with its declared keys as the struct ``message``."""
+    return parse_messages(rows, schema, column).where(F.col("message").isNotNull())

@@ -34,7 +34,7 @@ def offer_as_view(rows: DataFrame, view: str, columns: Sequence[str] = ()) -> Da
 def run_sql_files(
     spark: SparkSession, files: Sequence[SqlFile], parameters: Mapping[str, object] | None = None
 ) -> DataFrame:
-    """Run statements in order, with values bound to their ``:name`` markers; return the last result.
+    """Run statements in order, binding values to their ``:name`` markers; return the last result.
 
     Each result is computed and checkpointed before the next statement starts, so even an error that
     only the data brings out is laid at the right file, and nothing after it runs.

@@ -44,12 +44,13 @@ def require_absent(spark: SparkSession, table: str) -> None:
         raise TableExistsError(f"{table} exists already")
 
 
-def read_table(spark: SparkSession, table: str, schema: StructType | str | None = None) -> DataFrame:
+def read_table(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
     """Read a table. A ``schema`` lets a partitioned folder be read even if it has no rows."""
     if not is_folder(table):
         return spark.table(table)
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(table).drop(_EDITION)
+    if schema is None:
+        return spark.read.parquet(table).drop(_EDITION)
+    return spark.read.schema(schema).parquet(table).select(*StructType.fromDDL(schema).names)
 
 
 def preview_table(spark: SparkSession, table: str, rows: int = PREVIEW_ROWS) -> DataFrame:

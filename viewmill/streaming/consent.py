@@ -18,7 +18,7 @@ from viewmill.plans.consent.messages import (
     latest_where,
     reaches_profiles,
     read_messages,
-    rejected_messages,
+    sort_messages,
 )
 from viewmill.sources.batches import BatchLog, KeyedTable
 from viewmill.sources.scratch import materialize, scratch_scope
@@ -49,9 +49,11 @@ class LatestConsent(StreamJob):
     def writer(self, consent_events: DataFrame) -> DataStreamWriter:
         return consent_events.writeStream.foreachBatch(self._apply)
 
+    @scratch_scope()
     def _apply(self, events: DataFrame, number: int) -> None:
-        self.quarantine.append(number, rejected_messages(events))
-        counted = read_messages(events, required=["user_id"]).where(reaches_profiles())
+        messages, rejected = sort_messages(events)
+        self.quarantine.append(number, rejected)
+        counted = messages.where(F.col("user_id").isNotNull() & reaches_profiles())
         latest = last_per_key(counted.select(*self.users.columns), ["user_id"], MESSAGE_ORDER)
         self.users.upsert(number, latest)
 
@@ -110,7 +112,9 @@ class SignUpConsent(StreamJob):
     """
 
     inputs = ("account_created", "consent_events")
-    schema = "user_id string, created_at timestamp_ntz, answers bigint, first_answer_at timestamp_ntz"
+    schema = """
+        user_id string, created_at timestamp_ntz, answers bigint, first_answer_at timestamp_ntz
+    """
 
     def __init__(self, spark: SparkSession, folder: str, within: timedelta = timedelta(hours=24)):
         super().__init__(spark, folder)

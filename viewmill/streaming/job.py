@@ -56,7 +56,9 @@ class StreamJob(ABC):
         with _default_settings(self.spark, _STATE_SETTINGS):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
-    def follow(self, landing: str, files_per_batch: int = 1000, interval: str | None = None) -> None:
+    def follow(
+        self, landing: str, files_per_batch: int = 1000, interval: str | None = None
+    ) -> None:
         """Run on the files in a landing folder until the query ends; see :meth:`start`."""
         streams = [read_landed(self.spark, landing, name, files_per_batch) for name in self.inputs]
         query = self.start(*streams, interval=interval)

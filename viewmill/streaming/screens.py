@@ -65,7 +65,8 @@ class LandingSessions(StreamJob):
         self.sessions.upsert(number, moves.select(*SESSION, "now.*"))
 
         gained = moves.select("market", "now.*", F.lit(1).alias("sessions"))
-        lost = moves.dropna(subset="before").select("market", "before.*", F.lit(-1).alias("sessions"))
+        known = moves.where(F.col("before").isNotNull())
+        lost = known.select("market", "before.*", F.lit(-1).alias("sessions"))
         steps = stack([gained, lost]).select(*_ENTRY, "sessions")
         counts = (
             stack([steps, self.counts.lookup(steps.select(*_ENTRY).distinct(), through=number - 1)])

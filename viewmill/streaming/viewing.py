@@ -13,7 +13,7 @@ from viewmill.streaming.job import StreamJob, upserting
 
 
 class GenreWatchTime(StreamJob):
-    """Views and seconds per day and genre. A view counts for each of its genres, else for "other"."""
+    """Views and seconds per day and genre. A view counts for each of its genres or as "other"."""
 
     inputs = ("video_views",)
     schema = "base_date date, genre string, view_rows bigint, watch_seconds bigint"
@@ -36,6 +36,8 @@ class GenreWatchTime(StreamJob):
             .withColumn("genre", F.explode_outer(found))
             .fillna({"genre": "other"})
             .groupBy("base_date", "genre")
-            .agg(F.count("*").alias("view_rows"), F.sum("total_duration_sec").alias("watch_seconds"))
+            .agg(
+                F.count("*").alias("view_rows"), F.sum("total_duration_sec").alias("watch_seconds")
+            )
         )
         return upserting(totals, self.totals)
