@@ -7,6 +7,7 @@ from tests.helpers import AS_OF, consent_rows, day, failing, files_in, frame, ro
 from viewmill.plans.audiences.delivery import export_audiences, sync_delta
 from viewmill.plans.audiences.selection import HeavyViewing, consented_audience, heavy_viewers
 from viewmill.plans.consent.messages import DESTINATIONS, read_messages
+from viewmill.sources.tables import TableExistsError
 
 
 def views(spark, *records):
@@ -99,3 +100,12 @@ def test_a_delivery_holds_hashes_only_and_replaces_the_earlier_one(spark, tmp_pa
     export_audiences(profiles(spark, ("u1", "h3", one)), str(tmp_path))
     assert delivered(tmp_path / "braze") == ["h3"]
     assert delivered(tmp_path / "amazon_audiences") == []
+
+
+def test_a_delivery_never_replaces_other_files(spark, tmp_path):
+    (tmp_path / "braze").mkdir()
+    (tmp_path / "braze" / "notes.txt").write_text("keep me")
+    earlier = files_in(tmp_path)
+    with pytest.raises(TableExistsError, match="notes.txt"):
+        export_audiences(profiles(spark), str(tmp_path))
+    assert files_in(tmp_path) == earlier

@@ -9,7 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.helpers import frame, rows_of
-from viewmill.functions.sampling import fold_of, split_of
+from viewmill.functions.sampling import split_of
 from viewmill.ml import queries, steps
 from viewmill.ml.features import feature_table
 from viewmill.ml.forest import ForestSettings, TrainingData, fit_forest, score
@@ -72,11 +72,10 @@ def test_indicators_and_vectors_equal_those_of_pandas(spark, location, passenger
     assert vectors == pytest.approx(expected.to_numpy())
 
 
-def test_splits_and_folds_are_even_and_independent(spark):
-    keys = spark.range(0, 3_000_000, 100).select("id", split_of("id").alias("split"))
-    cells = keys.groupBy("split", fold_of("id", 3)).count()
-    for split, _, count in cells.collect():
-        assert count == pytest.approx(2_000 if split == "test" else 8_000, abs=250)
+def test_the_split_takes_a_fifth_of_every_range_of_ids(spark):
+    keys = spark.range(0, 3_000_000, 100).where(split_of("id") == "test")
+    counts = rows_of(keys.groupBy(F.floor(F.col("id") / 1_000_000)).count(), "count")
+    assert [count for (count,) in counts] == pytest.approx([2_000] * 3, abs=200)
 
 
 def test_test_labels_and_partitioning_play_no_part_in_the_forest(spark, passengers):
@@ -161,6 +160,7 @@ def test_tuning_refits_and_tests_only_the_best_depth(spark, passengers, tmp_path
     training_rows = TrainingData.of(passengers, PASSENGERS, SMALL_FOREST).side("train").count()
     for depth, trials in table.groupby("max_depth"):
         assert trials.fold.tolist() == [1, 2, 3] and trials.fold_rows.sum() == training_rows
+        assert trials.fold_rows.max() - trials.fold_rows.min() <= 1
         assert trials.mean_accuracy.tolist() == pytest.approx([trials.accuracy.mean()] * 3)
         assert set(trials.is_best) == set(trials.test_accuracy.notna()) == {depth == 4}
     assert table.test_accuracy.max() > 0.65

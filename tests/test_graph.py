@@ -2,10 +2,12 @@
 
 import random
 from collections import defaultdict
+from unittest.mock import Mock
 
 import pytest
 
 from tests.helpers import frame
+from viewmill.operators import graph
 from viewmill.operators.graph import connected_components, nearest_sources
 
 
@@ -62,17 +64,33 @@ def test_components(spark, low_hot_key_threshold, shape):
     assert dict(connected_components(links_frame(spark, links)).collect()) == expected
 
 
+def assert_nearest(spark, links, sources, **options):
+    starts = frame(spark, "member int", [(source,) for source in sources])
+    result = nearest_sources(links_frame(spark, links), starts, **options).collect()
+    assert len(result) == len({row.member for row in result})
+    assert {row.member: (row.hops, row.source) for row in result} == search(links, sources)
+
+
 @pytest.mark.parametrize(
     ("links", "sources"),
     [
-        (chain(range(9)), [0, 8, 100]),
+        (chain(range(9)), [0, 8, 8, 100]),
         (chain(range(5)), []),
         (tangle(2, 120, 200), range(0, 120, 17)),
     ],
     ids=["a tie in the middle", "no source", "tangles"],
 )
 def test_nearest_sources(spark, links, sources):
-    starts = frame(spark, "member int", [(source,) for source in sources])
-    result = nearest_sources(links_frame(spark, links), starts).collect()
-    assert len(result) == len({row.member for row in result})
-    assert {row.member: (row.hops, row.source) for row in result} == search(links, sources)
+    assert_nearest(spark, links, sources)
+
+
+def test_shortcuts_cross_a_thousand_hops_in_few_steps_and_change_no_distance(spark, monkeypatch):
+    spine = list(range(1000, 2200))
+    side_branches = set().union(*[chain([member, -member]) for member in spine[::3]])
+    ring = chain([*range(3000, 3100), 3000])
+    links = chain(spine) | side_branches | ring | tangle(3, 120, 200)
+
+    spread = Mock(wraps=graph._spread)
+    monkeypatch.setattr(graph, "_spread", spread)
+    assert_nearest(spark, links, [0, 17, 1000, 3000, 3050], patience=1)
+    assert spread.call_count < 30

@@ -89,6 +89,13 @@ def test_a_folder_of_other_data_is_not_replaced(spark, tmp_path):
     assert [file.name for file in tmp_path.iterdir()] == ["notes.txt"]
 
 
+def test_a_catalog_table_from_elsewhere_is_not_replaced(spark, database):
+    spark.range(3).write.saveAsTable(f"{database}.theirs")
+    with pytest.raises(TableExistsError):
+        replace_table(spark.range(1), f"{database}.theirs")
+    assert spark.table(f"{database}.theirs").count() == 3
+
+
 def test_a_table_is_created_whole_and_only_once(spark, table):
     rows = spark.range(100).withColumn("part", F.col("id") % 2)
     with pytest.raises(Exception, match="made-up failure"):

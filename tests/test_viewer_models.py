@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import AS_OF, assert_matches_sql, at, day, frame, rows_of, run_sql
 from viewmill.definitions import definition
-from viewmill.functions.sampling import fold_of
+from viewmill.functions.sampling import uniform_of
 from viewmill.ml import queries
 from viewmill.ml.attribution import attribute_anonymous_events, attribute_events, learn_habits
 from viewmill.ml.propensity import train_lapse_model, viewing_features
@@ -109,8 +109,8 @@ def cross_validated_attribution(spark, location, held_out_by):
     """Every signed-in event with the guesses of a model, and of a count, that have not seen it."""
     key, device = F.concat_ws(" ", "device_id", held_out_by), ["market", "device_id"]
     signed_in = read_input(spark, location, "tracker_views").dropna().withColumn("key", key)
-    fold, guesses = fold_of("key", 5), []
-    for number in range(1, 6):
+    fold, guesses = F.floor(uniform_of("key", "fold-42") * 5), []
+    for number in range(5):
         train, test = signed_in.where(fold != number), signed_in.where(fold == number)
         busiest = train.groupBy(device).agg(F.mode("user_id", deterministic=True).alias("busiest"))
         guesses.append(attribute_events(test, learn_habits(train)).join(busiest, device).toPandas())

@@ -20,8 +20,3 @@ def uniform_of(key: str, seed: int | str) -> Column:
 def split_of(key: str, test_share: float = TEST_SHARE, seed: int = SEED) -> Column:
     """``'test'`` for about ``test_share`` of the keys and ``'train'`` for the others."""
     return F.when(uniform_of(key, seed) < test_share, "test").otherwise("train")
-
-
-def fold_of(key: str, folds: int, seed: int = SEED) -> Column:
-    """A cross-validation fold from 1 to ``folds``, independent of :func:`split_of`."""
-    return (F.floor(uniform_of(key, f"fold-{seed}") * folds) + 1).cast("int")

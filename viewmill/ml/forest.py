@@ -63,16 +63,13 @@ def with_split(
     return rows.where(layout.has_label()).withColumn("split", split)
 
 
-def fit_forest(
-    data: TrainingData, settings: ForestSettings = DEFAULT_FOREST, only: Column | None = None
-) -> PipelineModel:
-    """Fit on the training rows, or ``only`` some of them. The model takes unprepared rows.
+def fit_forest(data: TrainingData, settings: ForestSettings = DEFAULT_FOREST) -> PipelineModel:
+    """Fit on the training rows. The model takes unprepared rows.
 
     Spark draws its bootstrap samples per partition. The rows are therefore laid out by their own
     content first, which makes the forest the same on any cluster and after any retry.
     """
-    layout = data.layout
-    rows = data.side("train") if only is None else data.side("train").where(only)
+    rows = data.side("train")
     size = rows.count()
     if size == 0:
         raise ValueError("there are no labelled training rows")
@@ -80,7 +77,7 @@ def fit_forest(
     arranged = rows.repartition(partitions, *rows.columns).sortWithinPartitions(*rows.columns)
     stages = data.preparation.stages()
     classifier = RandomForestClassifier(
-        labelCol=layout.label,
+        labelCol=data.layout.label,
         numTrees=settings.trees,
         maxDepth=settings.max_depth,
         featureSubsetStrategy="sqrt",

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewmill.functions.sampling import fold_of
+from viewmill.functions.sampling import uniform_of
 from viewmill.ml.features import TableLayout
 from viewmill.ml.forest import (
     DEFAULT_FOREST,
@@ -22,7 +22,9 @@ from viewmill.ml.forest import (
 )
 from viewmill.ml.runs import Run
 from viewmill.operators.frames import literal_rows
+from viewmill.operators.running import with_row_number
 from viewmill.session import in_parallel
+from viewmill.sources.scratch import materialize
 
 DEPTHS = (4, 8, 12)
 
@@ -56,11 +58,13 @@ def tune_depth(
     spark = rows.sparkSession
     run = Run(spark, registry, "tune_depth")
     data = TrainingData.of(rows, layout, settings)
-    fold = fold_of(layout.key, folds, settings.seed)
+    folded = replace(data, rows=_with_folds(data.side("train"), layout.key, folds, settings.seed))
+    fold = F.col("fold")
 
     def try_out(depth: int, held_out: int) -> _Trial:
-        model = fit_forest(data, replace(settings, max_depth=depth), only=fold != held_out)
-        scored = score(model, data.side("train").where(fold == held_out))
+        others = replace(folded, rows=folded.rows.where(fold != held_out))
+        model = fit_forest(others, replace(settings, max_depth=depth))
+        scored = score(model, folded.rows.where(fold == held_out))
         size, share = scored.agg(F.count("*"), accuracy(layout.label)).first()
         if size == 0:
             raise ValueError(f"there are too few training rows for {folds} folds")
@@ -84,3 +88,9 @@ def tune_depth(
         for trial in trials
     ]
     return literal_rows(spark, report, _REPORT_SCHEMA)
+
+
+def _with_folds(rows: DataFrame, key: str, folds: int, seed: int) -> DataFrame:
+    """Deal the rows out in a pseudo-random order, so that folds differ by one row at most."""
+    dealt = with_row_number(rows, [], [uniform_of(key, f"fold-{seed}"), key], "fold")
+    return materialize(dealt.withColumn("fold", F.col("fold") % folds + 1))

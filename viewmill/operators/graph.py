@@ -15,6 +15,8 @@ from viewmill.operators.frames import stack
 from viewmill.operators.skew import salted_join
 from viewmill.sources.scratch import materialize
 
+_ENDS = ("member", "group")
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each ``member`` that is tied to another its ``component``: the least member in it.
@@ -41,20 +43,29 @@ def connected_components(links: DataFrame) -> DataFrame:
     return salted_join(roots, names, ["into"]).select(F.col("node").alias("member"), "component")
 
 
-def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
+def nearest_sources(links: DataFrame, sources: DataFrame, patience: int = 24) -> DataFrame:
     """For each ``member`` that can reach one of ``sources``: the nearest ``source`` and ``hops``.
 
-    Members of one group are one hop apart, and ties go to the least source. This is a
-    breadth-first search from all sources at once, without a limit on the distance.
+    Members of one group are one hop apart, ties go to the least source, and distances have no
+    limit. The search spreads from all sources at once, one hop per step. If it is still going after
+    ``patience`` steps it is on long chains, and gets shortcuts that cross n hops in log n steps.
     """
-    shared = materialize(_in_shared_groups(links).select("member", "group"))
-    layers = [materialize(sources.select("member", F.col("member").alias("source")).distinct())]
-    while not layers[-1].isEmpty():
-        groups = _least_source(shared.join(layers[-1], "member"), "group")
-        reached = _least_source(shared.join(groups, "group"), "member")
-        # Links go both ways, so a neighbour that was reached before is in the last two layers.
-        layers.append(materialize(reached.join(stack(layers[-2:]), "member", "left_anti")))
-    return stack(layer.withColumn("hops", F.lit(hops)) for hops, layer in enumerate(layers))
+    shared = _in_shared_groups(links)
+    no_member, no_group = (F.lit(None).cast(links.schema[end].dataType).alias(end) for end in _ENDS)
+    member, group = F.struct("member", no_group), F.struct(no_member, "group")
+    arcs = materialize(shared.select(_both_ways(member, group, F.lit(1))))
+
+    route = F.struct(F.lit(0).alias("length"), F.col("member").alias("source"))
+    starts = sources.select(member.alias("a"), route.alias("route"), F.lit(True).alias("is_new"))
+    routes = _spread(materialize(starts), arcs)
+    for step in count(1):
+        if routes.where("is_new").isEmpty():
+            break
+        if step == patience:
+            arcs = _with_shortcuts(arcs)
+        routes = _spread(routes, arcs)
+    hops = (F.col("route.length") / 2).cast("int").alias("hops")
+    return routes.select("a.member", "route.source", hops).where(F.col("member").isNotNull())
 
 
 def _in_shared_groups(links: DataFrame) -> DataFrame:
@@ -66,19 +77,15 @@ def _in_shared_groups(links: DataFrame) -> DataFrame:
     return salted_join(links, shared, ["group"])
 
 
-def _least_source(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(key).agg(F.min("source").alias("source"))
+def _rank(node: str, step: int) -> Column:
+    """A node's place in an order that is pseudo-random, new in each step, and without ties."""
+    return F.struct(F.xxhash64(F.lit(step), node).alias("rank"), F.col(node).alias("node"))
 
 
 def _choose_merges(edges: DataFrame, step: int) -> DataFrame:
     """For each ``node`` with an edge, the node nearby ``into`` which it merges; possibly itself."""
-
-    def ranked(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(step), node).alias("rank"), F.col(node).alias("node"))
-
-    ends = edges.select(
-        F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("first")
-    )
+    first = F.least(_rank("a", step), _rank("b", step)).alias("first")
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), first)
     choices = materialize(ends.groupBy("node").agg(F.min("first")["node"].alias("into")))
     return _follow(_follow(choices, choices), choices)
 
@@ -100,3 +107,62 @@ def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
         .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
         .distinct()
     )
+
+
+def _both_ways(one: Column, other: Column, length: Column) -> Column:
+    """Generator: an arc from ``a`` to ``b`` with its ``length``, and the arc back."""
+    arcs = [
+        F.struct(a.alias("a"), b.alias("b"), length.alias("length"))
+        for a, b in ((one, other), (other, one))
+    ]
+    return F.inline(F.array(*arcs))
+
+
+def _spread(routes: DataFrame, arcs: DataFrame) -> DataFrame:
+    """Extend the new routes by one and by two arcs, and keep each node's best ``route``."""
+
+    def extended(known: DataFrame) -> DataFrame:
+        longer = F.col("route").withField("length", F.col("route.length") + F.col("length"))
+        return known.join(arcs, "a").groupBy("b").agg(F.min(longer)).toDF("a", "route")
+
+    once = extended(routes.where("is_new"))
+    return materialize(
+        stack([routes.withColumn("earlier", F.col("route")), once, extended(once)])
+        .groupBy("a")
+        .agg(
+            F.min("route").alias("route"),
+            (~F.min("route").eqNullSafe(F.min("earlier"))).alias("is_new"),
+        )
+    )
+
+
+def _with_shortcuts(arcs: DataFrame) -> DataFrame:
+    """Add arcs that skip ever longer stretches of chains, and change no distance.
+
+    Dead ends and a share of the nodes with two neighbours are taken out in turn, and each of the
+    latter leaves a shortcut between its neighbours (tree contraction; Miller and Reif, 1985). That
+    makes at most one shortcut per node.
+    """
+    found, neighbours = [arcs], F.col("neighbours")
+    for step in count():
+        thin = materialize(
+            arcs.groupBy("a")
+            .agg(
+                F.count("*").alias("neighbours"),
+                F.min(F.struct("b", "length")).alias("left"),
+                F.max(F.struct("b", "length")).alias("right"),
+                F.bool_and(_rank("a", step) < _rank("b", step)).alias("goes_first"),
+            )
+            .where(neighbours <= 2)
+        )
+        if thin.isEmpty():
+            break
+        taken = thin.where((neighbours == 1) | F.col("goes_first"))
+        through = F.col("left.length") + F.col("right.length")
+        bridged = taken.where(neighbours == 2)
+        found.append(bridged.select(_both_ways(F.col("left.b"), F.col("right.b"), through)))
+        for end in ("a", "b"):
+            arcs = arcs.join(taken.select(F.col("a").alias(end)), end, "left_anti")
+        remaining = stack([arcs, found[-1]]).groupBy("a", "b")
+        arcs = materialize(remaining.agg(F.min("length").alias("length")))
+    return materialize(stack(found))

@@ -10,6 +10,7 @@ from viewmill.plans.consent.messages import DESTINATIONS, latest_where, reaches_
 from viewmill.sources.csv_text import DIALECT
 from viewmill.sources.filesystem import MARK_COMPLETE
 from viewmill.sources.scratch import materialize
+from viewmill.sources.tables import require_only
 
 
 def consenting_hashes(profiles: DataFrame) -> DataFrame:
@@ -32,6 +33,8 @@ def export_audiences(profiles: DataFrame, folder: str) -> DataFrame:
     folder holds ``_SUCCESS``; a destination that nobody consents to gets a header alone. Returns
     what was delivered, as :func:`consenting_hashes`.
     """
+    for destination in DESTINATIONS:
+        require_only(profiles.sparkSession, f"{folder}/{destination}", "part-")
     audiences = materialize(consenting_hashes(profiles))
     for destination in DESTINATIONS:
         hashes = audiences.where(F.col("destination") == destination).select("email_hash")

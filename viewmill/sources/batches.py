@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -131,10 +131,18 @@ class KeyedTable:
         """The table as it is, or as it was after batch ``through``."""
         return self._newest(self.log.rows_of(self._since_snapshot(through))).select(*self.columns)
 
-    def lookup(self, wanted: DataFrame, through: int | None = None) -> DataFrame:
-        """The rows that match a row of ``wanted``, whose columns are some or all of the keys."""
-        versions = matching(self.log.rows_of(self._since_snapshot(through)), wanted)
-        return self._newest(versions).select(*self.columns)
+    def lookup(
+        self, wanted: DataFrame, through: int | None = None, where: Column | None = None
+    ) -> DataFrame:
+        """The rows that match a row of ``wanted``, whose columns are some or all of the keys.
+
+        ``where`` narrows the scan of the stored versions, so once it holds for a key it must hold
+        for all its later versions too.
+        """
+        versions = self.log.rows_of(self._since_snapshot(through))
+        if where is not None:
+            versions = versions.where(where)
+        return self._newest(matching(versions, wanted)).select(*self.columns)
 
     def _since_snapshot(self, through: int | None = None) -> list[StoredBatch]:
         batches = []

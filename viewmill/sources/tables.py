@@ -44,6 +44,13 @@ def require_absent(spark: SparkSession, table: str) -> None:
         raise TableExistsError(f"{table} exists already")
 
 
+def require_only(spark: SparkSession, folder: str, prefix: str) -> None:
+    """Raise :class:`TableExistsError` unless all data in a folder is named like a job's output."""
+    for name in filesystem.list_names(spark, folder):
+        if not name.startswith((".", "_", prefix)):
+            raise TableExistsError(f"{folder} holds other data ({name}), so it is not replaced")
+
+
 def read_table(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
     """Read a table. A ``schema`` lets a partitioned folder be read even if it has no rows."""
     if not is_folder(table):
@@ -77,7 +84,8 @@ def replace_table(rows: DataFrame, table: str) -> None:
     """Make ``rows`` the whole content of a table, whether or not it exists.
 
     The new rows are written in full before the earlier ones are given up, so a failed run leaves
-    the earlier table readable, and ``rows`` may be computed from it.
+    the earlier table readable, and ``rows`` may be computed from it. Anything else at the address
+    is left alone, and the call fails.
     """
     if is_folder(table):
         _replace_folder(rows, table)
@@ -91,6 +99,7 @@ def replace_partitions(rows: DataFrame, folder: str, column: str, covered: Itera
     A partition whose value is listed in ``covered`` is replaced even if it gets no rows.
     """
     spark = rows.sparkSession
+    require_only(spark, folder, f"{column}=")
     partitions = [f"{folder}/{column}={value}" for value in covered]
     earlier_files = {path: filesystem.list_names(spark, path) for path in partitions}
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -102,19 +111,17 @@ def replace_partitions(rows: DataFrame, folder: str, column: str, covered: Itera
 
 def _replace_folder(rows: DataFrame, folder: str) -> None:
     """Keep the table as a single partition, which Spark stages and swaps when the job commits."""
-    names = filesystem.list_names(rows.sparkSession, folder)
-    if any(not name.startswith((".", "_", f"{_EDITION}=")) for name in names):
-        raise TableExistsError(f"{folder} holds data that is not a replaceable table")
     replace_partitions(rows.withColumn(_EDITION, F.lit(_CURRENT)), folder, _EDITION, [_CURRENT])
 
 
 def _replace_in_catalog(rows: DataFrame, table: str) -> None:
     spark = rows.sparkSession
+    earlier_versions = _versions(spark, table)
+    if table_exists(spark, table) and not earlier_versions:
+        raise TableExistsError(f"{table} was not published here, so it is not replaced")
     version = _write_version(rows, table)
-    if table_exists(spark, table) and spark.catalog.getTable(table).tableType != "VIEW":
-        spark.sql(f"DROP TABLE {table}")
     spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM {version}")
-    for earlier in _versions(spark, table) - {version.lower()}:
+    for earlier in earlier_versions:
         spark.sql(f"DROP TABLE IF EXISTS {earlier}")
 
 

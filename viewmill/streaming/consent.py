@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from viewmill.operators.frames import stack
+from viewmill.operators.frames import stack, value_range
 from viewmill.operators.intervals import events_within
 from viewmill.operators.keyed import last_per_key, matching
 from viewmill.plans.audiences.selection import TELEVISION_WEEK, HeavyViewing
@@ -108,7 +108,7 @@ class SignUpConsent(StreamJob):
     """Every sign-up, with the consent messages that its account sent within a day of it.
 
     A stream-to-stream outer join would need a watermark. Instead the times of all messages are
-    kept, and each batch recounts the sign-ups of the accounts that it mentions.
+    kept, and each batch recounts those sign-ups of its accounts that are recent enough to change.
     """
 
     inputs = ("account_created", "consent_events")
@@ -138,9 +138,12 @@ class SignUpConsent(StreamJob):
         arrived = materialize(events.groupBy(*events.columns).agg(F.count("*").alias("events")))
         self.answers.append(number, arrived.where(~F.col("is_sign_up")))
 
-        users = arrived.select("user_id")
-        known = self.sign_ups.lookup(users).select("user_id", F.col("created_at").alias("time"))
-        starts = stack([known, arrived.where("is_sign_up").select("user_id", "time")])
-        answers = matching(self.answers.read(), users)
+        users = arrived.select("user_id").distinct()
+        earliest, _ = value_range(arrived, "time")
+        since = earliest - self.within
+        known = self.sign_ups.lookup(users, where=F.col("created_at") >= since)
+        starts = arrived.where("is_sign_up").select("user_id", "time")
+        starts = starts.union(known.select("user_id", "created_at"))
+        answers = matching(self.answers.read().where(F.col("time") >= since), users)
         counted = events_within(starts, answers, ["user_id"], self.within)
         self.sign_ups.upsert(number, counted.toDF(*self.sign_ups.columns))

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from viewmill.operators.frames import stack
+from viewmill.operators.frames import stack, value_range
 from viewmill.plans.usage.sessions import SESSION, VIEW_FIELDS, first_views, view_order
-from viewmill.sources.batches import KeyedTable
+from viewmill.sources.batches import BatchLog, KeyedTable
 from viewmill.sources.schemas import INPUT_SCHEMAS
 from viewmill.sources.scratch import materialize, scratch_scope
-from viewmill.sources.tables import read_table
 from viewmill.streaming.job import StreamJob
 
 _ENTRY = ("market", "base_date", "screen_name")
@@ -18,17 +17,28 @@ _ENTRY = ("market", "base_date", "screen_name")
 class ScreenViewIngest(StreamJob):
     """The screen views, each ``event_seq`` once, however much later it is delivered again.
 
-    The state store holds only the numbers seen so far, and Spark's file sink commits each batch.
+    The table is its own record of what has been seen. Numbers are given on first arrival, so a
+    batch reads back only that column, and only from files whose range it overlaps. Unlike a
+    streaming ``dropDuplicates``, this keeps no growing state and folds copies before the shuffle.
     """
 
     inputs = ("screen_views",)
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.views = BatchLog(spark, f"{folder}/views", INPUT_SCHEMAS["screen_views"])
+
     def read(self) -> DataFrame:
-        return read_table(self.spark, f"{self.folder}/views", INPUT_SCHEMAS["screen_views"])
+        return self.views.read()
 
     def writer(self, screen_views: DataFrame) -> DataStreamWriter:
-        first_deliveries = screen_views.dropDuplicates(["event_seq"])
-        return first_deliveries.writeStream.format("parquet").option("path", f"{self.folder}/views")
+        return screen_views.writeStream.foreachBatch(self._apply)
+
+    def _apply(self, views: DataFrame, number: int) -> None:
+        lowest, highest = value_range(views, "event_seq")
+        stored = self.views.read().where(F.col("event_seq").between(lowest, highest))
+        fresh = views.dropDuplicates(["event_seq"]).join(stored, "event_seq", "left_anti")
+        self.views.append(number, fresh)
 
 
 class LandingSessions(StreamJob):

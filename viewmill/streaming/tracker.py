@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from viewmill.functions.dates import time_slot
-from viewmill.operators.frames import stack
+from viewmill.operators.frames import stack, value_range
 from viewmill.operators.intervals import with_chain_start
 from viewmill.plans.identity.stitching import DEVICE, device_user_map
 from viewmill.sources.batches import KeyedTable
@@ -112,7 +112,10 @@ class DeviceVisits(StreamJob):
                 F.count("user_id").alias("signed_in_views"),
             )
         )
-        stored = self.visits.lookup(arrived.select(*DEVICE))
+        # A visit's end never moves back, and those that ended well before the batch are not read.
+        earliest, _ = value_range(arrived, "started_at")
+        in_reach = F.col("ended_at") >= earliest - self.gap
+        stored = self.visits.lookup(arrived.select(*DEVICE), where=in_reach)
         spans = with_chain_start(stack([stored, arrived]), DEVICE, self.gap)
         self.visits.upsert(number, _changed_visits(spans), "stands")
 
