@@ -5,7 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from tests.variants import write_empty, write_hostile
+from tests.helpers import setting
+from tests.variants import write_crowded, write_empty, write_hostile
 from viewmill.operators.skew import HOT_KEY_ROWS
 from viewmill.session import build_session
 
@@ -21,6 +22,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "Europe/Berlin",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
+            "spark.buffer.pageSize": "1m",
             # Thousands of small jobs would otherwise fill the default heap with their history.
             "spark.ui.retainedJobs": "10",
             "spark.ui.retainedStages": "10",
@@ -39,6 +41,18 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample(data_root):
+    """The folder of the middle-sized sample inputs."""
+    return data_root / "sf0.01"
+
+
+@pytest.fixture(scope="session")
+def crowded(data_root, tmp_path_factory):
+    """A folder of inputs whose awkward ids collide and whose times tie."""
+    return write_crowded(data_root / "sf0.001", tmp_path_factory.mktemp("crowded"))
+
+
 @pytest.fixture(scope="session")
 def hostile(data_root, tmp_path_factory):
     """A folder of inputs with nulls, copies and hot keys."""
@@ -54,6 +68,5 @@ def empty(data_root, tmp_path_factory):
 @pytest.fixture
 def low_hot_key_threshold(spark):
     """Treat every key with a handful of rows as hot, so that the splitting code runs."""
-    spark.conf.set(HOT_KEY_ROWS, "4")
-    yield
-    spark.conf.unset(HOT_KEY_ROWS)
+    with setting(spark, HOT_KEY_ROWS, 4):
+        yield

@@ -2,10 +2,12 @@
 
 import json
 import math
+from contextlib import contextmanager
 from datetime import date, datetime
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -51,6 +53,16 @@ def consent_rows(messages, first_seq=1):
     return list(enumerate(texts, start=first_seq))
 
 
+@contextmanager
+def setting(spark, name, value):
+    """Give the session a setting for the length of a block."""
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def failing(rows, condition):
     """The same rows, except that computing one that meets the condition fails the task."""
     return rows.where(F.assert_true(~condition, F.lit("made-up failure")).isNull())
@@ -90,6 +102,8 @@ def in_order(rows):
     def cell(value):
         if isinstance(value, list):
             return (False, [cell(item) for item in value])
+        if isinstance(value, float) and math.isnan(value):
+            return (False, math.inf)
         return (value is None, float(f"{value:.9g}") if isinstance(value, float) else value)
 
     return sorted(rows, key=lambda row: [cell(value) for value in row])
@@ -97,7 +111,7 @@ def in_order(rows):
 
 def run_sql(statement, location):
     """Run a statement in DuckDB over the input tables in a folder."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 2})
     for name in INPUT_SCHEMAS:
         if (location / f"{name}.parquet").exists():
             connection.read_parquet(str(location / f"{name}.parquet")).create_view(name)
@@ -122,5 +136,5 @@ def assert_matches_sql(result, statement, location):
 
 def _is_same(left, right):
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)
+        return left == pytest.approx(right, rel=1e-9, abs=1e-12, nan_ok=True)
     return left == right

@@ -1,32 +1,43 @@
 """Every named query that has a SQL definition must return exactly what that definition states."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, setting
 from viewmill.definitions import defined_names, definition
+from viewmill.operators.skew import DEFAULT_HOT_KEY_ROWS, HOT_KEY_ROWS
 from viewmill.registry import named_queries
 
 QUERIES = named_queries()
 DEFINED = [name for name in QUERIES if name in defined_names()]
 
 
-def check(spark, name, location):
-    assert_matches_sql(QUERIES[name](spark, str(location)), definition(name), location)
-
+@pytest.fixture(scope="module", params=["sample", "hostile", "crowded", "empty"])
+def comparisons(request, spark):
+    """The selected queries' comparisons on one set of inputs, run side by side to save time.
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_the_sample_inputs(spark, data_root, name):
-    check(spark, name, data_root / "sf0.01")
+    On the hostile inputs every key with a handful of rows is hot, so that the splitting code runs.
+    """
+    location = request.getfixturevalue(request.param)
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+        and item.callspec.params["comparisons"] == request.param
+    ]
 
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, str(location)), definition(name), location)
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_with_nulls_copies_and_hot_keys(spark, hostile, low_hot_key_threshold, name):
-    check(spark, name, hostile)
+    hot_key_rows = 4 if request.param == "hostile" else DEFAULT_HOT_KEY_ROWS
+    with setting(spark, HOT_KEY_ROWS, hot_key_rows), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, name) for name in selected}
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_empty_inputs(spark, empty, name):
-    check(spark, name, empty)
+def test_a_query_returns_what_its_definition_states(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize(

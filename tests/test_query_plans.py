@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.helpers import setting
 from viewmill.operators.running import with_row_number
 from viewmill.registry import named_queries
 
@@ -61,11 +62,8 @@ def test_filters_reach_the_scan(plan_of):
 
 @pytest.mark.parametrize("name", ["user_profiles", "enriched_views", "stitched_events"])
 def test_nothing_that_grows_is_broadcast_regardless_of_its_size(spark, plan_of, name):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
-    try:
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", 1):
         assert "Broadcast" not in plan_of(name)
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 def test_a_huge_group_of_copies_is_numbered_by_several_tasks(spark):

@@ -2,10 +2,12 @@
 
 import json
 import random
+from datetime import date, datetime, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from viewmill.plans.consent.messages import FLAGS
 from viewmill.sources.schemas import INPUT_SCHEMAS
 
 HOT_USER = "JNDE-hot"
@@ -26,6 +28,27 @@ _HOT_VALUES = {
 }
 _JSON_USER = {"consent_events": "user_id", "user_snapshots": "accountId"}
 
+_FEW_ROWS = {"assets", "asset_genres", "user_snapshots", "user_factsheet", "account_created"}
+_AWKWARD_IDS = ["", " ", "JNDE", "JNDE1 ", "jnde1", "JNDE\uff5e", "JNDE😀", "u:JNDE1", 'a,"b"', "%"]
+_AWKWARD_VALUES = {
+    "total_duration_sec": [0, -7_200, 7_200, 14_400],
+    "take_seconds_rule": ["all"],
+    "tvshow_title": [" Moosball", "moosball", "😀", "\uff5e", " "],
+    "genre_name": ["reality", "REALITY ", "😀", "\uff5e", " "],
+    "device_platform": ["ott", ""],
+    "market": ["DE", ""],
+    "age": [float("nan"), -0.0],
+    "embarked": ["", "s", "S ", "a.b`"],
+}
+_BORDER_DAYS = [
+    date.fromisoformat(day) + timedelta(days=shift)
+    for day in (
+        "1969-12-31 2022-12-31 2023-12-31 2024-03-31 2024-06-30 2024-08-01 2024-09-30 2024-10-09 "
+        "2024-10-16 2024-10-31 2200-01-01"
+    ).split()
+    for shift in (0, 1)
+]
+
 
 def write_empty(source, target):
     """Copy the inputs without their rows."""
@@ -54,6 +77,50 @@ def write_hostile(source, target, seed=0):
     return target
 
 
+def write_crowded(source, target, seed=0, size=1_500):
+    """Write inputs drawn from a few awkward values, so that ids collide and times tie or border."""
+    chance = random.Random(seed)
+    for name in INPUT_SCHEMAS:
+        table = pq.read_table(source / f"{name}.parquet")
+        rows = chance.choices(table.to_pylist(), k=size // 25 if name in _FEW_ROWS else size)
+        rows = [_crowded(name, row, number, chance) for number, row in enumerate(rows)]
+        pq.write_table(pa.Table.from_pylist(rows, table.schema), target / f"{name}.parquet")
+    return target
+
+
+def _crowded(name, row, number, chance):
+    def an_id():
+        return chance.choice([*_AWKWARD_IDS, *[f"JNDE{chance.randrange(25)}"] * 15])
+
+    def a_time():
+        day = chance.choice([*_BORDER_DAYS, *[date(2024, 10, chance.randint(23, 31))] * 8])
+        seconds = chance.choice([0, 1, 1_800, 3_600, 3_601, 9_000, 86_399.999999])
+        return datetime(day.year, day.month, day.day) + timedelta(seconds=seconds)
+
+    def a_message():
+        if name == "user_snapshots":
+            return json.dumps({"accountId": an_id(), "accountData": {"emailHash": an_id()}})
+        answers = {flag: chance.choice([True, True, False, None, "y", 0, 2, "2"]) for flag in FLAGS}
+        page = chance.choice([None, "/", "/", "ssogate"])
+        sender = {"user_id": an_id(), "device_platform": "ott", "url": page}
+        return json.dumps({**sender, **answers, "ingestion_time": a_time().isoformat()})
+
+    def drawn(column):
+        if column in ("event_seq", "line_no", "passenger_id"):
+            return 10**10 + number
+        if column not in _NEVER_NULL and chance.random() < 0.1:
+            return None
+        if column.endswith("_id"):
+            return an_id()
+        if column in ("loaded_at", "ingestion_ntz", "event_time", "created_at", "base_date"):
+            return a_time().date() if column == "base_date" else a_time()
+        if column == "record_content":
+            return a_message()
+        return chance.choice([row[column], *_AWKWARD_VALUES.get(column, [])])
+
+    return {column: drawn(column) for column in row}
+
+
 def _damaged(name, row, chance):
     if chance.random() < 1 / 3:
         row.update(_HOT_VALUES.get(name, {}))
