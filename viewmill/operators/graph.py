@@ -43,12 +43,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     return salted_join(roots, names, ["into"]).select(F.col("node").alias("member"), "component")
 
 
-def nearest_sources(links: DataFrame, sources: DataFrame, patience: int = 24) -> DataFrame:
+def nearest_sources(links: DataFrame, sources: DataFrame, patience: int = 48) -> DataFrame:
     """For each ``member`` that can reach one of ``sources``: the nearest ``source`` and ``hops``.
 
     Members of one group are one hop apart, ties go to the least source, and distances have no
-    limit. The search spreads from all sources at once, one hop per step. If it is still going after
-    ``patience`` steps it is on long chains, and gets shortcuts that cross n hops in log n steps.
+    limit. The search spreads from all sources at once, one link per step. If it still goes on after
+    ``patience`` steps it is on long chains, and gets shortcuts that cross n links in log n steps.
     """
     shared = _in_shared_groups(links)
     no_member, no_group = (F.lit(None).cast(links.schema[end].dataType).alias(end) for end in _ENDS)
@@ -56,16 +56,18 @@ def nearest_sources(links: DataFrame, sources: DataFrame, patience: int = 24) ->
     arcs = materialize(shared.select(_both_ways(member, group, F.lit(1))))
 
     route = F.struct(F.lit(0).alias("length"), F.col("member").alias("source"))
-    starts = sources.select(member.alias("a"), route.alias("route"), F.lit(True).alias("is_new"))
-    routes = _spread(materialize(starts), arcs)
-    for step in count(1):
-        if routes.where("is_new").isEmpty():
-            break
+    starts = materialize(sources.select(member.alias("a"), route.alias("route")).distinct())
+    routes = starts.join(arcs, "a", "left_semi").withColumn("is_new", F.lit(True))
+    for step in count():
         if step == patience:
             arcs = _with_shortcuts(arcs)
         routes = _spread(routes, arcs)
+        if routes.where("is_new").isEmpty():
+            break
+
+    reached = routes.where(F.col("a.member").isNotNull() & (F.col("route.length") > 0))
     hops = (F.col("route.length") / 2).cast("int").alias("hops")
-    return routes.select("a.member", "route.source", hops).where(F.col("member").isNotNull())
+    return stack([starts, reached]).select("a.member", "route.source", hops)
 
 
 def _in_shared_groups(links: DataFrame) -> DataFrame:
@@ -87,7 +89,8 @@ def _choose_merges(edges: DataFrame, step: int) -> DataFrame:
     first = F.least(_rank("a", step), _rank("b", step)).alias("first")
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), first)
     choices = materialize(ends.groupBy("node").agg(F.min("first")["node"].alias("into")))
-    return _follow(_follow(choices, choices), choices)
+    # Going two choices further on shortens chains faster, and so saves whole steps.
+    return materialize(_follow(_follow(choices, choices), choices))
 
 
 def _follow(merges: DataFrame, later: DataFrame) -> DataFrame:
@@ -119,15 +122,11 @@ def _both_ways(one: Column, other: Column, length: Column) -> Column:
 
 
 def _spread(routes: DataFrame, arcs: DataFrame) -> DataFrame:
-    """Extend the new routes by one and by two arcs, and keep each node's best ``route``."""
-
-    def extended(known: DataFrame) -> DataFrame:
-        longer = F.col("route").withField("length", F.col("route.length") + F.col("length"))
-        return known.join(arcs, "a").groupBy("b").agg(F.min(longer)).toDF("a", "route")
-
-    once = extended(routes.where("is_new"))
+    """Extend the new routes by one arc, and keep each node's best ``route``."""
+    longer = F.col("route").withField("length", F.col("route.length") + F.col("length"))
+    extended = routes.where("is_new").join(arcs, "a").select("b", longer).toDF("a", "route")
     return materialize(
-        stack([routes.withColumn("earlier", F.col("route")), once, extended(once)])
+        stack([routes.withColumn("earlier", F.col("route")), extended])
         .groupBy("a")
         .agg(
             F.min("route").alias("route"),

@@ -63,5 +63,8 @@ def salted_join(
         return rows.join(other, list(keys), how)
     salts = F.when(is_hot, shuffle_width(rows)).otherwise(1)
     spread = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    if fans_out:
+        # Spark sizes tasks by their input, and would keep the few bytes of such a key together.
+        spread = spread.repartition(shuffle_width(rows), *keys, "_salt")
     repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
