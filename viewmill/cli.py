@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date, datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from viewmill.ml.forest import DEFAULT_FOREST, ForestSettings
@@ -354,7 +355,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("viewmill").setLevel(logging.INFO)
     try:
         args.run(build_session(f"viewmill {args.command}"), args)
-    except (SchemaError, StatementError, tables.TableExistsError) as error:
+    except (AnalysisException, SchemaError, StatementError, tables.TableExistsError) as error:
         print(f"viewmill {args.command}: {error}", file=sys.stderr)
         return 1
     return 0
