@@ -22,7 +22,7 @@ from viewmill.operators.running import (
     with_row_number,
     with_running,
 )
-from viewmill.operators.skew import find_hot_keys, salted_join
+from viewmill.operators.skew import pieces_per_key, salted_join
 from viewmill.operators.statistics import describe_numeric, key_check, profile_columns
 
 
@@ -72,8 +72,8 @@ def test_rows_can_be_numbered_without_a_key(spark):
 def test_a_key_with_a_third_of_many_rows_is_found_by_sampling(spark):
     key = F.when(F.col("id") % 3 != 0, F.col("id") % 1000).alias("key")
     rows = spark.range(900_000).select(key)
-    assert rows_of(rows.where(find_hot_keys(rows, ["key"])).distinct()) == [(None,)]
-    assert find_hot_keys(rows.dropna(), ["key"]) is None
+    assert rows_of(rows.where(pieces_per_key(rows, ["key"]) > 1).distinct()) == [(None,)]
+    assert pieces_per_key(rows.dropna(), ["key"]) is None
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -86,6 +86,14 @@ def test_a_salted_join_equals_a_plain_one(spark, low_hot_key_threshold, how, fan
     assert rows_of(salted) == rows_of(left.join(right, "key", how))
 
 
+def test_a_key_that_fans_out_is_joined_by_several_tasks(spark):
+    key = F.lit("cloned").alias("key")
+    copies, partners = spark.range(20_000).select(key), spark.range(200).select(key, "id")
+    joined = salted_join(copies.repartition(32), partners, ["key"], fans_out=True)
+    tasks = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 4_000_000 and max(tasks) <= 2_000_000
+
+
 def test_period_totals_equal_one_aggregation_per_period(spark):
     chance = random.Random(2)
     days = [None, *(AS_OF - timedelta(days=back) for back in range(-3, 40))]

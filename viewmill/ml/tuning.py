@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict, replace
+from fractions import Fraction
 from functools import partial
-from statistics import fmean
+from statistics import mean
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,6 @@ from viewmill.ml.forest import (
     DEFAULT_FOREST,
     ForestSettings,
     TrainingData,
-    accuracy,
     accuracy_on,
     fit_forest,
     score,
@@ -38,7 +38,7 @@ class _Trial(NamedTuple):
     max_depth: int
     fold: int
     fold_rows: int
-    accuracy: float
+    accuracy: Fraction
 
 
 def tune_depth(
@@ -65,27 +65,29 @@ def tune_depth(
         others = replace(folded, rows=folded.rows.where(fold != held_out))
         model = fit_forest(others, replace(settings, max_depth=depth))
         scored = score(model, folded.rows.where(fold == held_out))
-        size, share = scored.agg(F.count("*"), accuracy(layout.label)).first()
+        is_right = F.col("prediction") == F.col(layout.label)
+        size, right = scored.agg(F.count("*"), F.count_if(is_right)).first()
         if size == 0:
             raise ValueError(f"there are too few training rows for {folds} folds")
-        return _Trial(depth, held_out, size, share)
+        return _Trial(depth, held_out, size, Fraction(right, size))
 
     # The deepest forests take longest, so they start first.
     grid = [(depth, index + 1) for depth in sorted(depths, reverse=True) for index in range(folds)]
     trials = sorted(in_parallel(spark, [partial(try_out, *cell) for cell in grid], parallelism))
-    means = {d: fmean(t.accuracy for t in trials if t.max_depth == d) for d in sorted(depths)}
+    # As fractions, equal means are exactly equal.
+    means = {d: mean(t.accuracy for t in trials if t.max_depth == d) for d in sorted(depths)}
     best = max(means, key=means.get)
 
     model = fit_forest(data, replace(settings, max_depth=best))
     tested = {best: accuracy_on(model, data.side("test"), layout.label)}
     saved = {best: run.save_model(model)}
-    for depth, mean in means.items():
+    for depth in means:
         parameters = {**asdict(settings), "max_depth": depth, "folds": folds}
-        metrics = {"mean_accuracy": mean, "test_accuracy": tested.get(depth)}
+        metrics = {"mean_accuracy": float(means[depth]), "test_accuracy": tested.get(depth)}
         run.record(parameters, metrics, saved.get(depth))
     report = [
-        (*trial, means[trial.max_depth], trial.max_depth == best, tested.get(trial.max_depth))
-        for trial in trials
+        (depth, number, size, float(share), float(means[depth]), depth == best, tested.get(depth))
+        for depth, number, size, share in trials
     ]
     return literal_rows(spark, report, _REPORT_SCHEMA)
 

@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewmill.operators.frames import stack
 from viewmill.operators.keyed import Order
-from viewmill.operators.skew import find_hot_keys, shuffle_width
+from viewmill.operators.skew import pieces_per_key, shuffle_width
 from viewmill.sources.scratch import materialize
 
 
@@ -61,14 +62,16 @@ def with_running(
     """
     terms = {f"_order_{i}": F.col(t) if isinstance(t, str) else t for i, t in enumerate(order)}
     staged = rows.withColumns({**terms, **{name: spec.value for name, spec in columns.items()}})
-    is_hot = find_hot_keys(rows, keys) if keys else F.lit(True)
-    if is_hot is None:
-        result = _within(staged, keys, list(terms), columns)
+    if not keys:
+        parts = [_in_slices(staged, keys, list(terms), columns)]
+    elif (pieces := pieces_per_key(rows, keys)) is None:
+        parts = [_within(staged, keys, list(terms), columns)]
     else:
-        result = _in_slices(staged.where(is_hot), keys, list(terms), columns)
-        if keys:
-            result = result.unionByName(_within(staged.where(~is_hot), keys, list(terms), columns))
-    return result.select(*rows.columns, *columns)
+        parts = [
+            _in_slices(staged.where(pieces > 1), keys, list(terms), columns),
+            _within(staged.where(pieces == 1), keys, list(terms), columns),
+        ]
+    return stack(parts).select(*rows.columns, *columns)
 
 
 def with_row_number(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:

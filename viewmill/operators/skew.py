@@ -1,5 +1,7 @@
 """Finding keys that hold too many rows for one task, and joining on them."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,18 +19,18 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def find_hot_keys(
+def pieces_per_key(
     rows: DataFrame, keys: Sequence[str], partners: DataFrame | None = None
 ) -> Column | None:
-    """A condition that holds for the rows of oversized keys, or ``None`` if there are no such keys.
+    """Into how many pieces a row's key should be cut: 1 unless it is hot. ``None`` if no key is.
 
     Sizes are estimated from a sample, in a job of its own. With ``partners``, a row counts once for
     each partner of its key. The answer only chooses how rows are spread and never changes a result.
-    It names at most four keys per shuffle partition, the largest ones; any further key is then
-    below a quarter of an average partition.
+    At most four keys per shuffle partition are hot, the largest ones; any further key is then below
+    a quarter of an average partition.
     """
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
-    share = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
+    share, limit = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows), 4 * shuffle_width(rows)
     fingerprint = F.xxhash64(*keys)
 
     def sizes_in(frame: DataFrame, name: str) -> DataFrame:
@@ -38,9 +40,17 @@ def find_hot_keys(
     if partners is not None:
         sizes = sizes.join(sizes_in(partners, "partners"), "fingerprint", "left")
         sizes = sizes.withColumn("size", F.col("size") * F.coalesce("partners", F.lit(1)))
-    oversized = sizes.where(F.col("size") >= hot_rows * share)
-    largest = oversized.orderBy(F.desc("size")).take(4 * shuffle_width(rows))
-    return fingerprint.isin([key.fingerprint for key in largest]) if largest else None
+    hot = sizes.where(F.col("size") >= hot_rows * share).orderBy(F.desc("size")).take(limit)
+    if not hot:
+        return None
+
+    # Going by powers of four keeps the test short: one set of keys per number of pieces.
+    tiers = defaultdict(list)
+    for key in hot:
+        pieces = 4 ** (1 + int(math.log(key.size / (hot_rows * share), 4)))
+        tiers[min(pieces, limit)].append(key.fingerprint)
+    choices = [F.when(fingerprint.isin(tier), pieces) for pieces, tier in tiers.items()]
+    return F.coalesce(*choices, F.lit(1))
 
 
 def salted_join(
@@ -50,21 +60,21 @@ def salted_join(
     how: str = "inner",
     fans_out: bool = False,
 ) -> DataFrame:
-    """An inner or left join that spreads the hot keys of ``rows`` over all shuffle partitions.
+    """An inner or left join that cuts each hot key of ``rows`` into pieces, by its size.
 
-    The rows of ``other`` are repeated for those keys only. The salt is a hash of the row, so a
-    retried task sends every row where the lost one did. Set ``fans_out`` if a key may also have
+    The rows of ``other`` are repeated for those keys only. Set ``fans_out`` if a key may also have
     many rows in ``other``: keys are then measured by the size of their output.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
-    is_hot = find_hot_keys(rows, keys, other if fans_out else None)
-    if is_hot is None:
+    pieces = pieces_per_key(rows, keys, other if fans_out else None)
+    if pieces is None:
         return rows.join(other, list(keys), how)
-    salts = F.when(is_hot, shuffle_width(rows)).otherwise(1)
-    spread = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    # Unlike a random salt, this one is the same in a retried task. The partition parts copies.
+    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), pieces)
+    spread = rows.withColumn("_salt", salt)
     if fans_out:
         # Spark sizes tasks by their input, and would keep the few bytes of such a key together.
         spread = spread.repartition(shuffle_width(rows), *keys, "_salt")
-    repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -47,6 +47,7 @@ def monthly_landing_sessions(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _scratch_database(spark: SparkSession) -> str:
-    name = f"viewmill_{uuid4().hex}"
+    """A new database in a scratch folder. Its files go with the application; its name stays."""
+    name = f"viewmill_scratch_{uuid4().hex}"
     spark.sql(f"CREATE DATABASE {name} LOCATION '{scratch_folder(spark, 'database')}'")
     return name

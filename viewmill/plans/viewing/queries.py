@@ -48,6 +48,23 @@ def engagement_backfill(
     return read_backfill(spark, folder)
 
 
+def metric_correction_impact(
+    spark: SparkSession, location: str, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """How the viewing metrics would move if all their corrections were switched on."""
+    views, *catalog = read_inputs(spark, location, *_VIEWS_AND_CATALOG)
+    current, corrected = (
+        engagement.engagement_metrics(views.dropna(subset="user_id"), *catalog, [as_of], rules)
+        for rules in (engagement.PROFILE_METRICS, engagement.CORRECTED_METRICS)
+    )
+    return reports.metric_differences(current, corrected)
+
+
+def viewing_arrival_curve(spark: SparkSession, location: str) -> DataFrame:
+    """How late viewing records are loaded, and so when a day's figures are complete."""
+    return reports.arrival_curve(read_input(spark, location, "video_views"))
+
+
 def video_views_load(spark: SparkSession, location: str) -> DataFrame:
     """Validate viewing records into a new table by date, and sum up what went where."""
     folder = scratch_folder(spark, "views-load")

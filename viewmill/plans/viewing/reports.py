@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewmill.operators.periods import LookBack, totals_by_period
@@ -64,3 +64,45 @@ def watch_time_percentiles(
         F.count("*").alias("users"),
         *[estimates[index].alias(f"p{rank}") for index, rank in enumerate(PERCENTILES)],
     )
+
+
+def arrival_curve(video_views: DataFrame) -> DataFrame:
+    """Per platform, the records that were loaded so many days late, and the share loaded by then.
+
+    It tells how long a day's figures keep changing, and so how far back a backfill must go.
+    """
+    days_late = F.datediff(F.col("loaded_at").cast("date"), "base_date").alias("days_late")
+    platform, records = Window.partitionBy("device_platform"), F.sum("view_rows")
+    by_then = records.over(platform.orderBy("days_late")) / records.over(platform)
+    return (
+        video_views.where(F.col("base_date").isNotNull())
+        .groupBy("device_platform", days_late)
+        .agg(F.count("*").alias("view_rows"))
+        .withColumn("share_loaded", by_then)
+    )
+
+
+def metric_differences(current: DataFrame, proposed: DataFrame) -> DataFrame:
+    """What other rules would do to the viewing metrics, per window and metric.
+
+    Both arguments are one date's ``engagement_metrics`` of signed-in users. ``changed_users``
+    counts the users whose value differs.
+    """
+    keys = ["as_of", "window_days", "user_id"]
+
+    def compared(metric: str) -> Column:
+        before, after = F.col(f"current.{metric}"), F.col(f"proposed.{metric}")
+        return F.struct(
+            F.lit(metric).alias("metric"),
+            F.count_if(~before.eqNullSafe(after)).alias("changed_users"),
+            F.sum(before).alias("current_total"),
+            F.sum(after).alias("proposed_total"),
+        )
+
+    return (
+        current.alias("current")
+        .join(proposed.alias("proposed"), keys, "full")
+        .groupBy("window_days")
+        .agg(F.array(*map(compared, current.drop(*keys).columns)).alias("metrics"))
+        .select("window_days", F.inline("metrics"))
+    )

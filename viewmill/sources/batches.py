@@ -35,6 +35,7 @@ class BatchLog:
         self.spark = spark
         self.folder = folder
         self.schema = StructType.fromDDL(schema)
+        self._known_complete: set[str] = set()
 
     def append(self, number: int, rows: DataFrame, is_snapshot: bool = False) -> None:
         """Add the rows of a batch, unless that batch is there already."""
@@ -70,7 +71,7 @@ class BatchLog:
         """The complete batches whose number is ``wanted``, from the highest number downwards."""
         for name in reversed(filesystem.list_names(self.spark, self.folder)):
             match, path = _FOLDER_NAME.fullmatch(name), f"{self.folder}/{name}"
-            if match and wanted(int(match[1])) and filesystem.is_complete(self.spark, path):
+            if match and wanted(int(match[1])) and self._is_complete(path):
                 yield StoredBatch(int(match[1]), match[2] == "snapshot", path)
 
     def rows_of(self, batches: Iterable[StoredBatch]) -> DataFrame:
@@ -80,6 +81,11 @@ class BatchLog:
             return self.spark.range(0).to(self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def _is_complete(self, path: str) -> bool:
+        if path not in self._known_complete and filesystem.is_complete(self.spark, path):
+            self._known_complete.add(path)
+        return path in self._known_complete
+
 
 class KeyedTable:
     """A table with one row per key, changed by upserts and removals.
