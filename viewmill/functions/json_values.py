@@ -29,7 +29,7 @@ def json_object(text: Column, schema: str) -> Column:
     """A struct of the keys that ``schema`` declares; null unless the text is one JSON object.
 
     Declare a key as ``string``, which gives the JSON text of other values, or as ``variant``. Then
-    no value can fail its message. This is about three times as fast as going through a variant.
+    no value can fail its message. This is faster than reading each key from a variant.
     """
     wrapped = F.concat(F.lit('{"values":['), text, F.lit(f",{_END_MARK}]}}"))
     layout = f"values array<struct<{schema}, {_END_KEY} boolean>>, corrupt string"

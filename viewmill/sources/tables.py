@@ -4,8 +4,8 @@ A table is addressed by a catalog name such as ``marketing.user_profiles`` or, i
 a slash, by its folder. Each table has one writer at a time.
 
 In the catalog a published table is a view over its current version, and switching versions is a
-single catalog operation. A folder needs no metastore, but relies on the file system's renames;
-prefer the catalog on object stores.
+single catalog operation. A folder needs no metastore, but is swapped by a delete and a rename when
+Spark commits the write, and is missing for that moment. Prefer the catalog in production.
 """
 
 import re
