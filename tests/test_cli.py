@@ -54,8 +54,8 @@ def test_the_profile_table_is_published_and_used(spark, run, inputs, tmp_path):
 
 def test_inputs_are_loaded_and_merged(spark, run, inputs, tmp_path, capsys):
     run(f"load-consent --inputs {inputs} --table {tmp_path}/consent --quarantine {tmp_path}/bad")
-    run(f"upsert-consent --inputs {inputs} --folder {tmp_path}/state --batch 7")
-    assert ConsentState(spark, f"{tmp_path}/state").applied() == [7]
+    run(f"upsert-consent --inputs {inputs} --folder {tmp_path}/state")
+    assert len(ConsentState(spark, f"{tmp_path}/state").applied()) == 1
     run(f"merge-views --inputs {inputs} --folder {tmp_path}/daily --batch 3")
     assert DailyViewing(spark, f"{tmp_path}/daily").applied() == [3]
     written = run(f"backfill 2024-10-03 --inputs {inputs} --folder {tmp_path}/backfill")

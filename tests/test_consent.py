@@ -31,8 +31,9 @@ def readings(spark, key, column, cases):
 def test_flags_are_read_in_every_spelling(spark):
     cases = [(value, True) for value in (True, 1, -2.5, "true", " YES ", "t", "Y", "1")]
     cases += [(value, False) for value in (False, 0, 0.0, "False", "no", "F", "n ", "0")]
-    cases += [(value, None) for value in (None, "", "2", "unknown", "true\t", [True], {"a": 1})]
+    cases += [(value, None) for value in (None, "", "2", "Infinity", "true\t", [True], {"a": 1})]
     assert readings(spark, "braze", "braze", cases) == [read for _, read in cases]
+    assert messages(spark, '{"braze": 1e400}').first().braze is True
 
 
 def test_times_are_read_as_written(spark):
@@ -114,25 +115,26 @@ def test_viewing_takes_the_answer_in_force_at_the_end_of_its_day(spark):
     assert states == ["no_record", "granted", "granted", "unanswered"]
 
 
-@pytest.mark.parametrize("batches", [1, 4])
-def test_the_state_survives_a_stop_and_repeated_batches(spark, tmp_path, batches):
+@pytest.mark.parametrize(("batches", "recorded"), [(4, [1, 2, 3, 4]), (1, [1, 4])])
+def test_the_state_survives_a_stop_wherever_batches_are_then_cut(
+    spark, tmp_path, batches, recorded
+):
     log = events(
         spark, answer("10-02", True), "broken", answer("10-01", False), answer("10-03", False, "v")
     )
-    parts = in_landing_order(log, batches)
     state = ConsentState(spark, str(tmp_path))
-    stop_once(state.users, "upsert", at_batch=len(parts) - 1)
+    stop_once(state.users, "upsert", at_batch=2)
     with pytest.raises(RuntimeError, match="made-up stop"):
-        for number, part in enumerate(parts):
-            state.apply(number, part)
+        for part in in_landing_order(log, 4):
+            state.apply(part)
 
     state = ConsentState(spark, str(tmp_path))
-    for number, part in enumerate(parts):
-        state.apply(number, part)
+    for part in in_landing_order(log, batches) * 2:
+        state.apply(part)
     stored = rows_of(state.read(), "user_id", "amazon_audiences", "event_seq", "messages")
     assert stored == [("u", True, 1, 2), ("v", False, 4, 1)]
     assert rows_of(state.quarantine.read()) == [(2, "broken", "malformed_json")]
-    assert state.applied() == list(range(batches))
+    assert state.applied() == recorded
 
 
 def test_the_census_tells_apart_messages_whose_keys_look_like_a_schema(spark):

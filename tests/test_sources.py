@@ -206,6 +206,7 @@ def test_every_csv_line_gets_a_status(spark):
         "1,2": "field_count",
         "1,2,x,": "field_count",
         " ": "field_count",
+        "," * 30_000: "field_count",
         '1,"12,50",x': "bad_value",
         "1,30d,x": "bad_value",
         "1.5,1,x": "bad_value",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import AS_OF, assert_matches_sql, at, day, frame, rows_of, run_sql
 from viewmill.definitions import definition
-from viewmill.functions.sampling import uniform_of
+from viewmill.functions.sampling import split_of, uniform_of
 from viewmill.ml import queries
 from viewmill.ml.attribution import attribute_anonymous_events, attribute_events, learn_habits
 from viewmill.ml.propensity import train_lapse_model, viewing_features
@@ -51,6 +51,14 @@ def test_features_see_nothing_after_the_cut_off(spark, data_root):
     assert rows_of(viewing_features(views, cut_off)) == rows_of(viewing_features(known, cut_off))
 
 
+def test_the_test_users_later_views_change_no_score(spark, sample, tmp_path):
+    views, cut_off = read_input(spark, sample, "video_views"), day("10-17")
+    all_lapse = views.where((F.col("base_date") <= cut_off) | (split_of("user_id") == "train"))
+    true, tampered = (train_lapse_model(it, cut_off, str(tmp_path)) for it in (views, all_lapse))
+    assert tampered.test_auc is None
+    assert rows_of(true.scores, "user_id", "score") == rows_of(tampered.scores, "user_id", "score")
+
+
 def test_lookalikes_are_the_best_scoring_consenting_users(spark, location):
     users = queries.lookalike_audience(spark, str(location)).toPandas()
     heavy = run_sql(definition("heavy_viewers"), location).df().user_id

@@ -210,11 +210,11 @@ def load_consent(spark: SparkSession, args: Namespace) -> None:
     load_messages(read_input(spark, args.inputs, "consent_events"), args.table, args.quarantine)
 
 
-@command(INPUTS, FOLDER, BATCH, *RESULT)
+@command(INPUTS, FOLDER, *RESULT)
 def upsert_consent(spark: SparkSession, args: Namespace) -> None:
-    """Upsert a batch of new consent messages into the table of current states."""
+    """Upsert the consent messages that are new into the table of current states."""
     state = ConsentState(spark, args.folder)
-    state.apply(args.batch, read_input(spark, args.inputs, "consent_events"))
+    state.apply(read_input(spark, args.inputs, "consent_events"))
     _deliver(state.read(), args)
 
 

@@ -21,7 +21,7 @@ _STRICT = {
 _YES = ("true", "t", "yes", "y", "1")
 _NO = ("false", "f", "no", "n", "0")
 
-_NUMBER = r"^-?\d[\d.eE+-]*\z"
+_NUMBER = r"^-?(\d[\d.eE+-]*|Infinity)\z"
 _ISO_TIME = r"^(\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d+)?)?)(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
 
 

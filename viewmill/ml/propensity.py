@@ -156,4 +156,5 @@ def _fit_and_score(users: DataFrame, label: str) -> tuple[PipelineModel, DataFra
         LogisticRegression(family="binomial", regParam=REGULARISATION, tol=1e-4),
     ]
     model = Pipeline(stages=stages).fit(train)
-    return model, model.transform(users).withColumn("score", chance_of_one())
+    # The last digits vary with the order in which tasks finish, and would reorder near ties.
+    return model, model.transform(users).withColumn("score", F.round(chance_of_one(), 6))

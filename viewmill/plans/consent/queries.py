@@ -50,8 +50,8 @@ def consent_state_upsert(spark: SparkSession, location: str, batches: int = 3) -
     """Upsert the consent log batch by batch into a table of each user's current state."""
     state = ConsentState(spark, scratch_folder(spark, "consent-state"))
     events = read_input(spark, location, "consent_events")
-    for number, batch in enumerate(in_landing_order(events, batches)):
-        state.apply(number, batch)
+    for batch in in_landing_order(events, batches):
+        state.apply(batch)
     return state.read()
 
 

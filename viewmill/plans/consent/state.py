@@ -19,25 +19,32 @@ STATE_SCHEMA = f"""
 
 
 class ConsentState:
-    """Each user's latest answer from any URL and their number of messages, stored in ``folder``."""
+    """Each user's latest answer from any URL and their number of messages, stored in ``folder``.
+
+    Batches must come in ``event_seq`` order. Each is recorded under its highest ``event_seq``, and
+    messages up to that one are skipped from then on. So batches may be repeated, overlap, or be cut
+    differently after a stop, and the whole log may be passed to apply just its new end.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.users = KeyedTable(spark, f"{folder}/users", STATE_SCHEMA, ["user_id"])
         self.quarantine = BatchLog(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
 
     @scratch_scope()
-    def apply(self, number: int, consent_events: DataFrame) -> None:
-        """Upsert a batch of new messages. Numbers must rise; a batch applied before is skipped."""
-        if self.users.log.has(number):
+    def apply(self, consent_events: DataFrame) -> None:
+        """Insert new users and update known ones from the messages that are not applied yet."""
+        fresh = _not_yet_in(self.users.log, consent_events)
+        (number,) = fresh.agg(F.max("event_seq")).first()
+        if number is None:
             return
-        messages, rejected = sort_messages(consent_events, required=["user_id", "ingestion_time"])
-        self.quarantine.append(number, rejected)
+        messages, rejected = sort_messages(fresh, required=["user_id", "ingestion_time"])
+        self.quarantine.append(number, _not_yet_in(self.quarantine, rejected))
         arrived = materialize(_per_user(messages.withColumn("messages", F.lit(1))))
         known = self.users.lookup(arrived.select("user_id"))
         self.users.upsert(number, _per_user(known.unionByName(arrived)))
 
     def applied(self) -> list[int]:
-        """The numbers of the batches that have been applied."""
+        """The highest ``event_seq`` of each batch that has been applied."""
         return self.users.log.applied()
 
     def read(self) -> DataFrame:
@@ -58,6 +65,11 @@ def in_landing_order(consent_events: DataFrame, batches: int) -> list[DataFrame]
     ]
 
 
+def _not_yet_in(log: BatchLog, messages: DataFrame) -> DataFrame:
+    latest = next(log.newest_first(), None)
+    return messages.where(F.col("event_seq") > latest.number) if latest else messages
+
+
 def _per_user(rows: DataFrame) -> DataFrame:
     latest = F.max_by(F.struct(*FLAGS, *MESSAGE_ORDER), F.struct(*MESSAGE_ORDER))
     total = F.sum("messages").alias("messages")

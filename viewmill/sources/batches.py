@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from viewmill.operators.keyed import last_per_key, matching
 from viewmill.sources import filesystem
 
-_FOLDER_NAME = re.compile(r"(\d{19})-(batch|snapshot)-[0-9a-f]{32}")
+_FOLDER_NAME = re.compile(r"(batch|snapshot)_(-?\d+)_[0-9a-f]{32}")
 
 
 class StoredBatch(NamedTuple):
@@ -39,13 +39,11 @@ class BatchLog:
 
     def append(self, number: int, rows: DataFrame, is_snapshot: bool = False) -> None:
         """Add the rows of a batch, unless that batch is there already."""
-        if not 0 <= number < 2**63:
-            raise ValueError(f"{number} cannot be the number of a batch")
         if self.has(number):
             return
         kind = "snapshot" if is_snapshot else "batch"
         writer = rows.to(self.schema).write.options(**filesystem.MARK_COMPLETE)
-        writer.parquet(f"{self.folder}/{number:019d}-{kind}-{uuid4().hex}")
+        writer.parquet(f"{self.folder}/{kind}_{number:012d}_{uuid4().hex}")
 
     def has(self, number: int) -> bool:
         """Whether a batch has been applied."""
@@ -69,10 +67,13 @@ class BatchLog:
 
     def newest_first(self, wanted: Callable[[int], bool] = lambda _: True) -> Iterator[StoredBatch]:
         """The complete batches whose number is ``wanted``, from the highest number downwards."""
-        for name in reversed(filesystem.list_names(self.spark, self.folder)):
-            match, path = _FOLDER_NAME.fullmatch(name), f"{self.folder}/{name}"
-            if match and wanted(int(match[1])) and self._is_complete(path):
-                yield StoredBatch(int(match[1]), match[2] == "snapshot", path)
+        names = filesystem.list_names(self.spark, self.folder)
+        attempts = [
+            StoredBatch(int(match[2]), match[1] == "snapshot", f"{self.folder}/{match[0]}")
+            for match in map(_FOLDER_NAME.fullmatch, names)
+            if match and wanted(int(match[2]))
+        ]
+        return (batch for batch in sorted(attempts, reverse=True) if self._is_complete(batch.path))
 
     def rows_of(self, batches: Iterable[StoredBatch]) -> DataFrame:
         """The rows of the given batches."""

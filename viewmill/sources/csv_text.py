@@ -43,15 +43,17 @@ def parse_lines(lines: DataFrame, schema: str, header_start: str) -> DataFrame:
     line, record = F.col("csv_line"), F.col("_record")
     as_text = ", ".join(f"`{field.name}` string" for field in fields) + ", _malformed string"
     options = {**DIALECT, "columnNameOfCorruptRecord": "_malformed"}
-    split = computed_once(lines, "_record", F.from_csv(line, as_text, options))
+    # The parser fails the whole job on a line of very many fields, so they are counted first.
+    skeleton = F.regexp_replace(line, r'"[^"]*"|[^",]+', "")
+    is_whole = skeleton == "," * (len(fields) - 1)
+    split = computed_once(lines, "_record", F.when(is_whole, F.from_csv(line, as_text, options)))
 
     values = {field.name: _typed(record[field.name], field) for field in fields}
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
     unreadable = any_of(record[name].isNotNull() & value.isNull() for name, value in values.items())
     status = (
         F.when((line == "") | line.startswith(header_start), SKIPPED)
-        .when(quotes % 2 == 1, "unclosed_quote")
-        .when(record["_malformed"].isNotNull(), "field_count")
+        .when(skeleton.contains('"'), "unclosed_quote")
+        .when(record.isNull() | record["_malformed"].isNotNull(), "field_count")
         .when(unreadable, "bad_value")
         .otherwise(TYPED)
     )
