@@ -21,7 +21,6 @@ _STRICT = {
 _YES = ("true", "t", "yes", "y", "1")
 _NO = ("false", "f", "no", "n", "0")
 
-_NUMBER = r"^-?(\d[\d.eE+-]*|Infinity)\z"
 _ISO_TIME = r"^(\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d+)?)?)(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
 
 
@@ -63,12 +62,13 @@ def json_flag(message: Column, text: Column, key: str) -> Column:
     """
     written = message[key]
     word = F.lower(F.trim(written))
-    # Only for a rare spelling such as 2 is the text parsed again, to tell a number from a string.
-    if_number = F.try_variant_get(F.try_parse_json(text), f"$.{key}", "boolean")
+    # Only for a rare spelling is the text parsed again, to tell the number 2 from the string "2".
+    # Spark's cast would also read a word that is padded with tabs, so such values are kept from it.
+    by_type = F.try_variant_get(F.try_parse_json(text), f"$.{key}", "boolean")
     return (
         F.when(word.isin(*_YES), True)
         .when(word.isin(*_NO), False)
-        .when(written.rlike(_NUMBER), if_number)
+        .when(~written.rlike(r"\p{Cntrl}"), by_type)
     )
 
 
