@@ -6,9 +6,11 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
+from tests.helpers import frame, rows_of
 from viewmill.cli import main
 from viewmill.plans.consent.state import ConsentState
 from viewmill.plans.viewing.daily import DailyViewing
+from viewmill.sources.markets import RAW_TRACKER_SCHEMA
 from viewmill.sources.tables import read_table
 from viewmill.streaming.consent import LatestConsent
 
@@ -66,6 +68,24 @@ def test_inputs_are_loaded_and_merged(spark, run, inputs, tmp_path, capsys):
     assert "exists already" in capsys.readouterr().err
 
 
+def test_reach_comes_from_stored_summaries(run, inputs, tmp_path):
+    run(f"summarise-reach --inputs {inputs} --folder {tmp_path}")
+    assert "|ott" in run(f"reach --folder {tmp_path} --as-of 2024-10-31")
+
+
+def test_markets_are_named_with_their_sources(spark, run, tmp_path):
+    frame(spark, RAW_TRACKER_SCHEMA, [("u", "d", "u", None)]).write.parquet(f"{tmp_path}/raw")
+    run(f"load-markets AT={tmp_path}/raw CH={tmp_path}/raw --table {tmp_path}/all")
+    assert rows_of(read_table(spark, f"{tmp_path}/all"), "market") == [("AT",), ("CH",)]
+
+
+def test_tuning_and_lapse_runs_share_a_registry(run, inputs, tmp_path):
+    run(f"tune --table {inputs}/passengers.parquet --registry {tmp_path} --depths 1")
+    run(f"train-lapse --inputs {inputs} --registry {tmp_path} --cut-off 2024-10-17")
+    listed = run(f"runs --registry {tmp_path}")
+    assert "tune_depth" in listed and "train_lapse_model" in listed
+
+
 def test_sql_files_take_parameters(run, inputs, tmp_path):
     (tmp_path / "a.sql").write_text("SELECT market FROM tracker_views WHERE market <> :skip")
     (tmp_path / "b.sql").write_text("SELECT max(country) AS last_country FROM countries")

@@ -82,6 +82,7 @@ def test_members_join_and_leave(spark, folder, deliver):
         consent_events=consent_rows([answer("JNDE-quits", "10-02", False)], first_seq=10),
     )
     assert rows_of(members) == [("JNDE-stays", 14_401, day("10-01"))]
+    assert deliver(AudienceMembers(spark, folder, day("11-07"))).isEmpty()
 
 
 def test_sign_ups_and_answers_meet_in_either_order(spark, folder, deliver):

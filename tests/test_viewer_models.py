@@ -1,5 +1,7 @@
 """The models of viewers, measured on held-out users and events."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -14,6 +16,7 @@ from viewmill.ml.attribution import attribute_anonymous_events, attribute_events
 from viewmill.ml.propensity import train_lapse_model, viewing_features
 from viewmill.ml.runs import read_records
 from viewmill.ml.segments import segment_viewers, taste_shares
+from viewmill.session import in_parallel
 from viewmill.sources.inputs import read_input
 
 
@@ -117,12 +120,14 @@ def cross_validated_attribution(spark, location, held_out_by):
     """Every signed-in event with the guesses of a model, and of a count, that have not seen it."""
     key, device = F.concat_ws(" ", "device_id", held_out_by), ["market", "device_id"]
     signed_in = read_input(spark, location, "tracker_views").dropna().withColumn("key", key)
-    fold, guesses = F.floor(uniform_of("key", "fold-42") * 5), []
-    for number in range(5):
+    fold = F.floor(uniform_of("key", "fold-42") * 5)
+
+    def guesses(number):
         train, test = signed_in.where(fold != number), signed_in.where(fold == number)
         busiest = train.groupBy(device).agg(F.mode("user_id", deterministic=True).alias("busiest"))
-        guesses.append(attribute_events(test, learn_habits(train)).join(busiest, device).toPandas())
-    table = pd.concat(guesses)
+        return attribute_events(test, learn_habits(train)).join(busiest, device).toPandas()
+
+    table = pd.concat(in_parallel(spark, [partial(guesses, number) for number in range(5)]))
     right = [(table[name] == table.user_id).mean() for name in ("attributed_user_id", "busiest")]
     return *right, table.probability.mean()
 

@@ -24,12 +24,7 @@ from viewmill.plans.audiences.selection import TELEVISION_WEEK, HeavyViewing, co
 from viewmill.plans.consent.messages import DESTINATIONS, load_messages, read_messages
 from viewmill.plans.consent.state import ConsentState
 from viewmill.plans.profiles import publishing
-from viewmill.plans.profiles.table import (
-    PROFILES_OF_THE_DAY,
-    ProfileInputs,
-    ProfileRules,
-    build_profiles,
-)
+from viewmill.plans.profiles.table import ProfileInputs, ProfileRules, build_profiles
 from viewmill.plans.viewing import loading
 from viewmill.plans.viewing.backfill import backfill_engagement
 from viewmill.plans.viewing.daily import DailyViewing
@@ -112,6 +107,10 @@ QUARANTINE = option("--quarantine", "table for the rejected rows")
 REGISTRY = option("--registry", "folder that holds the training runs")
 BATCH = option("--batch", "the batch's number; one that has been applied is skipped", type=int)
 AS_OF = option("--as-of", "the reporting day (default: today)", type=day, default="today")
+CORRECTIONS = (
+    switch("--dedupe-highlights", "count a view once, however many highlight entries match"),
+    switch("--uniform-metrics", "measure the 14-day window like the others"),
+)
 RESULT = (
     option("--output", "table to replace by the result, instead of printing it", default=None),
     option("--show", "number of rows to print", type=int, default=100),
@@ -137,25 +136,19 @@ def query(spark: SparkSession, args: Namespace) -> None:
     TABLE,
     AS_OF,
     switch("--cap-at-as-of", "ignore everything dated after the reporting day"),
-    switch("--dedupe-highlights", "count a view once, however many highlight entries match"),
-    switch("--uniform-metrics", "measure the 14-day window like the others"),
+    *CORRECTIONS,
 )
 def refresh_profiles(spark: SparkSession, args: Namespace) -> None:
     """Rebuild and publish the profile table."""
-    engagement = EngagementRules(
-        cap_at_as_of=args.cap_at_as_of,
-        dedupe_highlights=args.dedupe_highlights,
-        uniform_metrics=args.uniform_metrics,
-    )
-    rules = ProfileRules(engagement)
+    rules = _profile_rules(args, args.cap_at_as_of)
     _report(asdict(publishing.refresh_profiles(spark, args.inputs, args.table, args.as_of, rules)))
 
 
-@command(INPUTS, TABLE, option("--changes", "folder that collects the lists of changes"), AS_OF)
+@command(INPUTS, TABLE, option("--changes", "folder for the lists of changes"), AS_OF, *CORRECTIONS)
 def merge_profiles(spark: SparkSession, args: Namespace) -> None:
-    """Bring a profile table up to a day, and list the rows that changed."""
+    """Bring a profile table up to the end of a day, and list the rows that changed."""
     inputs = ProfileInputs.read(spark, args.inputs)
-    snapshot = build_profiles(inputs, args.as_of, PROFILES_OF_THE_DAY)
+    snapshot = build_profiles(inputs, args.as_of, _profile_rules(args, cap_at_as_of=True))
     changes = publishing.merge_profiles(snapshot, args.table, args.changes)
     _report(dict(changes.groupBy("change_type").count().collect()))
 
@@ -374,6 +367,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _profile_rules(args: Namespace, cap_at_as_of: bool) -> ProfileRules:
+    engagement = EngagementRules(
+        cap_at_as_of=cap_at_as_of,
+        dedupe_highlights=args.dedupe_highlights,
+        uniform_metrics=args.uniform_metrics,
+    )
+    return ProfileRules(engagement)
+
+
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         tables.replace_table(result, args.output)

@@ -74,7 +74,8 @@ def salted_join(
     salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), pieces)
     spread = rows.withColumn("_salt", salt)
     if fans_out:
-        # Spark sizes tasks by their input, and would keep the few bytes of such a key together.
-        spread = spread.repartition(shuffle_width(rows), *keys, "_salt")
+        # Spark goes by the size of the inputs. It would keep the few bytes of such a key together,
+        # or broadcast the other side without counting its repeats.
+        spread = spread.repartition(shuffle_width(rows), *keys, "_salt").hint("merge")
     repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")

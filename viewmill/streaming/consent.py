@@ -63,6 +63,7 @@ class AudienceMembers(StreamJob):
 
     Both streams feed one aggregation per user, so it does not matter which is ahead. A user leaves
     the table when they withdraw consent or a correction takes their watch time below the threshold.
+    The sums hold for one reporting day, so each day has a subfolder and starts from the beginning.
     """
 
     inputs = ("video_views", "consent_events")
@@ -76,9 +77,9 @@ class AudienceMembers(StreamJob):
         flag: str = AD_DESTINATION,
         rule: HeavyViewing = TELEVISION_WEEK,
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, f"{folder}/{as_of}")
         self.as_of, self.flag, self.rule = as_of, flag, rule
-        self.members = KeyedTable(spark, f"{folder}/members", self.schema, ["user_id"])
+        self.members = KeyedTable(spark, f"{self.folder}/members", self.schema, ["user_id"])
 
     def read(self) -> DataFrame:
         return self.members.read()
