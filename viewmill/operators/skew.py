@@ -67,15 +67,19 @@ def salted_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
+    plain = rows.join(other, list(keys), how)
     pieces = pieces_per_key(rows, keys, other if fans_out else None)
     if pieces is None:
-        return rows.join(other, list(keys), how)
+        return plain
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.withColumn("_salt", salt).withColumn("_salted_key", F.struct(*keys, "_salt"))
+
     # Unlike a random salt, this one is the same in a retried task. The partition parts copies.
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), pieces)
-    spread = rows.withColumn("_salt", salt)
+    spread = salted(rows, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), pieces))
+    repeated = salted(other.dropna(subset=list(keys)), F.explode(F.sequence(F.lit(0), pieces - 1)))
     if fans_out:
         # Spark goes by the size of the inputs. It would keep the few bytes of such a key together,
         # or broadcast the other side without counting its repeats.
-        spread = spread.repartition(shuffle_width(rows), *keys, "_salt").hint("merge")
-    repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+        spread = spread.repartition(shuffle_width(rows), "_salted_key").hint("merge")
+    return spread.join(repeated.drop(*keys), "_salted_key", how).select(*plain.columns)
