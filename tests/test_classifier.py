@@ -138,6 +138,13 @@ def test_one_class_can_be_learned_but_no_rows_cannot(passengers):
         fit_forest(TrainingData.of(passengers.limit(0), PASSENGERS, SMALL_FOREST))
 
 
+def test_an_infinite_number_does_not_stop_training(spark, passengers):
+    extreme = [{"passenger_id": -number, "survived": 1, "fare": math.inf} for number in range(5)]
+    rows = passengers.union(frame(spark, "passengers", extreme))
+    model = fit_forest(TrainingData.of(rows, PASSENGERS, SMALL_FOREST), SMALL_FOREST)
+    assert score(model, rows).where("probability BETWEEN 0 AND 1").count() == rows.count()
+
+
 def test_the_forest_relies_on_sex_more_than_on_the_port(spark, location):
     table = queries.classifier_feature_importance(spark, location).toPandas()
     by_prefix = table.groupby(table.feature.str.split("_").str[0]).importance.sum()

@@ -59,7 +59,9 @@ class Preparation:
         They are Spark's own, so a saved model loads without this library. ``Imputer`` and
         ``OneHotEncoder`` would refuse a column without values and an empty category name.
         """
-        slots = {f"_feature_{i}": sql for i, sql in enumerate(self._expressions().values())}
+        # A vector may not hold an infinity, and to a tree a very large number is the same thing.
+        finite = [f"least(greatest({sql}, -1e300), 1e300)" for sql in self._expressions().values()]
+        slots = {f"_feature_{index}": sql for index, sql in enumerate(finite)}
         select = ", ".join(f"{sql} AS {slot}" for slot, sql in slots.items())
         return [
             SQLTransformer(statement=f"SELECT *, {select} FROM __THIS__"),
