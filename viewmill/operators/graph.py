@@ -13,34 +13,38 @@ from pyspark.sql import functions as F
 
 from viewmill.operators.frames import stack
 from viewmill.operators.skew import salted_join
-from viewmill.sources.scratch import materialize
+from viewmill.sources.scratch import ScratchSlot, materialize
 
 _ENDS = ("member", "group")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Give each ``member`` that is tied to another its ``component``: the least member in it.
-
-    The graph is contracted in steps. Every node merges into the neighbour that comes first in a
-    fresh pseudo-random order, which removes a constant share of the nodes whatever the graph's
-    shape. A chain of n members thus takes about log n steps, each smaller than the last (Bögeholz,
-    Brand and Todor, "In-database connected component analysis", ICDE 2020).
-    """
+    """Give each ``member`` that is tied to another its ``component``: the least member in it."""
     stars = _in_shared_groups(links).where(F.col("member") != F.col("least_member"))
-    edges = materialize(stars.select(F.col("member").alias("a"), F.col("least_member").alias("b")))
-    merges = []
-    for step in count():
-        merges.append(_choose_merges(edges, step))
-        edges = materialize(_contract(edges, merges[-1]))
-        if edges.isEmpty():
-            break
+    roots = materialize(component_roots(materialize(stars.select("member", "least_member"))))
+    names = roots.groupBy("root").agg(F.min("node").alias("component"))
+    return salted_join(roots, names, ["root"]).select(F.col("node").alias("member"), "component")
 
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """Give each ``node`` of a stored two-column table of edges a ``root``, one per component.
+
+    The graph is contracted in steps. Every node merges into the node within two edges that comes
+    first in a fresh pseudo-random order, which removes a constant share of the nodes whatever the
+    graph's shape. A star takes one step and a chain of n nodes about log n, each smaller than the
+    last (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
+    """
+    edges, merges = edges.toDF("a", "b"), []
+    with ScratchSlot() as remaining:
+        for step in count():
+            merges.append(_choose_merges(edges, step))
+            edges = remaining.replace(_contract(edges, merges[-1]))
+            if edges.isEmpty():
+                break
     roots = merges.pop()
     while merges:
         roots = _follow(merges.pop(), roots)
-    roots = materialize(roots)
-    names = roots.groupBy("into").agg(F.min("node").alias("component"))
-    return salted_join(roots, names, ["into"]).select(F.col("node").alias("member"), "component")
+    return roots.toDF("node", "root")
 
 
 def nearest_sources(links: DataFrame, sources: DataFrame, patience: int = 48) -> DataFrame:
@@ -86,11 +90,11 @@ def _rank(node: str, step: int) -> Column:
 
 def _choose_merges(edges: DataFrame, step: int) -> DataFrame:
     """For each ``node`` with an edge, the node nearby ``into`` which it merges; possibly itself."""
-    first = F.least(_rank("a", step), _rank("b", step)).alias("first")
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), first)
-    choices = materialize(ends.groupBy("node").agg(F.min("first")["node"].alias("into")))
-    # Going two choices further on shortens chains faster, and so saves whole steps.
-    return materialize(_follow(_follow(choices, choices), choices))
+    arcs = edges.select(_both_ways(F.col("a"), F.col("b"), F.lit(1)))
+    first = F.min(F.least(_rank("a", step), _rank("b", step))).alias("first")
+    with ScratchSlot() as firsts:
+        around = arcs.join(firsts.replace(arcs.groupBy("b").agg(first)), "b")
+        return materialize(around.groupBy("a").agg(F.min("first")["node"]).toDF("node", "into"))
 
 
 def _follow(merges: DataFrame, later: DataFrame) -> DataFrame:

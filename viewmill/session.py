@@ -1,7 +1,8 @@
 """Starting a Spark session, and keeping it busy with several jobs at once."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -29,6 +30,19 @@ def build_session(
     return SparkSession.builder.appName(name).config(map=config).getOrCreate()
 
 
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give some of Spark's SQL settings other values for the length of a block."""
+    earlier = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
+
 def in_parallel(
     spark: SparkSession, steps: Sequence[Callable[[], Result]], at_once: int = 8
 ) -> list[Result]:

@@ -43,6 +43,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class ScratchSlot:
+    """A scratch table that each step of a loop replaces, so that finished steps leave nothing."""
+
+    def __init__(self):
+        self._held = ExitStack()
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Materialize rows, which may derive from the slot's table, and then remove that table."""
+        with self._held:
+            self._held = ExitStack()
+            outer = _scope.set(self._held)
+            try:
+                return materialize(rows)
+            finally:
+                _scope.reset(outer)
+
+    def __enter__(self) -> "ScratchSlot":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self._held.close()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
     if folder:
