@@ -29,16 +29,18 @@ class KMeansTree:
         """Split a sample by k-means until each part has ``leaf_size`` distinct vectors at most."""
         draw = np.random.default_rng(0)
         sample = np.unique(sample, axis=0) if len(sample) else np.zeros((1, sample.shape[1]))
-        members, bounds = [np.arange(len(sample))], [1]
+        members, centres, bounds = [np.arange(len(sample))], [sample.mean(axis=0)], [1]
         for own in members:
             if len(own) > leaf_size:
                 clusters = min(branching, len(own), math.ceil(2 * len(own) / leaf_size))
-                labels = _kmeans(sample[own], clusters, draw)
+                means = _kmeans(sample[own], clusters, draw)
+                labels = _nearest(sample[own], means)
                 if len(used := np.unique(labels)) > 1:
                     members.extend(own[labels == label] for label in used)
+                    centres.extend(means[used])
             bounds.append(len(members))
 
-        centres = np.array([sample[own].mean(axis=0) for own in members])
+        centres = np.array(centres)
         variances = np.zeros(len(members))
         for node in reversed(range(len(members))):
             if len(children := np.arange(bounds[node], bounds[node + 1])):
@@ -84,7 +86,7 @@ def _kmeans(vectors: np.ndarray, clusters: int, draw: np.random.Generator) -> np
         labels = _nearest(vectors, centres)
         membership = (np.unique(labels)[:, None] == labels).astype(np.float64)
         centres = membership @ vectors / membership.sum(axis=1, keepdims=True)
-    return _nearest(vectors, centres)
+    return centres
 
 
 def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
