@@ -15,16 +15,14 @@ from pyspark.sql import functions as F
 from viewmill.llm.arrays import bounds_of, runs
 from viewmill.llm.exact_search import (
     as_matrices,
-    each_of,
     exact_top_k,
     list_schema,
     merge_lists,
     numbered_candidates,
-    spread_over,
     top_lists,
     usable_queries,
 )
-from viewmill.llm.jobs import store
+from viewmill.llm.jobs import each_of, spread_over, store
 from viewmill.llm.kmeans_tree import KMeansTree
 
 _WIDENING = 1.1

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from viewmill.llm.arrays import bounds_of, in_one_piece, run_starts
-from viewmill.llm.jobs import expose_package, parts_for, store
+from viewmill.llm.jobs import each_of, expose_package, parts_for, spread_over, store
 
 _SCORES_AT_ONCE = 1 << 21
 _LONG = np.iinfo(np.int64)
@@ -64,16 +64,6 @@ def numbered_candidates(rows: DataFrame) -> DataFrame:
     return store(usable_vectors(rows).withColumn("row", F.monotonically_increasing_id()))
 
 
-def spread_over(key: str, parts: Column) -> Column:
-    """The part, counted from 0, to which a key belongs."""
-    return F.pmod(F.xxhash64(key), parts).cast("long")
-
-
-def each_of(parts: Column) -> Column:
-    """Generator: every part, counted from 0."""
-    return F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
-
-
 def list_schema(score: str) -> str:
     """The schema of :func:`top_lists` for scores of a type."""
     return f"query_id long, shard long, best array<struct<score: {score}, vec_id: long>>"
