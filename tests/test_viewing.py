@@ -9,7 +9,6 @@ from viewmill.plans.viewing.backfill import backfill_engagement, read_backfill
 from viewmill.plans.viewing.daily import DailyViewing
 from viewmill.plans.viewing.engagement import (
     EngagementRules,
-    engagement_metrics,
     engagement_per_user,
     enrich_views,
 )
@@ -29,7 +28,7 @@ def catalog(spark, assets=(), genres=()):
 def metrics(spark, records, assets=(), entries=(), **changes):
     rules = EngagementRules(**changes)
     tables = views(spark, *records), *catalog(spark, assets, entries)
-    return engagement_per_user(engagement_metrics(*tables, [AS_OF], rules), rules).first()
+    return engagement_per_user(*tables, AS_OF, rules).first()
 
 
 def test_a_window_includes_its_first_day_and_the_future(spark):

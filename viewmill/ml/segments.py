@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from viewmill.functions.dates import days_before
 from viewmill.functions.sampling import SEED
+from viewmill.operators.lookups import look_up
 from viewmill.plans.catalog.dimensions import GENRES, genre_flags
 from viewmill.plans.viewing.engagement import is_live
 from viewmill.sources.scratch import materialize
@@ -19,10 +20,10 @@ def taste_shares(
 ) -> DataFrame:
     """Per user, the shares of their recent views that are of each genre and that are live."""
     kinds = {**{genre: F.col(f"is_{genre}") for genre in GENRES}, "live": is_live()}
+    is_counted = F.col("user_id").isNotNull() & (F.col("base_date") >= days_before(as_of, days))
+    views = video_views.where(is_counted).select("user_id", "asset_id", "livestream_type")
     return (
-        video_views.where(F.col("user_id").isNotNull())
-        .where(F.col("base_date") >= days_before(as_of, days))
-        .join(genre_flags(asset_genres), "asset_id", "left")
+        look_up(views, genre_flags(asset_genres))
         .groupBy("user_id")
         .agg(*[(F.count_if(kinds[kind]) / F.count("*")).alias(f"{kind}_share") for kind in kinds])
     )

@@ -1,6 +1,6 @@
 """Totals over many overlapping date ranges, without reading the rows once per range."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, timedelta
 from typing import NamedTuple
 
@@ -31,56 +31,72 @@ class LookBack(NamedTuple):
         return day >= self.first_day and (day <= self.as_of or not self.ends_at_as_of)
 
 
-def totals_by_period(
+def totals_by_period_set(
     rows: DataFrame,
     keys: Sequence[str],
     periods: Sequence[LookBack],
     sums: Mapping[str, Column],
     distinct: Mapping[str, str] | None = None,
     day: str = "base_date",
+    enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """Sums and exact distinct counts per key and period (``as_of``, ``window_days``) with rows.
+    """Partial totals per key and set of periods, whose bit ``i`` in ``_periods`` is period ``i``.
 
-    Each row is tagged with the set of periods that hold its day, and rows are aggregated per key
-    and set. Only those few totals are then handed out to the periods, so the shuffled volume does
-    not grow with the number of periods. A distinct value belongs to the union of its rows' sets;
-    it is found by grouping on key and value, which spreads a hot key.
+    Each row is tagged with the set of periods that hold its day, so the shuffled volume does not
+    grow with the number of periods. A distinct value belongs to the union of its rows' sets; it is
+    found by grouping on key and value, which spreads a hot key. ``enrich`` adds the columns that
+    only the sums need.
     """
     if not 0 < len(periods) <= MAX_PERIODS:
         raise ValueError(f"between 1 and {MAX_PERIODS} periods can be computed at once")
     distinct = distinct or {}
     tagged = _tag_with_periods(rows, F.col(day), periods)
-    parts = [
-        tagged.groupBy(*keys, "_periods").agg(
-            *[F.sum(value).alias(name) for name, value in sums.items()]
-        )
-    ]
+    totals = [F.sum(value).alias(name) for name, value in sums.items()]
+    totals += [F.lit(0).cast("long").alias(name) for name in distinct]
+    parts = [enrich(tagged).groupBy(*keys, "_periods").agg(*totals)]
     for name, column in distinct.items():
         values = tagged.where(F.col(column).isNotNull()).groupBy(*keys, column)
         seen = values.agg(F.bit_or("_periods").alias("_periods"))
         parts.append(seen.groupBy(*keys, "_periods").agg(F.count("*").alias(name)))
+    return stack(parts)
+
+
+def total_in_period(column: str, index: int) -> str:
+    """SQL aggregate over partial totals: a column's total in one period; null if it has no rows."""
+    return f"sum(if(getbit(_periods, {index}) = 1, `{column}`, NULL))"
+
 
-    index = F.col("_period")
+def rows_per_period(
+    partial: DataFrame, keys: Sequence[str], periods: Sequence[LookBack]
+) -> DataFrame:
+    """Partial totals as one row per key and period (``as_of``, ``window_days``) with rows."""
+    index, names = F.col("_period"), partial.drop(*keys, "_periods").columns
     totals = (
-        stack(parts)
-        .repartition(*keys)
+        partial.repartition(*keys)
         .withColumn("_period", F.explode(F.lit(list(range(len(periods))))))
         .where(F.getbit("_periods", index) == 1)
         .groupBy(*keys, index)
-        .agg(
-            *[F.sum(name).alias(name) for name in sums],
-            *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in distinct],
-        )
+        .agg(*[F.sum(name).alias(name) for name in names])
     )
     return totals.select(
         F.lit([period.as_of for period in periods])[index].alias("as_of"),
         F.lit([period.window_days for period in periods])[index].alias("window_days"),
         *keys,
-        *sums,
-        *distinct,
+        *names,
     )
 
 
+def totals_by_period(
+    rows: DataFrame,
+    keys: Sequence[str],
+    periods: Sequence[LookBack],
+    sums: Mapping[str, Column],
+    distinct: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Sums and exact distinct counts per key and period (``as_of``, ``window_days``) with rows."""
+    return rows_per_period(totals_by_period_set(rows, keys, periods, sums, distinct), keys, periods)
+
+
 def _tag_with_periods(rows: DataFrame, day: Column, periods: Sequence[LookBack]) -> DataFrame:
     """Look each day up in a small calendar, whose last entry stands for all later days."""
     first, last = min(p.first_day for p in periods), max(p.as_of for p in periods)

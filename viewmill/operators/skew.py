@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,15 +40,19 @@ def pieces_per_key(
     if partners is not None:
         sizes = sizes.join(sizes_in(partners, "partners"), "fingerprint", "left")
         sizes = sizes.withColumn("size", F.col("size") * F.coalesce("partners", F.lit(1)))
-    hot = sizes.where(F.col("size") >= hot_rows * share).orderBy(F.desc("size")).take(limit)
-    if not hot:
-        return None
+    large = sizes.select("fingerprint", "size").where(F.col("size") >= hot_rows * share)
+    hot = large.orderBy(F.desc("size")).take(limit)
+    return pieces_by_size(fingerprint, dict(hot), hot_rows * share, limit) if hot else None
 
+
+def pieces_by_size(
+    fingerprint: Column, sizes: Mapping[int, int], piece: float, most: int
+) -> Column:
+    """Enough pieces of a given size for each listed key, up to ``most``, and 1 for any other."""
     # Going by powers of four keeps the test short: one set of keys per number of pieces.
     tiers = defaultdict(list)
-    for key in hot:
-        pieces = 4 ** (1 + int(math.log(key.size / (hot_rows * share), 4)))
-        tiers[min(pieces, limit)].append(key.fingerprint)
+    for key, size in sizes.items():
+        tiers[min(4 ** (1 + int(math.log(size / piece, 4))), most)].append(key)
     choices = [F.when(fingerprint.isin(tier), pieces) for pieces, tier in tiers.items()]
     return F.coalesce(*choices, F.lit(1))
 
@@ -71,9 +75,22 @@ def salted_join(
     pieces = pieces_per_key(rows, keys, other if fans_out else None)
     if pieces is None:
         return plain
+    return join_in_pieces(rows, other, keys, pieces, how, fans_out).select(*plain.columns)
+
+
+def join_in_pieces(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    pieces: Column,
+    how: str,
+    fans_out: bool = False,
+) -> DataFrame:
+    """A salted join in which each key is cut into the given number of ``pieces``."""
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.withColumn("_salt", salt).withColumn("_salted_key", F.struct(*keys, "_salt"))
+        keyed = side.withColumn("_salt", salt).withColumn("_salted_key", F.struct(*keys, "_salt"))
+        return keyed.drop("_salt")
 
     # Unlike a random salt, this one is the same in a retried task. The partition parts copies.
     spread = salted(rows, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), pieces))
@@ -82,4 +99,4 @@ def salted_join(
         # Spark goes by the size of the inputs. It would keep the few bytes of such a key together,
         # or broadcast the other side without counting its repeats.
         spread = spread.repartition(shuffle_width(rows), "_salted_key").hint("merge")
-    return spread.join(repeated.drop(*keys), "_salted_key", how).select(*plain.columns)
+    return spread.join(repeated.drop(*keys), "_salted_key", how).drop("_salted_key")

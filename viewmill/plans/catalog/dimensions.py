@@ -1,7 +1,7 @@
 """Lookup tables made from the catalogue.
 
-None of them carries a broadcast hint. Spark broadcasts them while their measured size is under its
-threshold, and shuffles beyond it.
+None of them carries a broadcast hint. Views meet them through :func:`look_up`, which lets Spark
+broadcast one of a checked size, and spreads null and popular ids for any other.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewmill.functions.text import contains_any, tidy_name
+from viewmill.operators.lookups import look_up
 
 # The shows that marketing highlights, as lower-case LIKE patterns found anywhere in a title.
 HIGHLIGHT_PATTERNS = (
@@ -64,21 +65,20 @@ def highlight_shows(assets: DataFrame, patterns: Sequence[str] = HIGHLIGHT_PATTE
     return matching.select(catalog_id().alias("media_id"), "tvshow_title")
 
 
-def with_highlight_matches(views: DataFrame, highlights: DataFrame) -> DataFrame:
+def with_highlight_matches(
+    views: DataFrame, highlights: DataFrame, *lookups: DataFrame
+) -> DataFrame:
     """Add ``is_highlight`` and ``factor``: the rows that a view becomes when joined by both ids.
 
-    Weighting by the factor gives the sums of those joins without multiplying any row.
+    Weighting by the factor gives the sums of those joins without multiplying any row. The columns
+    of further ``lookups`` are added in the same pass.
     """
-    entries = highlights.groupBy("media_id").count()
     by_media, by_guide = F.col("by_media"), F.col("by_guide")
     return (
-        views.join(entries.toDF("media_id", "by_media"), "media_id", "left")
-        .join(entries.toDF("gracenote_id", "by_guide"), "gracenote_id", "left")
-        .select(
-            *views.columns,
-            (by_media.isNotNull() | by_guide.isNotNull()).alias("is_highlight"),
-            (F.coalesce(by_media, F.lit(1)) * F.coalesce(by_guide, F.lit(1))).alias("factor"),
-        )
+        _by_both_ids(views, highlights.groupBy("media_id").count(), *lookups)
+        .withColumn("is_highlight", by_media.isNotNull() | by_guide.isNotNull())
+        .withColumn("factor", F.coalesce(by_media, F.lit(1)) * F.coalesce(by_guide, F.lit(1)))
+        .drop("by_media", "by_guide")
     )
 
 
@@ -90,9 +90,10 @@ def show_titles(assets: DataFrame) -> DataFrame:
 
 def with_catalog_value(views: DataFrame, lookup: DataFrame, column: str) -> DataFrame:
     """Add a column of a table keyed by ``catalog_id``, found by on-demand id, else TV guide id."""
-    values = lookup.select("catalog_id", column)
-    return (
-        views.join(values.toDF("media_id", "by_media"), "media_id", "left")
-        .join(values.toDF("gracenote_id", "by_guide"), "gracenote_id", "left")
-        .select(*views.columns, F.coalesce("by_media", "by_guide").alias(column))
-    )
+    found = _by_both_ids(views, lookup.select("catalog_id", column))
+    return found.select(*views.columns, F.coalesce("by_media", "by_guide").alias(column))
+
+
+def _by_both_ids(views: DataFrame, values: DataFrame, *others: DataFrame) -> DataFrame:
+    by_media = values.toDF("media_id", "by_media")
+    return look_up(views, by_media, values.toDF("gracenote_id", "by_guide"), *others)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewmill.operators.lookups import look_up
 from viewmill.operators.skew import salted_join
 from viewmill.plans.audiences.queries import heavy_viewers
 from viewmill.plans.catalog.dimensions import show_titles, with_catalog_value
@@ -46,7 +47,7 @@ def account_overview(spark: SparkSession, location: str) -> DataFrame:
 def playback_genres(spark: SparkSession, location: str) -> DataFrame:
     """Every viewing record with its asset's genres, if it has any."""
     views = read_input(spark, location, "video_views").select("asset_id", "entitlement_id")
-    return views.join(genre_lists(spark, location), "asset_id", "left")
+    return look_up(views, genre_lists(spark, location))
 
 
 def playback_shows(spark: SparkSession, location: str) -> DataFrame:

@@ -18,7 +18,6 @@ from viewmill.plans.profiles import accounts
 from viewmill.plans.viewing.engagement import (
     PROFILE_METRICS,
     EngagementRules,
-    engagement_metrics,
     engagement_per_user,
     window_column,
 )
@@ -90,14 +89,14 @@ def build_profiles(
     active = accounts.active_days(screen_views, as_of, rules.activity_days, rules.market)
     new = accounts.new_users(sign_ups, as_of, rules.activity_days)
     views = inputs.video_views.where(F.col("user_id").startswith(rules.id_prefix))
-    metrics = engagement_metrics(
-        views, inputs.assets, inputs.asset_genres, [as_of], rules.engagement
+    metrics = engagement_per_user(
+        views, inputs.assets, inputs.asset_genres, as_of, rules.engagement
     )
     return (
         accounts.reachable_accounts(addressable, consent)
         .join(active, "user_id", "left")
         .join(new, "user_id", "left")
-        .join(engagement_per_user(metrics, rules.engagement), "user_id", "left")
+        .join(metrics, "user_id", "left")
         .select(
             *PROFILE_KEY,
             f"active_days_last_{rules.activity_days}d",

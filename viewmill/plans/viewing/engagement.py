@@ -1,13 +1,19 @@
 """What each user watched over several look-back windows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewmill.operators.periods import LookBack, totals_by_period
+from viewmill.operators.lookups import look_up
+from viewmill.operators.periods import (
+    LookBack,
+    rows_per_period,
+    total_in_period,
+    totals_by_period_set,
+)
 from viewmill.plans.catalog.dimensions import (
     GENRES,
     HIGHLIGHT_PATTERNS,
@@ -37,6 +43,8 @@ _METRIC_ORDER = (
     "vv_show",
 )
 
+_UNMEASURED = ("entitlement_id", "distribution_tenant", "device_platform", "loaded_at")
+
 
 @dataclass(frozen=True)
 class EngagementRules:
@@ -101,11 +109,11 @@ def enrich_views(
     if rules.dedupe_highlights:
         highlights = highlights.groupBy("media_id").agg(F.min("tvshow_title"))
     views = _after_floor(video_views, rules).drop("device_platform", "loaded_at")
-    return (
-        views.join(genre_lists(asset_genres), "asset_id", "left")
-        .join(highlights.toDF("media_id", "title_by_media"), "media_id", "left")
-        .join(highlights.toDF("gracenote_id", "title_by_gracenote"), "gracenote_id", "left")
-        .select(*views.columns, "genre_list", "title_by_media", "title_by_gracenote")
+    return look_up(
+        views,
+        genre_lists(asset_genres),
+        highlights.toDF("media_id", "title_by_media"),
+        highlights.toDF("gracenote_id", "title_by_gracenote"),
     )
 
 
@@ -122,17 +130,60 @@ def engagement_metrics(
     prerolls to the sum of midrolls, so it is null if either is unknown throughout. The other
     metrics count viewing records, and may therefore exceed ``vv_last``.
     """
-    highlights = highlight_shows(assets, rules.highlight_patterns)
-    views = with_highlight_matches(_after_floor(video_views, rules), highlights)
-    views = views.join(genre_flags(asset_genres, rules.genres), "asset_id", "left")
+    periods = [LookBack(day, days, rules.cap_at_as_of) for day in dates for days in rules.windows]
+    partial = _partial_totals(video_views, assets, asset_genres, periods, rules)
+    metrics = [
+        f"{_metric_sql(name, 'window_days', '`{}`'.format, rules)} AS `{name}`"
+        for name in rules.metrics
+    ]
+    totals = rows_per_period(partial, ["user_id"], periods)
+    return totals.selectExpr("as_of", "window_days", "user_id", *metrics)
 
-    conditions = _counted_conditions(rules)
-    corrections = {"ads": F.col("prerolls") + F.col("midrolls")}
-    if not rules.uniform_metrics and "reality" in rules.genres:
-        conditions["lower_case_reality"] = F.col("is_lower_case_reality")
-        in_fortnight = F.when(F.col("window_days") == 14, F.col("lower_case_reality"))
-        corrections["vv_reality"] = in_fortnight.otherwise(F.col("vv_reality"))
 
+def engagement_per_user(
+    video_views: DataFrame,
+    assets: DataFrame,
+    asset_genres: DataFrame,
+    as_of: date,
+    rules: EngagementRules = PROFILE_METRICS,
+) -> DataFrame:
+    """One date's :func:`engagement_metrics` as a column per metric and window, null if empty."""
+    periods = [LookBack(as_of, days, rules.cap_at_as_of) for days in rules.windows]
+
+    def column(name: str, index: int, days: int) -> Column:
+        sql = _metric_sql(name, str(days), lambda total: total_in_period(total, index), rules)
+        return F.expr(f"{sql} AS `{window_column(name, days)}`")
+
+    columns = [column(n, *window) for window in enumerate(rules.windows) for n in rules.metrics]
+    partial = _partial_totals(video_views, assets, asset_genres, periods, rules)
+    # A user has few partial totals, and they are far narrower than the row that they make.
+    return partial.repartition("user_id").groupBy("user_id").agg(*columns)
+
+
+def engagement_windows(per_user: DataFrame, rules: EngagementRules = PROFILE_METRICS) -> DataFrame:
+    """:func:`engagement_per_user` as a row per user and window, of nulls for an empty window."""
+
+    def window_row(days: int) -> str:
+        values = ", ".join(f"`{window_column(name, days)}` AS `{name}`" for name in rules.metrics)
+        return f"struct({days} AS window_days, {values})"
+
+    rows = ", ".join(map(window_row, rules.windows))
+    return per_user.selectExpr("user_id", f"inline(array({rows}))")
+
+
+def _partial_totals(
+    video_views: DataFrame,
+    assets: DataFrame,
+    asset_genres: DataFrame,
+    periods: Sequence[LookBack],
+    rules: EngagementRules,
+) -> DataFrame:
+    def enrich(views: DataFrame) -> DataFrame:
+        highlights = highlight_shows(assets, rules.highlight_patterns)
+        flags = genre_flags(asset_genres, rules.genres)
+        return with_highlight_matches(views.drop(*_UNMEASURED), highlights, flags)
+
+    conditions = _counted_conditions(rules)
     weight = F.lit(1) if rules.dedupe_highlights else F.col("factor")
     sums = {
         "wt_last": F.col("total_duration_sec") * weight,
@@ -140,30 +191,17 @@ def engagement_metrics(
         "midrolls": F.col("started_ads_midroll") * weight,
         **{name: F.when(holds, weight).otherwise(0) for name, holds in conditions.items()},
     }
-    periods = [LookBack(day, days, rules.cap_at_as_of) for day in dates for days in rules.windows]
-    totals = totals_by_period(views, ["user_id"], periods, sums, {"vv_last": "entitlement_id"})
-    return totals.withColumns(corrections).select("as_of", "window_days", "user_id", *rules.metrics)
+    views, playbacks = _after_floor(video_views, rules), {"vv_last": "entitlement_id"}
+    return totals_by_period_set(views, ["user_id"], periods, sums, playbacks, enrich=enrich)
 
 
-def engagement_per_user(metrics: DataFrame, rules: EngagementRules = PROFILE_METRICS) -> DataFrame:
-    """One date's :func:`engagement_metrics` as a column per metric and window, null if empty."""
-    columns = [
-        F.expr(f"max(if(window_days = {days}, `{name}`, NULL)) AS `{window_column(name, days)}`")
-        for days in rules.windows
-        for name in rules.metrics
-    ]
-    return metrics.groupBy("user_id").agg(*columns)
-
-
-def engagement_windows(metrics: DataFrame, rules: EngagementRules = PROFILE_METRICS) -> DataFrame:
-    """One date's :func:`engagement_metrics`, with rows of nulls for a user's empty windows."""
-
-    def window_row(days: int) -> Column:
-        values = [F.col(window_column(name, days)).alias(name) for name in rules.metrics]
-        return F.struct(F.lit(days).alias("window_days"), *values)
-
-    rows = F.array(*map(window_row, rules.windows))
-    return engagement_per_user(metrics, rules).select("user_id", F.inline(rows))
+def _metric_sql(name: str, days: str, total: Callable[[str], str], rules: EngagementRules) -> str:
+    """A metric in terms of a window's length and of its totals, all as SQL."""
+    if name == "ads":
+        return f"{total('prerolls')} + {total('midrolls')}"
+    if name == "vv_reality" and not rules.uniform_metrics:
+        return f"if({days} = 14, {total('lower_case_reality')}, {total(name)})"
+    return total(name)
 
 
 def _after_floor(views: DataFrame, rules: EngagementRules) -> DataFrame:
@@ -175,10 +213,13 @@ def _owner_metric(owner: str) -> str:
 
 
 def _counted_conditions(rules: EngagementRules) -> dict[str, Column]:
-    return {
+    conditions = {
         **{_owner_metric(owner): F.col("content_owner") == owner for owner in rules.content_owners},
         **{f"vv_{genre}": F.col(f"is_{genre}") for genre in rules.genres},
         "vv_vod": F.col("media_id").isNotNull(),
         "vv_live": is_live(rules.on_demand_channel),
         "vv_show": F.col("is_highlight"),
     }
+    if not rules.uniform_metrics and "reality" in rules.genres:
+        conditions["lower_case_reality"] = F.col("is_lower_case_reality")
+    return conditions

@@ -35,7 +35,7 @@ def enriched_views(spark: SparkSession, location: str) -> DataFrame:
 def engagement_windows(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Twelve viewing metrics per user for each of five look-back windows."""
     tables = read_inputs(spark, location, *_VIEWS_AND_CATALOG)
-    return engagement.engagement_windows(engagement.engagement_metrics(*tables, [as_of]))
+    return engagement.engagement_windows(engagement.engagement_per_user(*tables, as_of))
 
 
 def engagement_backfill(
