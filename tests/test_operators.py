@@ -162,7 +162,8 @@ def test_changes_tell_null_from_zero(spark):
     ]
 
 
-def test_shared_owners_equal_set_intersections(spark):
+@pytest.mark.parametrize("block_items", [4, 512])
+def test_shared_owners_equal_set_intersections(spark, block_items):
     chance = random.Random(4)
     items = ["", "ü", *map(str, range(25))]
     rows = [(chance.randrange(60), chance.choice(items)) for _ in range(400)]
@@ -171,7 +172,8 @@ def test_shared_owners_equal_set_intersections(spark):
     for owner, item in rows:
         baskets[owner].add(item)
     expected = Counter(pair for basket in baskets.values() for pair in product(basket, basket))
-    result = shared_owners(frame(spark, "owner int, name string", rows), "owner", "name")
+    source = frame(spark, "owner int, name string", rows)
+    result = shared_owners(source, "owner", "name", block_items)
     assert {(item, other): shared for item, other, shared in result.collect()} == expected
 
 

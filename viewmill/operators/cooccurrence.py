@@ -7,46 +7,54 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewmill.operators.skew import shuffle_width
+from viewmill.sources.scratch import materialize
 
-def shared_owners(rows: DataFrame, owner: str, item: str) -> DataFrame:
+
+def shared_owners(rows: DataFrame, owner: str, item: str, block_items: int = 512) -> DataFrame:
     """The number of owners that ``item`` and ``other`` have ``shared``, where it is not zero.
 
-    An item is also paired with itself, which gives its own number of owners. Items are strings and
-    must come from a bounded set, such as a catalogue; owners and rows may be any number.
+    An item is also paired with itself, which gives its own number of owners. Items must come from a
+    bounded set, such as a catalogue; owners and rows may be any number.
 
     A self-join would shuffle k² rows for an owner of k items. Instead each owner becomes one row of
-    a sparse 0/1 matrix, tasks multiply their block of the matrix with its transpose, and Spark adds
-    up the blocks' products.
+    a sparse 0/1 matrix, tasks multiply their part of the matrix with its transpose, and Spark adds
+    up the products. An owner of over ``block_items`` items is shared out among many tasks.
     """
 
     # Defined here so that it travels to the executors without the package.
-    def block_products(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks:
-            baskets = block.column("basket")
-            encoded = baskets.flatten().dictionary_encode()
-            names, items = encoded.dictionary, encoded.indices.to_numpy()
-            sizes = baskets.value_lengths().to_numpy().astype(np.int64)
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tiles in batches:
+            left, right = (tiles[side].flatten().dictionary_encode() for side in ("left", "right"))
+            items, others = left.indices.to_numpy(), right.indices.to_numpy()
+            sizes = tiles["right"].value_lengths().to_numpy().astype(np.int64)
             starts = np.cumsum(sizes) - sizes
-            owners_by_item = np.repeat(np.arange(len(sizes)), sizes)[np.argsort(items)]
-            bounds = np.concatenate([[0], np.cumsum(np.bincount(items))])
-            for index in range(len(names)):
-                owners = owners_by_item[bounds[index] : bounds[index + 1]]
-                lengths = sizes[owners]
-                shifts = np.repeat(starts[owners] - (np.cumsum(lengths) - lengths), lengths)
-                counts = np.bincount(items[shifts + np.arange(len(shifts))])
-                others = np.flatnonzero(counts)
-                yield pa.record_batch(
-                    {
-                        "item": names.take(np.full(len(others), index)),
-                        "other": names.take(others),
-                        "shared": counts[others],
-                    }
-                )
-
-    baskets = rows.select(owner, item).distinct().groupBy(owner).agg(
-        F.collect_list(item).alias("basket")
-    )
-    products = baskets.select("basket").mapInArrow(
-        block_products, "item string, other string, shared bigint"
-    )
-    return products.groupBy("item", "other").agg(F.sum("shared").alias("shared"))
+            tile_of = np.repeat(np.arange(len(tiles)), tiles["left"].value_lengths().to_numpy())
+            by_item = np.split(tile_of[np.argsort(items)], np.cumsum(np.bincount(items))[:-1])
+            for name, own in zip(left.dictionary, by_item):
+                shifts = np.repeat(starts[own] - (np.cumsum(sizes[own]) - sizes[own]), sizes[own])
+                counts = np.bincount(others[shifts + np.arange(len(shifts))])
+                met = np.flatnonzero(counts)
+                columns = [pa.repeat(name, len(met)), right.dictionary.take(met), counts[met]]
+                yield pa.record_batch(columns, ["item", "other", "shared"])
+
+    kind = rows.schema[item].dataType.simpleString()
+    tiles = basket_tiles(rows, owner, item, block_items)
+    counted = tiles.mapInArrow(products, f"item {kind}, other {kind}, shared bigint")
+    return counted.groupBy("item", "other").agg(F.sum("shared").alias("shared"))
+
+
+def basket_tiles(rows: DataFrame, owner: str, item: str, block_items: int) -> DataFrame:
+    """Each owner's items in blocks, with one row for every ``left`` and ``right`` block."""
+    distinct = rows.select(owner, item).distinct()
+    baskets = materialize(distinct.groupBy(owner).agg(F.collect_list(item).alias("basket")))
+    starts = F.sequence(F.lit(1), F.size("basket"), F.lit(block_items))
+    blocks = F.transform(starts, lambda start: F.slice("basket", start, block_items))
+
+    def tiled(some: DataFrame) -> DataFrame:
+        lefts = some.select("basket", F.explode(blocks).alias("left"))
+        return lefts.select("left", F.explode(blocks).alias("right"))
+
+    is_large = F.size("basket") > block_items
+    spread = tiled(baskets.where(is_large)).repartition(shuffle_width(rows))
+    return tiled(baskets.where(~is_large)).union(spread)

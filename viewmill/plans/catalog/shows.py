@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 from viewmill.functions.dates import days_before
 from viewmill.functions.text import tidy_name
 from viewmill.operators.cooccurrence import shared_owners
+from viewmill.operators.running import with_row_number
+from viewmill.operators.skew import salted_join, shuffle_width
 from viewmill.plans.catalog.dimensions import show_titles, with_catalog_value
 from viewmill.sources.scratch import materialize
 
+_IDS = ("media_id", "gracenote_id")
+
 
 def top_shows_weekly(video_views: DataFrame, assets: DataFrame, top: int = 10) -> DataFrame:
     """The shows with most viewers per week and platform. Ties go to watch time, then the title."""
-    views = video_views.dropna(subset=["user_id", "base_date", "device_platform"])
+    known = ["user_id", "base_date", "device_platform"]
+    views = video_views.dropna(subset=known).select(*known, *_IDS, "total_duration_sec")
     totals = (
         with_catalog_value(views, show_titles(assets), "show_title")
         .dropna(subset="show_title")
@@ -33,37 +38,46 @@ def top_shows_weekly(video_views: DataFrame, assets: DataFrame, top: int = 10) -
     ).where(F.col("show_rank") <= top)
 
 
+def show_audiences(video_views: DataFrame, assets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stored tables of who watched which ``show``, and of each one's title and ``viewers``.
+
+    Titles can be long, so a show travels as a number that sorts like its title.
+    """
+    views = video_views.dropna(subset="user_id").select("user_id", *_IDS)
+    titles = show_titles(assets)
+    numbers = with_row_number(titles.select("show_title").distinct(), [], ["show_title"], "show")
+    numbers = materialize(numbers)
+    watched = with_catalog_value(views, materialize(titles.join(numbers, "show_title")), "show")
+    audiences = materialize(watched.select("user_id", "show").dropna().distinct())
+    sizes = audiences.groupBy("show").agg(F.count("*").alias("viewers"))
+    return audiences, materialize(numbers.join(sizes, "show"))
+
+
 def show_audience_overlap(
     video_views: DataFrame, assets: DataFrame, as_of: date, days: int = 90, top: int = 10
 ) -> DataFrame:
-    """For each show, the shows that share most viewers with it. Exact; every viewer counts."""
-    # Titles can be long, so a show travels as the least of its catalogue ids.
-    show_key = F.min("catalog_id").over(Window.partitionBy("show_title"))
-    shows = materialize(show_titles(assets).withColumn("show_key", show_key))
+    """For each show, the shows that share most viewers with it. Exact; every viewer counts.
+
+    Pairs are ranked as they are counted, and only the best get their titles and sizes.
+    """
     views = video_views.where(F.col("base_date") >= days_before(as_of, days))
-    audiences = with_catalog_value(views, shows, "show_key").select("user_id", "show_key").dropna()
-    overlaps = materialize(shared_owners(audiences, "user_id", "show_key"))
-
-    is_itself = F.col("item") == F.col("other")
-    sizes = (
-        overlaps.where(is_itself)
-        .join(shows, F.col("item") == F.col("catalog_id"))
-        .select("item", "show_title", "shared")
-    )
-    closest = Window.partitionBy("item").orderBy(F.desc("shared"), "other_title")
+    audiences, shows = show_audiences(views, assets)
+    closest = Window.partitionBy("item").orderBy(F.desc("shared"), "other")
     either = F.col("viewers") + F.col("other_viewers") - F.col("shared")
     return (
-        overlaps.where(~is_itself)
-        .join(sizes.toDF("item", "show_title", "viewers"), "item")
-        .join(sizes.toDF("other", "other_title", "other_viewers"), "other")
+        shared_owners(audiences, "user_id", "show")
+        .where(F.col("item") != F.col("other"))
+        .withColumn("overlap_rank", F.row_number().over(closest))
+        .where(F.col("overlap_rank") <= top)
+        .join(shows.toDF("item", "show_title", "viewers"), "item")
+        .join(shows.toDF("other", "other_title", "other_viewers"), "other")
         .select(
             "show_title",
-            F.row_number().over(closest).alias("overlap_rank"),
+            "overlap_rank",
             "other_title",
             F.col("shared").alias("shared_viewers"),
             (F.col("shared") / either).alias("jaccard"),
         )
-        .where(F.col("overlap_rank") <= top)
     )
 
 
@@ -80,24 +94,25 @@ def genre_audience_overlap(
     alone. The default size gives a standard error of 0.8% of the combined audience.
     """
     genres = asset_genres.select("asset_id", tidy_name("genre_name").alias("genre")).dropna()
-    sketches = materialize(
-        video_views.where(F.col("base_date") >= days_before(as_of, days))
-        .dropna(subset="user_id")
-        .join(genres.distinct(), "asset_id")
+    views = video_views.where(F.col("base_date") >= days_before(as_of, days))
+    viewers = views.select("user_id", "asset_id").dropna()
+    sketches = (
+        salted_join(viewers, materialize(genres.distinct()), ["asset_id"])
         .groupBy("genre")
         .agg(F.theta_sketch_agg(F.xxhash64("user_id"), log_sketch_size).alias("sketch"))
     )
-    # The report's lines come from the catalogue's list of genre names, which views cannot lengthen.
-    names = sketches.agg(F.collect_list("genre").alias("names"))
-    later_names = F.filter("names", lambda name: name > F.col("genre_a"))
-    lines = names.withColumn("genre_a", F.explode("names"))
-    lines = lines.select("genre_a", F.explode(later_names).alias("genre_b"))
+    sketches = materialize(with_row_number(sketches, [], ["genre"], "number"))
+
+    # Each genre lists the numbers of those before it, and these lines are dealt out to all tasks.
+    earlier = F.explode(F.sequence(F.lit(1).cast("long"), F.col("number") - 1)).alias("a")
+    numbers = sketches.where(F.col("number") > 1).select("number")
+    lines = numbers.repartition(shuffle_width(sketches)).select(earlier, F.col("number").alias("b"))
 
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", log_sketch_size))
     both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     return (
-        lines.join(sketches.toDF("genre_a", "sketch_a"), "genre_a")
-        .join(sketches.toDF("genre_b", "sketch_b"), "genre_b")
+        lines.join(sketches.toDF("genre_a", "sketch_a", "a"), "a", "left")
+        .join(sketches.toDF("genre_b", "sketch_b", "b"), "b", "left")
         .select(
             "genre_a",
             "genre_b",
