@@ -7,6 +7,7 @@ from datetime import date, datetime
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -47,6 +48,13 @@ def frame(spark, schema, rows):
     return spark.createDataFrame(arrow_table(schema, rows), INPUT_SCHEMAS.get(schema, schema))
 
 
+def write_inputs(folder, **tables):
+    """Write a location that holds the given rows; every other input is empty."""
+    for name in INPUT_SCHEMAS:
+        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def consent_rows(messages, first_seq=1):
     """Rows of ``consent_events`` from dicts, which become JSON, or from raw texts."""
     texts = [json.dumps(body) if isinstance(body, dict) else body for body in messages]
@@ -56,11 +64,14 @@ def consent_rows(messages, first_seq=1):
 @contextmanager
 def setting(spark, name, value):
     """Give the session a setting for the length of a block."""
+    earlier = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
         spark.conf.unset(name)
+        if earlier is not None:
+            spark.conf.set(name, earlier)
 
 
 def failing(rows, condition):
@@ -96,6 +107,11 @@ def rows_of(result, *columns):
     return in_order(tuple(row) for row in chosen.collect())
 
 
+def rows_per_task(result):
+    """How many rows each task of a DataFrame's last stage gives."""
+    return [count for _, count in result.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def in_order(rows):
     """Rows in a fixed order in which nulls come last and tiny float differences play no part."""
 

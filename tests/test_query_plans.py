@@ -5,8 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import setting
+from tests.helpers import frame, rows_of, rows_per_task, setting
+from viewmill.operators.cooccurrence import basket_tiles
 from viewmill.operators.running import with_row_number
+from viewmill.plans.viewing.engagement import enrich_views
 from viewmill.registry import named_queries
 
 
@@ -72,3 +74,54 @@ def test_a_huge_group_of_copies_is_numbered_by_several_tasks(spark):
     tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("number")).collect()
     assert max(task[1] for task in tasks) <= 1_000_000
     assert sum(task[2] for task in tasks) == sum(range(2_000_001))
+
+
+@pytest.fixture
+def bare(spark):
+    """A session without broadcasts, in which Spark neither splits nor merges partitions."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.shuffle.partitions", 16)
+    return session
+
+
+def test_null_and_popular_catalogue_ids_fill_no_task(spark, bare):
+    def enriched(session):
+        views = session.range(30_000).selectExpr(
+            "string(id) AS entitlement_id",
+            "date '2024-10-01' AS base_date",
+            "if(id % 3 = 0, 'hot', string(id % 499)) AS asset_id",
+            "if(id % 10 < 6, NULL, string(id % 503)) AS media_id",
+            "if(id % 10 < 6, NULL, string(id % 7)) AS gracenote_id",
+        )
+        assets = frame(session, "assets", [(str(n % 90), None, "Moosball") for n in range(100)])
+        genres = frame(session, "asset_genres", [(str(n), "News") for n in ("hot", *range(300))])
+        return enrich_views(views, assets, genres)
+
+    tasks = rows_per_task(spread := enriched(bare))
+    assert max(tasks) < sum(tasks) / 8
+    assert rows_of(spread) == rows_of(enriched(spark))
+
+
+@pytest.mark.parametrize("name", ["engagement_windows", "top_shows_weekly", "playback_genres"])
+def test_results_are_the_same_without_broadcasts(spark, bare, hostile, name):
+    query = named_queries()[name]
+    assert rows_of(query(bare, str(hostile))) == rows_of(query(spark, str(hostile)))
+
+
+def test_a_viewer_of_ten_thousand_shows_is_shared_out(bare):
+    watched = bare.range(10_000).selectExpr("'viewer' AS owner", "id")
+    tiles = basket_tiles(watched, "owner", "id", block_items=512)
+    pairs = tiles.groupBy(F.spark_partition_id()).agg(F.sum(F.size("left") * F.size("right")))
+    per_task = [count for _, count in pairs.collect()]
+    assert sum(per_task) == 10_000**2 and max(per_task) < sum(per_task) / 12
+
+
+def test_genre_pairs_run_in_several_tasks(spark, data_root):
+    pairs = named_queries()["audience_overlap_approx"](spark, str(data_root / "sf0.001"))
+    assert len(rows_per_task(pairs)) > 1
+
+
+def test_estimated_monthly_users_need_no_join(plan_of):
+    assert "Join" not in plan_of("monthly_users_approx")

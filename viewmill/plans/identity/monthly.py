@@ -1,12 +1,12 @@
 """Monthly users according to the tracker and to the service's own log."""
 
-from collections.abc import Callable
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmill.functions.dates import midnight, month_end
+from viewmill.functions.sketches import distinct_sketch, estimate_distinct, merged_estimate
 from viewmill.operators.frames import stack
 from viewmill.operators.skew import salted_join
 from viewmill.plans.identity.stitching import DEVICE
@@ -17,24 +17,36 @@ from viewmill.sources.scratch import materialize
 MONTH = ("market", "month_end")
 
 
-def tracker_monthly_users(
-    tracker_views: DataFrame, count: Callable[[str], Column] = F.count_distinct
-) -> DataFrame:
+def tracker_monthly_users(tracker_views: DataFrame) -> DataFrame:
     """Per market and month, the tracker's own identities and those left after stitching.
 
-    ``count`` is the aggregate that counts distinct values; pass an estimator to save shuffles.
     Events without a time form a month of their own.
     """
     events = tracker_views.withColumn("month_end", month_end("event_time"))
-    raw = events.groupBy(*MONTH).agg(count("distinct_id").alias("raw"))
-    resolved = _resolved_ids(events).groupBy(*MONTH).agg(count("user_id").alias("resolved"))
-    return (
-        stack([raw, resolved])
-        .groupBy(*MONTH)
-        .agg(
-            F.max("raw").alias("users_without_identity_resolve"),
-            F.max("resolved").alias("users_with_identity_resolve"),
-        )
+    return _side_by_side(
+        events.groupBy(*MONTH).agg(F.count_distinct("distinct_id").alias("raw")),
+        _resolved_ids(events).groupBy(*MONTH).agg(F.count_distinct("user_id").alias("resolved")),
+    )
+
+
+def estimate_monthly_users(tracker_views: DataFrame) -> DataFrame:
+    """:func:`tracker_monthly_users` for the known months, from sketches and without any join.
+
+    Each device's identities are sketched once, and a month unites the sketches of its devices.
+    """
+    events = tracker_views.withColumn("month_end", month_end("event_time"))
+    # Events without a device lend their user to no other month.
+    alone = F.when(F.col("device_id").isNull(), F.col("month_end"))
+    identities = F.when(F.count("user_id") > 0, distinct_sketch("user_id"))
+    devices = events.groupBy(*DEVICE, alone).agg(
+        identities.otherwise(distinct_sketch("device_id")).alias("identities"),
+        F.collect_set("month_end").alias("months"),
+    )
+    active = devices.withColumn("month_end", F.explode("months"))
+    dated = events.dropna(subset="month_end")
+    return _side_by_side(
+        dated.groupBy(*MONTH).agg(estimate_distinct("distinct_id").alias("raw")),
+        active.groupBy(*MONTH).agg(merged_estimate("identities").alias("resolved")),
     )
 
 
@@ -91,6 +103,17 @@ def reconcile_sources(
     )
 
 
+def _side_by_side(raw: DataFrame, resolved: DataFrame) -> DataFrame:
+    return (
+        stack([raw, resolved])
+        .groupBy(*MONTH)
+        .agg(
+            F.max("raw").alias("users_without_identity_resolve"),
+            F.coalesce(F.max("resolved"), F.lit(0)).alias("users_with_identity_resolve"),
+        )
+    )
+
+
 def _resolved_ids(events: DataFrame) -> DataFrame:
     """The ids (as ``user_id``) that stitching gives each month's events, without stitching them.
 

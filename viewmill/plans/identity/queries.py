@@ -1,9 +1,7 @@
 """Named identity queries."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from viewmill.functions.sketches import estimate_distinct
 from viewmill.plans.consent.queries import latest_consent
 from viewmill.plans.identity import clusters, conversion, monthly, stitching
 from viewmill.sources.inputs import read_input, read_inputs
@@ -22,16 +20,7 @@ def stitched_events(spark: SparkSession, location: str) -> DataFrame:
 
 def stitched_event_credits(spark: SparkSession, location: str) -> DataFrame:
     """Per resolved identity: its own events, and the anonymous and foreign ones credited to it."""
-    user, identity = F.col("user_id"), F.col("resolved_id")
-    return (
-        stitched_events(spark, location)
-        .groupBy("market", identity)
-        .agg(
-            F.count_if(user == identity).alias("own_events"),
-            F.count_if(user.isNull()).alias("anonymous_events"),
-            F.count_if(user != identity).alias("foreign_events"),
-        )
-    )
+    return stitching.event_credits(read_input(spark, location, "tracker_views"))
 
 
 def point_in_time_identity(spark: SparkSession, location: str) -> DataFrame:
@@ -51,9 +40,7 @@ def monthly_users_stitched(spark: SparkSession, location: str) -> DataFrame:
 
 def monthly_users_approx(spark: SparkSession, location: str) -> DataFrame:
     """Estimates of the tracker's monthly users before and after devices are tied to accounts."""
-    events = read_input(spark, location, "tracker_views")
-    estimates = monthly.tracker_monthly_users(events, count=estimate_distinct)
-    return estimates.where(F.col("month_end").isNotNull())
+    return monthly.estimate_monthly_users(read_input(spark, location, "tracker_views"))
 
 
 def monthly_users_baseline(spark: SparkSession, location: str) -> DataFrame:

@@ -36,6 +36,31 @@ def stitch_identities(tracker_views: DataFrame, mapping: DataFrame) -> DataFrame
     return joined.select(*_event_columns(tracker_views), resolved)
 
 
+def event_credits(tracker_views: DataFrame) -> DataFrame:
+    """What :func:`stitch_identities` credits to each identity: own, anonymous and foreign events.
+
+    Events are counted per device and user, and an account gets the rest from its device's totals,
+    so events never meet accounts.
+    """
+    user, device, events = F.col("user_id"), F.col("device_id"), F.col("count")
+    counts = materialize(tracker_views.groupBy(*DEVICE, user).count())
+    own = F.when(user.isNotNull(), events).otherwise(0)
+    totals = counts.groupBy(*DEVICE).agg(
+        F.sum(own).alias("signed_in"), F.sum(events - own).alias("anonymous")
+    )
+    signed_in = F.coalesce("signed_in", own)
+    return (
+        salted_join(counts, materialize(totals), DEVICE, "left")
+        .where(user.isNotNull() | (signed_in == 0))
+        .groupBy("market", F.coalesce(user, device).alias("resolved_id"))
+        .agg(
+            F.sum(own).alias("own_events"),
+            F.sum(F.coalesce("anonymous", events - own)).alias("anonymous_events"),
+            F.sum(signed_in - own).alias("foreign_events"),
+        )
+    )
+
+
 def point_in_time_identity(tracker_views: DataFrame) -> DataFrame:
     """Every event once, with the one identity that was known at its time and the ``basis`` for it.
 
