@@ -90,7 +90,7 @@ def test_shortcuts_cross_a_thousand_hops_in_few_steps_and_change_no_distance(spa
     ring = chain([*range(3000, 3100), 3000])
     links = chain(spine) | side_branches | ring | tangle(3, 120, 200)
 
-    spread = Mock(wraps=graph._spread)
-    monkeypatch.setattr(graph, "_spread", spread)
+    spread = Mock(wraps=graph._extended)
+    monkeypatch.setattr(graph, "_extended", spread)
     assert_nearest(spark, links, [0, 17, 1000, 3000, 3050], patience=1)
     assert spread.call_count < 30

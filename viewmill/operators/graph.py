@@ -51,8 +51,9 @@ def nearest_sources(links: DataFrame, sources: DataFrame, patience: int = 48) ->
     """For each ``member`` that can reach one of ``sources``: the nearest ``source`` and ``hops``.
 
     Members of one group are one hop apart, ties go to the least source, and distances have no
-    limit. The search spreads from all sources at once, one link per step. If it still goes on after
-    ``patience`` steps it is on long chains, and gets shortcuts that cross n links in log n steps.
+    limit. The search spreads from all sources at once, one link per step, and a step writes only
+    the nodes that it newly reaches. If it still goes on after ``patience`` steps it is on long
+    chains, and gets shortcuts that cross n links in log n steps.
     """
     shared = _in_shared_groups(links)
     no_member, no_group = (F.lit(None).cast(links.schema[end].dataType).alias(end) for end in _ENDS)
@@ -60,18 +61,25 @@ def nearest_sources(links: DataFrame, sources: DataFrame, patience: int = 48) ->
     arcs = materialize(shared.select(_both_ways(member, group, F.lit(1))))
 
     route = F.struct(F.lit(0).alias("length"), F.col("member").alias("source"))
-    starts = materialize(sources.select(member.alias("a"), route.alias("route")).distinct())
-    routes = starts.join(arcs, "a", "left_semi").withColumn("is_new", F.lit(True))
-    for step in count():
-        if step == patience:
-            arcs = _with_shortcuts(arcs)
-        routes = _spread(routes, arcs)
-        if routes.where("is_new").isEmpty():
-            break
+    frontier = materialize(sources.select(member.alias("a"), route.alias("route")).distinct())
+    behind, reached = frontier.limit(0), [frontier]
+    with ScratchSlot() as groups:
+        for step in range(patience):
+            # Links join members to groups, so a neighbour is either new or just one step behind.
+            ahead = _extended(frontier, arcs).groupBy("a").agg(F.min("route").alias("route"))
+            ahead = ahead.join(behind, "a", "left_anti")
+            behind, frontier = frontier, materialize(ahead) if step % 2 else groups.replace(ahead)
+            if frontier.isEmpty():
+                break
+            if step % 2:
+                reached.append(frontier)
+        else:
+            for end in ("a", "b"):
+                arcs = arcs.join(behind.select(F.col("a").alias(end)), end, "left_anti")
+            reached.append(_along_chains(frontier, materialize(arcs)).where(_length() > patience))
 
-    reached = routes.where(F.col("a.member").isNotNull() & (F.col("route.length") > 0))
-    hops = (F.col("route.length") / 2).cast("int").alias("hops")
-    return stack([starts, reached]).select("a.member", "route.source", hops)
+    members = stack(reached).where(_length() % 2 == 0)
+    return members.select("a.member", "route.source", (_length() / 2).cast("int").alias("hops"))
 
 
 def _in_shared_groups(links: DataFrame) -> DataFrame:
@@ -125,18 +133,26 @@ def _both_ways(one: Column, other: Column, length: Column) -> Column:
     return F.inline(F.array(*arcs))
 
 
-def _spread(routes: DataFrame, arcs: DataFrame) -> DataFrame:
-    """Extend the new routes by one arc, and keep each node's best ``route``."""
-    longer = F.col("route").withField("length", F.col("route.length") + F.col("length"))
-    extended = routes.where("is_new").join(arcs, "a").select("b", longer).toDF("a", "route")
-    return materialize(
-        stack([routes.withColumn("earlier", F.col("route")), extended])
-        .groupBy("a")
-        .agg(
-            F.min("route").alias("route"),
-            (~F.min("route").eqNullSafe(F.min("earlier"))).alias("is_new"),
-        )
-    )
+def _length() -> Column:
+    return F.col("route.length")
+
+
+def _extended(routes: DataFrame, arcs: DataFrame) -> DataFrame:
+    """Each route, continued by each arc from its node ``a``."""
+    longer = F.col("route").withField("length", _length() + F.col("length"))
+    return routes.join(arcs, "a").select("b", longer).toDF("a", "route")
+
+
+def _along_chains(frontier: DataFrame, arcs: DataFrame) -> DataFrame:
+    """The best route to every node beyond a frontier. With shortcuts, routes can still improve."""
+    arcs, routes = _with_shortcuts(arcs), frontier.withColumn("is_new", F.lit(True))
+    with ScratchSlot() as best:
+        while not routes.where("is_new").isEmpty():
+            known = routes.withColumn("earlier", F.col("route"))
+            offers = stack([known, _extended(routes.where("is_new"), arcs)]).groupBy("a")
+            is_new = ~F.min("route").eqNullSafe(F.min("earlier"))
+            routes = best.replace(offers.agg(F.min("route").alias("route"), is_new.alias("is_new")))
+        return materialize(routes.drop("is_new"))
 
 
 def _with_shortcuts(arcs: DataFrame) -> DataFrame:
