@@ -1,7 +1,6 @@
 """Extracts that are saved in the catalog or worked on further in SQL."""
 
 from datetime import date
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +9,7 @@ from viewmill.plans.usage.queries import users_per_installation
 from viewmill.plans.usage.sessions import landing_sessions
 from viewmill.settings import REPORT_DATE
 from viewmill.sources.inputs import read_input
-from viewmill.sources.scratch import scratch_folder
+from viewmill.sources.scratch import scratch_database
 from viewmill.sources.sql_files import offer_as_view
 from viewmill.sources.tables import create_table, read_table, replace_table
 
@@ -19,7 +18,7 @@ def saved_shared_installations(
     spark: SparkSession, location: str, table: str | None = None
 ) -> DataFrame:
     """Save the installations with several users as a new table, by default a scratch one."""
-    table = table or f"{_scratch_database(spark)}.shared_installations"
+    table = table or f"{scratch_database(spark)}.shared_installations"
     create_table(users_per_installation(spark, location).where("users > 1"), table)
     return read_table(spark, table)
 
@@ -28,7 +27,7 @@ def refreshed_heavy_viewers(
     spark: SparkSession, location: str, as_of: date = REPORT_DATE, table: str | None = None
 ) -> DataFrame:
     """Replace the stored list of heavy viewers, which by default is in a scratch database."""
-    table = table or f"{_scratch_database(spark)}.heavy_viewers"
+    table = table or f"{scratch_database(spark)}.heavy_viewers"
     replace_table(heavy_viewers(spark, location, as_of), table)
     return read_table(spark, table)
 
@@ -44,10 +43,3 @@ def monthly_landing_sessions(spark: SparkSession, location: str) -> DataFrame:
         GROUP BY month_end
         """
     )
-
-
-def _scratch_database(spark: SparkSession) -> str:
-    """A new database in a scratch folder. Its files go with the application; its name stays."""
-    name = f"viewmill_scratch_{uuid4().hex}"
-    spark.sql(f"CREATE DATABASE {name} LOCATION '{scratch_folder(spark, 'database')}'")
-    return name

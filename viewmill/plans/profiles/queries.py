@@ -19,7 +19,7 @@ from viewmill.plans.profiles.table import (
 )
 from viewmill.settings import REPORT_DATE
 from viewmill.sources.inputs import read_input, read_inputs
-from viewmill.sources.scratch import scratch_folder
+from viewmill.sources.scratch import scratch_database, scratch_folder
 from viewmill.sources.tables import PREVIEW_ROWS, preview_table, read_table, replace_table
 
 
@@ -32,7 +32,8 @@ def user_profiles_refresh(
     spark: SparkSession, location: str, as_of: date = REPORT_DATE
 ) -> DataFrame:
     """Rebuild and publish the profile table; read it back with the viewing metrics as one array."""
-    return pack_window_metrics(read_table(spark, publish_to_scratch(spark, location, as_of)))
+    report = refresh_profiles(spark, location, f"{scratch_database(spark)}.user_profiles", as_of)
+    return pack_window_metrics(read_table(spark, report.table))
 
 
 def profile_key_check(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:

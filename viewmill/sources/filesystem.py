@@ -46,6 +46,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def mark(spark: SparkSession, path: str) -> None:
+    """Make an empty file, which on every file system appears in a single step."""
+    system, location = _resolve(spark, path)
+    system.create(location, False).close()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a name that is not taken yet."""
     system, old = _resolve(spark, source)

@@ -21,11 +21,14 @@ def read_declared(spark: SparkSession, table: str, schema: str) -> DataFrame:
     return stored.select(*declared.names)
 
 
+def input_address(location: str, name: str) -> str:
+    """An input in a folder (``location/name.parquet``) or in a database (``location.name``)."""
+    return f"{location}/{name}.parquet" if is_folder(str(location)) else f"{location}.{name}"
+
+
 def read_input(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Read an input from a folder (``location/name.parquet``) or a database (``location.name``)."""
-    location = str(location)
-    table = f"{location}/{name}.parquet" if is_folder(location) else f"{location}.{name}"
-    return read_declared(spark, table, INPUT_SCHEMAS[name])
+    """Read an input of a location under its declared schema."""
+    return read_declared(spark, input_address(location, name), INPUT_SCHEMAS[name])
 
 
 def read_inputs(spark: SparkSession, location: str, *names: str) -> list[DataFrame]:

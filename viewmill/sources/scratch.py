@@ -5,6 +5,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +24,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder.path
 
 
+def scratch_database(spark: SparkSession) -> str:
+    """A new database in a scratch folder. Its files go with the application; its name stays."""
+    name = f"viewmill_scratch_{uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{scratch_folder(spark, 'database')}'")
+    return name
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made in a block when it ends, so that a stream piles none up."""

@@ -41,14 +41,24 @@ def run_sql_files(
     """
     if not files:
         raise ValueError("name at least one SQL file")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints"))
     for file in files:
         try:
             statement = Path(file.path).read_text(encoding="utf-8")
-            result = spark.sql(statement, args=dict(parameters or {})).checkpoint()
+            result = _checkpointed(spark.sql(statement, args=dict(parameters or {})))
             if file.view:
                 result = offer_as_view(result, file.view, file.columns)
         except (OSError, PySparkException, Py4JJavaError) as error:
             raise StatementError(f"{file.path}: {error}") from error
     return result
+
+
+def _checkpointed(rows: DataFrame) -> DataFrame:
+    """Checkpoint rows, and leave a context that has no folder for that without one."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is not None:
+        return rows.checkpoint()
+    context.setCheckpointDir(scratch_folder(rows.sparkSession, "checkpoints"))
+    try:
+        return rows.checkpoint()
+    finally:
+        context.setCheckpointDir(None)

@@ -4,8 +4,9 @@ A table is addressed by a catalog name such as ``marketing.user_profiles`` or, i
 a slash, by its folder. Each table has one writer at a time.
 
 In the catalog a published table is a view over its current version, and switching versions is a
-single catalog operation. A folder needs no metastore, but is swapped by a delete and a rename when
-Spark commits the write, and is missing for that moment. Prefer the catalog in production.
+single catalog operation. A folder needs no metastore. Its editions take turns in two subfolders,
+and an edition counts from the moment that an empty file with its number appears. Either way there
+is a whole table at every moment, and the earlier rows are given up only afterwards.
 """
 
 import re
@@ -21,7 +22,7 @@ from viewmill.sources import filesystem
 PREVIEW_ROWS = 10_000
 
 _CATALOG_NAME = re.compile(r"\w+(\.\w+){0,2}", re.ASCII)
-_EDITION, _CURRENT = "table_edition", "current"
+_EDITION, _PUBLISHED = "table_edition", "_published"
 
 
 class TableExistsError(RuntimeError):
@@ -34,8 +35,11 @@ def is_folder(table: str) -> bool:
 
 
 def table_exists(spark: SparkSession, table: str) -> bool:
-    """Whether the address is taken."""
-    return filesystem.exists(spark, table) if is_folder(table) else spark.catalog.tableExists(table)
+    """Whether the address is taken by more than the remains of a first, stopped publication."""
+    if not is_folder(table):
+        return spark.catalog.tableExists(table)
+    is_begun = filesystem.exists(spark, f"{table}/{_slot(0)}")
+    return _edition(spark, table) is not None if is_begun else filesystem.exists(spark, table)
 
 
 def require_absent(spark: SparkSession, table: str) -> None:
@@ -55,6 +59,8 @@ def read_table(spark: SparkSession, table: str, schema: str | None = None) -> Da
     """Read a table. A ``schema`` lets a partitioned folder be read even if it has no rows."""
     if not is_folder(table):
         return spark.table(table)
+    if (edition := _edition(spark, table)) is not None:
+        table = f"{table}/{_slot(edition)}"
     if schema is None:
         return spark.read.parquet(table).drop(_EDITION)
     return spark.read.schema(schema).parquet(table).select(*StructType.fromDDL(schema).names)
@@ -109,9 +115,27 @@ def replace_partitions(rows: DataFrame, folder: str, column: str, covered: Itera
             rows.drop(column).limit(0).write.mode("overwrite").parquet(path)
 
 
+def _slot(edition: int) -> str:
+    return f"{_EDITION}={'ab'[edition % 2]}"
+
+
+def _edition(spark: SparkSession, folder: str) -> int | None:
+    """The number of a folder's newest complete edition, if it has any."""
+    return max(map(int, filesystem.list_names(spark, f"{folder}/{_PUBLISHED}")), default=None)
+
+
 def _replace_folder(rows: DataFrame, folder: str) -> None:
-    """Keep the table as a single partition, which Spark stages and swaps when the job commits."""
-    replace_partitions(rows.withColumn(_EDITION, F.lit(_CURRENT)), folder, _EDITION, [_CURRENT])
+    """Write over the idle subfolder and whatever a stopped run left there, then switch to it."""
+    spark = rows.sparkSession
+    require_only(spark, folder, f"{_EDITION}=")
+    current = _edition(spark, folder)
+    edition = 0 if current is None else current + 1
+    rows.write.mode("overwrite").parquet(f"{folder}/{_slot(edition)}")
+    filesystem.mark(spark, f"{folder}/{_PUBLISHED}/{edition}")
+    for name in filesystem.list_names(spark, folder):
+        if name.startswith(f"{_EDITION}=") and name != _slot(edition):
+            no_rows = spark.read.schema(rows.schema).parquet(f"{folder}/{_slot(edition)}").limit(0)
+            no_rows.write.mode("overwrite").parquet(f"{folder}/{name}")
 
 
 def _replace_in_catalog(rows: DataFrame, table: str) -> None:
