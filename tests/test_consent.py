@@ -156,3 +156,46 @@ def test_the_census_goes_to_any_depth_and_counts_a_message_once(spark):
         ("$.a.b", "number", 1),
     ]
     assert rows_of(census.where("json_type = 'array'")) == [("$" + ".k" * 40, "array", 1)]
+
+
+def test_a_message_cannot_forge_or_upset_the_marks_around_it(spark):
+    texts = [
+        '{"user_id":"kept","message_digest":7,"end_of_message_5f0c":"x"}',
+        '{"user_id":"u"},{"end_of_message_5f0c":true}',
+        '{"user_id":"u"},{"message_digest":"0"}',
+        '{"user_id":"u"}],"values":[{},{"user_id":"v"}',
+    ]
+    assert rows_of(messages(spark, *texts), "user_id") == [("kept",)]
+
+
+def test_numbers_keep_their_value_and_spelling(spark):
+    written = ["12345678901234567890.5", "1e3", "1e-400", "-0.0e5", "-0", "9" * 1_500]
+    written.append('{"b":[1.50]}')
+    texts = [f'{{"user_id": {value}, "braze":{value}, "url":"ü"}}' for value in written]
+    found = rows_of(messages(spark, *texts), "event_seq", "user_id", "braze", "url")
+    flags = [True, True, True, False, False, True, None]
+    assert [row[1:] for row in found] == [(*pair, "ü") for pair in zip(written, flags)]
+
+
+def test_no_deep_message_is_lost_silently(spark, tmp_path):
+    def nested(depth):
+        return f'{{"user_id":"u","braze":"2","deep":{"[" * depth}{"]" * depth}}}'
+
+    texts = [nested(998), nested(1_200), nested(1_200)[:-1], "[" * 1_200 + "]" * 1_200]
+    source = events(spark, *texts, nested(200_000))
+    load_messages(source, f"{tmp_path}/typed", f"{tmp_path}/rejected")
+    typed = read_table(spark, f"{tmp_path}/typed")
+    assert rows_of(typed, "event_seq", "user_id", "braze") == [(1, "u", None), (2, "u", None)]
+    assert rows_of(read_table(spark, f"{tmp_path}/rejected"), "event_seq", "reason") == [
+        (3, "malformed_json"),
+        (4, "not_an_object"),
+        (5, "nested_too_deeply"),
+    ]
+    assert rows_of(json_key_census(events(spark, *texts))) == [
+        ("$", "array", 1),
+        ("$", "invalid", 1),
+        ("$", "object", 2),
+        ("$.braze", "string", 2),
+        ("$.deep", "array", 2),
+        ("$.user_id", "string", 2),
+    ]

@@ -1,7 +1,8 @@
 """Typed values from landed JSON. Anything unreadable becomes null instead of failing the job.
 
 Spark's parsers stop after the first JSON value and accept whatever follows it. So a text is parsed
-as the first element of an array that must go on with a known mark, which exposes trailing text.
+as the middle element of an array between two marks, which exposes trailing text. The mark is the
+text's own digest, which the text cannot hold.
 """
 
 from collections.abc import Callable
@@ -9,8 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END_KEY = "end_of_message_5f0c"
-_END_MARK = f'{{"{_END_KEY}":true}}'
+_MARK_KEY = "message_digest"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -30,24 +30,28 @@ def json_object(text: Column, schema: str) -> Column:
     Declare a key as ``string``, which gives the JSON text of other values, or as ``variant``. Then
     no value can fail its message. This is faster than reading each key from a variant.
     """
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit(f",{_END_MARK}]}}"))
-    layout = f"values array<struct<{schema}, {_END_KEY} boolean>>, corrupt string"
+    layout = f"values array<struct<{schema}, {_MARK_KEY} string>>, corrupt string"
 
-    def unwrap(parsed: Column) -> Column:
-        is_whole = parsed["corrupt"].isNull() & F.get(parsed["values"], 1)[_END_KEY]
-        return F.when(is_whole, F.get(parsed["values"], 0))
+    def parse(digest: Column) -> Column:
+        def unwrap(parsed: Column) -> Column:
+            before, value, after = (F.get(parsed["values"], place) for place in range(3))
+            is_marked = (before[_MARK_KEY] == digest) & (after[_MARK_KEY] == digest)
+            return F.when(parsed["corrupt"].isNull() & is_marked, value)
+
+        wrapped = F.concat(F.lit('{"values":'), _between_marks(text, digest), F.lit("}"))
+        return _let(F.from_json(wrapped, layout, _STRICT), unwrap)
 
-    return _let(F.from_json(wrapped, layout, _STRICT), unwrap)
+    return _let(_digest(text), parse)
 
 
 def json_value(text: Column) -> Column:
     """The variant that a text holds; null unless it is exactly one JSON value."""
 
     def unwrap(parsed: Column) -> Column:
-        is_whole = F.try_variant_get(parsed, f"$[1].{_END_KEY}", "boolean")
-        return F.when(is_whole, F.try_variant_get(parsed, "$[0]", "variant"))
+        is_whole = F.try_variant_get(parsed, f"$[2].{_MARK_KEY}", "string") == _digest(text)
+        return F.when(is_whole, F.try_variant_get(parsed, "$[1]", "variant"))
 
-    return _let(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{_END_MARK}]"))), unwrap)
+    return _let(F.try_parse_json(_between_marks(text, _digest(text))), unwrap)
 
 
 def json_text(value: Column, path: str) -> Column:
@@ -114,6 +118,15 @@ def json_members(text: Column) -> Column:
     return F.array_distinct(F.transform(F.flatten(levels), describe))
 
 
+def _digest(text: Column) -> Column:
+    return F.hex(F.xxhash64(text))
+
+
+def _between_marks(text: Column, digest: Column) -> Column:
+    mark = (F.lit(f'{{"{_MARK_KEY}":"'), digest, F.lit('"}'))
+    return F.concat(F.lit("["), *mark, F.lit(","), text, F.lit(","), *mark, F.lit("]"))
+
+
 def _json_type(value: Column) -> Column:
     # How Spark's names for the types of variants begin. All others are kinds of numbers.
     names = {"OBJE": "object", "ARRA": "array", "STRI": "string", "BOOL": "boolean", "VOID": "null"}

@@ -48,7 +48,8 @@ _KEYS = ("user_id", *FLAGS, "ingestion_time", "device_platform", "url")
 
 def read_messages(consent_events: DataFrame) -> DataFrame:
     """The messages that are JSON objects, as typed rows."""
-    return _inspect(consent_events).where("is_object").drop("is_object", "record_content")
+    objects = _inspect(consent_events).where("is_object")
+    return objects.drop("is_object", "record_content", "parsed_text")
 
 
 def sort_messages(
@@ -62,7 +63,8 @@ def sort_messages(
     text = F.col("record_content")
     unreadable = (
         F.when(text.isNull() | (F.trim(text) == ""), "empty")
-        .when(json_value(text).isNull(), "malformed_json")
+        .when(F.col("parsed_text").isNull(), "nested_too_deeply")
+        .when(json_value(F.col("parsed_text")).isNull(), "malformed_json")
         .otherwise("not_an_object")
     )
     reason = F.when(~F.col("is_object"), unreadable)
@@ -73,6 +75,7 @@ def sort_messages(
         _inspect(consent_events)
         .withColumn("reason", reason)
         .withColumn("record_content", F.when(is_rejected, text))
+        .drop("parsed_text")
     )
     typed = inspected.where(~is_rejected).drop("is_object", "record_content", "reason")
     return typed, inspected.where(is_rejected).select("event_seq", "record_content", "reason")
@@ -117,8 +120,9 @@ def latest_consent(
 
 
 def _inspect(consent_events: DataFrame) -> DataFrame:
-    text, message = F.col("record_content"), F.col("message")
-    parsed = parse_messages(consent_events, ", ".join(f"{key} string" for key in _KEYS))
+    text, message = F.col("parsed_text"), F.col("message")
+    schema = ", ".join(f"{key} string" for key in _KEYS)
+    parsed = parse_messages(consent_events, schema, flags=FLAGS)
     return computed_once(parsed, "ingestion_time", json_time(message["ingestion_time"])).select(
         "event_seq",
         message["user_id"].alias("raw_user_id"),
@@ -129,5 +133,6 @@ def _inspect(consent_events: DataFrame) -> DataFrame:
         "message.device_platform",
         "message.url",
         message.isNotNull().alias("is_object"),
+        "record_content",
         text,
     )

@@ -48,9 +48,9 @@ def consent_platforms(spark: SparkSession, location: str) -> DataFrame:
 def consent_by_banner(spark: SparkSession, location: str) -> DataFrame:
     """Messages and ad consents per day and version of the consent banner."""
     keys = f"ingestion_time string, {AD_DESTINATION} string, context variant"
-    granted = json_flag(F.col("message"), F.col("record_content"), AD_DESTINATION)
+    granted = json_flag(F.col("message"), F.col("parsed_text"), AD_DESTINATION)
     return (
-        json_objects(read_input(spark, location, "consent_events"), keys)
+        json_objects(read_input(spark, location, "consent_events"), keys, flags=[AD_DESTINATION])
         .groupBy(
             json_time(F.col("message.ingestion_time")).cast("date").alias("consent_date"),
             F.try_variant_get("message.context", "$.banner", "int").alias("banner"),

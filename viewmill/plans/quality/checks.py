@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewmill.functions.json_fallback import SAFE_LENGTH, deep_members
 from viewmill.functions.json_values import json_members, json_value
 from viewmill.plans.profiles.accounts import EVERY_VIEW_RULE
 
@@ -11,11 +12,16 @@ def json_key_census(rows: DataFrame, column: str = "record_content") -> DataFram
     """How many messages hold each JSON path with each type. The path ``$`` is the whole message.
 
     Messages of one shape have the same paths, so only one example of each shape is taken apart.
+    A long text that Spark's parser refuses may still be valid, and is given to Python's.
     """
-    shapes = rows.groupBy(F.schema_of_variant(json_value(F.col(column)))).agg(
+    text = F.col(column)
+    shaped = rows.select(text, F.schema_of_variant(json_value(text)).alias("shape"))
+    refused = F.when(F.col("shape").isNull() & (F.octet_length(text) > SAFE_LENGTH), text)
+    shapes = shaped.groupBy("shape", refused.alias("refused")).agg(
         F.count("*").alias("messages"), F.first(column).alias("example")
     )
-    members = shapes.select(F.inline(json_members(F.col("example"))), "messages")
+    found = F.coalesce(deep_members(F.col("refused")), json_members(F.col("example")))
+    members = shapes.select(F.inline(found), "messages")
     return members.groupBy("json_path", "json_type").agg(F.sum("messages").alias("messages"))
 
 

@@ -1,17 +1,34 @@
 """Reading a column of landed JSON text."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewmill.functions.json_fallback import may_be_misread, simplified
 from viewmill.functions.json_values import json_object
 from viewmill.operators.frames import computed_once
 
 
-def parse_messages(rows: DataFrame, schema: str, column: str = "record_content") -> DataFrame:
-    """Add the struct ``message`` with the declared keys; null where the text is no JSON object."""
-    return computed_once(rows, "message", json_object(F.col(column), schema))
+def parse_messages(
+    rows: DataFrame, schema: str, column: str = "record_content", flags: Sequence[str] = ()
+) -> DataFrame:
+    """Add the struct ``message`` with the declared keys; null where the text is no JSON object.
+
+    ``parsed_text`` is what Spark's parser was given: the text itself or, for the rare one that it
+    may misread, a simpler equivalent; null if no parser can follow its depth. ``flags`` names the
+    keys that hold yes-or-no answers. A table without any such text is read without Python.
+    """
+    text = F.col(column)
+    is_rare = may_be_misread(text)
+    if rows.isStreaming or rows.where(is_rare).count():
+        text = F.when(is_rare, simplified(F.when(is_rare, text), schema, flags)).otherwise(text)
+    prepared = rows.withColumn("parsed_text", text)
+    return computed_once(prepared, "message", json_object(F.col("parsed_text"), schema))
 
 
-def json_objects(rows: DataFrame, schema: str, column: str = "record_content") -> DataFrame:
+def json_objects(
+    rows: DataFrame, schema: str, column: str = "record_content", flags: Sequence[str] = ()
+) -> DataFrame:
     """The rows whose text is a JSON object, with its declared keys as the struct ``message``."""
-    return parse_messages(rows, schema, column).where(F.col("message").isNotNull())
+    return parse_messages(rows, schema, column, flags).where(F.col("message").isNotNull())
