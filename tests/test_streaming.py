@@ -172,3 +172,12 @@ def test_a_view_counts_once_for_each_of_its_genres(spark, folder, deliver):
     later = [watched("a", -1), watched(None, None)]
     totals = deliver(job, stop_after=job.totals, video_views=later).drop("base_date")
     assert rows_of(totals) == [("comedy", 2, 4), ("fiction", 2, 4), ("other", 2, None)]
+
+
+def test_a_landed_file_without_a_column_stops_the_job(spark, folder, deliver, tmp_path):
+    job, rows = SharedDevices(spark, folder), [("u", "d", "u", at("10-01"), "DE")]
+    deliver(job, tracker_views=rows)
+    lacking = arrow_table("tracker_views", rows).drop_columns("device_id")
+    pq.write_table(lacking, tmp_path / "tracker_views" / "with space.parquet")
+    with pytest.raises(StreamingQueryException, match="column device_id is missing"):
+        deliver(job)

@@ -10,7 +10,7 @@ from viewmill.plans.consent.messages import (
     QUARANTINE_SCHEMA,
     sort_messages,
 )
-from viewmill.sources.batches import BatchLog, KeyedTable
+from viewmill.sources.batches import KEY_RANGES, BatchLog, KeyedTable, hash_range
 from viewmill.sources.scratch import materialize, scratch_scope
 
 STATE_SCHEMA = f"""
@@ -26,8 +26,10 @@ class ConsentState:
     differently after a stop, and the whole log may be passed to apply just its new end.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.users = KeyedTable(spark, f"{folder}/users", STATE_SCHEMA, ["user_id"])
+    def __init__(self, spark: SparkSession, folder: str, key_ranges: int = KEY_RANGES):
+        keys = ["user_id"]
+        by_user = hash_range(keys, key_ranges)
+        self.users = KeyedTable(spark, f"{folder}/users", STATE_SCHEMA, keys, range_of=by_user)
         self.quarantine = BatchLog(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
 
     @scratch_scope()

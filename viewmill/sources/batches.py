@@ -3,6 +3,9 @@
 Every batch is written to a folder of its own and counts once Spark has marked that folder as
 complete. Nothing is rewritten, so a stop at any moment leaves the earlier batches readable, and the
 complete folders are the record of what has been applied. Each table has one writer at a time.
+
+A table that batches read back is stored by ranges of its keys or times, and a batch opens only the
+ranges that it touches.
 """
 
 import re
@@ -17,7 +20,14 @@ from pyspark.sql.types import StructType
 from viewmill.operators.keyed import last_per_key, matching
 from viewmill.sources import filesystem
 
+# Into how many ranges of hashes a table of users, devices or sessions is cut by default.
+KEY_RANGES = 16
+
 _FOLDER_NAME = re.compile(r"(batch|snapshot)_(-?\d+)_[0-9a-f]{32}")
+_RANGE, _ATTEMPT = "key_range", "attempt"
+
+# Batches are filed in nested folders for so many numbers each, which keeps every listing short.
+_SHELVES = (10**12, 10**9, 10**6, 10**4, 10**2)
 
 
 class StoredBatch(NamedTuple):
@@ -29,11 +39,14 @@ class StoredBatch(NamedTuple):
 
 
 class BatchLog:
-    """An append-only table."""
+    """An append-only table. With ``range_of``, each batch has a subfolder per range."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, range_of: Column | None = None
+    ):
         self.spark = spark
         self.folder = folder
+        self.range_of = range_of
         self.schema = StructType.fromDDL(schema)
         self._known_complete: set[str] = set()
 
@@ -42,12 +55,15 @@ class BatchLog:
         if self.has(number):
             return
         kind = "snapshot" if is_snapshot else "batch"
-        writer = rows.to(self.schema).write.options(**filesystem.MARK_COMPLETE)
-        writer.parquet(f"{self.folder}/{kind}_{number:012d}_{uuid4().hex}")
+        rows, parts = rows.to(self.schema), []
+        if self.range_of is not None:
+            rows, parts = _by_range(rows, self.range_of), [_RANGE]
+        writer = rows.write.options(**filesystem.MARK_COMPLETE).partitionBy(*parts)
+        writer.parquet(f"{self._shelf(number)}/{kind}_{number:012d}_{uuid4().hex}")
 
     def has(self, number: int) -> bool:
         """Whether a batch has been applied."""
-        return any(self.newest_first(lambda stored: stored == number))
+        return bool(self._numbered(number))
 
     def applied(self) -> list[int]:
         """The numbers of the applied batches, in rising order."""
@@ -63,24 +79,36 @@ class BatchLog:
 
     def read_batches(self, *numbers: int) -> DataFrame:
         """The rows of some batches."""
-        return self.rows_of(self.newest_first(lambda stored: stored in numbers))
+        return self.rows_of(batch for number in set(numbers) for batch in self._numbered(number))
 
-    def newest_first(self, wanted: Callable[[int], bool] = lambda _: True) -> Iterator[StoredBatch]:
-        """The complete batches whose number is ``wanted``, from the highest number downwards."""
-        names = filesystem.list_names(self.spark, self.folder)
-        attempts = [
-            StoredBatch(int(match[2]), match[1] == "snapshot", f"{self.folder}/{match[0]}")
-            for match in map(_FOLDER_NAME.fullmatch, names)
-            if match and wanted(int(match[2]))
-        ]
-        return (batch for batch in sorted(attempts, reverse=True) if self._is_complete(batch.path))
+    def newest_first(self) -> Iterator[StoredBatch]:
+        """The complete batches from the highest number downwards, listed only as far as asked."""
+        return self._below(self.folder, len(_SHELVES))
 
-    def rows_of(self, batches: Iterable[StoredBatch]) -> DataFrame:
-        """The rows of the given batches."""
+    def rows_of(self, batches: Iterable[StoredBatch], ranges: set[int] | None = None) -> DataFrame:
+        """The rows of the given batches, or just those in some ranges."""
         paths = [batch.path for batch in batches]
-        if not paths:
-            return self.spark.range(0).to(self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        if self.range_of is not None:
+            paths = [part for path in paths for part in _range_folders(self.spark, path, ranges)]
+        return _read(self.spark, self.schema, paths)
+
+    def _shelf(self, number: int) -> str:
+        return "/".join([self.folder, *(f"from_{number - number % size}" for size in _SHELVES)])
+
+    def _numbered(self, number: int) -> list[StoredBatch]:
+        return [batch for batch in self._below(self._shelf(number), 0) if batch.number == number]
+
+    def _below(self, folder: str, depth: int) -> Iterator[StoredBatch]:
+        names = filesystem.list_names(self.spark, folder)
+        if depth:
+            starts = (int(name[5:]) for name in names if name.startswith("from_"))
+            for start in sorted(starts, reverse=True):
+                yield from self._below(f"{folder}/from_{start}", depth - 1)
+        attempts = [
+            StoredBatch(int(match[2]), match[1] == "snapshot", f"{folder}/{match[0]}")
+            for match in filter(None, map(_FOLDER_NAME.fullmatch, names))
+        ]
+        yield from (one for one in sorted(attempts, reverse=True) if self._is_complete(one.path))
 
     def _is_complete(self, path: str) -> bool:
         if path not in self._known_complete and filesystem.is_complete(self.spark, path):
@@ -88,6 +116,52 @@ class BatchLog:
         return path in self._known_complete
 
 
+class RangedLog:
+    """An append-only table stored range by range, for times or numbers that mostly move on.
+
+    Reading a range lists only the batches that have added to it, however many there are in all.
+    Files count once their attempt is noted as applied.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, range_of: Column):
+        self.spark = spark
+        self.folder = folder
+        self.schema = StructType.fromDDL(schema)
+        self.range_of = range_of
+        self._known_applied: set[str] = set()
+
+    def append(self, number: int, rows: DataFrame) -> None:
+        """Add the rows of a batch, unless that batch is there already."""
+        if filesystem.list_names(self.spark, f"{self.folder}/applied/{number}"):
+            return
+        attempt = f"{number}_{uuid4().hex}"
+        placed = _by_range(rows.to(self.schema), self.range_of).withColumn(_ATTEMPT, F.lit(attempt))
+        placed.write.mode("append").partitionBy(_RANGE, _ATTEMPT).parquet(f"{self.folder}/rows")
+        filesystem.mark(self.spark, self._note(attempt))
+
+    def read(self, ranges: set[int] | None = None) -> DataFrame:
+        """All rows, or just those in some ranges."""
+        if ranges is None:
+            folders = _range_folders(self.spark, f"{self.folder}/rows")
+        else:
+            folders = [f"{self.folder}/rows/{_RANGE}={number}" for number in ranges]
+        paths = [
+            f"{folder}/{name}"
+            for folder in folders
+            for name in filesystem.list_names(self.spark, folder)
+            if self._is_applied(name.removeprefix(f"{_ATTEMPT}="))
+        ]
+        return _read(self.spark, self.schema, paths)
+
+    def _note(self, attempt: str) -> str:
+        return f"{self.folder}/applied/{attempt.replace('_', '/')}"
+
+    def _is_applied(self, attempt: str) -> bool:
+        if attempt in self._known_applied or filesystem.exists(self.spark, self._note(attempt)):
+            self._known_applied.add(attempt)
+        return attempt in self._known_applied
+
+
 class KeyedTable:
     """A table with one row per key, changed by upserts and removals.
 
@@ -96,7 +170,8 @@ class KeyedTable:
     folders older than the last snapshot are no longer opened.
 
     The newest row is that of the latest batch or, if ``newest_by`` names columns, the one that is
-    greatest in them, so that a late row never replaces a more recent one.
+    greatest in them, so that a late row never replaces a more recent one. ``range_of`` must be
+    computed from key columns that every lookup names, and may never change for a stored table.
     """
 
     def __init__(
@@ -107,8 +182,9 @@ class KeyedTable:
         keys: Sequence[str],
         newest_by: Sequence[str] = (),
         snapshot_every: int = 32,
+        range_of: Column | None = None,
     ):
-        self.log = BatchLog(spark, folder, f"{schema}, _batch bigint, _present boolean")
+        self.log = BatchLog(spark, folder, f"{schema}, _batch bigint, _present boolean", range_of)
         self.columns = self.log.schema.names[:-2]
         self.keys = list(keys)
         self.newest_by = [*newest_by, "_batch"]
@@ -146,18 +222,46 @@ class KeyedTable:
         ``where`` narrows the scan of the stored versions, so once it holds for a key it must hold
         for all its later versions too.
         """
-        versions = self.log.rows_of(self._since_snapshot(through))
+        ranges = None if self.log.range_of is None else ranges_in(wanted, self.log.range_of)
+        versions = self.log.rows_of(self._since_snapshot(through), ranges)
         if where is not None:
             versions = versions.where(where)
         return self._newest(matching(versions, wanted)).select(*self.columns)
 
     def _since_snapshot(self, through: int | None = None) -> list[StoredBatch]:
         batches = []
-        for batch in self.log.newest_first(lambda number: through is None or number <= through):
-            batches.append(batch)
-            if batch.is_snapshot:
-                break
+        for batch in self.log.newest_first():
+            if through is None or batch.number <= through:
+                batches.append(batch)
+                if batch.is_snapshot:
+                    break
         return batches
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         return last_per_key(versions, self.keys, self.newest_by).where("_present")
+
+
+def hash_range(keys: Sequence[str], ranges: int) -> Column:
+    """To which of so many ranges of hashes a key belongs."""
+    return F.pmod(F.xxhash64(*keys), F.lit(ranges))
+
+
+def ranges_in(rows: DataFrame, range_of: Column) -> set[int]:
+    """The ranges that some rows touch."""
+    return {number for (number,) in rows.select(range_of).distinct().collect()}
+
+
+def _by_range(rows: DataFrame, range_of: Column) -> DataFrame:
+    return rows.withColumn(_RANGE, range_of).hint("rebalance", _RANGE)
+
+
+def _range_folders(spark: SparkSession, folder: str, ranges: set[int] | None = None) -> list[str]:
+    entries = (name.partition("=") for name in filesystem.list_names(spark, folder))
+    numbers = (int(number) for name, _, number in entries if name == _RANGE)
+    return [f"{folder}/{_RANGE}={one}" for one in numbers if ranges is None or one in ranges]
+
+
+def _read(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
+    if not paths:
+        return spark.range(0).to(schema).limit(0)
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)

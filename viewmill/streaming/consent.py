@@ -2,11 +2,12 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from viewmill.operators.frames import stack, value_range
+from viewmill.functions.dates import time_slot
+from viewmill.operators.frames import stack
 from viewmill.operators.intervals import events_within
 from viewmill.operators.keyed import last_per_key, matching
 from viewmill.plans.audiences.selection import TELEVISION_WEEK, HeavyViewing
@@ -20,7 +21,14 @@ from viewmill.plans.consent.messages import (
     read_messages,
     sort_messages,
 )
-from viewmill.sources.batches import BatchLog, KeyedTable
+from viewmill.sources.batches import (
+    KEY_RANGES,
+    BatchLog,
+    KeyedTable,
+    RangedLog,
+    hash_range,
+    ranges_in,
+)
 from viewmill.sources.scratch import materialize, scratch_scope
 from viewmill.streaming.job import StreamJob, upserting
 
@@ -109,7 +117,7 @@ class SignUpConsent(StreamJob):
     """Every sign-up, with the consent messages that its account sent within a day of it.
 
     A stream-to-stream outer join would need a watermark. Instead the times of all messages are
-    kept, and each batch recounts those sign-ups of its accounts that are recent enough to change.
+    kept by period, and each batch recounts its accounts' sign-ups in the periods that it touches.
     """
 
     inputs = ("account_created", "consent_events")
@@ -117,13 +125,19 @@ class SignUpConsent(StreamJob):
         user_id string, created_at timestamp_ntz, answers bigint, first_answer_at timestamp_ntz
     """
 
-    def __init__(self, spark: SparkSession, folder: str, within: timedelta = timedelta(hours=24)):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        within: timedelta = timedelta(hours=24),
+        key_ranges: int = KEY_RANGES,
+    ):
         super().__init__(spark, folder)
         self.within = within
-        keys = ["user_id", "created_at"]
-        self.sign_ups = KeyedTable(spark, f"{folder}/sign_ups", self.schema, keys)
+        keys, by_user = ["user_id", "created_at"], hash_range(["user_id"], key_ranges)
+        self.sign_ups = KeyedTable(spark, f"{folder}/sign_ups", self.schema, keys, range_of=by_user)
         times = "user_id string, time timestamp_ntz, events bigint"
-        self.answers = BatchLog(spark, f"{folder}/answers", times)
+        self.answers = RangedLog(spark, f"{folder}/answers", times, self._period(F.col("time")))
 
     def read(self) -> DataFrame:
         return self.sign_ups.read()
@@ -140,11 +154,15 @@ class SignUpConsent(StreamJob):
         self.answers.append(number, arrived.where(~F.col("is_sign_up")))
 
         users = arrived.select("user_id").distinct()
-        earliest, _ = value_range(arrived, "time")
-        since = earliest - self.within
-        known = self.sign_ups.lookup(users, where=F.col("created_at") >= since)
+        moments = F.col("time"), F.col("time") - self.within
+        periods = ranges_in(arrived, F.explode(F.array(*map(self._period, moments))))
+        known = self.sign_ups.lookup(users, where=self._period(F.col("created_at")).isin(periods))
         starts = arrived.where("is_sign_up").select("user_id", "time")
         starts = starts.union(known.select("user_id", "created_at"))
-        answers = matching(self.answers.read().where(F.col("time") >= since), users)
+        answers = matching(self.answers.read(periods | {one + 1 for one in periods}), users)
         counted = events_within(starts, answers, ["user_id"], self.within)
         self.sign_ups.upsert(number, counted.toDF(*self.sign_ups.columns))
+
+    def _period(self, moment: Column) -> Column:
+        """A sign-up's answers lie in its own period or the next."""
+        return time_slot(moment, max(self.within, timedelta(weeks=1))).cast("long")

@@ -5,7 +5,11 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from viewmill.sources.batches import KeyedTable
@@ -23,9 +27,13 @@ _STATE_SETTINGS = {
 def read_landed(
     spark: SparkSession, landing: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
-    """Follow the Parquet files that land in ``landing/name``, under the input's declared schema."""
+    """Follow the Parquet files that land in ``landing/name``, under the input's declared schema.
+
+    A file that lacks a declared column stops the job. Spark by itself would fill it with nulls.
+    """
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{landing}/{name}")
+    rows = reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{landing}/{name}")
+    return rows.where(_file_has(rows.columns))
 
 
 class StreamJob(ABC):
@@ -81,6 +89,24 @@ def upserting(totals: DataFrame, table: KeyedTable, present: str | None = None)
     return totals.writeStream.outputMode("update").foreachBatch(write)
 
 
+def _file_has(columns: list[str]) -> Column:
+    """True, once the footer of each row's file has shown the columns. Only paths reach Python."""
+
+    # Defined here so that it travels to the executors without the package.
+    @F.arrow_udf("boolean")
+    def check_footers(files: pa.Array) -> pa.Array:
+        for address in files.drop_null().to_pylist():
+            system, path = FileSystem.from_uri(address)
+            found = {name.lower() for name in pq.read_schema(path, filesystem=system).names}
+            if missing := [name for name in columns if name.lower() not in found]:
+                raise ValueError(f"{address}: column {', '.join(missing)} is missing")
+        return pa.repeat(True, len(files))
+
+    # Spark moves no filter ahead of a nondeterministic one, so every file's first row gets here.
+    is_first = F.col("_metadata.row_index") == 0
+    return check_footers.asNondeterministic()(F.when(is_first, F.col("_metadata.file_path")))
+
+
 @contextmanager
 def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session lacks while a query starts and copies them."""

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from viewmill.operators.frames import stack, value_range
+from viewmill.operators.frames import stack
 from viewmill.plans.usage.sessions import SESSION, VIEW_FIELDS, first_views, view_order
-from viewmill.sources.batches import BatchLog, KeyedTable
+from viewmill.sources.batches import KEY_RANGES, KeyedTable, RangedLog, hash_range, ranges_in
 from viewmill.sources.schemas import INPUT_SCHEMAS
 from viewmill.sources.scratch import materialize, scratch_scope
 from viewmill.streaming.job import StreamJob
@@ -18,15 +18,16 @@ class ScreenViewIngest(StreamJob):
     """The screen views, each ``event_seq`` once, however much later it is delivered again.
 
     The table is its own record of what has been seen. Numbers are given on first arrival, so a
-    batch reads back only that column, and only from files whose range it overlaps. Unlike a
+    batch reads back only that column, and only from the ranges that it touches. Unlike a
     streaming ``dropDuplicates``, this keeps no growing state and folds copies before the shuffle.
     """
 
     inputs = ("screen_views",)
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, numbers_per_range: int = 1 << 24):
         super().__init__(spark, folder)
-        self.views = BatchLog(spark, f"{folder}/views", INPUT_SCHEMAS["screen_views"])
+        by_number = F.expr(f"event_seq div {numbers_per_range}")
+        self.views = RangedLog(spark, f"{folder}/views", INPUT_SCHEMAS["screen_views"], by_number)
 
     def read(self) -> DataFrame:
         return self.views.read()
@@ -35,8 +36,7 @@ class ScreenViewIngest(StreamJob):
         return screen_views.writeStream.foreachBatch(self._apply)
 
     def _apply(self, views: DataFrame, number: int) -> None:
-        lowest, highest = value_range(views, "event_seq")
-        stored = self.views.read().where(F.col("event_seq").between(lowest, highest))
+        stored = self.views.read(ranges_in(views, self.views.range_of))
         fresh = views.dropDuplicates(["event_seq"]).join(stored, "event_seq", "left_anti")
         self.views.append(number, fresh)
 
@@ -55,9 +55,12 @@ class LandingSessions(StreamJob):
         event_seq bigint, screen_name string, ingestion_ntz timestamp_ntz, base_date date
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, key_ranges: int = KEY_RANGES):
         super().__init__(spark, folder)
-        self.sessions = KeyedTable(spark, f"{folder}/sessions", self._first_view_schema, SESSION)
+        by_session = hash_range(SESSION, key_ranges)
+        self.sessions = KeyedTable(
+            spark, f"{folder}/sessions", self._first_view_schema, SESSION, range_of=by_session
+        )
         self.counts = KeyedTable(spark, f"{folder}/counts", self.schema, _ENTRY)
 
     def read(self) -> DataFrame:

@@ -10,7 +10,7 @@ from viewmill.functions.dates import time_slot
 from viewmill.operators.frames import stack, value_range
 from viewmill.operators.intervals import with_chain_start
 from viewmill.plans.identity.stitching import DEVICE, device_user_map
-from viewmill.sources.batches import KeyedTable
+from viewmill.sources.batches import KEY_RANGES, KeyedTable, hash_range
 from viewmill.sources.scratch import materialize, scratch_scope
 from viewmill.streaming.job import StreamJob, upserting
 
@@ -57,9 +57,12 @@ class SharedDevices(StreamJob):
     """
     _pair_schema = "market string, device_id string, user_id string, first_event_time timestamp_ntz"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, key_ranges: int = KEY_RANGES):
         super().__init__(spark, folder)
-        self.pairs = KeyedTable(spark, f"{folder}/pairs", self._pair_schema, [*DEVICE, "user_id"])
+        by_device = hash_range(DEVICE, key_ranges)
+        self.pairs = KeyedTable(
+            spark, f"{folder}/pairs", self._pair_schema, [*DEVICE, "user_id"], range_of=by_device
+        )
         self.devices = KeyedTable(spark, f"{folder}/devices", self.schema, DEVICE)
 
     def read(self) -> DataFrame:
@@ -67,13 +70,19 @@ class SharedDevices(StreamJob):
 
     def writer(self, tracker_views: DataFrame) -> DataStreamWriter:
         events = tracker_views.dropna(subset=["user_id", "device_id", "event_time"])
-        return device_user_map(events).writeStream.outputMode("update").foreachBatch(self._apply)
+        return events.writeStream.foreachBatch(self._apply)
 
     @scratch_scope()
-    def _apply(self, seen: DataFrame, number: int) -> None:
-        seen = materialize(seen)
-        self.pairs.upsert(number, seen)
-        self.devices.upsert(number, _sharing(self.pairs.lookup(seen.select(*DEVICE).distinct())))
+    def _apply(self, events: DataFrame, number: int) -> None:
+        seen, time = materialize(device_user_map(events)), F.col("first_event_time")
+        known = self.pairs.lookup(seen.select(*DEVICE).distinct(), through=number - 1)
+        pairs = stack([seen, known.withColumn("before", time)]).groupBy(*DEVICE, "user_id")
+        has_changed = ~F.min(time).eqNullSafe(F.min("before"))
+        pairs = materialize(
+            pairs.agg(F.min(time).alias("first_event_time"), has_changed.alias("has_changed"))
+        )
+        self.pairs.upsert(number, pairs.where("has_changed"))
+        self.devices.upsert(number, _sharing(pairs))
 
 
 class DeviceVisits(StreamJob):
@@ -89,10 +98,17 @@ class DeviceVisits(StreamJob):
         view_count bigint, signed_in_views bigint
     """
 
-    def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=30)):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        gap: timedelta = timedelta(minutes=30),
+        key_ranges: int = KEY_RANGES,
+    ):
         super().__init__(spark, folder)
         self.gap = gap
-        self.visits = KeyedTable(spark, f"{folder}/visits", self.schema, [*DEVICE, "started_at"])
+        keys, by_device = [*DEVICE, "started_at"], hash_range(DEVICE, key_ranges)
+        self.visits = KeyedTable(spark, f"{folder}/visits", self.schema, keys, range_of=by_device)
 
     def read(self) -> DataFrame:
         return self.visits.read()

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from viewmill.operators.frames import stack
 from viewmill.plans.catalog.dimensions import GENRES, genre_flags
 from viewmill.settings import HISTORY_FLOOR
 from viewmill.sources.batches import KeyedTable
-from viewmill.streaming.job import StreamJob, upserting
+from viewmill.sources.scratch import materialize, scratch_scope
+from viewmill.streaming.job import StreamJob
 
 
 class GenreWatchTime(StreamJob):
@@ -29,15 +31,23 @@ class GenreWatchTime(StreamJob):
         return self.totals.read()
 
     def writer(self, video_views: DataFrame) -> DataStreamWriter:
-        found = F.array_compact(F.array(*[F.when(F.col(f"is_{name}"), name) for name in GENRES]))
-        totals = (
-            video_views.where(F.col("base_date") > self.floor)
-            .join(genre_flags(self.asset_genres), "asset_id", "left")
-            .withColumn("genre", F.explode_outer(found))
-            .fillna({"genre": "other"})
-            .groupBy("base_date", "genre")
-            .agg(
-                F.count("*").alias("view_rows"), F.sum("total_duration_sec").alias("watch_seconds")
-            )
+        counted = video_views.where(F.col("base_date") > self.floor)
+        return counted.writeStream.foreachBatch(self._apply)
+
+    @scratch_scope()
+    def _apply(self, views: DataFrame, number: int) -> None:
+        # Summing first leaves a popular or unknown asset with one row per day in the join.
+        per_asset = views.groupBy("base_date", "asset_id").agg(
+            F.count("*").alias("view_rows"), F.sum("total_duration_sec").alias("watch_seconds")
         )
-        return upserting(totals, self.totals)
+        found = F.array_compact(F.array(*[F.when(F.col(f"is_{name}"), name) for name in GENRES]))
+        described = per_asset.join(genre_flags(self.asset_genres), "asset_id", "left")
+        by_genre = described.withColumn("genre", F.explode_outer(found)).fillna({"genre": "other"})
+        added = materialize(_summed(by_genre))
+        stored = self.totals.lookup(added.select("base_date", "genre"), through=number - 1)
+        self.totals.upsert(number, _summed(stack([stored, added])))
+
+
+def _summed(totals: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("view_rows", "watch_seconds")]
+    return totals.groupBy("base_date", "genre").agg(*sums)
