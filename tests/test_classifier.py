@@ -11,11 +11,18 @@ from pyspark.sql import functions as F
 from tests.helpers import frame, rows_of
 from viewmill.functions.sampling import split_of
 from viewmill.ml import queries, steps
-from viewmill.ml.features import feature_table
+from viewmill.ml.features import Preparation, feature_table
 from viewmill.ml.forest import ForestSettings, TrainingData, fit_forest, score
-from viewmill.ml.passengers import PASSENGERS, score_with_saved_model, train_classifier
+from viewmill.ml.passengers import (
+    CSV_HEADER,
+    PASSENGERS,
+    score_with_saved_model,
+    train_classifier,
+    train_from_folder,
+)
 from viewmill.ml.runs import read_records
 from viewmill.ml.tuning import tune_depth
+from viewmill.session import in_parallel
 from viewmill.sources.inputs import read_input
 from viewmill.sources.tables import read_table
 
@@ -175,3 +182,60 @@ def test_tuning_refits_and_tests_only_the_best_depth(spark, passengers, tmp_path
     records = read_records(spark, str(tmp_path))
     saved = dict(rows_of(records, "parameters.max_depth", "model_location"))
     assert saved["0"] is None and PipelineModel.load(saved["4"]).stages[-1].getMaxDepth() == 4
+
+
+def test_any_number_of_category_values_is_encoded(spark):
+    rows = [
+        {"passenger_id": n, "survived": n % 2, "sex": f"s{n}", "embarked": f"e{n}", "age": n % 2}
+        for n in range(5_050)
+    ]
+    source = frame(spark, "passengers", rows)
+    features = feature_table(source, PASSENGERS).where("passenger_id = 6").toPandas()
+    assert len(features) == 10_105
+    assert sorted(features.feature[features.value == 1]) == ["embarked_e6", "sex_s6"]
+
+    settings = replace(SMALL_FOREST, test_share=0.95)
+    model = fit_forest(TrainingData.of(source, PASSENGERS, settings), settings)
+    assert model.stages[-1].numFeatures == 10_105
+    assert score(model, source).where("probability BETWEEN 0 AND 1").count() == len(rows)
+
+
+def test_values_beyond_the_named_ones_share_hashed_indicators(spark):
+    source = frame(spark, "passengers", [{"sex": value} for value in "aaabbcd"])
+    preparation = Preparation.learn(source, categorical=["sex"], named=2)
+    assert preparation.names == ["sex_a", "sex_b", "hashed_0", "hashed_1"]
+    encoded = PipelineModel(preparation.stages()).transform(source).collect()
+    assert {row.sex: sum(row.features) for row in encoded} == {"a": 2, "b": 2, "c": 1, "d": 1}
+
+
+def test_training_from_a_folder_keeps_every_record(spark, tmp_path):
+    records = [f'{n},{n % 2},3,"Doe,\n""J""",{"fm"[n % 2]},,0,0,007,7.5,"",S' for n in range(40)]
+    (tmp_path / "test.csv").write_text("not,read")
+    with pytest.raises(FileNotFoundError, match="train.csv"):
+        train_from_folder(spark, str(tmp_path), f"{tmp_path}/runs")
+    unlabelled = "99" + "," * 11
+    (tmp_path / "train.csv").write_text("\n".join([",".join(CSV_HEADER), *records, unlabelled]))
+    outcome = train_from_folder(spark, str(tmp_path), f"{tmp_path}/runs", SMALL_FOREST)
+    first, *_, last = rows = rows_of(outcome.predictions)
+    assert first[:12] == (0, 0, 3, 'Doe,\n"J"', "f", None, 0, 0, "007", 7.5, None, "S")
+    assert last == (99, *[None] * 13) and len(rows) == 41 and outcome.accuracy == 1
+    assert read_records(spark, f"{tmp_path}/runs").first().model_location == outcome.model_location
+
+
+def test_the_named_model_queries_with_their_own_settings(spark, location, passengers):
+    named = [queries.classifier_training_run, queries.saved_model_scoring, queries.passenger_split]
+    runs = [lambda query=query: query(spark, location).toPandas() for query in named]
+    trained, scored, split = in_parallel(spark, runs)
+    tested = trained[trained.split == "test"]
+    assert set(trained.n_trees) == {100}
+    assert set(trained.accuracy) == {(tested.survived == tested.prediction).mean()}
+    assert lead_over_commonest_label(tested.survived, tested.prediction) >= 0.1
+
+    assert len(scored) == passengers.count()
+    labelled = scored.merge(split)
+    assert lead_over_commonest_label(labelled.survived, labelled.prediction) >= 0.1
+
+    tuned = queries.classifier_tuning(spark, location).toPandas()
+    share = split[split.split == "test"].survived.mean()
+    assert tuned.max_depth.tolist() == [4, 4, 4, 8, 8, 8, 12, 12, 12] and tuned.is_best.sum() == 3
+    assert tuned.test_accuracy.max() >= max(share, 1 - share) + 0.1

@@ -9,16 +9,18 @@ from uuid import uuid4
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
 
-from tests.helpers import failing, frame, rows_of
+from tests.helpers import failing, frame, rows_of, setting
 from viewmill.sources import filesystem
-from viewmill.sources.batches import BatchLog, KeyedTable
-from viewmill.sources.csv_text import parse_lines, read_csv
+from viewmill.sources.batches import BatchLog, KeyedTable, RangedLog, hash_range
+from viewmill.sources.csv_text import parse_lines, read_csv, read_csv_file
 from viewmill.sources.inputs import read_input
 from viewmill.sources.markets import RAW_TRACKER_SCHEMA, load_markets
 from viewmill.sources.schemas import SchemaError
-from viewmill.sources.scratch import scratch_folder, scratch_scope
+from viewmill.sources.scratch import ScratchSlot, scratch_folder, scratch_scope
 from viewmill.sources.sql_files import SqlFile, StatementError, run_sql_files
 from viewmill.sources.tables import (
     TableExistsError,
@@ -82,6 +84,39 @@ def test_a_failed_replacement_keeps_the_earlier_table(spark, table):
     assert rows_of(read_table(spark, table)) == [(0,)]
 
 
+@pytest.mark.parametrize("steps_done", range(3))
+def test_a_stop_at_any_step_of_the_commit_leaves_a_whole_table(
+    spark, tmp_path, monkeypatch, steps_done
+):
+    table, calls = f"{tmp_path}/numbers", []
+    replace_table(spark.range(2), table)
+
+    def stopping(step):
+        def counted(*arguments):
+            calls.append(step)
+            if len(calls) > steps_done:
+                raise RuntimeError("made-up stop")
+            step(*arguments)
+
+        return counted
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made-up stop"):
+        patch.setattr(DataFrameWriter, "parquet", stopping(DataFrameWriter.parquet))
+        patch.setattr(filesystem, "mark", stopping(filesystem.mark))
+        replace_table(spark.range(5, 8), table)
+    assert read_table(spark, table).count() == (3 if steps_done == 2 else 2)
+
+    replace_table(spark.range(5, 8), table)
+    all_files = [str(file) for file in tmp_path.rglob("*.parquet")]
+    assert rows_of(spark.read.parquet(*all_files)) == [(5,), (6,), (7,)]
+
+
+def test_a_stopped_first_publication_leaves_no_table(spark, table):
+    with pytest.raises(Exception, match="made-up failure"):
+        replace_table(failing(spark.range(100), F.col("id") == 99), table)
+    assert not table_exists(spark, table)
+
+
 def test_a_folder_of_other_data_is_not_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(TableExistsError):
@@ -142,6 +177,52 @@ def test_a_keyed_table_refuses_a_batch_out_of_order(spark, tmp_path):
         keyed.upsert(3, spark.range(1))
 
 
+def test_a_lookup_opens_only_the_ranges_of_its_keys(spark, tmp_path):
+    by_id = hash_range(["id"], 8)
+    keyed = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], snapshot_every=3, range_of=by_id)
+    for number in range(6):
+        keyed.upsert(number, spark.range(100 * number, 100 * number + 100))
+    found = keyed.lookup(spark.range(1))
+    assert rows_of(found) == [(0,)] and keyed.read().count() == 600
+    assert len({Path(file).parent.name for file in found.inputFiles()}) == 1
+    assert 8 * len(found.inputFiles()) == len(keyed.read().inputFiles())
+
+
+def test_a_very_late_row_opens_its_own_range_and_a_stopped_attempt_none(spark, tmp_path):
+    log = RangedLog(spark, str(tmp_path), "id bigint", F.expr("id div 100"))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(filesystem, "mark", lambda *_: None)
+        log.append(0, spark.range(7))
+    for number in [*range(8), 3]:
+        log.append(number, spark.range(100 * number, 100 * number + 100))
+    touched = log.read({0, 7, 8})
+    assert (touched.count(), len(touched.inputFiles()), log.read().count()) == (200, 2, 800)
+
+
+def test_the_newest_batch_is_found_without_listing_the_history(spark, tmp_path, monkeypatch):
+    log, numbers = BatchLog(spark, str(tmp_path), "id bigint"), [-3, 5, 99, 100, 10_001, 10**13]
+    for number in numbers:
+        log.append(number, spark.range(1))
+    assert log.applied() == numbers
+    listed, list_names = [], filesystem.list_names
+
+    def listing(*arguments):
+        listed.extend(names := list_names(*arguments))
+        return names
+
+    monkeypatch.setattr(filesystem, "list_names", listing)
+    assert log.next_number() == 10**13 + 1 and log.has(100)
+    assert sum(name.startswith("batch") for name in listed) == 2
+
+
+def test_a_slot_keeps_only_the_latest_step(spark):
+    with ScratchSlot() as slot:
+        first = slot.replace(spark.range(3))
+        second = slot.replace(first.where("id > 0"))
+        assert second.count() == 2 and not filesystem.exists(spark, first.inputFiles()[0])
+    assert not filesystem.exists(spark, second.inputFiles()[0])
+
+
 def test_a_scope_removes_only_its_own_scratch_folders(spark):
     outer = scratch_folder(spark, "outer")
     with scratch_scope():
@@ -195,6 +276,19 @@ def test_csv_types_are_inferred_and_doubled_quotes_read(spark, tmp_path):
     assert rows_of(rows) == [(1, 'Doe, "J"', 7.5), (2, None, None)]
 
 
+def test_quoted_line_breaks_survive_reading_in_many_tasks(spark, tmp_path):
+    names = ["Doe,\nJ", 'two\r\n"lines"\n', "\n\n", " 007 ", "", "x\n" * 200, "#ü\\"] * 20
+    with (tmp_path / "rows.csv").open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([("Name", "Id"), *((name, n) for n, name in enumerate(names))])
+    path, types = str(tmp_path / "rows.csv"), {"Id": LongType(), "Name": StringType()}
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 300):
+        rows = rows_of(read_csv_file(spark, path, types))
+    assert rows == [(number, name or None) for number, name in enumerate(names)]
+    assert rows_of(read_csv(spark, path, multi_line=True), "Id", "Name")[0] == (0, "Doe,\nJ")
+    with pytest.raises(SchemaError, match="Fare is missing"):
+        read_csv_file(spark, path, {"Fare": StringType()})
+
+
 def test_every_csv_line_gets_a_status(spark):
     # Made-up lines, most of them deliberately malformed.
     statuses = {

@@ -4,12 +4,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Transformer
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, HashingTF, SQLTransformer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Beyond this many indicators a column is an id, not a category, and learning fails.
-MAX_INDICATORS = 10_000
+from viewmill.operators.skew import salted_join
+from viewmill.sources.scratch import materialize
+
+NAMED_INDICATORS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -28,30 +30,44 @@ class TableLayout:
 
 @dataclass(frozen=True)
 class Preparation:
-    """What was learned about the features: the mean of each number and the values of each category.
+    """What a model learns about its features: each number's mean and each category's values.
 
-    A null or NaN number takes the mean. Every category value has an indicator, so a null or unseen
-    value sets none.
+    A null or NaN number takes the mean. A category value such as ``embarked_S`` has an indicator
+    in a sparse vector, so a null or unseen value sets none. A model travels to every task, so it
+    names only so many values, the commonest. If there are more, as many ``hashed`` indicators are
+    added which all values share, so that none is left out and no table is refused.
     """
 
     means: Mapping[str, float]
-    categories: Sequence[tuple[str, str]]
+    categorical: Sequence[str]
+    indicators: Sequence[str]
+    hashed: int
 
     @classmethod
     def learn(
-        cls, rows: DataFrame, numeric: Sequence[str] = (), categorical: Sequence[str] = ()
+        cls,
+        rows: DataFrame,
+        numeric: Sequence[str] = (),
+        categorical: Sequence[str] = (),
+        named: int = NAMED_INDICATORS,
     ) -> "Preparation":
         """Learn from rows. A number that has no values gets the mean 0."""
-        return cls(_means(rows, numeric), _categories(rows, categorical))
+        found = []
+        if categorical:
+            values = _category_values(rows, categorical)
+            found = values.orderBy(F.desc("count"), "name", "value").take(named + 1)
+        kept = sorted(found[:named], key=lambda row: (categorical.index(row.name), row.value))
+        indicators = list(dict.fromkeys(f"{row.name}_{row.value}" for row in kept))
+        return cls(_means(rows, numeric), categorical, indicators, named * (len(found) > named))
 
     @property
     def names(self) -> list[str]:
         """The features' names, in the order of the feature vector."""
-        return list(self._expressions())
+        return [*self.means, *self.indicators, *(f"hashed_{slot}" for slot in range(self.hashed))]
 
-    def columns(self) -> dict[str, Column]:
-        """Each feature as a ``double`` column."""
-        return {name: F.expr(sql) for name, sql in self._expressions().items()}
+    def numbers(self) -> dict[str, Column]:
+        """Each numeric feature as a ``double`` column."""
+        return {name: F.expr(self._filled(name)) for name in self.means}
 
     def stages(self) -> list[Transformer]:
         """Pipeline stages that add the vector ``features``.
@@ -60,41 +76,45 @@ class Preparation:
         ``OneHotEncoder`` would refuse a column without values and an empty category name.
         """
         # A vector may not hold an infinity, and to a tree a very large number is the same thing.
-        finite = [f"least(greatest({sql}, -1e300), 1e300)" for sql in self._expressions().values()]
-        slots = {f"_feature_{index}": sql for index, sql in enumerate(finite)}
-        select = ", ".join(f"{sql} AS {slot}" for slot, sql in slots.items())
+        finite = [f"least(greatest({self._filled(name)}, -1e300), 1e300)" for name in self.means]
+        slots = [f"_number_{index}" for index in range(len(finite))]
+        columns, encoders = [f"{sql} AS {slot}" for sql, slot in zip(finite, slots)], []
+        if self.indicators:
+            values = ", ".join(f"concat('{name}_', `{name}`)" for name in self.categorical)
+            columns.append(f"array_compact(array({values})) AS _values")
+            encoders += [CountVectorizerModel.from_vocabulary(self.indicators, "_values", "_own")]
+        if self.hashed:
+            encoders += [HashingTF(numFeatures=self.hashed, inputCol="_values", outputCol="_any")]
+        parts = [*slots, *(encoder.getOutputCol() for encoder in encoders)]
         return [
-            SQLTransformer(statement=f"SELECT *, {select} FROM __THIS__"),
-            VectorAssembler(inputCols=list(slots), outputCol="features"),
+            SQLTransformer(statement=f"SELECT {', '.join(['*', *columns])} FROM __THIS__"),
+            *encoders,
+            VectorAssembler(inputCols=parts, outputCol="features"),
         ]
 
-    def _expressions(self) -> dict[str, str]:
-        numbers = {
-            name: f"coalesce({_known_number(name)}, double('{mean!r}'))"
-            for name, mean in self.means.items()
-        }
-        indicators = {
-            f"{name}_{value}": f"double(`{name}` <=> {_text_literal(value)})"
-            for name, value in self.categories
-        }
-        return {**numbers, **indicators}
+    def _filled(self, name: str) -> str:
+        return f"coalesce({_known_number(name)}, double('{self.means[name]!r}'))"
 
 
 def feature_table(rows: DataFrame, layout: TableLayout) -> DataFrame:
-    """The prepared features of the labelled rows, as one row per key and ``feature``."""
-    labelled = rows.where(layout.has_label())
-    features = Preparation.learn(labelled, layout.numeric, layout.categorical).columns()
-    by_name = F.map_from_arrays(F.lit(list(features)), F.array(*features.values()))
-    return labelled.select(layout.key, F.explode(by_name).alias("feature", "value"), layout.label)
+    """The prepared features of the labelled rows, as one row per key and ``feature``.
 
+    The category values stay a table, so there may be any number of them.
+    """
+    labelled, owner = rows.where(layout.has_label()), [layout.key, layout.label]
+    filled = labelled.withColumns(Preparation.learn(labelled, layout.numeric).numbers())
+    numbers = filled.unpivot(owner, list(layout.numeric), "feature", "value")
 
-def _known_number(name: str) -> str:
-    return f"nanvl(double(`{name}`), NULL)"
+    values = materialize(_category_values(labelled, layout.categorical))
+    held = labelled.unpivot(owner, list(layout.categorical), "name", "own")
+    indicators = salted_join(held, values, ["name"], fans_out=True).select(
+        *owner, F.concat_ws("_", "name", "value"), F.expr("double(own <=> value)")
+    )
+    return numbers.union(indicators).select(layout.key, "feature", "value", layout.label)
 
 
-def _text_literal(text: str) -> str:
-    """A SQL literal for a value from the data, with everything but letters and digits escaped."""
-    return "'" + "".join(c if c.isalnum() else f"\\U{ord(c):08x}" for c in text) + "'"
+def _known_number(name: str) -> str:
+    return f"nanvl(double(`{name}`), NULL)"
 
 
 def _means(rows: DataFrame, names: Sequence[str]) -> dict[str, float]:
@@ -104,11 +124,5 @@ def _means(rows: DataFrame, names: Sequence[str]) -> dict[str, float]:
     return {name: mean or 0.0 for name, mean in zip(names, means)}
 
 
-def _categories(rows: DataFrame, names: Sequence[str]) -> list[tuple[str, str]]:
-    if not names:
-        return []
-    values = rows.unpivot([], list(names), "name", "value").dropna().distinct()
-    found = values.take(MAX_INDICATORS + 1)
-    if len(found) > MAX_INDICATORS:
-        raise ValueError(f"{', '.join(names)} hold more than {MAX_INDICATORS} different values")
-    return sorted(map(tuple, found), key=lambda pair: (names.index(pair[0]), pair[1]))
+def _category_values(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    return rows.unpivot([], list(names), "name", "value").dropna().groupBy("name", "value").count()

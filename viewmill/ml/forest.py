@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
@@ -9,8 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewmill.functions.sampling import SEED, TEST_SHARE, split_of
-from viewmill.ml.features import Preparation, TableLayout
-from viewmill.operators.frames import literal_rows
+from viewmill.ml.features import NAMED_INDICATORS, Preparation, TableLayout
 
 # Every partition sends its statistics for all open nodes, so there are no more than needed.
 _ROWS_PER_PARTITION = 250_000
@@ -22,7 +22,8 @@ class ForestSettings:
     """How a forest is trained.
 
     By default the preparation is learned from all labelled rows, though never from their labels;
-    ``prepare_on_train`` keeps the test rows out of it too.
+    ``prepare_on_train`` keeps the test rows out of it too. ``named_indicators`` is the number of
+    category values that get an indicator to themselves; see :class:`Preparation`.
     """
 
     trees: int = 100
@@ -30,6 +31,7 @@ class ForestSettings:
     seed: int = SEED
     test_share: float = TEST_SHARE
     prepare_on_train: bool = False
+    named_indicators: int = NAMED_INDICATORS
 
 
 DEFAULT_FOREST = ForestSettings()
@@ -48,7 +50,8 @@ class TrainingData:
         """Keep the labelled rows, split them by key, and learn their preparation."""
         rows = with_split(rows, layout, settings)
         basis = rows.where(F.col("split") == "train") if settings.prepare_on_train else rows
-        return cls(rows, layout, Preparation.learn(basis, layout.numeric, layout.categorical))
+        features = layout.numeric, layout.categorical, settings.named_indicators
+        return cls(rows, layout, Preparation.learn(basis, *features))
 
     def side(self, split: str) -> DataFrame:
         """The ``'train'`` or the ``'test'`` rows."""
@@ -111,9 +114,7 @@ def accuracy_on(model: PipelineModel, rows: DataFrame, label: str) -> float | No
 def feature_importance(model: PipelineModel, data: TrainingData) -> DataFrame:
     """Each feature's share of the decrease in impurity, and its rank from 1."""
     shares = zip(data.preparation.names, model.stages[-1].featureImportances.toArray().tolist())
-    ranked = sorted(shares, key=lambda share: (-share[1], share[0]))
-    return literal_rows(
-        data.rows.sparkSession,
-        [(name, share, rank) for rank, (name, share) in enumerate(ranked, start=1)],
-        "feature string, importance double, importance_rank int",
-    )
+    names, shares = zip(*sorted(shares, key=lambda share: (-share[1], share[0])))
+    ranks = pa.array(range(1, len(names) + 1), pa.int32())
+    ranked = pa.table({"feature": names, "importance": shares, "importance_rank": ranks})
+    return data.rows.sparkSession.createDataFrame(ranked)

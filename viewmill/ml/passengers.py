@@ -1,10 +1,11 @@
 """The tabular classifier's jobs: load the training CSV, train, and score with a saved model."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from viewmill.ml.features import TableLayout
 from viewmill.ml.forest import (
@@ -16,7 +17,10 @@ from viewmill.ml.forest import (
     score,
 )
 from viewmill.ml.runs import Run
-from viewmill.sources.csv_text import SKIPPED, TYPED, parse_lines
+from viewmill.operators.frames import stack
+from viewmill.session import in_parallel
+from viewmill.sources import filesystem
+from viewmill.sources.csv_text import SKIPPED, TYPED, parse_lines, read_csv_file
 from viewmill.sources.schemas import INPUT_SCHEMAS
 from viewmill.sources.scratch import materialize
 from viewmill.sources.tables import replace_table
@@ -28,8 +32,12 @@ PASSENGERS = TableLayout(
     categorical=("sex", "embarked"),
 )
 
-# How the header line of the training CSV begins.
+# The header of the training CSV, in the order of the typed table, and how its line begins.
+CSV_HEADER = tuple(
+    "PassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked".split(",")
+)
 HEADER_START = "PassengerId,"
+TRAINING_FILE = "train.csv"
 
 
 @dataclass(frozen=True)
@@ -73,19 +81,26 @@ def train_classifier(
     """
     run = Run(lines.sparkSession, registry, "train_classifier")
     loaded = load_csv(lines, f"{run.folder}/rejected", require_label=True)
-    data = TrainingData.of(loaded.rows, PASSENGERS, settings)
-    model = fit_forest(data, settings)
-    scored = score(model, data.rows)
-    predictions = materialize(
-        scored.select("line_no", PASSENGERS.key, PASSENGERS.label, "split", "prediction")
-    )
-    held_out = predictions.where(F.col("split") == "test")
-    test_accuracy = held_out.agg(accuracy(PASSENGERS.label)).first()[0]
-
-    location = run.save_model(model)
     counts = {f"lines_{status}": count for status, count in loaded.line_counts.items()}
-    run.record(asdict(settings), {"accuracy": test_accuracy, **counts}, location)
-    return TrainingOutcome(predictions, test_accuracy, location)
+    return _train(run, loaded.rows, ["line_no", PASSENGERS.key, PASSENGERS.label], settings, counts)
+
+
+def train_from_folder(
+    spark: SparkSession, folder: str, registry: str, settings: ForestSettings = DEFAULT_FOREST
+) -> TrainingOutcome:
+    """Train a forest on a data folder's ``train.csv``, an ordinary CSV file, as a new run.
+
+    Other files are ignored. The predictions hold every record with all its fields; ``split`` and
+    ``prediction`` are null for one without a valid label.
+    """
+    path, schema = f"{folder}/{TRAINING_FILE}", StructType.fromDDL(INPUT_SCHEMAS["passengers"])
+    if not filesystem.exists(spark, path):
+        raise FileNotFoundError(f"{folder} holds no {TRAINING_FILE}")
+    types = {name: field.dataType for name, field in zip(CSV_HEADER, schema)}
+    rows = materialize(read_csv_file(spark, path, types).toDF(*schema.names))
+    outcome = _train(Run(spark, registry, "train_classifier"), rows, rows.columns, settings, {})
+    everyone = stack([outcome.predictions, rows.where(~PASSENGERS.has_label())])
+    return replace(outcome, predictions=everyone)
 
 
 def score_with_saved_model(model_location: str, rows: DataFrame, table: str) -> None:
@@ -93,3 +108,20 @@ def score_with_saved_model(model_location: str, rows: DataFrame, table: str) ->
     inputs = rows.select(PASSENGERS.key, *PASSENGERS.numeric, *PASSENGERS.categorical)
     scored = score(PipelineModel.load(model_location), inputs)
     replace_table(scored.select(PASSENGERS.key, "probability", "prediction"), table)
+
+
+def _train(
+    run: Run, rows: DataFrame, shown: list[str], settings: ForestSettings, figures: dict[str, int]
+) -> TrainingOutcome:
+    data = TrainingData.of(rows, PASSENGERS, settings)
+    model = fit_forest(data, settings)
+
+    def predict() -> tuple[DataFrame, float | None]:
+        predictions = materialize(score(model, data.rows).select(*shown, "split", "prediction"))
+        held_out = predictions.where(F.col("split") == "test")
+        return predictions, held_out.agg(accuracy(PASSENGERS.label)).first()[0]
+
+    steps = [predict, lambda: run.save_model(model)]
+    (predictions, test_accuracy), location = in_parallel(run.spark, steps)
+    run.record(asdict(settings), {"accuracy": test_accuracy, **figures}, location)
+    return TrainingOutcome(predictions, test_accuracy, location)

@@ -9,7 +9,7 @@ from viewmill.ml.features import Preparation
 from viewmill.ml.forest import DEFAULT_FOREST, TrainingData, accuracy, fit_forest, score, with_split
 from viewmill.ml.passengers import PASSENGERS, train_classifier
 from viewmill.ml.runs import read_records
-from viewmill.operators.frames import literal_rows
+from viewmill.operators.frames import computed_once, literal_rows
 from viewmill.sources.inputs import read_input
 from viewmill.sources.scratch import scratch_folder
 
@@ -23,14 +23,17 @@ def anonymised_passengers(spark: SparkSession, location: str) -> DataFrame:
 def category_indicators(spark: SparkSession, location: str) -> DataFrame:
     """Each labelled row with one 0/1 column per category value."""
     rows = _labelled(spark, location)
-    indicators = Preparation.learn(rows, categorical=PASSENGERS.categorical).columns()
-    return rows.select(PASSENGERS.key, *[value.alias(name) for name, value in indicators.items()])
+    preparation = Preparation.learn(rows, categorical=PASSENGERS.categorical)
+    values = vector_to_array(F.col("features"))
+    encoded = computed_once(PipelineModel(preparation.stages()).transform(rows), "values", values)
+    slots = [f"values[{slot}]" for slot in range(len(preparation.names))]
+    return encoded.selectExpr(PASSENGERS.key, *slots).toDF(PASSENGERS.key, *preparation.names)
 
 
 def filled_numbers(spark: SparkSession, location: str) -> DataFrame:
     """Each labelled row's numeric features, with the column's mean in place of a missing value."""
     rows = _labelled(spark, location)
-    filled = rows.withColumns(Preparation.learn(rows, PASSENGERS.numeric).columns())
+    filled = rows.withColumns(Preparation.learn(rows, PASSENGERS.numeric).numbers())
     return filled.select(PASSENGERS.key, *PASSENGERS.numeric)
 
 

@@ -1,11 +1,16 @@
 """Reading CSV, either trusting it or setting its malformed lines aside."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import csv
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType, StructField, StructType
+from pyspark.sql.types import DataType, IntegralType, NumericType, StructField, StructType
 
 from viewmill.functions.text import any_of
 from viewmill.operators.frames import computed_once
+from viewmill.sources.schemas import SchemaError
+from viewmill.sources.scratch import materialize
 
 # Inside a quoted field a doubled quote stands for one. Spark's default is a backslash.
 DIALECT = {"quote": '"', "escape": '"'}
@@ -16,14 +21,46 @@ _WHOLE_NUMBER = r"^ *[+-]?\d+ *\z"
 _NUMBER = r"^ *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *\z"
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: str | None = None, multi_line: bool = False
+) -> DataFrame:
     """Read CSV files with a header, failing on a malformed line.
 
-    Without a ``schema`` the types are inferred, at the price of reading the files twice.
+    Without a ``schema`` the types are inferred, at the price of reading the files twice. With
+    ``multi_line`` a quoted field may hold line breaks, but each file is then read by one task; for
+    one large file use :func:`read_csv_file`.
     """
-    return spark.read.csv(
-        path, schema=schema, header=True, inferSchema=schema is None, mode="FAILFAST", **DIALECT
+    options = {"inferSchema": schema is None, "multiLine": multi_line, **DIALECT}
+    return spark.read.csv(path, schema=schema, header=True, mode="FAILFAST", **options)
+
+
+def read_csv_file(spark: SparkSession, path: str, types: Mapping[str, DataType]) -> DataFrame:
+    """The named columns of one CSV file whose quoted fields may span lines, read by many tasks.
+
+    A line begins a record if an even number of quotes precedes it in the file, so quotes may stand
+    only in quoted fields. A missing column or a malformed record fails the read.
+    """
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
     )
+    quotes = F.regexp_count("line", F.lit('"'))
+    lines = _with_total_so_far(materialize(lines), "quotes", quotes)
+    lines = _with_total_so_far(lines, "record", 1 - (F.col("quotes") - quotes) % 2)
+    in_order = F.sort_array(F.collect_list(F.struct("block", "place", "line")))["line"]
+    text = F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "").alias("text")
+    records = lines.where(F.col("record") > 1).groupBy("record").agg(text).where("text <> ''")
+
+    first_line = lines.where(F.col("record") == 1).agg(F.min_by("line", "place")).first()[0]
+    header = next(csv.reader([first_line or ""]))
+    if missing := [name for name in types if name not in header]:
+        raise SchemaError(f"{path}: column {', '.join(missing)} is missing")
+    layout = StructType()
+    for name in header:
+        layout.add(name, types.get(name, "string"))
+    fields = F.from_csv("text", layout.toDDL(), {**DIALECT, "mode": "FAILFAST"})
+    return computed_once(records, "fields", fields).select("fields.*").select(*types)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -60,6 +97,17 @@ def parse_lines(lines: DataFrame, schema: str, header_start: str) -> DataFrame:
     return split.withColumns({**values, "status": status}).drop("_record")
 
 
+def _with_total_so_far(lines: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add the sum of a value from the start of the file through each line."""
+    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    totals = lines.groupBy("block").agg(F.sum(value).alias("before"))
+    bases = totals.withColumn("before", F.coalesce(F.sum("before").over(earlier), F.lit(0)))
+    within = F.sum(value).over(Window.partitionBy("block").orderBy("place"))
+    # One row is broadcast for each block of the file.
+    placed = lines.join(F.broadcast(bases), "block")
+    return materialize(placed.withColumn(name, F.col("before") + within).drop("before"))
+
+
 def _typed(text: Column, field: StructField) -> Column:
     value = text.try_cast(field.dataType)
     if not isinstance(field.dataType, NumericType):
