@@ -1,11 +1,13 @@
 """The models of viewers, measured on held-out users and events."""
 
+from datetime import timedelta
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.helpers import AS_OF, assert_matches_sql, at, day, frame, rows_of, run_sql
@@ -14,6 +16,7 @@ from viewmill.functions.sampling import split_of, uniform_of
 from viewmill.ml import queries
 from viewmill.ml.attribution import attribute_anonymous_events, attribute_events, learn_habits
 from viewmill.ml.propensity import train_lapse_model, viewing_features
+from viewmill.ml.recommendations import recommend_shows
 from viewmill.ml.runs import read_records
 from viewmill.ml.segments import segment_viewers, taste_shares
 from viewmill.session import in_parallel
@@ -116,10 +119,10 @@ def test_anonymous_events_go_to_the_account_with_the_matching_habit(spark, low_h
     assert all(1 / 3 <= row[3] <= 1 for row in rows)
 
 
-def cross_validated_attribution(spark, location, held_out_by):
+def cross_validated_attribution(spark, location, held_out_by, name="tracker_views"):
     """Every signed-in event with the guesses of a model, and of a count, that have not seen it."""
     key, device = F.concat_ws(" ", "device_id", held_out_by), ["market", "device_id"]
-    signed_in = read_input(spark, location, "tracker_views").dropna().withColumn("key", key)
+    signed_in = read_input(spark, location, name).dropna().withColumn("key", key)
     fold = F.floor(uniform_of("key", "fold-42") * 5)
 
     def guesses(number):
@@ -140,3 +143,42 @@ def test_attribution_finds_the_account_of_single_hidden_events(spark, location):
 def test_attribution_beats_the_busiest_account_even_on_unseen_days(spark, location):
     right, naive, _ = cross_validated_attribution(spark, location, F.col("event_time").cast("date"))
     assert right > naive
+
+
+@pytest.mark.parametrize("name, lead", [("tracker_views", 0), ("household_views", 0.15)])
+def test_attribution_is_accurate_and_calibrated_on_whole_hidden_sittings(
+    spark, location, name, lead
+):
+    time, in_order = F.col("event_time"), Window.partitionBy("device_id").orderBy("event_time")
+    after_a_pause = time > F.lag(time).over(in_order) + timedelta(minutes=30)
+    sitting = F.count_if(after_a_pause).over(in_order)
+    right, naive, claimed = cross_validated_attribution(spark, location, sitting, name)
+    assert right > naive + lead and claimed == pytest.approx(right, abs=0.1)
+
+
+def test_recommendations_beat_the_most_popular_shows(spark, location):
+    views = run_sql(definition("show_views"), location).df().dropna(subset=["user_id", "base_date"])
+    pair, is_later = ["user_id", "show_title"], views.base_date > "2024-10-17"
+    history, later = (views[side][pair].drop_duplicates() for side in (~is_later, is_later))
+    chart = history.groupby("show_title").size().sort_values(ascending=False, kind="stable").index
+    popular = history.groupby("user_id").show_title.agg(lambda own: [*chart[~chart.isin(own)][:10]])
+    popular = popular.explode().dropna().reset_index()
+
+    found = queries.show_recommendations(spark, str(location)).toPandas()
+    assert len(found) == len(popular) and found.merge(history).empty
+    assert len(found.merge(later)) >= 1.2 * len(popular.merge(later))
+
+
+def test_recommendations_follow_taste_then_popularity_then_title(spark):
+    watched = {"fan": "a", "peer": "ab", "all": "abcde", "x": "c", "y": "c", "z": "c", None: "e"}
+    views = [
+        {"user_id": user, "media_id": show, "base_date": AS_OF}
+        for user, shows in watched.items()
+        for show in shows
+    ]
+    views.append({"user_id": "fan", "media_id": "f", "base_date": day("11-01")})
+    assets = frame(spark, "assets", [(show, None, show.upper()) for show in "abcdef"])
+    found = recommend_shows(frame(spark, "video_views", views), assets, AS_OF, top=4)
+    assert rows_of(found.where("user_id IN ('fan', 'all')"), "show_rank", "show_title") == [
+        *enumerate("bdec", start=1)
+    ]

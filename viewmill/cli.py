@@ -14,8 +14,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from viewmill.ml.forest import DEFAULT_FOREST, ForestSettings
-from viewmill.ml.passengers import PASSENGERS, score_with_saved_model, train_classifier
+from viewmill.ml.passengers import (
+    PASSENGERS,
+    TRAINING_FILE,
+    score_with_saved_model,
+    train_classifier,
+    train_from_folder,
+)
 from viewmill.ml.propensity import train_lapse_model
+from viewmill.ml.recommendations import recommend_shows
 from viewmill.ml.runs import read_records
 from viewmill.ml.tuning import DEPTHS, tune_depth
 from viewmill.operators.statistics import describe_numeric, key_check
@@ -23,6 +30,7 @@ from viewmill.plans.audiences.delivery import export_audiences
 from viewmill.plans.audiences.selection import TELEVISION_WEEK, HeavyViewing, consented_audience
 from viewmill.plans.consent.messages import DESTINATIONS, load_messages, read_messages
 from viewmill.plans.consent.state import ConsentState
+from viewmill.plans.privacy import erasure
 from viewmill.plans.profiles import publishing
 from viewmill.plans.profiles.table import ProfileInputs, ProfileRules, build_profiles
 from viewmill.plans.viewing import loading
@@ -32,9 +40,9 @@ from viewmill.plans.viewing.engagement import EngagementRules
 from viewmill.plans.viewing.reach import ReachSummaries
 from viewmill.registry import named_queries
 from viewmill.session import build_session
-from viewmill.sources import markets, tables
+from viewmill.sources import filesystem, markets, tables
 from viewmill.sources.csv_text import read_lines
-from viewmill.sources.inputs import read_input, read_inputs
+from viewmill.sources.inputs import input_address, read_input, read_inputs
 from viewmill.sources.schemas import INPUT_SCHEMAS, SchemaError
 from viewmill.sources.sql_files import SqlFile, StatementError, offer_as_view, run_sql_files
 from viewmill.streaming.consent import AudienceMembers, LatestConsent, SignUpConsent
@@ -57,6 +65,7 @@ STREAM_JOBS = {
     "genre-watch-time": GenreWatchTime,
 }
 
+_INPUT_ERRORS = (AnalysisException, FileNotFoundError, SchemaError, StatementError)
 _COMMANDS: dict[Command, tuple[Option, ...]] = {}
 
 
@@ -269,18 +278,22 @@ def sql(spark: SparkSession, args: Namespace) -> None:
 
 
 @command(
-    option("data", "a CSV file, or a location that holds the table passenger_lines"),
+    option("data", "a folder with train.csv, a CSV file of lines, or where passenger_lines is"),
     REGISTRY,
     option("--trees", "the number of trees", type=int, default=DEFAULT_FOREST.trees),
     option("--max-depth", "their depth limit", type=int, default=DEFAULT_FOREST.max_depth),
 )
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train the classifier, and keep the model and a record of the run."""
+    settings = ForestSettings(args.trees, args.max_depth)
+    has_file = filesystem.exists(spark, f"{args.data}/{TRAINING_FILE}")
     if args.data.endswith(".csv"):
-        lines = read_lines(spark, args.data)
-    else:
+        outcome = train_classifier(read_lines(spark, args.data), args.registry, settings)
+    elif not has_file and tables.table_exists(spark, input_address(args.data, "passenger_lines")):
         lines = read_input(spark, args.data, "passenger_lines")
-    outcome = train_classifier(lines, args.registry, ForestSettings(args.trees, args.max_depth))
+        outcome = train_classifier(lines, args.registry, settings)
+    else:
+        outcome = train_from_folder(spark, args.data, args.registry, settings)
     _report({"trees": args.trees, "accuracy": outcome.accuracy, "model": outcome.model_location})
 
 
@@ -309,6 +322,32 @@ def score(spark: SparkSession, args: Namespace) -> None:
     score_with_saved_model(args.model, tables.read_table(spark, args.table), args.output)
 
 
+@command(
+    INPUTS,
+    TABLE,
+    option("--cut-off", "the last day of the viewing history", type=day, default="today"),
+    option("--shows", "how many shows each viewer gets", type=int, default=10),
+)
+def recommend(spark: SparkSession, args: Namespace) -> None:
+    """Replace a table by the unwatched shows to promote to each viewer."""
+    views, assets = read_inputs(spark, args.inputs, "video_views", "assets")
+    tables.replace_table(recommend_shows(views, assets, args.cut_off, args.shows), args.table)
+
+
+@command(INPUTS, FOLDER)
+def store_inputs(spark: SparkSession, args: Namespace) -> None:
+    """Publish copies of the inputs with personal data, from which accounts can be erased."""
+    _report(erasure.store_copies(spark, args.inputs, args.folder))
+
+
+@command(option("--requests", "table of the ids to erase, as account_id"), INPUTS, FOLDER)
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase accounts from the stored inputs, and write a receipt."""
+    stored = {name: input_address(args.inputs, name) for name in erasure.PERSONAL_TABLES}
+    requests = tables.read_table(spark, args.requests)
+    _report(asdict(erasure.erase_accounts(requests, stored, args.folder)))
+
+
 @command(REGISTRY, *RESULT)
 def runs(spark: SparkSession, args: Namespace) -> None:
     """List the records of the training runs."""
@@ -348,7 +387,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("viewmill").setLevel(logging.INFO)
     try:
         args.run(build_session(f"viewmill {args.command}"), args)
-    except (AnalysisException, SchemaError, StatementError, tables.TableExistsError) as error:
+    except (*_INPUT_ERRORS, tables.TableExistsError) as error:
         print(f"viewmill {args.command}: {error}", file=sys.stderr)
         return 1
     return 0

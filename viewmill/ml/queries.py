@@ -10,12 +10,13 @@ from viewmill.ml import attribution, forest, passengers, propensity, segments
 from viewmill.ml.features import feature_table
 from viewmill.ml.forest import DEFAULT_FOREST, TrainingData
 from viewmill.ml.passengers import PASSENGERS
+from viewmill.ml.recommendations import recommend_shows
 from viewmill.ml.tuning import tune_depth
 from viewmill.plans.consent.queries import latest_consent
 from viewmill.settings import REPORT_DATE
 from viewmill.sources.inputs import read_input, read_inputs
 from viewmill.sources.scratch import scratch_folder
-from viewmill.sources.tables import read_table
+from viewmill.sources.tables import read_table, replace_table
 
 
 def passenger_csv_load(spark: SparkSession, location: str) -> DataFrame:
@@ -87,6 +88,16 @@ def viewer_segments(spark: SparkSession, location: str, as_of: date = REPORT_DAT
     return segments.segment_viewers(segments.taste_shares(views, genres, as_of))
 
 
+def show_recommendations(
+    spark: SparkSession, location: str, as_of: date = days_before(REPORT_DATE, 14), top: int = 10
+) -> DataFrame:
+    """The unwatched shows to promote to each viewer, learned from the viewing through ``as_of``."""
+    table = f"{scratch_folder(spark, 'recommendations')}/shows"
+    views, assets = read_inputs(spark, location, "video_views", "assets")
+    replace_table(recommend_shows(views, assets, as_of, top), table)
+    return read_table(spark, table)
+
+
 def shared_device_attribution(spark: SparkSession, location: str) -> DataFrame:
     """Each anonymous event on a shared device, with the account that most likely made it."""
     return attribution.attribute_anonymous_events(read_input(spark, location, "tracker_views"))

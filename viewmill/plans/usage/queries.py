@@ -1,8 +1,10 @@
 """Named queries on installations, sessions and active users."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from viewmill.plans.usage import activity, installations, sessions
+from viewmill.plans.usage import activity, installations, journeys, sessions
 from viewmill.sources.inputs import read_input, read_inputs
 from viewmill.sources.sql_files import offer_as_view
 
@@ -54,3 +56,16 @@ def signup_cohort_retention(spark: SparkSession, location: str) -> DataFrame:
     """The share of each month's new accounts that is active in each later month."""
     tables = read_inputs(spark, location, "account_created", "screen_views")
     return activity.cohort_retention(*tables)
+
+
+def session_playback_funnel(
+    spark: SparkSession, location: str, steps: Sequence[str] = journeys.PLAYBACK_STEPS
+) -> DataFrame:
+    """How many sessions get from the home screen to the player, and how fast, by traffic kind."""
+    return journeys.screen_funnel(read_input(spark, location, "screen_views"), steps)
+
+
+def signup_traffic_attribution(spark: SparkSession, location: str) -> DataFrame:
+    """Each new account with the bought and organic visits of the two weeks before its sign-up."""
+    tables = read_inputs(spark, location, "account_created", "screen_views")
+    return journeys.sign_up_touches(*tables)

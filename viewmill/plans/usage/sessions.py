@@ -50,7 +50,7 @@ def screen_index(screen_views: DataFrame) -> DataFrame:
 
 def session_summaries(screen_views: DataFrame) -> DataFrame:
     """One row per identified session: its span, entry and exit screen, length and first user."""
-    views = _placed_views(screen_views, "screen_name", "user_id").distinct()
+    views = placed_views(screen_views, "screen_name", "user_id").distinct()
     position = F.struct("ingestion_ntz", "event_seq")
     first_user = F.min_by("user_id", F.when(F.col("user_id").isNotNull(), position))
     starts_anonymous = F.min_by("user_id", position).isNull()
@@ -67,7 +67,7 @@ def session_summaries(screen_views: DataFrame) -> DataFrame:
 
 def screen_transitions(screen_views: DataFrame) -> DataFrame:
     """How often each screen is followed by each other; a null ``to_screen`` ends the session."""
-    views = _placed_views(screen_views, "screen_name").where(F.col("screen_name").isNotNull())
+    views = placed_views(screen_views, "screen_name").where(F.col("screen_name").isNotNull())
     order = ["ingestion_ntz", "event_seq"]
     following = min_after(F.struct(*order, "screen_name"))
     departures = F.sum("transitions").over(Window.partitionBy("market", "from_screen"))
@@ -85,7 +85,7 @@ def screen_transitions(screen_views: DataFrame) -> DataFrame:
     )
 
 
-def _placed_views(screen_views: DataFrame, *fields: str) -> DataFrame:
+def placed_views(screen_views: DataFrame, *fields: str) -> DataFrame:
     """The views whose session and time are known."""
     known = [*SESSION, "ingestion_ntz"]
     return screen_views.dropna(subset=known).select(*known, "event_seq", *fields)

@@ -33,6 +33,7 @@ INPUT_SCHEMAS = {
     """,
     "passenger_lines": "line_no bigint, csv_line string",
 }
+INPUT_SCHEMAS["household_views"] = INPUT_SCHEMAS["tracker_views"]
 
 
 class SchemaError(ValueError):
