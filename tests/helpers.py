@@ -128,9 +128,9 @@ def in_order(rows):
 def run_sql(statement, location):
     """Run a statement in DuckDB over the input tables in a folder."""
     connection = duckdb.connect(config={"threads": 2})
-    for name in INPUT_SCHEMAS:
-        if (location / f"{name}.parquet").exists():
-            connection.read_parquet(str(location / f"{name}.parquet")).create_view(name)
+    for table in location.glob("*.parquet"):
+        if table.stem in statement:
+            connection.read_parquet(str(table)).create_view(table.stem)
     return connection.sql(statement)
 
 
