@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import in_order, rows_of
 from tests.llm.corpora import documents, odd_rows, prose, words
@@ -70,13 +71,14 @@ def test_classes_are_those_of_all_pairs(spark, low_hot_key_threshold):
 def test_a_large_family_costs_a_linear_number_of_comparisons(spark, monkeypatch):
     family = [" ".join(edited(words(300, "family"), min(n, 2), n)) for n in range(400)]
     rows = list(enumerate(family + [prose(30, n) for n in range(800)]))
-    verify, compared = near_duplicates._verify, []
+    links, compared = near_duplicates._links, []
 
-    def counting(pairs, *rest):
-        compared.append(pairs.count())
-        return verify(pairs, *rest)
+    def counting(contests, *rest):
+        sizes = contests.groupBy("contest").agg(F.count_if("challenges") * F.count("*"))
+        compared.extend(pairs for _, pairs in sizes.collect())
+        return links(contests, *rest)
 
-    monkeypatch.setattr(near_duplicates, "_verify", counting)
+    monkeypatch.setattr(near_duplicates, "_links", counting)
     found = rows_of(near_duplicate_classes(documents(spark, rows)))
     assert found == [(doc_id, 0 if doc_id < 400 else doc_id) for doc_id, _ in rows]
     assert sum(compared) < 3 * len(family)

@@ -3,7 +3,8 @@
 Exact copies are merged first, and all later steps work on distinct texts. Texts that share a band
 are never expanded into all their pairs. Each is first compared with one leader, which settles a
 large family of near copies in linear time. Only texts that this leaves in different groups are then
-compared with each other, so no link that could unite two classes is skipped.
+compared with each other, in bounded tiles that pass on just the links which unite two groups. So no
+link that could change a class is skipped.
 """
 
 from collections.abc import Iterator
@@ -16,10 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from viewmill.llm.arrays import BATCH_BYTES, pack, rebatch, run_starts, runs, unpack
-from viewmill.llm.jobs import parts_for, store, texts_of, whole_text
-from viewmill.llm.weighted_minhash import SKETCH_BITS, WeightedMinHash, weighted_jaccard
+from viewmill.llm.jobs import each_of, parts_for, spread_over, store, texts_of, whole_text
+from viewmill.llm.weighted_minhash import WeightedMinHash, weighted_jaccard
 from viewmill.operators.graph import component_roots
-from viewmill.operators.skew import salted_join
 
 _COUNTS = "block long, slot long, hashes binary, counts binary"
 _CONTENDERS = pa.schema(
@@ -29,9 +29,11 @@ _CONTENDERS = pa.schema(
         "size": pa.int64(),
         "holders": pa.binary(),
         "buckets": pa.list_(pa.int64()),
-        "sketch": pa.list_(pa.int64()),
+        "sketch": pa.binary(),
     }
 )
+_LINK = ["text_id", "challenger"]
+_TEXTS_PER_BLOCK = 512
 _ROUNDING = 1e-9
 
 
@@ -72,12 +74,12 @@ def _classes_by_digest(docs: DataFrame, minhash: WeightedMinHash, block_bytes: i
     repeated = _repeated_shingles(texts, minhash, parts_for(size, 2 * block_bytes))
     contenders = _contenders(texts, repeated, minhash, total)
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        return _verify(store(pairs), contenders, minhash, total, block_bytes)
+    def linked(contests: DataFrame) -> DataFrame:
+        return _links(store(contests), contenders, minhash, total, block_bytes)
 
-    members = _bucket_members(contenders, block_bytes)
-    followers = verified(_leader_pairs(members))
-    bridges = verified(_remaining_pairs(members, followers, minhash))
+    members = _bucket_members(contenders)
+    followers = linked(_leader_contests(members))
+    bridges = linked(_remaining_contests(members, followers))
     roots = store(component_roots(followers.union(bridges))).toDF("text_id", "root")
 
     own = F.struct(F.col("doc_id").isNull().alias("is_null"), "doc_id", "digest")
@@ -169,7 +171,7 @@ def _contenders(
                         **block.slice(row, 1).to_pylist()[0],
                         "holders": holders.tobytes(),
                         "buckets": minhash.buckets(signature),
-                        "sketch": minhash.sketch(signature),
+                        "sketch": minhash.sketch(signature).tobytes(),
                     }
                 )
         return pa.Table.from_pylist(rows, _CONTENDERS)
@@ -179,83 +181,103 @@ def _contenders(
     return store(informed.applyInArrow(sign, from_arrow_schema(_CONTENDERS)))
 
 
-def _bucket_members(contenders: DataFrame, block_bytes: int) -> DataFrame:
-    """The texts in each bucket of several, with the bucket's ``crowd`` and its size in blocks."""
-    entries = contenders.select("text_id", "size", "sketch", F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(
-        F.count("*").alias("crowd"), F.ceil(F.sum("size") / block_bytes).alias("slices")
-    )
+def _bucket_members(contenders: DataFrame) -> DataFrame:
+    """The texts in each bucket that has several, with their number as its ``crowd``."""
+    entries = contenders.select("text_id", "size", F.explode("buckets").alias("bucket"))
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("crowd"))
     return store(entries.join(store(buckets.where(F.col("crowd") > 1)), "bucket"))
 
 
-def _leader_pairs(members: DataFrame) -> DataFrame:
-    """Pair each text ``a`` with the text ``b`` in its buckets that shares the most with others."""
+def _leader_contests(members: DataFrame) -> DataFrame:
+    """Let each text be challenged by the one in its buckets that shares the most with others."""
     standings = members.groupBy("text_id").agg(F.sum("crowd").alias("standing"))
-    claim = F.struct("standing", "text_id", "slices")
-    claims = members.join(standings, "text_id").groupBy("bucket").agg(F.max(claim).alias("claim"))
-    choices = members.join(store(claims), "bucket").groupBy(F.col("text_id").alias("a"), "size")
-    pairs = choices.agg(F.max("claim").alias("claim")).withColumn("b", F.col("claim.text_id"))
-    return pairs.where(F.col("a") != F.col("b")).select("a", "b", "size", "claim.slices")
+    claim = F.max(F.struct("standing", "text_id", "size")).alias("claim")
+    claims = store(members.join(standings, "text_id").groupBy("bucket").agg(claim))
+    choices = members.join(claims, "bucket").groupBy("text_id", "size")
+    choices = choices.agg(F.max("claim").alias("claim")).where("text_id <> claim.text_id")
+    both = F.array(F.struct("text_id", "size"), F.struct("claim.text_id", "claim.size"))
+    contests = choices.select(F.col("claim.text_id").alias("contest"), F.inline(both)).distinct()
+    return contests.withColumns(
+        {"group": F.col("text_id"), "challenges": F.col("text_id") == F.col("contest")}
+    )
 
 
-def _remaining_pairs(
-    members: DataFrame, followers: DataFrame, minhash: WeightedMinHash
-) -> DataFrame:
-    """The pairs that share a bucket but no leader, unless their sketches rule them out.
+def _remaining_contests(members: DataFrame, followers: DataFrame) -> DataFrame:
+    """Let the texts outside a bucket's largest group challenge all others there.
 
-    One end of such a pair lies outside the bucket's largest group, so that group is never
-    compared with itself.
+    That group is thus never compared with itself. All buckets in which it is the largest form one
+    contest, so a family's texts do not travel once per band.
     """
-    grouped = members.join(followers.toDF("text_id", "leader"), "text_id", "left")
-    grouped = store(grouped.withColumn("leader", F.coalesce("leader", "text_id")))
-    groups = grouped.groupBy("bucket", "leader").count().groupBy("bucket")
-    largest = F.max(F.struct("count", "leader"))["leader"].alias("largest")
-    mixed = groups.agg(largest, F.count("*").alias("groups")).where(F.col("groups") > 1)
-    contested = store(grouped.join(store(mixed), "bucket"))
-
-    outsiders = contested.where(F.col("leader") != F.col("largest"))
-    outsiders = outsiders.select("bucket", F.struct("text_id", "leader", "sketch").alias("other"))
-    met = salted_join(contested, outsiders, ["bucket"], fans_out=True)
-    is_due = (F.col("leader") == F.col("largest")) | (F.col("leader") < F.col("other.leader"))
-    disagreements = _disagreements(F.col("sketch"), F.col("other.sketch"), minhash.sketch_words)
-    close = met.where(is_due & (disagreements <= minhash.max_disagreements))
-    pairs = close.groupBy(F.col("other.text_id").alias("a"), F.col("text_id").alias("b"))
-    return pairs.agg(F.max("size").alias("size"), F.max("slices").alias("slices"))
-
-
-def _disagreements(one: Column, other: Column, words: int) -> Column:
-    """In how many samples two sketches differ."""
-    lowest_bits, total = sum(1 << bit for bit in range(0, 64, SKETCH_BITS)), F.lit(0)
-    for word in range(words):
-        differs = one[word].bitwiseXOR(other[word])
-        for power in range(SKETCH_BITS.bit_length() - 1):
-            differs = differs.bitwiseOR(F.shiftrightunsigned(differs, 1 << power))
-        total += F.bit_count(differs.bitwiseAND(F.lit(lowest_bits)))
-    return total
-
-
-def _verify(
-    pairs: DataFrame, contenders: DataFrame, minhash: WeightedMinHash, total: int, block_bytes: int
+    grouped = members.join(followers.toDF("text_id", "group"), "text_id", "left")
+    grouped = store(grouped.withColumn("group", F.coalesce("group", "text_id")))
+    groups = grouped.groupBy("bucket", "group").count().groupBy("bucket")
+    largest = F.max(F.struct("count", "group"))["group"].alias("contest")
+    mixed = store(groups.agg(largest, F.count("*").alias("groups")).where(F.col("groups") > 1))
+    contests = grouped.join(mixed, "bucket").select("contest", "text_id", "size", "group")
+    return contests.distinct().withColumn("challenges", F.col("group") != F.col("contest"))
+
+
+def _links(
+    contests: DataFrame,
+    contenders: DataFrame,
+    minhash: WeightedMinHash,
+    total: int,
+    block_bytes: int,
 ) -> DataFrame:
-    """The pairs whose exact similarity reaches the threshold. A tile of pairs gets a text once."""
-
-    def compare(tile: pa.Table, texts: pa.Table) -> pa.Table:
-        counts, bounds = unpack(texts["holders"], "i8")
-        shingles, holders = minhash.shingles(texts["text"]), np.split(counts, bounds[1:-1])
-        weighted = (
-            (hashes, minhash.weights(occurrences, held, total))
-            for (hashes, occurrences), held in zip(shingles, holders)
-        )
-        sets = dict(zip(texts["text_id"].to_pylist(), weighted))
-        ends = zip(tile["a"].to_pylist(), tile["b"].to_pylist())
-        similarities = np.array([weighted_jaccard(sets[a], sets[b]) for a, b in ends])
-        return tile.select(["a", "b"]).filter(similarities >= minhash.threshold - _ROUNDING)
-
-    if (size := pairs.agg(F.sum("size")).first()[0]) is None:
-        return pairs.select("a", "b")
-    cell = F.xxhash64("b", F.pmod(F.xxhash64("a"), F.col("slices")))
-    tile = F.pmod(cell, F.lit(parts_for(size, block_bytes)))
-    needed = pairs.select(tile.alias("tile"), F.explode(F.array("a", "b")).alias("text_id"))
-    texts = needed.distinct().join(contenders.select("text_id", "text", "holders"), "text_id")
-    tiles = pairs.select(tile.alias("own_tile"), "a", "b").groupBy("own_tile")
-    return store(tiles.cogroup(texts.groupBy("tile")).applyInArrow(compare, "a long, b long"))
+    """Verified links (``text_id``, ``challenger``) between different groups of each ``contest``.
+
+    A large contest is cut into cells of one block of challengers and one of opponents, and small
+    cells are put together into tiles of that size.
+    """
+    load = F.greatest("size", F.lit(block_bytes // _TEXTS_PER_BLOCK))
+    slices = contests.groupBy("contest").agg(
+        F.ceil(F.sum(F.when(F.col("challenges"), load)) / block_bytes).alias("rows"),
+        F.ceil(F.sum(load) / block_bytes).alias("columns"),
+    )
+    sliced = contests.join(store(slices), "contest")
+
+    def seats(rows: DataFrame, own: str, other: str) -> DataFrame:
+        placed = rows.withColumn(own, spread_over("text_id", F.col(own)))
+        return placed.withColumn(other, each_of(F.col(other)))
+
+    challengers = seats(sliced.where("challenges"), "rows", "columns")
+    opponents = seats(sliced.withColumn("challenges", F.lit(False)), "columns", "rows")
+    cell = F.xxhash64("contest", "rows", "columns").alias("cell")
+    seated = challengers.unionByName(opponents)
+    seated = store(seated.select(cell, "text_id", "group", "challenges", load.alias("load")))
+    tiles = parts_for(seated.agg(F.sum("load")).first()[0], block_bytes)
+
+    def settle(tile: pa.Table) -> pa.Table:
+        links = _link_cells(tile.sort_by("cell"), minhash, total)
+        return pa.table(list(np.array(list(links), np.int64).reshape(-1, 2).T), _LINK)
+
+    tiled = seated.join(contenders, "text_id").withColumn("tile", F.pmod("cell", F.lit(tiles)))
+    return store(tiled.groupBy("tile").applyInArrow(settle, "text_id long, challenger long"))
+
+
+def _link_cells(tile: pa.Table, minhash: WeightedMinHash, total: int) -> Iterator[tuple[int, int]]:
+    """Try each challenger's likeliest opponents first, and skip those it is already united with."""
+    counts, bounds = unpack(tile["holders"], "i8")
+    shingles, holders = minhash.shingles(tile["text"]), np.split(counts, bounds[1:-1])
+    sets = [
+        (hashes, minhash.weights(occurrences, held, total))
+        for (hashes, occurrences), held in zip(shingles, holders)
+    ]
+    ids, challenges = tile["text_id"].to_numpy(), tile["challenges"].to_numpy()
+    groups = tile["group"].to_numpy().copy()
+    sketches = unpack(tile["sketch"], "u1")[0].reshape(len(tile), -1)
+    buckets = tile["buckets"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
+
+    for cell in runs(tile["cell"].to_numpy()):
+        seats = np.arange(cell.start, cell.stop)
+        for own in seats[challenges[cell]]:
+            others = seats[~challenges[cell] & (groups[cell] != groups[own])]
+            others = others[(buckets[others] == buckets[own]).any(axis=1)]
+            disagreements = (sketches[others] != sketches[own]).sum(axis=1)
+            plausible = np.count_nonzero(disagreements <= minhash.max_disagreements)
+            for other in others[np.argsort(disagreements, kind="stable")[:plausible]]:
+                if groups[other] == groups[own]:
+                    continue
+                if weighted_jaccard(sets[own], sets[other]) >= minhash.threshold - _ROUNDING:
+                    groups[seats[groups[cell] == groups[other]]] = groups[own]
+                    yield ids[other], ids[own]

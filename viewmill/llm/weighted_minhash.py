@@ -3,7 +3,7 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +11,6 @@ import pyarrow.compute as pc
 
 from viewmill.llm.arrays import RunHashes, bounds_of, hash_words, ranges, scramble, split_words
 
-# A sketch keeps this many bits of each sample, packed into 64-bit words.
-SKETCH_BITS = 4
-
 _DRAW_BITS = 16
 _SHINGLES_AT_ONCE = 512
 
@@ -44,12 +41,7 @@ class WeightedMinHash:
         """The length of a signature."""
         return self.bands * self.band_samples
 
-    @property
-    def sketch_words(self) -> int:
-        """The number of 64-bit words in a sketch."""
-        return math.ceil(self.samples * SKETCH_BITS / 64)
-
-    @property
+    @cached_property
     def max_disagreements(self) -> int:
         """A pair at the threshold differs in more samples less than once in 100,000 times."""
         total, miss, tail = self.samples, 1 - self.threshold, 0.0
@@ -101,10 +93,8 @@ class WeightedMinHash:
         return signature.reshape(self.bands, -1).sum(axis=1).view(np.int64)
 
     def sketch(self, signature: np.ndarray) -> np.ndarray:
-        """The lowest bits of each sample, enough to tell most disagreements."""
-        bits = signature[:, None] >> np.arange(SKETCH_BITS, dtype=np.uint64) & np.uint64(1)
-        padded = np.pad(bits.astype(np.uint8).ravel(), (0, -bits.size % 64))
-        return np.packbits(padded, bitorder="little").view("<i8")
+        """One byte of each sample, enough to tell nearly all disagreements."""
+        return signature.astype(np.uint8)
 
 
 def weighted_jaccard(one: WeightedSet, other: WeightedSet) -> float:
