@@ -2,14 +2,15 @@
 
 import math
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import wraps
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewmill.session import overriding
-from viewmill.sources.scratch import materialize
+from viewmill.sources.scratch import materialize, scratch_folder, scratch_scope
 
 _STORING = {
     "spark.sql.parquet.compression.codec": "zstd",
@@ -23,6 +24,22 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def keeping_only_the_result(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Store what a function of a DataFrame returns, and remove the tables it stored on the way."""
+
+    @wraps(compute)
+    def computed(source: DataFrame, *settings, **named) -> DataFrame:
+        spark = source.sparkSession
+        path = f"{scratch_folder(spark, 'rows')}/data"
+        with scratch_scope():
+            result = compute(source, *settings, **named)
+            with overriding(spark, _STORING):
+                result.write.parquet(path)
+        return spark.read.schema(result.schema).parquet(path)
+
+    return computed
+
+
 def expose_package(spark: SparkSession) -> None:
     """Let Python workers import this package from its checkout, if it is not installed."""
     environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
@@ -31,9 +48,14 @@ def expose_package(spark: SparkSession) -> None:
         environment["PYTHONPATH"] = os.pathsep.join([*folders, root])
 
 
+def valid_text(column: str = "text") -> Column:
+    """A text in which any bytes that are not UTF-8 have become replacement characters."""
+    return F.make_valid_utf8(F.col(column).cast("string"))
+
+
 def whole_text() -> Column:
-    """A document's text, which is empty where it is null."""
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+    """A document's :func:`valid_text`, which is empty where it is null."""
+    return F.coalesce(valid_text(), F.lit(""))
 
 
 def texts_of(docs: DataFrame) -> DataFrame:

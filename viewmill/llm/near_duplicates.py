@@ -17,7 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from viewmill.llm.arrays import BATCH_BYTES, pack, rebatch, run_starts, runs, unpack
-from viewmill.llm.jobs import each_of, parts_for, spread_over, store, texts_of, whole_text
+from viewmill.llm.jobs import (
+    each_of,
+    keeping_only_the_result,
+    parts_for,
+    spread_over,
+    store,
+    texts_of,
+    whole_text,
+)
 from viewmill.llm.weighted_minhash import WeightedMinHash, weighted_jaccard
 from viewmill.operators.graph import component_roots
 
@@ -67,6 +75,7 @@ def _digest() -> Column:
     return F.unhex(F.substring(F.sha2(whole_text(), 256), 1, 32))
 
 
+@keeping_only_the_result
 def _classes_by_digest(docs: DataFrame, minhash: WeightedMinHash, block_bytes: int) -> DataFrame:
     """For each distinct text: its ``digest``, ``class_id`` and whether it ``is_first`` there."""
     texts = _distinct_texts(docs, block_bytes)
@@ -86,12 +95,10 @@ def _classes_by_digest(docs: DataFrame, minhash: WeightedMinHash, block_bytes: i
     placed = texts.select("text_id", own.alias("own")).join(roots, "text_id", "left")
     placed = store(placed.select("own", F.coalesce("root", "text_id").alias("root")))
     firsts = store(placed.groupBy("root").agg(F.min("own").alias("first")))
-    return store(
-        placed.join(firsts, "root").select(
-            "own.digest",
-            F.col("first.doc_id").alias("class_id"),
-            (F.col("own.digest") == F.col("first.digest")).alias("is_first"),
-        )
+    return placed.join(firsts, "root").select(
+        "own.digest",
+        F.col("first.doc_id").alias("class_id"),
+        (F.col("own.digest") == F.col("first.digest")).alias("is_first"),
     )
 
 

@@ -29,7 +29,15 @@ from viewmill.llm.arrays import (
     split_words,
 )
 from viewmill.llm.fm_index import FmIndex
-from viewmill.llm.jobs import parts_for, store, texts_of, whole_text, with_text
+from viewmill.llm.jobs import (
+    keeping_only_the_result,
+    parts_for,
+    store,
+    texts_of,
+    valid_text,
+    whole_text,
+    with_text,
+)
 from viewmill.operators.frames import computed_once
 
 # Crowded anchors are marked in a table of this many slots, which bounds what is broadcast.
@@ -40,6 +48,7 @@ _SPACES = " \t\n\v\f\r"
 _WORD_AND_SPACE = re.compile(f"[^{_SPACES}]+[{_SPACES}]*")
 
 
+@keeping_only_the_result
 def repeated_spans(docs: DataFrame, window: int = 50, shard_words: int = 500_000) -> DataFrame:
     """The ``spans`` of words (start, end) under a window that a smaller ``doc_id`` also holds.
 
@@ -64,7 +73,7 @@ def repeated_spans(docs: DataFrame, window: int = 50, shard_words: int = 500_000
     matched = occurrences.join(store(matches), _PASSAGE).where(is_meant)
     start, end = F.col("start") + F.col("begin"), F.col("start") + F.col("end")
     spans = F.collect_set(F.struct(start.alias("start"), end.alias("end"))).alias("spans")
-    return store(store(matched).groupBy(*_DOCUMENT).agg(spans))
+    return store(matched).groupBy(*_DOCUMENT).agg(spans)
 
 
 def remove_repeats(docs: DataFrame, window: int = 50, shard_words: int = 500_000) -> DataFrame:
@@ -80,7 +89,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, shard_words: int = 500_000
     )
     marked = keyed.join(repeated_spans(docs, window, shard_words), _DOCUMENT, "left")
     cut_spans = F.arrow_udf(_cut_spans, "n_words long, n_removed long, kept_text string")
-    cut = cut_spans(F.col("document.text").cast("string"), "spans")
+    cut = cut_spans(valid_text("document.text"), "spans")
     return computed_once(marked, "cut", cut).select("document", "cut.*")
 
 
