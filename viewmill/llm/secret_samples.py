@@ -42,7 +42,7 @@ settings size source start state status stream string system table task test tex
 timeout to type update url user util validate value version view widget window with worker write
 """
 
-_WORD = re.compile(r"(?<![A-Za-z0-9])(?:[A-Z]?[a-z]+|[A-Z]+)(?![A-Za-z0-9])")
+_WORD = re.compile(r"(?<![A-Za-z0-9])(?:[A-Z]?[a-z]{1,40}|[A-Z]{1,40})(?![A-Za-z0-9])")
 _NAMES_PER_TEXT, _KEYS_PER_TEXT, _CODE_TEXTS = 40, 20, 200
 
 

@@ -16,15 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewmill.llm.arrays import rebatch, unpack
-from viewmill.llm.jobs import expose_package, texts_of, with_text
+from viewmill.llm.arrays import by_size, rebatch, unpack
+from viewmill.llm.jobs import expose_package, texts_of, valid_text, with_text
 
 KEY_CHARACTERS = string.ascii_letters + string.digits + "+/_-"
 RANDOM = "random"
 
 # Beside the key characters, one symbol stands for any other character and one for "before".
 _OTHER, _BEFORE, _SYMBOLS = len(KEY_CHARACTERS), len(KEY_CHARACTERS) + 1, len(KEY_CHARACTERS) + 2
-_SYMBOL_OF = np.full(256, _OTHER)
+_SYMBOL_OF = np.full(256, _OTHER, np.uint8)
 _SYMBOL_OF[list(KEY_CHARACTERS.encode())] = np.arange(len(KEY_CHARACTERS))
 
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
@@ -65,20 +65,23 @@ PATTERNS = (
 class SecretModel:
     """For every three symbols, the log-ratio of the last one's probabilities after the other two.
 
-    A run of at least ``min_length`` key characters is a secret if its mean ratio, in nats per
-    character, exceeds ``threshold``.
+    A run of at least ``min_length`` key characters, ``min_distinct`` of them different, is a secret
+    if its mean ratio, in nats per character, exceeds ``threshold``.
     """
 
     log_ratios: np.ndarray
     min_length: int = 20
+    min_distinct: int = 8
     threshold: float = 0.5
 
     def randomness(self, strings: pa.Array) -> np.ndarray:
         """The log-likelihood ratio per character: above zero for random strings."""
-        trigrams, bounds = _trigrams(strings)
-        owners = np.repeat(np.arange(len(strings)), np.diff(bounds))
-        ratios = np.bincount(owners, self.log_ratios[trigrams], len(strings))
-        return ratios / np.maximum(1, np.diff(bounds))
+        means = np.zeros(len(strings))
+        for rows in by_size(strings):
+            trigrams, bounds = _trigrams(strings[rows])
+            sums = np.add.reduceat(np.append(self.log_ratios[trigrams], 0.0), bounds[:-1])
+            np.divide(sums, np.diff(bounds), out=means[rows], where=np.diff(bounds) > 0)
+        return means
 
     def spans(self, texts: pa.Array) -> list[list[Span]]:
         """The secrets of each text, by start and then by kind."""
@@ -90,7 +93,7 @@ class SecretModel:
         runs = list(SecretPattern(RANDOM, re.compile(shape), self.min_length, shape).find(texts))
         scores = self.randomness(pa.array([run for _, _, run in runs], pa.string()))
         for (row, start, run), score in zip(runs, scores):
-            if score > self.threshold:
+            if score > self.threshold and len(set(run)) >= self.min_distinct:
                 found[row].append((RANDOM, start, start + len(run)))
         return [list(_without_covered_runs(spans)) for spans in found]
 
@@ -148,16 +151,19 @@ def redact_secrets(docs: DataFrame, model: SecretModel, marker: str = "[REDACTED
         new = [_redact(text.as_py(), spans, marker) for text, spans in zip(texts, found) if spans]
         return pc.replace_with_mask(texts, pa.array(map(bool, found)), pa.array(new, texts.type))
 
-    return with_text(docs, redacted(F.col("text").cast("string")))
+    return with_text(docs, redacted(valid_text()))
 
 
 def _trigrams(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For each byte, a number made of its symbol and the two before; and each string's bounds."""
     data, bounds = unpack(strings, "u1")
-    symbols = _SYMBOL_OF[data]
-    places = np.arange(len(data)) - np.repeat(bounds[:-1], np.diff(bounds))
-    second, last = (np.where(places >= back, np.roll(symbols, back), _BEFORE) for back in (2, 1))
-    return (second * _SYMBOLS + last) * _SYMBOLS + symbols, bounds
+    symbols, starts = _SYMBOL_OF[data], bounds[bounds < len(data)]
+    trigrams = symbols.astype(np.int32)
+    for weight in (_SYMBOLS, _SYMBOLS**2):
+        symbols = np.roll(symbols, 1)
+        symbols[starts] = _BEFORE
+        trigrams += symbols * np.int32(weight)
+    return trigrams, bounds
 
 
 def _probabilities(counts: np.ndarray, prior_weight: float) -> np.ndarray:
