@@ -5,6 +5,8 @@ All but the last return the documents' own columns, any extra ones included, and
 gives an empty table. Models and corpus statistics are learned from each stage's own input.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from viewmill.llm.jobs import store
@@ -15,6 +17,8 @@ from viewmill.llm.queries import describe_pieces, read_corpus, word_tokenizer
 from viewmill.llm.secret_samples import labelled_samples
 from viewmill.llm.secret_scan import redact_secrets, train_secret_model
 from viewmill.llm.substrings import without_repeats
+from viewmill.session import build_session
+from viewmill.sources.tables import replace_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +61,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--inputs", required=True, help="folder or database with the documents")
+    parser.add_argument("--output", required=True, help="table to replace by the sequences")
+    args = parser.parse_args()
+    replace_table(run(build_session("corpus pipeline"), args.inputs), args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -44,7 +44,9 @@ def literal_scan(text, rules):
         lead = rules[other[2]].priority - rules[own[2]].priority
         if lead:
             return lead > 0 and other[0] <= own[1] and own[0] <= other[1]
-        return other[2] < own[2] if other[:2] == own[:2] else other[0] <= own[0] <= own[1] <= other[1]
+        if other[:2] == own[:2]:
+            return other[2] < own[2]
+        return other[0] <= own[0] and own[1] <= other[1]
 
     def described(own):
         rule = rules[own[2]]
@@ -86,7 +88,8 @@ def test_detections_are_those_of_the_literal_scan(spark, rules, parts):
 
 
 def test_the_report_keeps_every_base_place(spark, tmp_path):
-    rows = [(1, None), (2, "x CC_BY-NC; cc by, écc by. General public licenses"), (3, "MIT license")]
+    texts = [None, "x CC_BY-NC; cc by, écc by. General public licenses", "MIT license"]
+    rows = enumerate(texts, start=1)
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     assert rows_of(license_findings(spark, tmp_path)) == [
         (1, 0, 0, None, None, "", "", 0.0),

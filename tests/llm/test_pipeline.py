@@ -1,15 +1,17 @@
 """The corpus pipeline end to end, and the named queries against SQL and on empty tables."""
 
-import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.helpers import frame, in_order, rows_of
+from tests.helpers import assert_matches_sql, frame, rows_of
 from tests.llm.corpora import documents, prose
 from tests.llm.test_tokens import ids_of
 from viewmill.llm import queries, statements
+from viewmill.llm.__main__ import main
 from viewmill.llm.jobs import store
+from viewmill.sources.tables import read_table
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark):
@@ -51,11 +53,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     ids=["repeated_passages", "exact_neighbours"],
 )
 def test_queries_match_their_sql(spark, sample, query, statement):
-    connection = duckdb.connect(config={"threads": 2})
-    for name in ("documents", "embeddings"):
-        connection.read_parquet(str(sample / f"{name}.parquet")).create_view(name)
-    found, expected = query(spark, sample), connection.sql(statement)
-    assert found.columns == expected.columns and rows_of(found) == in_order(expected.fetchall())
+    assert_matches_sql(query(spark, sample), statement, sample)
 
 
 @pytest.fixture(scope="module")
@@ -67,21 +65,40 @@ def empty_corpus(spark, tmp_path_factory):
     return str(folder)
 
 
+@pytest.mark.parametrize("query", [*queries.NAMED_QUERIES, corpus_pipeline.run])
+def test_empty_tables_give_empty_results(spark, empty_corpus, query):
+    assert query(spark, empty_corpus).collect() == []
+
+
+@pytest.fixture(scope="module")
+def extreme_corpus(spark, tmp_path_factory):
+    """Texts of a megabyte, each twice, and one that is deliberately not UTF-8."""
+    folder = tmp_path_factory.mktemp("extreme_corpus")
+    texts = [prose(170_000, 0), "z" * 1_000_000, "cc by " * 170_000]
+    docs = documents(spark, [(*row, "en") for row in enumerate([*texts, *texts, ""])])
+    broken = F.when(F.col("doc_id") == 6, F.unhex(F.lit("61FF20C3")).cast("string"))
+    docs = docs.withColumn("text", F.coalesce(broken, "text"))
+    docs.write.parquet(str(folder / "documents.parquet"))
+    return str(folder)
+
+
 @pytest.mark.parametrize(
-    "query",
+    "query, column, expected",
     [
-        queries.document_languages,
-        queries.approximate_neighbours,
-        queries.sentence_piece_ids,
-        queries.token_file_index,
-        queries.secret_findings,
-        queries.packed_sequences,
-        queries.license_findings,
-        queries.duplicate_classes,
-        queries.repeated_passages,
-        queries.exact_neighbours,
-        corpus_pipeline.run,
+        (queries.document_languages, "lang_pred", ["en"] * 7),
+        (queries.sentence_piece_ids, "round_trip", [True] * 7),
+        (queries.token_file_index, "n_tokens > 100000", [True] * 6 + [False]),
+        (queries.secret_findings, "spans", [""] * 7),
+        (queries.license_findings, "n_base", [0, 0, 170_000] * 2 + [0]),
+        (queries.duplicate_classes, "class_id", [0, 1, 2, 0, 1, 2, 6]),
+        (queries.repeated_passages, "n_removed", [0, 0, 0, 170_000, 0, 340_000, 0]),
     ],
 )
-def test_empty_tables_give_empty_results(spark, empty_corpus, query):
-    assert query(spark, empty_corpus).collect() == []
+def test_very_long_and_broken_texts(spark, extreme_corpus, query, column, expected):
+    found = query(spark, extreme_corpus).selectExpr("doc_id", column)
+    assert rows_of(found) == list(enumerate(expected))
+
+
+def test_the_command_line_writes_a_query_to_a_table(spark, data_root, tmp_path):
+    main(f"exact_neighbours --inputs {data_root}/sf0.001 --output {tmp_path}/found".split())
+    assert read_table(spark, f"{tmp_path}/found").count() == 50

@@ -90,4 +90,4 @@ def test_odd_rows_encode_as_in_the_library_and_decode_to_themselves(spark, libra
 
 
 def test_every_sample_text_makes_the_round_trip(spark, sample):
-    assert rows_of(sentence_piece_ids(spark, sample).groupBy("round_trip").count()) == [(True, 1000)]
+    assert rows_of(sentence_piece_ids(spark, sample), "round_trip") == [(True,)] * 1_000

@@ -59,8 +59,8 @@ def test_wavelet_ranks(symbols):
 def test_matching_statistics(indexed, patterns):
     def longest(rest, turn):
         earlier = [bytes(symbols) for symbols, own in indexed if own < turn]
-        sizes = range(1, len(rest) + 1)
-        return max((n for n in sizes if any(bytes(rest[:n]) in text for text in earlier)), default=0)
+        prefixes = (bytes(rest[: size + 1]) for size in range(len(rest)))
+        return sum(any(prefix in text for text in earlier) for prefix in prefixes)
 
     found = FmIndex(*as_arrays(indexed)).matching_statistics(*as_arrays(patterns))
     assert found.tolist() == [longest(p[at:], turn) for p, turn in patterns for at in range(len(p))]

@@ -129,7 +129,8 @@ def test_a_length_that_is_no_power_of_two_is_refused(spark, tokenizer):
 
 def test_the_reports_on_the_sample(spark, data_root):
     location = data_root / "sf0.001"
-    corpus = {i: ids_of(text) for i, text in rows_of(read_corpus(spark, location), "doc_id", "text")}
+    texts = rows_of(read_corpus(spark, location), "doc_id", "text")
+    corpus = {doc_id: ids_of(text) for doc_id, text in texts}
     starts = np.cumsum([0, *map(len, corpus.values())])
     assert rows_of(token_file_index(spark, location)) == [
         (i, start, len(ids), checksum(ids)) for (i, ids), start in zip(corpus.items(), starts)

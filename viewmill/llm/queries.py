@@ -145,3 +145,17 @@ def exact_neighbours(spark: SparkSession, location: str) -> DataFrame:
     steps = F.transform("embedding", lambda component: F.floor(component.cast("double") * 1024))
     quantized = vectors.withColumn("embedding", steps)
     return exact_top_k(quantized.where(F.col("vec_id") % 100 == 0), quantized, k=10)
+
+
+NAMED_QUERIES = (
+    document_languages,
+    duplicate_classes,
+    repeated_passages,
+    secret_findings,
+    license_findings,
+    sentence_piece_ids,
+    token_file_index,
+    packed_sequences,
+    exact_neighbours,
+    approximate_neighbours,
+)
