@@ -36,19 +36,9 @@ def exact_quantiles(
     are ranked in parallel, and only the values at the wanted ranks are brought together.
     """
     counts = counts.where(F.col("value").isNotNull())
-    ranked = with_running(counts, keys, ["value"], first_rank=sum_before(F.col("occurrences")))
-    sizes = counts.groupBy(*keys).agg(F.sum("occurrences").alias("size"))
-
-    def value_at(rank: Column) -> Column:
-        return F.max(F.when(F.col("first_rank") <= rank, F.col("value")))
-
-    def quantile(share: float) -> Column:
-        position = (F.col("size") - 1) * share
-        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-        return below + (above - below) * F.max(position - F.floor(position))
-
-    groups = ranked.join(sizes, list(keys)).groupBy(*keys)
-    return groups.agg(*[quantile(share).alias(name) for name, share in shares.items()])
+    sizes = counts.groupBy(*keys).agg(F.sum("occurrences").alias("n"))
+    groups = _ranked(counts, keys).join(sizes, list(keys)).groupBy(*keys)
+    return groups.agg(*[_quantile(share).alias(name) for name, share in shares.items()])
 
 
 def describe_numeric(rows: DataFrame) -> DataFrame:
@@ -69,19 +59,20 @@ def describe_numeric(rows: DataFrame) -> DataFrame:
     )
     # Squares are taken around the mean, which keeps small deviations of large values accurate.
     squares = F.sum((value - F.col("mean")) ** 2 * weight)
-    moments = (
-        counts.join(F.broadcast(centres), "column_name")
+    summaries = (
+        _ranked(counts, ["column_name"])
+        .join(F.broadcast(centres), "column_name")
         .groupBy("column_name", "n", "mean")
         .agg(
             F.sqrt(F.try_divide(squares, F.col("n") - 1)).alias("std"),
             F.min(value).alias("min"),
             F.max(value).alias("max"),
+            *[_quantile(share).alias(name) for name, share in QUARTILES.items()],
         )
     )
     return (
         listed(rows.sparkSession, "column_name", names)
-        .join(moments, "column_name", "left")
-        .join(exact_quantiles(counts, ["column_name"], QUARTILES), "column_name", "left")
+        .join(summaries, "column_name", "left")
         .fillna({"n": 0})
         .select("column_name", "n", "mean", "std", "min", *QUARTILES, "max")
     )
@@ -112,6 +103,21 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     )
 
 
+def _ranked(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return with_running(counts, keys, ["value"], first_rank=sum_before(F.col("occurrences")))
+
+
+def _quantile(share: float) -> Column:
+    """Aggregate over a group's ranked values, of which there are ``n``."""
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when(F.col("first_rank") <= rank, F.col("value")))
+
+    position = (F.col("n") - 1) * share
+    below, above = value_at(F.floor(position)), value_at(F.ceil(position))
+    return below + (above - below) * F.max(position - F.floor(position))
+
+
 def _cells(rows: DataFrame, names: Sequence[str], as_type: str) -> DataFrame:
     alike = rows.select(*[F.col(f"`{name}`").cast(as_type) for name in names])
     return alike.unpivot([], None, "column_name", "value")
