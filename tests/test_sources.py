@@ -15,7 +15,7 @@ from pyspark.sql.types import LongType, StringType
 
 from tests.helpers import failing, frame, rows_of, setting
 from viewmill.sources import filesystem
-from viewmill.sources.batches import BatchLog, KeyedTable, RangedLog, hash_range
+from viewmill.sources.batches import BatchLog, KeyedTable, RangedLog
 from viewmill.sources.csv_text import parse_lines, read_csv, read_csv_file
 from viewmill.sources.inputs import read_input
 from viewmill.sources.markets import RAW_TRACKER_SCHEMA, load_markets
@@ -178,9 +178,10 @@ def test_a_keyed_table_refuses_a_batch_out_of_order(spark, tmp_path):
 
 
 def test_a_lookup_opens_only_the_ranges_of_its_keys(spark, tmp_path):
-    by_id = hash_range(["id"], 8)
-    keyed = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], snapshot_every=3, range_of=by_id)
+    # The table keeps the eight ranges that it starts with.
+    layout = {"schema": "id bigint", "keys": ["id"], "ranged_by": ["id"], "snapshot_every": 3}
     for number in range(6):
+        keyed = KeyedTable(spark, str(tmp_path), **layout, ranges=8 + number)
         keyed.upsert(number, spark.range(100 * number, 100 * number + 100))
     found = keyed.lookup(spark.range(1))
     assert rows_of(found) == [(0,)] and keyed.read().count() == 600

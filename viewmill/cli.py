@@ -41,6 +41,7 @@ from viewmill.plans.viewing.reach import ReachSummaries
 from viewmill.registry import named_queries
 from viewmill.session import build_session
 from viewmill.sources import filesystem, markets, tables
+from viewmill.sources.batches import KEY_RANGES
 from viewmill.sources.csv_text import read_lines
 from viewmill.sources.inputs import input_address, read_input, read_inputs
 from viewmill.sources.schemas import INPUT_SCHEMAS, SchemaError
@@ -116,6 +117,7 @@ QUARANTINE = option("--quarantine", "table for the rejected rows")
 REGISTRY = option("--registry", "folder that holds the training runs")
 BATCH = option("--batch", "the batch's number; one that has been applied is skipped", type=int)
 AS_OF = option("--as-of", "the reporting day (default: today)", type=day, default="today")
+RANGES = option("--key-ranges", "ranges in which a new table is kept", type=int, default=KEY_RANGES)
 CORRECTIONS = (
     switch("--dedupe-highlights", "count a view once, however many highlight entries match"),
     switch("--uniform-metrics", "measure the 14-day window like the others"),
@@ -212,10 +214,10 @@ def load_consent(spark: SparkSession, args: Namespace) -> None:
     load_messages(read_input(spark, args.inputs, "consent_events"), args.table, args.quarantine)
 
 
-@command(INPUTS, FOLDER, *RESULT)
+@command(INPUTS, FOLDER, RANGES, *RESULT)
 def upsert_consent(spark: SparkSession, args: Namespace) -> None:
     """Upsert the consent messages that are new into the table of current states."""
-    state = ConsentState(spark, args.folder)
+    state = ConsentState(spark, args.folder, args.key_ranges)
     state.apply(read_input(spark, args.inputs, "consent_events"))
     _deliver(state.read(), args)
 
@@ -362,6 +364,7 @@ def runs(spark: SparkSession, args: Namespace) -> None:
     option("--files-per-batch", "the most files per input and batch", type=int, default=1000),
     option("--inputs", "location of asset_genres, for genre-watch-time", default="./"),
     AS_OF,
+    RANGES,
     *RESULT,
 )
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -371,6 +374,8 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         settings["as_of"] = args.as_of
     if kind is GenreWatchTime:
         settings["asset_genres"] = read_input(spark, args.inputs, "asset_genres")
+    if "key_ranges" in inspect.signature(kind).parameters:
+        settings["key_ranges"] = args.key_ranges
     job = kind(spark, args.folder, **settings)
     job.follow(args.landing, args.files_per_batch, args.interval)
     _deliver(job.read(), args)

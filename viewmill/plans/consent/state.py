@@ -10,7 +10,7 @@ from viewmill.plans.consent.messages import (
     QUARANTINE_SCHEMA,
     sort_messages,
 )
-from viewmill.sources.batches import KEY_RANGES, BatchLog, KeyedTable, hash_range
+from viewmill.sources.batches import KEY_RANGES, BatchLog, KeyedTable
 from viewmill.sources.scratch import materialize, scratch_scope
 
 STATE_SCHEMA = f"""
@@ -28,8 +28,9 @@ class ConsentState:
 
     def __init__(self, spark: SparkSession, folder: str, key_ranges: int = KEY_RANGES):
         keys = ["user_id"]
-        by_user = hash_range(keys, key_ranges)
-        self.users = KeyedTable(spark, f"{folder}/users", STATE_SCHEMA, keys, range_of=by_user)
+        self.users = KeyedTable(
+            spark, f"{folder}/users", STATE_SCHEMA, keys, ranged_by=keys, ranges=key_ranges
+        )
         self.quarantine = BatchLog(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
 
     @scratch_scope()

@@ -170,8 +170,10 @@ class KeyedTable:
     folders older than the last snapshot are no longer opened.
 
     The newest row is that of the latest batch or, if ``newest_by`` names columns, the one that is
-    greatest in them, so that a late row never replaces a more recent one. ``range_of`` must be
-    computed from key columns that every lookup names, and may never change for a stored table.
+    greatest in them, so that a late row never replaces a more recent one.
+
+    With ``ranged_by``, key columns that every lookup names, rows are stored in so many ``ranges``
+    of their hash. A table keeps the number of ranges with which it was first written.
     """
 
     def __init__(
@@ -182,8 +184,13 @@ class KeyedTable:
         keys: Sequence[str],
         newest_by: Sequence[str] = (),
         snapshot_every: int = 32,
-        range_of: Column | None = None,
+        ranged_by: Sequence[str] = (),
+        ranges: int = KEY_RANGES,
     ):
+        range_of, self._layout = None, None
+        if ranged_by:
+            ranges = int(next(iter(filesystem.list_names(spark, f"{folder}/ranges")), ranges))
+            range_of, self._layout = F.pmod(F.xxhash64(*ranged_by), ranges), f"ranges/{ranges}"
         self.log = BatchLog(spark, folder, f"{schema}, _batch bigint, _present boolean", range_of)
         self.columns = self.log.schema.names[:-2]
         self.keys = list(keys)
@@ -200,6 +207,8 @@ class KeyedTable:
             if self.log.has(number):
                 return
             raise ValueError(f"batch {number} comes after later batches of {self.log.folder}")
+        if self._layout and not earlier:
+            filesystem.mark(self.log.spark, f"{self.log.folder}/{self._layout}")
         is_present = F.col(present).eqNullSafe(True) if present else F.lit(True)
         changes = rows.select(
             *self.columns, F.lit(number).alias("_batch"), is_present.alias("_present")
@@ -241,11 +250,6 @@ class KeyedTable:
         return last_per_key(versions, self.keys, self.newest_by).where("_present")
 
 
-def hash_range(keys: Sequence[str], ranges: int) -> Column:
-    """To which of so many ranges of hashes a key belongs."""
-    return F.pmod(F.xxhash64(*keys), F.lit(ranges))
-
-
 def ranges_in(rows: DataFrame, range_of: Column) -> set[int]:
     """The ranges that some rows touch."""
     return {number for (number,) in rows.select(range_of).distinct().collect()}

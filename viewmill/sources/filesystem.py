@@ -49,7 +49,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def mark(spark: SparkSession, path: str) -> None:
     """Make an empty file, which on every file system appears in a single step."""
     system, location = _resolve(spark, path)
-    system.create(location, False).close()
+    system.create(location).close()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

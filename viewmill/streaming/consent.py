@@ -21,14 +21,7 @@ from viewmill.plans.consent.messages import (
     read_messages,
     sort_messages,
 )
-from viewmill.sources.batches import (
-    KEY_RANGES,
-    BatchLog,
-    KeyedTable,
-    RangedLog,
-    hash_range,
-    ranges_in,
-)
+from viewmill.sources.batches import KEY_RANGES, BatchLog, KeyedTable, RangedLog, ranges_in
 from viewmill.sources.scratch import materialize, scratch_scope
 from viewmill.streaming.job import StreamJob, upserting
 
@@ -134,8 +127,10 @@ class SignUpConsent(StreamJob):
     ):
         super().__init__(spark, folder)
         self.within = within
-        keys, by_user = ["user_id", "created_at"], hash_range(["user_id"], key_ranges)
-        self.sign_ups = KeyedTable(spark, f"{folder}/sign_ups", self.schema, keys, range_of=by_user)
+        keys = ["user_id", "created_at"]
+        self.sign_ups = KeyedTable(
+            spark, f"{folder}/sign_ups", self.schema, keys, ranged_by=["user_id"], ranges=key_ranges
+        )
         times = "user_id string, time timestamp_ntz, events bigint"
         self.answers = RangedLog(spark, f"{folder}/answers", times, self._period(F.col("time")))
 

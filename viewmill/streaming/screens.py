@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from viewmill.operators.frames import stack
 from viewmill.plans.usage.sessions import SESSION, VIEW_FIELDS, first_views, view_order
-from viewmill.sources.batches import KEY_RANGES, KeyedTable, RangedLog, hash_range, ranges_in
+from viewmill.sources.batches import KEY_RANGES, KeyedTable, RangedLog, ranges_in
 from viewmill.sources.schemas import INPUT_SCHEMAS
 from viewmill.sources.scratch import materialize, scratch_scope
 from viewmill.streaming.job import StreamJob
@@ -57,9 +57,9 @@ class LandingSessions(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, key_ranges: int = KEY_RANGES):
         super().__init__(spark, folder)
-        by_session = hash_range(SESSION, key_ranges)
+        layout = self._first_view_schema, SESSION
         self.sessions = KeyedTable(
-            spark, f"{folder}/sessions", self._first_view_schema, SESSION, range_of=by_session
+            spark, f"{folder}/sessions", *layout, ranged_by=SESSION, ranges=key_ranges
         )
         self.counts = KeyedTable(spark, f"{folder}/counts", self.schema, _ENTRY)
 

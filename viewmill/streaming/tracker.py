@@ -10,7 +10,7 @@ from viewmill.functions.dates import time_slot
 from viewmill.operators.frames import stack, value_range
 from viewmill.operators.intervals import with_chain_start
 from viewmill.plans.identity.stitching import DEVICE, device_user_map
-from viewmill.sources.batches import KEY_RANGES, KeyedTable, hash_range
+from viewmill.sources.batches import KEY_RANGES, KeyedTable
 from viewmill.sources.scratch import materialize, scratch_scope
 from viewmill.streaming.job import StreamJob, upserting
 
@@ -59,9 +59,9 @@ class SharedDevices(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, key_ranges: int = KEY_RANGES):
         super().__init__(spark, folder)
-        by_device = hash_range(DEVICE, key_ranges)
+        layout = self._pair_schema, [*DEVICE, "user_id"]
         self.pairs = KeyedTable(
-            spark, f"{folder}/pairs", self._pair_schema, [*DEVICE, "user_id"], range_of=by_device
+            spark, f"{folder}/pairs", *layout, ranged_by=DEVICE, ranges=key_ranges
         )
         self.devices = KeyedTable(spark, f"{folder}/devices", self.schema, DEVICE)
 
@@ -107,8 +107,10 @@ class DeviceVisits(StreamJob):
     ):
         super().__init__(spark, folder)
         self.gap = gap
-        keys, by_device = [*DEVICE, "started_at"], hash_range(DEVICE, key_ranges)
-        self.visits = KeyedTable(spark, f"{folder}/visits", self.schema, keys, range_of=by_device)
+        keys = [*DEVICE, "started_at"]
+        self.visits = KeyedTable(
+            spark, f"{folder}/visits", self.schema, keys, ranged_by=DEVICE, ranges=key_ranges
+        )
 
     def read(self) -> DataFrame:
         return self.visits.read()
