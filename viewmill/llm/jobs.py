@@ -89,8 +89,10 @@ def each_of(parts: Column) -> Column:
 
 def in_id_order(docs: DataFrame) -> DataFrame:
     """The texts in partitions that ascend by ``doc_id``: null first, ties in a fixed order."""
-    order = ["doc_id", F.xxhash64("text")]
-    return texts_of(docs).repartitionByRange(*order).sortWithinPartitions(*order)
+    # The partition that a row comes from lets even very many repeats of one row be parted.
+    texts = texts_of(docs).withColumn("origin", F.spark_partition_id())
+    order = ["doc_id", F.xxhash64("text"), "origin"]
+    return texts.repartitionByRange(*order).sortWithinPartitions(*order).drop("origin")
 
 
 def add_offsets(rows: DataFrame, groups: Sequence[str], size: Column, position: str) -> DataFrame:
