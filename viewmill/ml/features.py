@@ -5,10 +5,11 @@ from dataclasses import dataclass
 
 from pyspark.ml import Transformer
 from pyspark.ml.feature import CountVectorizerModel, HashingTF, SQLTransformer, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from viewmill.operators.skew import salted_join
+from viewmill.session import in_parallel
 from viewmill.sources.scratch import materialize
 
 NAMED_INDICATORS = 1 << 18
@@ -52,13 +53,17 @@ class Preparation:
         named: int = NAMED_INDICATORS,
     ) -> "Preparation":
         """Learn from rows. A number that has no values gets the mean 0."""
-        found = []
-        if categorical:
+
+        def commonest() -> list[Row]:
+            if not categorical:
+                return []
             values = _category_values(rows, categorical)
-            found = values.orderBy(F.desc("count"), "name", "value").take(named + 1)
+            return values.orderBy(F.desc("count"), "name", "value").take(named + 1)
+
+        found, means = in_parallel(rows.sparkSession, [commonest, lambda: _means(rows, numeric)])
         kept = sorted(found[:named], key=lambda row: (categorical.index(row.name), row.value))
         indicators = list(dict.fromkeys(f"{row.name}_{row.value}" for row in kept))
-        return cls(_means(rows, numeric), categorical, indicators, named * (len(found) > named))
+        return cls(means, categorical, indicators, named * (len(found) > named))
 
     @property
     def names(self) -> list[str]:

@@ -21,6 +21,7 @@ from viewmill.plans.viewing.engagement import (
     engagement_per_user,
     window_column,
 )
+from viewmill.session import in_parallel
 from viewmill.settings import HISTORY_FLOOR, MAIN_ACCOUNT_PREFIX, MAIN_MARKET
 from viewmill.sources.inputs import read_inputs
 
@@ -75,23 +76,27 @@ def build_profiles(
     whom to contact. Activity and viewing columns are null, not 0, where a user has no rows. Every
     log is reduced to one row per user before it is joined, so a very active account skews no join.
     """
-    messages = read_messages(inputs.consent_events)
+    views = inputs.video_views.where(F.col("user_id").startswith(rules.id_prefix))
+    catalog = inputs.assets, inputs.asset_genres
+    records = inputs.user_factsheet, inputs.user_snapshots
+    # Each JSON table gets a first pass when it is opened, so these are prepared side by side.
+    messages, addressable, metrics = in_parallel(
+        views.sparkSession,
+        [
+            lambda: read_messages(inputs.consent_events),
+            lambda: accounts.addressable_accounts(*records, rules.counting_rule, rules.id_prefix),
+            lambda: engagement_per_user(views, *catalog, as_of, rules.engagement),
+        ],
+    )
     screen_views, sign_ups = inputs.screen_views, inputs.account_created
     if rules.engagement.cap_at_as_of:
         messages = messages.where(F.col("consent_date") <= as_of)
         screen_views = screen_views.where(F.col("base_date") <= as_of)
         sign_ups = sign_ups.where(F.col("created_at") < midnight(as_of + timedelta(days=1)))
 
-    addressable = accounts.addressable_accounts(
-        inputs.user_factsheet, inputs.user_snapshots, rules.counting_rule, rules.id_prefix
-    )
     consent = latest_consent(messages, rules.consent_floor, rules.excluded_url)
     active = accounts.active_days(screen_views, as_of, rules.activity_days, rules.market)
     new = accounts.new_users(sign_ups, as_of, rules.activity_days)
-    views = inputs.video_views.where(F.col("user_id").startswith(rules.id_prefix))
-    metrics = engagement_per_user(
-        views, inputs.assets, inputs.asset_genres, as_of, rules.engagement
-    )
     return (
         accounts.reachable_accounts(addressable, consent)
         .join(active, "user_id", "left")

@@ -17,11 +17,12 @@ def parse_messages(
 
     ``parsed_text`` is what Spark's parser was given: the text itself or, for the rare one that it
     may misread, a simpler equivalent; null if no parser can follow its depth. ``flags`` names the
-    keys that hold yes-or-no answers. A table without any such text is read without Python.
+    keys that hold yes-or-no answers. A first pass looks for such texts, so that a table without
+    any is parsed without Python.
     """
     text = F.col(column)
     is_rare = may_be_misread(text)
-    if rows.isStreaming or rows.where(is_rare).count():
+    if rows.isStreaming or not rows.where(is_rare).isEmpty():
         text = F.when(is_rare, simplified(F.when(is_rare, text), schema, flags)).otherwise(text)
     prepared = rows.withColumn("parsed_text", text)
     return computed_once(prepared, "message", json_object(F.col("parsed_text"), schema))
