@@ -59,7 +59,7 @@ def several_parts(spark):
 
 
 @settings(max_examples=200, deadline=None)
-@given(texts=st.lists(st.text() | st.text("aAsétT'.,!1 \ń "), min_size=1, max_size=4))
+@given(texts=st.lists(st.text() | st.text("aAsétT'.,!?%)<|>1 \ń "), min_size=1))
 def test_encoding_word_by_word_changes_no_id(tokenizer, texts):
     encoded = tokenizer.encode(pa.array(texts)).to_pylist()
     assert list(map(as_list, encoded)) == list(map(ids_of, texts))

@@ -20,8 +20,10 @@ from viewmill.llm.arrays import join_runs, split_words
 ID_TYPE = "<u4"
 
 _REMEMBERED_WORDS = 400_000
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
-_PROBE = " It's a  Mixed\tprobe,\nwith CamelCase. Größe, ÉTÉ señor 2024 a1b (x).. it 's\r\n\v\fend "
+
+# Latin letters and then punctuation, but no apostrophe and nothing that begins a special token.
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]{0,8})")
+_PROBE = " It's a  Mixed\tprobe,\nwith CamelCase. Größe, ÉTÉ?! señor 2024 a1b (x) it 's\r\n\v\fend "
 
 
 def tokenizer_file(name: str) -> str:
@@ -59,7 +61,7 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._split_stem = self._tokenizer.model.tokenize
-        self._marks = {mark: self._whole(mark) for mark in ("", ".", ",")}
+        self._marks = lru_cache(maxsize=4096)(self._whole)
         letters = filter(_PLAIN_WORD.fullmatch, map(chr, range(256)))
         self._spelling = {ord(letter): self._prepared(letter) for letter in letters}
         self._known: dict[str, bytes] = {}
@@ -82,8 +84,11 @@ class _Encoder:
         plain = _PLAIN_WORD.fullmatch(word)
         if plain is None:
             return self._whole(word)
-        tokens = self._split_stem(plain[1].translate(self._spelling))
-        return _packed([token.id for token in tokens]) + self._marks[plain[2]]
+        stem, marks = plain.groups()
+        ids = marks and self._known.get(stem)
+        if not ids:
+            ids = _packed([token.id for token in self._split_stem(stem.translate(self._spelling))])
+        return ids + self._marks(marks)
 
     def _whole(self, text: str) -> bytes:
         return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
