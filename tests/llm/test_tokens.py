@@ -71,6 +71,14 @@ def test_a_tokenizer_that_keeps_white_space_gets_whole_texts(spark):
     assert list(map(as_list, encoded.to_pylist())) == [ids_of(text, name) for text in texts]
 
 
+def test_an_added_word_is_honoured(spark, tmp_path):
+    extended = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
+    extended.add_tokens(["view mill"])
+    extended.save(str(tmp_path / "extended.json"))
+    loaded = DocumentTokenizer.load(spark, str(tmp_path / "extended.json"), 2)
+    assert as_list(loaded.encode(pa.array(["view mill"]))[0].as_py()) == [49_408, 2]
+
+
 def test_control_bytes_and_data_bytes():
     control, data = varbyte.encode(np.array([7, 0x1234, 0x010000, 0xAABBCCDD, 255]))
     assert control.tolist() == [0b11_10_01_00, 0]

@@ -152,7 +152,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The unchanged rows whose text has a letter and exceeds ``min_score`` in some language.
 
-    A model that has learned no language cannot judge, and rejects only texts without a letter.
+    A model that has learned no language rejects only texts without a letter.
     """
     if not model.languages:
         return docs.where(whole_text().rlike(_LETTER))

@@ -23,6 +23,7 @@ _REMEMBERED_WORDS = 400_000
 
 # Latin letters and then punctuation, but no apostrophe and nothing that begins a special token.
 _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]{0,8})")
+_BRACKETED = re.compile(r"[<\[]\S*")
 _PROBE = " It's a  Mixed\tprobe,\nwith CamelCase. Größe, ÉTÉ?! señor 2024 a1b (x) it 's\r\n\v\fend "
 
 
@@ -53,7 +54,7 @@ class _Encoder:
     """Gives the library's ids, but encodes each distinct word once where that is the same.
 
     It is the same for a tokenizer that drops white space and treats each word by itself, which a
-    probe text shows. Any other tokenizer gets whole texts.
+    probe text shows, and whose added tokens are in brackets. Any other gets whole texts.
     """
 
     def __init__(self, definition: str):
@@ -65,7 +66,9 @@ class _Encoder:
         letters = filter(_PLAIN_WORD.fullmatch, map(chr, range(256)))
         self._spelling = {ord(letter): self._prepared(letter) for letter in letters}
         self._known: dict[str, bytes] = {}
-        self._by_word = b"".join(map(self._word, _PROBE.split())) == self._whole(_PROBE)
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        passes_probe = b"".join(map(self._word, _PROBE.split())) == self._whole(_PROBE)
+        self._by_word = passes_probe and all(map(_BRACKETED.fullmatch, added))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         if not self._by_word:
