@@ -26,13 +26,6 @@ def listed(spark: SparkSession, name: str, texts: Sequence[str]) -> DataFrame:
     return literal_rows(spark, [(text,) for text in texts], f"{name} string")
 
 
-def value_range(rows: DataFrame, column: str) -> tuple[Column, Column]:
-    """A column's least and greatest value as literals, by which another scan can skip files."""
-    ends = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    lowest, highest = (F.lit(end).cast(rows.schema[column].dataType) for end in ends)
-    return lowest, highest
-
-
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column, such as a parsed document, so that it is computed once per row.
 

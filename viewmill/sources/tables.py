@@ -14,7 +14,6 @@ from collections.abc import Iterable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewmill.sources import filesystem

@@ -1,13 +1,14 @@
 """Streaming jobs that follow the client-side tracker."""
 
+from collections import defaultdict
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from viewmill.functions.dates import time_slot
-from viewmill.operators.frames import stack, value_range
+from viewmill.functions.dates import midnight, time_slot
+from viewmill.operators.frames import stack
 from viewmill.operators.intervals import with_chain_start
 from viewmill.plans.identity.stitching import DEVICE, device_user_map
 from viewmill.sources.batches import KEY_RANGES, KeyedTable
@@ -130,13 +131,28 @@ class DeviceVisits(StreamJob):
                 F.count("user_id").alias("signed_in_views"),
             )
         )
-        # A visit's end never moves back, and those that ended well before the batch are not read.
-        earliest, _ = value_range(arrived, "started_at")
-        in_reach = F.col("ended_at") >= earliest - self.gap
-        stored = self.visits.lookup(arrived.select(*DEVICE), where=in_reach)
-        spans = with_chain_start(stack([stored, arrived]), DEVICE, self.gap)
+        spans = with_chain_start(stack([*self._in_reach(arrived), arrived]), DEVICE, self.gap)
         self.visits.upsert(number, _changed_visits(spans), "stands")
 
+    def _in_reach(self, arrived: DataFrame) -> list[DataFrame]:
+        """The stored visits of a batch's devices, without those that ended well before it.
+
+        Ranges are read in groups of similar lateness, so a very late event opens the history of
+        its own range only. A visit's end never moves back, which makes it safe to filter on.
+        """
+        range_of = self.visits.log.range_of
+        first_days = dict(arrived.groupBy(range_of).agg(F.min("started_at").cast("date")).collect())
+        latest, by_lateness = max(first_days.values(), default=None), defaultdict(dict)
+        for number, day in first_days.items():
+            by_lateness[(latest - day).days.bit_length() // 2][number] = day
+        return [
+            self.visits.lookup(
+                arrived.where(range_of.isin(*days)).select(*DEVICE),
+                where=F.col("ended_at") >= midnight(min(days.values())) - self.gap,
+            )
+            for days in by_lateness.values()
+        ]
+
 
 def _sharing(pairs: DataFrame) -> DataFrame:
     # Spark applies the limit of two before the shuffle, so a cloned device stays spread out.
