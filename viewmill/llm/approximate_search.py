@@ -22,11 +22,13 @@ from viewmill.llm.exact_search import (
     top_lists,
     usable_queries,
 )
-from viewmill.llm.jobs import each_of, spread_over, store
+from viewmill.llm.jobs import each_of, parts_for, spread_over, store
 from viewmill.llm.kmeans_tree import KMeansTree
+from viewmill.operators.skew import shuffle_width
 
 _WIDENING = 1.1
 _QUERIES_AT_ONCE = 256
+_MIN_SHARD_ROWS = 512
 
 
 @dataclass(frozen=True)
@@ -101,10 +103,11 @@ class VectorIndex:
         """The ``k`` best rows in each query's first leaves, ranked as by an exact search.
 
         Scores are exact inner products in double precision. A query visits further leaves until it
-        has seen over ``k`` rows. Small leaves share a shard, a leaf of over ``tile_rows`` rows is
-        spread over several, and a shard's queries are cut into blocks of that size.
+        has seen over ``k`` rows. Small leaves share a shard of at most ``tile_rows`` rows, a large
+        leaf is spread over several, and a shard's queries are cut into blocks of that size.
         """
-        layout = _Layout(self.tree, self.sizes, bounds_of(self.sizes), tile_rows)
+        even_share = max(_MIN_SHARD_ROWS, parts_for(self.sizes.sum(), shuffle_width(queries)))
+        layout = _Layout(self.tree, self.sizes, bounds_of(self.sizes), min(tile_rows, even_share))
         shared = self.rows.sparkSession.sparkContext.broadcast(layout)
 
         @F.arrow_udf("long")
@@ -117,7 +120,9 @@ class VectorIndex:
                     yield shared.value.probes(batch.slice(start, _QUERIES_AT_ONCE), visits, k)
 
         schema = "vec_id long, embedding array<double>, shard long, leaves array<int>"
-        probes = store(usable_queries(_nonzero(queries)).mapInArrow(route, schema))
+        # A query is few bytes but much work, so its file size says nothing about the tasks needed.
+        queries = usable_queries(_nonzero(queries)).repartition(shuffle_width(queries), "vec_id")
+        probes = store(queries.mapInArrow(route, schema))
         loads = store(probes.groupBy("shard").agg(F.ceil(F.count("*") / tile_rows).alias("blocks")))
         asked = probes.join(loads, "shard")
         asked = asked.withColumn("block", spread_over("vec_id", F.col("blocks"))).drop("blocks")
