@@ -1,8 +1,9 @@
 """Finding license notices with ordered signature rules, in Spark's built-in functions alone."""
 
+import json
 import re
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cache
 from pathlib import Path
 
@@ -15,6 +16,10 @@ from viewmill.operators.frames import computed_once
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+_RULE_FIELDS = """
+    rule int, label string, priority int, is_base boolean, keywords array<string>, regex string
+"""
+
 # No word holds these characters, so they can mark the ends of a match.
 _OPEN, _CLOSE = "<", ">"
 
@@ -62,12 +67,12 @@ def find_licenses(docs: DataFrame, rules: Sequence[LicenseRule] | None = None) -
     Null and empty texts have no words and no detections. Nothing is shuffled, and the work is
     linear in the length of a text.
     """
-    rules = default_rules() if rules is None else rules
+    table = _rule_table(default_rules() if rules is None else rules)
     lowered = F.translate(whole_text(), _UPPER_CASE, _UPPER_CASE.lower())
     line = F.trim(F.regexp_replace(lowered, _BETWEEN_WORDS, " "))
     rows = computed_once(docs.select(F.col("doc_id").cast("long"), "text"), "line", line)
 
-    keywords = F.lit(sorted({keyword for rule in rules for keyword in rule.keywords}))
+    keywords = F.array_distinct(F.flatten(table["keywords"]))
     gate = _let(
         F.split("line", " "),
         lambda words: F.struct(
@@ -79,7 +84,6 @@ def find_licenses(docs: DataFrame, rules: Sequence[LicenseRule] | None = None) -
     def applies(rule: Column) -> Column:
         return F.arrays_overlap(rule.keywords, "gate.keywords") & F.regexp("line", rule.regex)
 
-    table = F.array(*(_as_struct(rule, number) for number, rule in enumerate(rules)))
     tried = F.when(F.size("gate.keywords") > 0, table).otherwise(F.slice(table, 1, 0))
     matches = F.transform(F.filter(tried, applies), _matches)
     rows = computed_once(rows, "detections", _let(matches, _with_suppression))
@@ -92,15 +96,13 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _as_struct(rule: LicenseRule, number: int) -> Column:
-    return F.struct(
-        F.lit(number).alias("rule"),
-        F.lit(rule.label).alias("label"),
-        F.lit(rule.priority).alias("priority"),
-        F.lit(rule.is_base).alias("is_base"),
-        F.lit(list(rule.keywords)).alias("keywords"),
-        F.lit(f"(?<![^ ])(?:{rule.regex})(?![^ ])").alias("regex"),
-    )
+def _rule_table(rules: Sequence[LicenseRule]) -> Column:
+    """The rules as one constant array, with their regexes bound to whole words."""
+    entries = [
+        {**asdict(rule), "rule": number, "regex": f"(?<![^ ])(?:{rule.regex})(?![^ ])"}
+        for number, rule in enumerate(rules)
+    ]
+    return F.from_json(F.lit(json.dumps(entries)), f"array<struct<{_RULE_FIELDS}>>")
 
 
 def _matches(rule: Column) -> Column:
@@ -131,12 +133,12 @@ def _with_suppression(matches: Column) -> Column:
     rule and each word of the longest match.
     """
 
-    def judged(found: Column, reach: Column) -> Column:
-        def judge(own: Column, at: Column) -> Column:
+    def resolved(found: Column, reach: Column) -> Column:
+        def resolve(own: Column, at: Column) -> Column:
             nearby = F.slice(found, F.greatest(F.lit(1), at + 1 - reach), 2 * reach + 1)
             return own.withField("is_suppressed", F.exists(nearby, lambda it: _beats(it, own)))
 
-        return F.transform(found, judge)
+        return F.transform(found, resolve)
 
     def reach_in(found: Column) -> Column:
         longest = F.array_max(F.transform(found, lambda it: it.last_word - it.first_word + 1))
@@ -144,7 +146,7 @@ def _with_suppression(matches: Column) -> Column:
 
     return _let(
         F.sort_array(F.flatten(matches)),
-        lambda found: _let(reach_in(found), lambda reach: judged(found, reach)),
+        lambda found: _let(reach_in(found), lambda reach: resolved(found, reach)),
     )
 
 
