@@ -24,11 +24,26 @@ NOTICES = {
     "SPDX-License-Identifier: GPL-2.0-or-later": "gpl-2.0",
     "a 3-clause BSD license": "bsd-3-clause",
     "GPLv3": "gpl-3.0",
+    "Available under LGPL3.": "lgpl-3.0",
     "Tous droits réservés.": "reserved",
     "ALL RIGHTS\nRESERVED": "reserved",
     "Er kam mit einer Lizenz. An accident by the public library.": None,
 }
 
+# A group without inner ones, a character class or an optional character, and whether it may lack.
+CHOICE = re.compile(r"(?:\(([^()]*)\)|\[([^]]*)\]|([^])])(?=\?))(\?|\{0,\d+\})?")
+
+
+def spellings(regex):
+    """Every phrase that a rule's regex matches, with one stand-in for any digit or word."""
+    plain = regex.replace(r"\d", "4").replace(r"\S+", "any").replace("[1-4]", "[1234]")
+    if not (choice := CHOICE.search(plain)):
+        return set(plain.split("|"))
+    group, letters, letter, may_lack = choice.groups()
+    options = [*(group.split("|") if group else letters or letter), *([""] if may_lack else [])]
+    before, after = plain[: choice.start()], plain[choice.end() :]
+    return {phrase for option in options for phrase in spellings(before + option + after)}
+
 
 def literal_scan(text, rules):
     lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
@@ -60,6 +75,20 @@ def test_there_are_hundreds_of_rules_and_none_matches_nothing():
     assert not any(re.fullmatch(rule.regex, "") for rule in default_rules())
 
 
+def test_every_spelling_passes_the_prefilter_and_no_rule_is_always_overruled(spark):
+    rules = default_rules()
+    rows = [(n, phrase) for n, rule in enumerate(rules) for phrase in spellings(rule.regex)]
+    found = rows_of(find_licenses(documents(spark, enumerate(phrase for _, phrase in rows))))
+    missed, upheld = [], set()
+    for (number, phrase), (_, _, detections) in zip(rows, found, strict=True):
+        if not any(d.rule == number for d in detections):
+            missed.append(phrase)
+        if any(d.rule == number and not d.is_suppressed for d in detections):
+            upheld.add(number)
+    assert missed == []
+    assert [rule for number, rule in enumerate(rules) if number not in upheld] == []
+
+
 def test_the_most_exact_rule_stands_and_no_python_or_shuffle_is_used(spark, tmp_path):
     documents(spark, enumerate(NOTICES)).write.parquet(str(tmp_path / "docs"))
     found = find_licenses(spark.read.parquet(str(tmp_path / "docs")))
