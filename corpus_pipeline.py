@@ -6,10 +6,11 @@ gives an empty table. Models and corpus statistics are learned from each stage's
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewmill.llm.jobs import store
+from viewmill.llm.jobs import in_stages
 from viewmill.llm.language import keep_identified, train_language_model
 from viewmill.llm.near_duplicates import drop_near_duplicates
 from viewmill.llm.packing import pack_sequences
@@ -57,10 +58,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents, writing each result as Parquet and reading it again."""
-    docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    stages = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    return in_stages(read_corpus(spark, sf_dir), stages)
 
 
 def main() -> None:

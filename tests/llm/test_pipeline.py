@@ -11,6 +11,7 @@ from tests.llm.test_tokens import ids_of
 from viewmill.llm import queries, statements
 from viewmill.llm.__main__ import main
 from viewmill.llm.jobs import store
+from viewmill.sources import scratch
 from viewmill.sources.tables import read_table
 
 
@@ -44,6 +45,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert packed == dict(zip(kept[-1], map(ids_of, texts)))
 
 
+def test_a_run_leaves_only_its_sequences_in_the_shared_folder(spark, tmp_path, monkeypatch):
+    texts = [prose(150, index) for index in (0, 1, 0)]
+    docs = documents(spark, [(*row, "en") for row in enumerate(texts)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(scratch, "_shared_folder", lambda _: str(tmp_path / "shared"))
+    sequences = corpus_pipeline.run(spark, str(tmp_path))
+    assert len(list((tmp_path / "shared").iterdir())) == 1
+    packed = rows_of(sequences.groupBy("doc_id").sum("length"))
+    assert packed == [(doc_id, len(ids_of(texts[doc_id]))) for doc_id in (0, 1)]
+
+
 @pytest.mark.parametrize(
     "query, statement",
     [

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewmill.session import overriding
-from viewmill.sources.scratch import materialize, scratch_folder, scratch_scope
+from viewmill.sources.scratch import ScratchSlot, materialize, scratch_folder, scratch_scope
 
 _STORING = {
     "spark.sql.parquet.compression.codec": "zstd",
@@ -40,6 +40,18 @@ def keeping_only_the_result(compute: Callable[..., DataFrame]) -> Callable[...,
     return computed
 
 
+def in_stages(rows: DataFrame, stages: Sequence[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Give each stage the stored result of the one before, and keep only the last result.
+
+    A stage's input and its own tables go once its result is written, so at most two results exist.
+    """
+    latest = ScratchSlot()
+    for stage in stages:
+        with scratch_scope(), overriding(rows.sparkSession, _STORING):
+            rows = latest.replace(stage(rows))
+    return rows
+
+
 def expose_package(spark: SparkSession) -> None:
     """Let Python workers import this package from its checkout, if it is not installed."""
     environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
