@@ -39,10 +39,12 @@ from viewmill.llm.jobs import (
     with_text,
 )
 from viewmill.operators.frames import computed_once
+from viewmill.operators.skew import shuffle_width
 
 # Crowded anchors are marked in a table of this many slots, which bounds what is broadcast.
 _ANCHOR_SLOTS = 1 << 22
 _DOCUMENT, _PASSAGE = ["doc_id", "text_hash"], ["anchor", "digest"]
+_MIN_SHARD_WORDS = 20_000
 _PASSAGES_AT_ONCE = 8_192
 _SPACES = " \t\n\v\f\r"
 _WORD_AND_SPACE = re.compile(f"[^{_SPACES}]+[{_SPACES}]*")
@@ -55,14 +57,16 @@ def repeated_spans(docs: DataFrame, window: int = 50, shard_words: int = 500_000
     Words are parted by ASCII white space and compared unchanged. There is one row for each
     ``doc_id`` and ``text_hash`` with any span; spans may overlap. Repeats within one ``doc_id`` do
     not count, and a row whose ``doc_id`` is null neither has nor causes a span. ``shard_words``
-    sets the size of an index and never changes the result.
+    bounds the mean size of an index and never changes the result.
     """
     texts = texts_of(docs).dropna(subset="doc_id").withColumn("text_hash", F.xxhash64("text"))
     occurrences, passages = _shared_passages(texts, window, np.empty(0, np.int64))
     if len(crowded := _crowded_slots(passages, shard_words // 2)):
         occurrences, passages = _shared_passages(texts, window, crowded)
 
-    shards = parts_for(passages.agg(F.sum("length")).first()[0], shard_words)
+    (words,) = passages.agg(F.sum("length")).first()
+    even_share = max(_MIN_SHARD_WORDS, parts_for(words, shuffle_width(docs)))
+    shards = parts_for(words, min(shard_words, even_share))
     sharded = _with_words(passages, texts).withColumn("shard", F.pmod("anchor", F.lit(shards)))
     matches = sharded.groupBy("shard").applyInArrow(
         lambda shard: _search_shard(shard, window),
