@@ -151,6 +151,37 @@ SESSIONS = {
     ],
 }
 
+ODDITIES = {
+    "user_snapshots": [
+        account("a", {"z": 1, "b": [{"y": None, "x": "é"}]}),
+        account("b", "{not json"),
+        (json.dumps({"accountId": "c", "accountData": '{"emailHash":"quoted"}'}),),
+        ('{"accountId":" d ","updatedAt":"2024-10-01T10:00:00+02:00","accountData":{"plan":7}}',),
+        ("[]",),
+    ],
+    "video_views": rows("user_id", (" u",), (" u",), ("u ",), ("u",), ("\tu",), (" ",), (None,)),
+    "screen_views": screens(
+        "session_instance_id ingestion_ntz base_date screen_name",
+        ("1", at("09-30 23:59"), day("09-30"), "For You"),
+        ("2", at("10-01 08:00"), day("10-01"), "For You"),
+        ("3", at("10-01 09:00"), day("10-01"), "For You"),
+        ("4", at("10-02 09:00"), day("10-02"), "For You"),
+        ("5", at("10-02 10:00"), day("10-02"), "Player"),
+        ("5", at("10-02 10:01"), day("10-02"), "For You"),
+        ("6", None, None, None),
+        session_installation_id="i",
+        user_id="u",
+        market="CH",
+    ),
+    "tracker_views": rows("market event_time", ("AT", at("09-01 00:00"))),
+}
+
+TIES = {
+    "video_views": rows(
+        "user_id total_duration_sec", *[("a", 9)] * 99, (None, 5), ("c", 5), ("b", 5), ("a", None)
+    )
+}
+
 # Per set of inputs: a query, optionally with a condition on its rows, and the rows expected.
 EXAMPLES = [
     (
@@ -184,6 +215,14 @@ EXAMPLES = [
                 ("jnde6", 0, 0, 0, 0, "no_views"),
             ],
             "email_hashes: user_id = 'x'": [("x", "12e3")],
+            "factsheet_in_hours: total_video_views = 1": [
+                *[("JNDE1", "all", 1, 7_200, 2.0, day("10-31"))] * 2
+            ],
+            "refreshed_heavy_viewers": [("JNDE1", 14_400)],
+            "account_overview: user_id < 'JNDE3'": [
+                ("JNDE1", None, None, 14_400),
+                ("JNDE2", None, None, None),
+            ],
             "accounts_by_plan": [("DE", "free", 1), (None, None, 5)],
             "email_hash_lengths": [(0, 1), (1, 5), (4, 1)],
             "consent_platforms": [("web", 1), (None, 3)],
@@ -280,6 +319,7 @@ EXAMPLES = [
             ],
             "active_days": [("b", 2), (None, 1)],
             "single_user_installations": [(2,)],
+            "saved_shared_installations": [("i", 2)],
             "stitched_event_credits": [("DE", "a", 1, 2, 1), ("DE", "c", 3, 2, 1)],
             "visitors_per_market": [("DE", 4)],
             "bought_installations": [("DE", 1, 3)],
@@ -330,6 +370,29 @@ EXAMPLES = [
             ],
         },
     ),
+    (
+        ODDITIES,
+        {
+            "email_hashes": [("a", '{"z":1,"b":[{"y":null,"x":"é"}]}'), ("b", "{not json")],
+            "account_versions: user_id > 'b'": [
+                ("c", None, None, None, None),
+                ("d", at("10-01 10:00"), None, None, "7"),
+            ],
+            "padded_viewer_ids": [(" ", "", 1), (" u", "u", 2), ("u ", "u", 1)],
+            "daily_screen_views": [
+                (day("09-30"), 1),
+                (day("10-01"), 2),
+                (day("10-02"), 3),
+                (None, 1),
+            ],
+            "monthly_landing_sessions": [(day("09-30"), 1, 1), (day("10-31"), 3, 2)],
+            "combined_screen_log: month(event_time) = 9": [
+                ("AT", None, at("09-01 00:00"), None, "tracker"),
+                ("CH", "u", at("09-30 23:59"), "For You", "baseline"),
+            ],
+        },
+    ),
+    (TIES, {"longest_playbacks: NOT total_duration_sec <=> 9": [("b", None, None, 5)]}),
 ]
 EXPECTED = {case: expected for _, cases in EXAMPLES for case, expected in cases.items()}
 

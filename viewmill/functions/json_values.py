@@ -59,6 +59,16 @@ def json_text(value: Column, path: str) -> Column:
     return F.try_variant_get(value, path, "string")
 
 
+def json_text_as_written(value: Column, text: Column, key: str, member: str) -> Column:
+    """:func:`json_text` of a member of the variant that was read from under ``key`` in ``text``.
+
+    A variant sorts the keys of objects, so the rare object or array is read from the text again.
+    """
+    found = json_text(value, f"$.{member}")
+    is_nested = F.substring(found, 1, 1).isin("{", "[")
+    return F.when(is_nested, F.get_json_object(text, f"$.{key}.{member}")).otherwise(found)
+
+
 def json_flag(message: Column, text: Column, key: str) -> Column:
     """The yes-or-no answer under a key of a :func:`json_object` that was read from ``text``.
 

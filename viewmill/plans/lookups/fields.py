@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmill.functions.dates import midnight, month_end
-from viewmill.functions.json_values import json_flag, json_text, json_time
+from viewmill.functions.json_values import json_flag, json_time
 from viewmill.plans.catalog.dimensions import catalog_id
 from viewmill.plans.consent.messages import AD_DESTINATION
+from viewmill.plans.profiles.accounts import account_field
 from viewmill.settings import LOOK_BACK_WINDOWS, REPORT_DATE
 from viewmill.sources.inputs import read_input
 from viewmill.sources.json_messages import json_objects
@@ -17,13 +18,12 @@ from viewmill.sources.json_messages import json_objects
 def account_versions(spark: SparkSession, location: str) -> DataFrame:
     """Every readable version of an account record, as a typed row."""
     keys = "accountId string, updatedAt string, accountData variant"
-    data = F.col("message.accountData")
     return json_objects(read_input(spark, location, "user_snapshots"), keys).select(
         F.trim("message.accountId").alias("user_id"),
         json_time(F.col("message.updatedAt")).alias("updated_at"),
-        json_text(data, "$.emailHash").alias("email_hash"),
-        json_text(data, "$.country").alias("country"),
-        json_text(data, "$.plan").alias("plan"),
+        account_field("emailHash").alias("email_hash"),
+        account_field("country").alias("country"),
+        account_field("plan").alias("plan"),
     )
 
 

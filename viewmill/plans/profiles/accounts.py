@@ -2,11 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewmill.functions.dates import days_before, midnight
-from viewmill.functions.json_values import json_text
+from viewmill.functions.json_values import json_text_as_written
 from viewmill.plans.consent.messages import DESTINATIONS
 from viewmill.settings import MAIN_ACCOUNT_PREFIX, MAIN_MARKET
 from viewmill.sources.json_messages import json_objects
@@ -20,11 +20,17 @@ ACTIVITY_DAYS = 14
 LIFETIME_TOTALS = ("total_video_views", "total_watchtime_sec")
 
 
+def account_field(name: str) -> Column:
+    """A field of a parsed account record's ``accountData``; other values give their JSON text."""
+    data, text = F.col("message.accountData"), F.col("parsed_text")
+    return json_text_as_written(data, text, "accountData", name)
+
+
 def email_hashes(user_snapshots: DataFrame) -> DataFrame:
     """The distinct pairs of account and email hash in all versions of the account records."""
     pairs = json_objects(user_snapshots, "accountId string, accountData variant").select(
         F.trim("message.accountId").alias("user_id"),
-        json_text(F.col("message.accountData"), "$.emailHash").alias("email_hash"),
+        account_field("emailHash").alias("email_hash"),
     )
     return pairs.dropna(subset="email_hash").distinct()
 
