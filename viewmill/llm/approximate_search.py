@@ -14,17 +14,21 @@ from pyspark.sql import functions as F
 
 from viewmill.llm.arrays import bounds_of, runs
 from viewmill.llm.exact_search import (
+    FAN_IN,
+    TILE_ROWS,
     as_matrices,
-    exact_top_k,
     list_schema,
     merge_lists,
     numbered_candidates,
+    search_in_tiles,
     top_lists,
     usable_queries,
+    usable_vectors,
 )
 from viewmill.llm.jobs import each_of, parts_for, spread_over, store
 from viewmill.llm.kmeans_tree import KMeansTree
 from viewmill.operators.skew import shuffle_width
+from viewmill.sources.scratch import scratch_scope
 
 _WIDENING = 1.1
 _QUERIES_AT_ONCE = 256
@@ -54,10 +58,10 @@ class VectorIndex:
     ) -> "VectorIndex":
         """Fit the tree on at most ``sample_rows`` vectors, chosen by hash, and index every row.
 
-        The sample also bounds the tree, which is all that is broadcast.
+        The sample also bounds the tree, which is all that is broadcast. The rows are written once.
         """
-        rows = numbered_candidates(_nonzero(vectors))
-        sample = _sample_by_hash(rows, sample_rows).toArrow()
+        rows = _nonzero(vectors)
+        sample = _sample_by_hash(usable_vectors(rows), sample_rows).toArrow()
         tree = KMeansTree.fit(as_matrices(sample["embedding"])[0], branching, leaf_size)
         shared = rows.sparkSession.sparkContext.broadcast(tree)
 
@@ -65,7 +69,7 @@ class VectorIndex:
         def leaf_of(batch: pa.Array) -> pa.Array:
             return pa.array(shared.value.leaves_of(*as_matrices(batch, width=shared.value.width)))
 
-        rows = store(rows.withColumn("leaf", leaf_of("embedding")))
+        rows = numbered_candidates(rows, leaf=leaf_of("embedding"))
         counts, sizes = rows.groupBy("leaf").count().toArrow(), np.zeros(len(tree.centres), int)
         sizes[counts["leaf"].to_numpy()] = counts["count"].to_numpy()
         return cls(tree, sizes, rows)
@@ -78,11 +82,13 @@ class VectorIndex:
         The measured recall must exceed the target by two standard errors, so that it holds for the
         queries outside the sample too.
         """
-        sample = store(_sample_by_hash(usable_queries(_nonzero(queries)), sample_queries))
-        places = self.rows.groupBy("vec_id").agg(F.min("leaf").alias("leaf"))
-        truth = exact_top_k(sample, self.rows, k).join(places, "vec_id")
-        wanted = truth.groupBy("query_id").agg(F.collect_list("leaf")).toDF("vec_id", "leaves")
-        probes = sample.join(wanted, "vec_id").toArrow()
+        with scratch_scope():
+            sample = store(_sample_by_hash(usable_queries(_nonzero(queries)), sample_queries))
+            truth = store(search_in_tiles(sample, self.rows, k, TILE_ROWS, FAN_IN))
+            neighbours = self.rows.join(truth, "vec_id", "left_semi")
+            places = neighbours.groupBy("vec_id").agg(F.min("leaf").alias("leaf"))
+            wanted = truth.join(places, "vec_id").groupBy("query_id").agg(F.collect_list("leaf"))
+            probes = sample.join(wanted.toDF("vec_id", "leaves"), "vec_id").toArrow()
 
         turns, (vectors,) = [], as_matrices(probes["embedding"], width=self.tree.width)
         for query, leaves in zip(vectors, probes["leaves"].to_pylist()):
@@ -98,7 +104,12 @@ class VectorIndex:
         return Calibration(total, total, 1.0)
 
     def search(
-        self, queries: DataFrame, k: int, visits: int, tile_rows: int = 8_192, fan_in: int = 32
+        self,
+        queries: DataFrame,
+        k: int,
+        visits: int,
+        tile_rows: int = TILE_ROWS,
+        fan_in: int = FAN_IN,
     ) -> DataFrame:
         """The ``k`` best rows in each query's first leaves, ranked as by an exact search.
 

@@ -15,6 +15,8 @@ from pyspark.sql.types import IntegralType
 from viewmill.llm.arrays import bounds_of, in_one_piece, run_starts
 from viewmill.llm.jobs import each_of, expose_package, parts_for, spread_over, store
 
+TILE_ROWS, FAN_IN = 8_192, 32
+
 _SCORES_AT_ONCE = 1 << 21
 _LONG = np.iinfo(np.int64)
 
@@ -22,7 +24,11 @@ Products = Callable[[slice, np.ndarray, np.ndarray], np.ndarray]
 
 
 def exact_top_k(
-    queries: DataFrame, candidates: DataFrame, k: int, tile_rows: int = 8_192, fan_in: int = 32
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    tile_rows: int = TILE_ROWS,
+    fan_in: int = FAN_IN,
 ) -> DataFrame:
     """Each query's ``k`` best candidates: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
@@ -35,6 +41,13 @@ def exact_top_k(
     ``fan_in`` at a time. Neither setting changes the result.
     """
     queries, candidates = usable_queries(queries), numbered_candidates(candidates)
+    return search_in_tiles(queries, candidates, k, tile_rows, fan_in)
+
+
+def search_in_tiles(
+    queries: DataFrame, candidates: DataFrame, k: int, tile_rows: int, fan_in: int
+) -> DataFrame:
+    """:func:`exact_top_k` for usable queries and numbered candidates that are stored already."""
     blocks, shards = (parts_for(side.count(), tile_rows) for side in (queries, candidates))
     asked = queries.withColumn("block", spread_over("vec_id", F.lit(blocks)))
     asked = asked.withColumn("shard", each_of(F.lit(shards)))
@@ -59,9 +72,10 @@ def usable_queries(rows: DataFrame) -> DataFrame:
     return store(usable_vectors(rows).groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
 
 
-def numbered_candidates(rows: DataFrame) -> DataFrame:
+def numbered_candidates(rows: DataFrame, **more: Column) -> DataFrame:
     """The stored, usable vectors, with a ``row`` number by which even exact copies are spread."""
-    return store(usable_vectors(rows).withColumn("row", F.monotonically_increasing_id()))
+    numbered = usable_vectors(rows).withColumns({"row": F.monotonically_increasing_id(), **more})
+    return store(numbered)
 
 
 def list_schema(score: str) -> str:
