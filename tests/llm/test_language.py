@@ -70,6 +70,14 @@ def test_the_filter_rejects_unknown_scripts_and_keeps_rows_unchanged(spark, mode
     assert rows_of(keep_identified(docs, model)) == rows_of(docs.where("doc_id = 1"))
 
 
+def test_an_unknown_script_scores_low_even_where_every_bucket_is_in_use(spark):
+    full = train_language_model(documents(spark, LABELLED), bits=6)
+    assert full.log_likelihoods[:, :-1].all()
+    texts = pa.array(["Совсем другой язык", prose(400, "new", "de")])
+    unknown, known = full.classify(texts).field("score").to_pylist()
+    assert unknown == 0 and known > 0.9
+
+
 def test_ties_go_to_the_least_language(spark):
     docs = documents(spark, [(1, "same", "fr"), (2, "same", "de")])
     found = identify_languages(docs, train_language_model(docs))

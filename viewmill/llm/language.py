@@ -19,7 +19,7 @@ UNDETERMINED = "und"
 
 # The matrix is broadcast, so its size is fixed: with many languages there are fewer hash buckets.
 _MAX_CELLS = 1 << 24
-_MAX_LANGUAGES = 1 << 16
+_CODE_POINTS = sys.maxunicode + 1
 _SLICE_CHARS = 1 << 18
 _SPACE = ord(" ")
 _LETTER = r"\p{L}"
@@ -40,12 +40,13 @@ class CharNgrams:
         """The number of buckets, and a last one for n-grams that run over the end of a text."""
         return (1 << self.bits) + 1
 
-    def sparse_rows(self, texts: pa.Array) -> Iterator[tuple[int, slice, np.ndarray, np.ndarray]]:
-        """The text-by-bucket count matrix as a sum of bounded blocks in sparse row form.
+    def sparse_rows(
+        self, chars: np.ndarray, bounds: np.ndarray
+    ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """The text-by-bucket count matrix of prepared texts, as bounded blocks in sparse row form.
 
-        A block is an n, a slice of the texts, their bounds in the block, and a bucket per n-gram.
+        A block is a slice of the texts, their bounds in the block, and a bucket per n-gram.
         """
-        chars, bounds = _letters(texts)
         chars = np.concatenate([chars, np.zeros(self.longest, np.uint32)])
         for start in range(0, bounds[-1], _SLICE_CHARS):
             end = min(start + _SLICE_CHARS, bounds[-1])
@@ -57,19 +58,23 @@ class CharNgrams:
                 buckets = (hashes >> np.uint32(32 - self.bits)).astype(np.intp)
                 for places in runs_over:
                     buckets[places] = self.width - 1
-                yield shift + 1, slice(first, last), own.clip(0, end - start), buckets
+                yield slice(first, last), own.clip(0, end - start), buckets
                 places = own[1:] - shift - 1
                 runs_over.append(places[(places >= 0) & (places < end - start)])
 
 
 @dataclass(frozen=True, eq=False)
 class LanguageModel:
-    """Log-probabilities of each language, and of each bucket in it. Unseen buckets hold zero."""
+    """Log-probabilities of each language, and of each bucket in it. Unseen buckets hold zero.
+
+    ``alphabet`` marks the letters that were seen. Buckets cannot tell, as a large corpus fills all.
+    """
 
     languages: list[str]
     ngrams: CharNgrams
     log_priors: np.ndarray
     log_likelihoods: np.ndarray
+    alphabet: np.ndarray
 
     def classify(self, texts: pa.Array) -> pa.StructArray:
         """The likeliest language of each text, and its score."""
@@ -82,65 +87,78 @@ class LanguageModel:
 
     def _likeliest(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         evidence = np.zeros((len(self.languages), len(texts)))
-        known, total = np.zeros(len(texts)), np.zeros(len(texts))
-        for length, rows, bounds, buckets in self.ngrams.sparse_rows(texts):
+        chars, limits = _letters(texts)
+        for rows, bounds, buckets in self.ngrams.sparse_rows(chars, limits):
             for language, weights in enumerate(self.log_likelihoods):
                 terms = weights.take(buckets)
                 evidence[language, rows] += np.add.reduceat(terms, bounds[:-1], dtype=np.float64)
-            if length == 1:
-                known[rows] += np.add.reduceat(terms != 0, bounds[:-1], dtype=np.int64)
-                total[rows] += np.diff(bounds)
+        known, letters = (
+            np.add.reduceat(marks, limits[:-1], dtype=np.int64)
+            for marks in (self.alphabet[chars], chars != _SPACE)
+        )
         # Each character is counted once per n-gram length, which would overstate the certainty.
         joint = evidence / self.ngrams.longest + self.log_priors[:, None]
         posterior = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
-        return joint.argmax(axis=0), posterior * known / total
+        return joint.argmax(axis=0), posterior * known / np.maximum(letters, 1)
 
 
 def train_language_model(
-    docs: DataFrame, longest_ngram: int = 3, bits: int = 18, smoothing: float = 0.1
+    docs: DataFrame,
+    longest_ngram: int = 3,
+    bits: int = 18,
+    smoothing: float = 0.1,
+    max_languages: int = 65_536,
 ) -> LanguageModel:
     """Learn from the whole ``text`` of every document whose ``lang`` is not null.
 
     Tasks count into a matrix of their own and Spark adds the matrices up, so the model does not
-    grow with the texts. Repeated rows count each time, and null texts as empty.
+    grow with the texts. Repeated rows count each time, and null texts as empty. A ``lang`` with
+    over ``max_languages`` values, by default far more than there are languages, is refused.
     """
     expose_package(docs.sparkSession)
     labelled = docs.select(F.col("lang").cast("string").alias("lang"), whole_text().alias("text"))
     labelled = labelled.dropna(subset="lang")
-    sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(_MAX_LANGUAGES + 1))
-    if len(sizes) > _MAX_LANGUAGES:
-        raise ValueError(f"lang has over {_MAX_LANGUAGES} values, so it does not name languages")
+    sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(max_languages + 1))
+    if len(sizes) > max_languages:
+        raise ValueError(f"lang has over {max_languages} values, so it does not name languages")
     languages = list(sizes)
     fitting_bits = (_MAX_CELLS // max(1, len(languages))).bit_length() - 1
     ngrams = CharNgrams(longest_ngram, min(bits, fitting_bits))
     shape = (len(languages), ngrams.width)
+    # One cell per code point comes first, and then those of the matrix.
+    all_cells = _CODE_POINTS + len(languages) * ngrams.width
 
     def count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, names = np.zeros(shape, np.int64).ravel(), pa.array(languages, pa.string())
+        counts, names = np.zeros(all_cells, np.int64), pa.array(languages, pa.string())
+        matrix = counts[_CODE_POINTS:]
         for batch in rebatch(batches, "text"):
             first_cells = pc.index_in(batch["lang"], names).to_numpy() * np.intp(ngrams.width)
-            for _, rows, bounds, buckets in ngrams.sparse_rows(batch["text"]):
-                np.add.at(counts, np.repeat(first_cells[rows], np.diff(bounds)) + buckets, 1)
+            chars, limits = _letters(batch["text"])
+            counts[chars] = 1
+            for rows, bounds, buckets in ngrams.sparse_rows(chars, limits):
+                np.add.at(matrix, np.repeat(first_cells[rows], np.diff(bounds)) + buckets, 1)
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "count": counts[cells]})
 
     counted = labelled.mapInArrow(count_cells, "cell long, count long")
     cells = counted.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros(shape)
-    counts.ravel()[cells["cell"].to_numpy()] = cells["count"].to_numpy()
-    counts[:, -1] = 0
+    totals = np.zeros(all_cells)
+    totals[cells["cell"].to_numpy()] = cells["count"].to_numpy()
+    alphabet, counts = totals[:_CODE_POINTS] > 0, totals[_CODE_POINTS:].reshape(shape)
+    alphabet[_SPACE], counts[:, -1] = False, 0
 
     seen, log_likelihoods = counts.any(axis=0), np.zeros(shape, np.float32)
     smoothed = counts[:, seen] + smoothing
     log_likelihoods[:, seen] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
     documents = np.array(list(sizes.values()), np.float64)
-    return LanguageModel(languages, ngrams, np.log(documents / documents.sum()), log_likelihoods)
+    log_priors = np.log(documents / documents.sum())
+    return LanguageModel(languages, ngrams, log_priors, log_likelihoods, alphabet)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """One row per input row: ``doc_id``, the likeliest language ``lang_pred`` and its ``score``.
 
-    The score is the language's posterior probability times the share of the text's characters that
+    The score is the language's posterior probability times the share of the text's letters that
     the model has seen, so it is low for an unknown script. Ties go to the least language name.
     A text that is null or has no letter, and any text under a model that has learned no language,
     gets ``und`` and 0.
@@ -184,6 +202,6 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @cache
 def _letter_or_space() -> np.ndarray:
-    points = range(sys.maxunicode + 1)
+    points = range(_CODE_POINTS)
     kept = (point if unicodedata.category(chr(point))[0] in "LM" else _SPACE for point in points)
     return np.fromiter(kept, np.uint32)
