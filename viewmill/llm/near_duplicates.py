@@ -4,7 +4,8 @@ Exact copies are merged first, and all later steps work on distinct texts. Texts
 are never expanded into all their pairs. Each is first compared with one leader, which settles a
 large family of near copies in linear time. Only texts that this leaves in different groups are then
 compared with each other, in bounded tiles that pass on just the links which unite two groups. So no
-link that could change a class is skipped.
+link that could change a class is skipped. Joins on a digest, a bucket, a contest or a class are
+salted, since any of these may hold a large share of all rows.
 """
 
 from collections.abc import Iterator
@@ -28,6 +29,7 @@ from viewmill.llm.jobs import (
 )
 from viewmill.llm.weighted_minhash import WeightedMinHash, weighted_jaccard
 from viewmill.operators.graph import component_roots
+from viewmill.operators.skew import salted_join
 
 _COUNTS = "block long, slot long, hashes binary, counts binary"
 _CONTENDERS = pa.schema(
@@ -55,9 +57,9 @@ def near_duplicate_classes(
     names a class only if it has no other. ``block_bytes`` is the amount of text that a task holds
     at once, and never changes the result.
     """
-    rows = texts_of(docs).select("doc_id", _digest().alias("digest"))
+    rows = store(texts_of(docs).select("doc_id", _digest().alias("digest")))
     classes = _classes_by_digest(docs, minhash, block_bytes)
-    return rows.join(classes, "digest").select("doc_id", "class_id")
+    return salted_join(rows, classes, ["digest"]).select("doc_id", "class_id")
 
 
 def drop_near_duplicates(
@@ -95,7 +97,7 @@ def _classes_by_digest(docs: DataFrame, minhash: WeightedMinHash, block_bytes: i
     placed = texts.select("text_id", own.alias("own")).join(roots, "text_id", "left")
     placed = store(placed.select("own", F.coalesce("root", "text_id").alias("root")))
     firsts = store(placed.groupBy("root").agg(F.min("own").alias("first")))
-    return placed.join(firsts, "root").select(
+    return salted_join(placed, firsts, ["root"]).select(
         "own.digest",
         F.col("first.doc_id").alias("class_id"),
         (F.col("own.digest") == F.col("first.digest")).alias("is_first"),
@@ -192,7 +194,7 @@ def _bucket_members(contenders: DataFrame) -> DataFrame:
     """The texts in each bucket that has several, with their number as its ``crowd``."""
     entries = contenders.select("text_id", "size", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("crowd"))
-    return store(entries.join(store(buckets.where(F.col("crowd") > 1)), "bucket"))
+    return store(salted_join(entries, store(buckets.where(F.col("crowd") > 1)), ["bucket"]))
 
 
 def _leader_contests(members: DataFrame) -> DataFrame:
@@ -200,7 +202,7 @@ def _leader_contests(members: DataFrame) -> DataFrame:
     standings = members.groupBy("text_id").agg(F.sum("crowd").alias("standing"))
     claim = F.max(F.struct("standing", "text_id", "size")).alias("claim")
     claims = store(members.join(standings, "text_id").groupBy("bucket").agg(claim))
-    choices = members.join(claims, "bucket").groupBy("text_id", "size")
+    choices = salted_join(members, claims, ["bucket"]).groupBy("text_id", "size")
     choices = choices.agg(F.max("claim").alias("claim")).where("text_id <> claim.text_id")
     both = F.array(F.struct("text_id", "size"), F.struct("claim.text_id", "claim.size"))
     contests = choices.select(F.col("claim.text_id").alias("contest"), F.inline(both)).distinct()
@@ -220,7 +222,7 @@ def _remaining_contests(members: DataFrame, followers: DataFrame) -> DataFrame:
     groups = grouped.groupBy("bucket", "group").count().groupBy("bucket")
     largest = F.max(F.struct("count", "group"))["group"].alias("contest")
     mixed = store(groups.agg(largest, F.count("*").alias("groups")).where(F.col("groups") > 1))
-    contests = grouped.join(mixed, "bucket").select("contest", "text_id", "size", "group")
+    contests = salted_join(grouped, mixed, ["bucket"]).select("contest", "text_id", "size", "group")
     return contests.distinct().withColumn("challenges", F.col("group") != F.col("contest"))
 
 
@@ -241,7 +243,7 @@ def _links(
         F.ceil(F.sum(F.when(F.col("challenges"), load)) / block_bytes).alias("rows"),
         F.ceil(F.sum(load) / block_bytes).alias("columns"),
     )
-    sliced = contests.join(store(slices), "contest")
+    sliced = salted_join(contests, store(slices), ["contest"])
 
     def seats(rows: DataFrame, own: str, other: str) -> DataFrame:
         placed = rows.withColumn(own, spread_over("text_id", F.col(own)))

@@ -39,7 +39,7 @@ from viewmill.llm.jobs import (
     with_text,
 )
 from viewmill.operators.frames import computed_once
-from viewmill.operators.skew import shuffle_width
+from viewmill.operators.skew import salted_join, shuffle_width
 
 # Crowded anchors are marked in a table of this many slots, which bounds what is broadcast.
 _ANCHOR_SLOTS = 1 << 22
@@ -74,7 +74,7 @@ def repeated_spans(docs: DataFrame, window: int = 50, shard_words: int = 500_000
     )
 
     is_meant = F.col("is_first") == (F.col("doc_id") == F.col("first_doc"))
-    matched = occurrences.join(store(matches), _PASSAGE).where(is_meant)
+    matched = salted_join(occurrences, store(matches), _PASSAGE).where(is_meant)
     start, end = F.col("start") + F.col("begin"), F.col("start") + F.col("end")
     spans = F.collect_set(F.struct(start.alias("start"), end.alias("end"))).alias("spans")
     return store(matched).groupBy(*_DOCUMENT).agg(spans)
@@ -124,7 +124,7 @@ def _shared_passages(
         F.min("doc_id").alias("anchor_doc"), F.max("doc_id").alias("latest")
     )
     shared = store(holders.where(F.col("anchor_doc") < F.col("latest")).drop("latest"))
-    occurrences = store(found.join(shared, "anchor"))
+    occurrences = store(salted_join(found, shared, ["anchor"]))
     passages = occurrences.groupBy(*_PASSAGE).agg(
         F.min(F.struct(*_DOCUMENT, "start", "length", "anchor_doc")).alias("first"),
         F.max("doc_id").alias("last_doc"),
