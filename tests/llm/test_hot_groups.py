@@ -63,3 +63,12 @@ def test_a_passage_in_many_documents_fills_no_task(bare, stored):
     removed = [0] + [50] * (THIRD - 1) + [0] * (2 * THIRD)
     assert rows_of(found, "document.doc_id", "n_removed") == list(enumerate(removed))
     assert lopsided(stored) == []
+
+
+def test_only_the_passages_around_a_common_phrase_are_cut_again(spark, stored):
+    texts = [f"a{index} {prose(49, 'phrase')} b{index}" for index in range(THIRD)]
+    texts += [texts[0]] + [prose(1_000, index) for index in range(200)]
+    found = substrings.remove_repeats(corpus(spark, texts), shard_words=10_000)
+    assert rows_of(found.where("n_removed > 0"), "document.doc_id", "n_removed") == [(THIRD, 51)]
+    first, second = (sum(tasks) for columns, tasks in stored if columns == stored[0][0])
+    assert second <= 2 * (THIRD + 1) < first / 5

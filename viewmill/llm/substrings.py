@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewmill.llm.arrays import (
@@ -60,13 +60,18 @@ def repeated_spans(docs: DataFrame, window: int = 50, shard_words: int = 500_000
     bounds the mean size of an index and never changes the result.
     """
     texts = texts_of(docs).dropna(subset="doc_id").withColumn("text_hash", F.xxhash64("text"))
-    occurrences, passages = _shared_passages(texts, window, np.empty(0, np.int64))
-    if len(crowded := _crowded_slots(passages, shard_words // 2)):
-        occurrences, passages = _shared_passages(texts, window, crowded)
-
+    occurrences, passages = _shared_passages(texts, window)
     (words,) = passages.agg(F.sum("length")).first()
-    even_share = max(_MIN_SHARD_WORDS, parts_for(words, shuffle_width(docs)))
-    shards = parts_for(words, min(shard_words, even_share))
+    shard_words = min(shard_words, max(_MIN_SHARD_WORDS, parts_for(words, shuffle_width(docs))))
+
+    crowded = _crowded_slots(passages, shard_words // 2)
+    if len(slots := crowded.toArrow()["slot"].to_numpy()):
+        window_occurrences, windows = _shared_passages(texts, window, slots)
+        occurrences = _outside(occurrences, crowded).unionByName(window_occurrences)
+        passages = _outside(passages, crowded).unionByName(windows)
+        (words,) = passages.agg(F.sum("length")).first()
+
+    shards = parts_for(words, shard_words)
     sharded = _with_words(passages, texts).withColumn("shard", F.pmod("anchor", F.lit(shards)))
     matches = sharded.groupBy("shard").applyInArrow(
         lambda shard: _search_shard(shard, window),
@@ -106,7 +111,7 @@ def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
 
 
 def _shared_passages(
-    texts: DataFrame, window: int, crowded: np.ndarray
+    texts: DataFrame, window: int, crowded: np.ndarray | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Each occurrence of a passage whose anchor several documents have, and the distinct passages.
 
@@ -132,20 +137,26 @@ def _shared_passages(
     return occurrences, store(passages.select(*_PASSAGE, "first.*", "last_doc"))
 
 
-def _crowded_slots(passages: DataFrame, max_words: int) -> np.ndarray:
+def _crowded_slots(passages: DataFrame, max_words: int) -> DataFrame:
     """The slots of anchors with too many distinct passages for a shard, such as a common phrase."""
     sizes = passages.groupBy("anchor").agg(F.sum("length").alias("words"))
-    crowded = sizes.where(F.col("words") > max_words)
-    slots = crowded.select(F.pmod("anchor", F.lit(_ANCHOR_SLOTS)).alias("slot")).distinct()
-    return slots.toArrow()["slot"].to_numpy()
+    return store(sizes.where(F.col("words") > max_words).select(_slot().alias("slot")).distinct())
+
+
+def _outside(rows: DataFrame, slots: DataFrame) -> DataFrame:
+    """The rows whose anchor is in none of the slots."""
+    return rows.join(F.broadcast(slots), _slot() == F.col("slot"), "left_anti")
+
+
+def _slot() -> Column:
+    return F.pmod("anchor", F.lit(_ANCHOR_SLOTS))
 
 
 def _passages(
-    batches: Iterator[pa.RecordBatch], window: int, crowded: np.ndarray
+    batches: Iterator[pa.RecordBatch], window: int, crowded: np.ndarray | None
 ) -> Iterator[pa.RecordBatch]:
-    """Cut texts into passages. A window whose anchor is crowded is its own anchor."""
-    is_crowded, anchor_words = np.zeros(_ANCHOR_SLOTS, bool), (window + 2) // 3
-    is_crowded[crowded] = True
+    """Cut texts into passages, or give just the windows of ``crowded`` slots, anchored whole."""
+    anchor_words = (window + 2) // 3
     for batch in rebatch(batches, "text"):
         words, bounds = split_words(batch["text"])
         windows = ranges(bounds[:-1], np.maximum(0, np.diff(bounds) - window + 1))
@@ -155,8 +166,11 @@ def _passages(
         hash_of, places = RunHashes(hashes), np.arange(len(words) - anchor_words + 1)
         runs = hash_of(places, places + anchor_words)
         anchors = _sliding_minimum(runs, window - anchor_words + 1)[windows]
-        alone = np.flatnonzero(is_crowded[anchors & np.uint64(_ANCHOR_SLOTS - 1)])
-        anchors[alone] = hash_of(windows[alone], windows[alone] + window)
+        if crowded is not None:
+            slots = anchors.view(np.int64) % _ANCHOR_SLOTS
+            if not len(windows := windows[np.isin(slots, crowded, kind="table")]):
+                continue
+            anchors = hash_of(windows, windows + window)
 
         firsts = _passage_starts(anchors, windows, window)
         starts, lengths = windows[firsts], np.diff(firsts, append=len(windows)) + window - 1
