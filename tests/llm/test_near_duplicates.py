@@ -6,15 +6,17 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import in_order, rows_of
 from tests.llm.corpora import documents, odd_rows, prose, words
 from viewmill.llm import near_duplicates
+from viewmill.llm.arrays import hash_words
 from viewmill.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from viewmill.llm.queries import duplicate_classes, read_corpus
-from viewmill.llm.weighted_minhash import WeightedMinHash, weighted_jaccard
+from viewmill.llm.weighted_minhash import WeightedMinHash, overlap_bounds, weighted_jaccard
 
 
 def brute_force(rows):
@@ -84,6 +86,53 @@ def test_a_large_family_costs_a_linear_number_of_comparisons(spark, monkeypatch)
     assert sum(compared) < 3 * len(family)
 
 
+def test_copies_just_below_the_threshold_are_not_verified_pair_by_pair(monkeypatch):
+    minhash, total = WeightedMinHash(), 100_000
+    texts = [" ".join(edited(words(300, "family"), 6, n)) for n in range(150)]
+    texts += [f"{text} more" for text in texts[:5]]
+    shingles = list(minhash.shingles(pa.array(texts)))
+    counts = Counter(shingle for hashes, _ in shingles for shingle in hashes)
+    sets, seats, verified = [], [], []
+    for text_id, (hashes, occurrences) in enumerate(shingles):
+        holders = np.array([counts[shingle] for shingle in hashes], np.int64)
+        sets.append((hashes, minhash.weights(occurrences, holders, total)))
+        signature = minhash.signature(*sets[-1])
+        seat = {"cell": 0, "text_id": text_id, "group": text_id, "text": texts[text_id]}
+        seat |= {"holders": holders.tobytes(), "buckets": minhash.buckets(signature)}
+        seat |= {"sketch": minhash.sketch(signature).tobytes()}
+        seats += [{**seat, "challenges": side} for side in (True, False)]
+
+    def counting(one, other):
+        verified.append(weighted_jaccard(one, other))
+        return verified[-1]
+
+    monkeypatch.setattr(near_duplicates, "weighted_jaccard", counting)
+    links = list(near_duplicates._link_cells(pa.Table.from_pylist(seats), minhash, total))
+    pairs = itertools.combinations(range(len(texts)), 2)
+    expected = [[a, b] for a, b in pairs if weighted_jaccard(sets[a], sets[b]) >= 0.8]
+    assert sorted(map(sorted, links)) == expected and len(expected) >= 5
+    assert len(verified) < len(texts)
+
+
+def test_overlap_bounds_are_never_too_low_and_exact_for_equal_weights():
+    draw = np.random.default_rng(0)
+    hashes, weights = np.sort(draw.integers(0, 2**64, 2_000, np.uint64)), draw.uniform(1, 6, 2_000)
+    equal = weights * (draw.random((8, 2_000)) < np.linspace(0, 1, 8)[:, None])
+    table = np.vstack([equal, equal * draw.integers(1, 4, equal.shape)])
+    sets = [(hashes[row > 0], row[row > 0]) for row in table]
+    bounds, common = overlap_bounds(sets, sets[:12]), np.minimum(table[:, None], table[:12]).sum(2)
+    assert (bounds >= common - 1e-9).all() and bounds[:8, :8] == pytest.approx(common[:8, :8])
+    assert overlap_bounds(sets[:1], sets).tolist() == [[0] * len(sets)]
+
+
+def test_a_word_hash_depends_on_all_its_bytes_and_on_no_neighbour():
+    spellings = itertools.product(range(20), ["", "b", "\0", "é"], range(20))
+    distinct = pa.array(sorted({"a" * left + odd + "a" * right for left, odd, right in spellings}))
+    hashes = hash_words(distinct).tolist()
+    assert len(set(hashes)) == len(distinct) and not len(hash_words(distinct[:0]))
+    assert [hash_words(distinct[at : at + 1])[0] for at in range(len(distinct))] == hashes
+
+
 def test_one_unchanged_row_of_each_class_stays(spark):
     text, other = prose(200, 1), prose(200, 2)
     rows = [(7, text), (3, text + " more"), (3, text + " more"), (3, text), (None, text)]

@@ -10,6 +10,7 @@ from xxhash import xxh3_64_intdigest
 BATCH_BYTES = 4 << 20
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -92,11 +93,18 @@ def split_words(texts: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray
 
 
 def hash_words(words: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each word."""
-    coded = words.dictionary_encode()
-    distinct = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return hashes[coded.indices.to_numpy()]
+    """A 64-bit hash of each word. Those of up to 16 bytes are mixed as two numbers, all at once."""
+    letters, bounds = unpack(words, "u1")
+    starts, lengths = bounds[:-1], np.diff(bounds)
+    eights = np.ndarray(len(letters) + 1, "<u8", np.pad(letters, (0, 8)), strides=1)
+    heads = eights[starts] & _LOW_BYTES.take(lengths, mode="clip")
+    hashes, longer = scramble(heads + lengths.view(np.uint64) * _STEP), np.flatnonzero(lengths > 8)
+    tails = eights[starts[longer] + 8] & _LOW_BYTES.take(lengths[longer] - 8, mode="clip")
+    hashes[longer] = scramble(hashes[longer] + tails)
+    longest = longer[lengths[longer] > 16]
+    spelled = words.take(longest).cast(pa.binary()).to_numpy(zero_copy_only=False)
+    hashes[longest] = np.fromiter(map(xxh3_64_intdigest, spelled), np.uint64, len(longest))
+    return hashes
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -106,6 +114,23 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+class HashLookup:
+    """Distinct, ascending hashes, and a table of their first bits that turns most others away."""
+
+    def __init__(self, hashes: np.ndarray):
+        bits = len(hashes).bit_length() + 4
+        self.hashes, self._shift = hashes, np.uint64(64 - bits)
+        self._is_taken = np.zeros(1 << bits, bool)
+        self._is_taken[(hashes >> self._shift).view(np.int64)] = True
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the wanted hashes are among these, and in which places."""
+        likely = self._is_taken[(wanted >> self._shift).view(np.int64)].nonzero()[0]
+        places = self.hashes[:-1].searchsorted(wanted[likely])
+        is_there = self.hashes[places] == wanted[likely]
+        return likely[is_there], places[is_there]
+
+
 class RunHashes:
     """Hashes of any short runs of a sequence of hashes, each in constant time."""
 

@@ -4,8 +4,10 @@ Exact copies are merged first, and all later steps work on distinct texts. Texts
 are never expanded into all their pairs. Each is first compared with one leader, which settles a
 large family of near copies in linear time. Only texts that this leaves in different groups are then
 compared with each other, in bounded tiles that pass on just the links which unite two groups. So no
-link that could change a class is skipped. Joins on a digest, a bucket, a contest or a class are
-salted, since any of these may hold a large share of all rows.
+link that could change a class is skipped. Those pairs grow with the square of a family's size, so
+a matrix product rules out all that fall short, and just the rest are verified one by one. Joins on
+a digest, a bucket, a contest or a class are salted, since any of these may hold a large share of
+all rows.
 """
 
 from collections.abc import Iterator
@@ -17,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from viewmill.llm.arrays import BATCH_BYTES, pack, rebatch, run_starts, runs, unpack
+from viewmill.llm.arrays import BATCH_BYTES, HashLookup, pack, rebatch, run_starts, runs, unpack
 from viewmill.llm.jobs import (
     each_of,
     keeping_only_the_result,
@@ -27,7 +29,12 @@ from viewmill.llm.jobs import (
     texts_of,
     whole_text,
 )
-from viewmill.llm.weighted_minhash import WeightedMinHash, weighted_jaccard
+from viewmill.llm.weighted_minhash import (
+    WeightedMinHash,
+    WeightedSet,
+    overlap_bounds,
+    weighted_jaccard,
+)
 from viewmill.operators.graph import component_roots
 from viewmill.operators.skew import salted_join
 
@@ -44,6 +51,7 @@ _CONTENDERS = pa.schema(
 )
 _LINK = ["text_id", "challenger"]
 _TEXTS_PER_BLOCK = 512
+_FEW_PAIRS_PER_TEXT = 4
 _ROUNDING = 1e-9
 
 
@@ -138,17 +146,19 @@ def _repeated_shingles(texts: DataFrame, minhash: WeightedMinHash, slots: int) -
                         "block": pa.repeat(batch["block"][rows.start], len(bounds) - 1),
                         "slot": slot_of[bounds[:-1]],
                         "hashes": pack(hashes, bounds),
-                        "counts": pack(counts, bounds),
+                        "counts": pack(counts.astype(np.int32), bounds),
                     }
                 )
 
     def add_up(slot: pa.Table) -> pa.Table:
         hashes, bounds = unpack(slot["hashes"], "u8")
-        shingle_of = np.unique(hashes, return_inverse=True)[1]
-        counts = np.bincount(shingle_of, unpack(slot["counts"], "i8")[0]).astype(np.int64)
-        repeated = np.flatnonzero((counts > 1)[shingle_of])
+        in_block, ascending = unpack(slot["counts"], "i4")[0], np.sort(hashes)
+        again = ascending[1:][ascending[1:] == ascending[:-1]]
+        several = np.sort(np.concatenate([again, hashes[in_block > 1]]))
+        repeated, shingle_of = HashLookup(several[run_starts(several)]).find(hashes)
+        counts = np.bincount(shingle_of, in_block[repeated]).astype(np.int64)
         bounds = np.searchsorted(repeated, bounds)
-        columns = [pack(hashes[repeated], bounds), pack(counts[shingle_of[repeated]], bounds)]
+        columns = [pack(hashes[repeated], bounds), pack(counts[shingle_of], bounds)]
         answers = pa.table([slot["block"], slot["slot"], *columns], slot.column_names)
         return answers.filter(np.diff(bounds) > 0)
 
@@ -169,11 +179,17 @@ def _contenders(
         counts, rows = unpack(known["counts"], "i8")[0][places], []
         if not len(hashes):
             return _CONTENDERS.empty_table()
+        lookup, needed = HashLookup(hashes), minhash.threshold - _ROUNDING
         for row, (own, occurrences) in enumerate(minhash.shingles(block["text"])):
-            places = np.searchsorted(hashes[:-1], own)
-            holders = np.where(hashes[places] == own, counts[places], 1)
+            shared, places = lookup.find(own)
+            # No occurrence of a shared shingle weighs more than a shingle that is not shared.
+            at_most = occurrences[shared].sum()
+            if at_most < needed * (at_most + len(own) - len(shared)):
+                continue
+            holders = np.ones(len(own), np.int64)
+            holders[shared] = counts[places]
             weights = minhash.weights(occurrences, holders, total)
-            if weights[holders > 1].sum() >= (minhash.threshold - _ROUNDING) * weights.sum():
+            if weights[shared].sum() >= needed * weights.sum():
                 signature = minhash.signature(own, weights)
                 rows.append(
                     {
@@ -279,8 +295,9 @@ def _link_cells(tile: pa.Table, minhash: WeightedMinHash, total: int) -> Iterato
 
     for cell in runs(tile["cell"].to_numpy()):
         seats = np.arange(cell.start, cell.stop)
-        for own in seats[challenges[cell]]:
-            others = seats[~challenges[cell] & (groups[cell] != groups[own])]
+        sides = seats[challenges[cell]], seats[~challenges[cell]]
+        for own, others in _within_reach(*sides, sets, holders, minhash.threshold):
+            others = others[groups[others] != groups[own]]
             others = others[(buckets[others] == buckets[own]).any(axis=1)]
             disagreements = (sketches[others] != sketches[own]).sum(axis=1)
             plausible = np.count_nonzero(disagreements <= minhash.max_disagreements)
@@ -290,3 +307,25 @@ def _link_cells(tile: pa.Table, minhash: WeightedMinHash, total: int) -> Iterato
                 if weighted_jaccard(sets[own], sets[other]) >= minhash.threshold - _ROUNDING:
                     groups[seats[groups[cell] == groups[other]]] = groups[own]
                     yield ids[other], ids[own]
+
+
+def _within_reach(
+    challengers: np.ndarray,
+    opponents: np.ndarray,
+    sets: list[WeightedSet],
+    holders: list[np.ndarray],
+    threshold: float,
+) -> list[tuple[int, np.ndarray]]:
+    """Each challenger with its opponents, less those that are sure to stay below the threshold."""
+    sides = challengers, opponents
+    if len(challengers) * len(opponents) <= _FEW_PAIRS_PER_TEXT * sum(map(len, sides)):
+        return [(own, opponents) for own in challengers]
+
+    def shared(seat: int) -> WeightedSet:
+        (hashes, weights), is_shared = sets[seat], holders[seat] > 1
+        return hashes[is_shared], weights[is_shared]
+
+    common = overlap_bounds(*([shared(seat) for seat in side] for side in sides))
+    together = np.add.outer(*([sets[seat][1].sum() for seat in side] for side in sides))
+    reaches = common >= (threshold - 2 * _ROUNDING) * (together - common)
+    return [(own, opponents[near]) for own, near in zip(challengers, reaches) if near.any()]

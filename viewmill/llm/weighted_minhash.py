@@ -1,7 +1,7 @@
 """TF-IDF weighted shingles of a text, their consistent weighted samples and their similarity."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, cached_property
 
@@ -9,7 +9,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from viewmill.llm.arrays import RunHashes, bounds_of, hash_words, ranges, scramble, split_words
+from viewmill.llm.arrays import (
+    HashLookup,
+    RunHashes,
+    bounds_of,
+    hash_words,
+    ranges,
+    run_starts,
+    scramble,
+    split_words,
+)
 
 _DRAW_BITS = 16
 _SHINGLES_AT_ONCE = 512
@@ -105,6 +114,31 @@ def weighted_jaccard(one: WeightedSet, other: WeightedSet) -> float:
     return common / (weights.sum() + other_weights.sum() - common)
 
 
+def overlap_bounds(ones: Sequence[WeightedSet], others: Sequence[WeightedSet]) -> np.ndarray:
+    """For each of some sets and each of some others, a bound on the weight they have in common.
+
+    The lesser of two weights is at most their geometric mean, and those sums are a matrix product.
+    The bound is reached unless two sets weigh a shingle differently.
+    """
+    held = np.sort(np.concatenate([hashes for hashes, _ in ones]))
+    shingles = HashLookup(held[run_starts(held)])
+    met = np.bincount(shingles.find(np.concatenate([hashes for hashes, _ in others]))[1])
+    common = HashLookup(shingles.hashes[np.flatnonzero(met)])
+
+    def strips(sets: Sequence[WeightedSet]) -> Iterator[np.ndarray]:
+        hashes, weights = map(np.concatenate, zip(*sets))
+        owners = np.repeat(np.arange(len(sets)), [len(own) for own, _ in sets])
+        entries, places = common.find(hashes)
+        numbers, columns = np.divmod(places, _SHINGLES_AT_ONCE)
+        order = np.argsort(numbers, kind="stable")
+        for part in np.split(order, run_starts(numbers[order])[1:]):
+            strip = np.zeros((len(sets), _SHINGLES_AT_ONCE))
+            strip[owners[entries[part]], columns[part]] = np.sqrt(weights[entries[part]])
+            yield strip
+
+    return sum(left @ right.T for left, right in zip(strips(ones), strips(others)))
+
+
 @cache
 def _draws(samples: int) -> tuple[np.ndarray, ...]:
     """An odd multiplier per sample, and tables of r ~ Gamma(2), ln c for c ~ Gamma(2), and β."""
