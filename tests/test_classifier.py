@@ -6,13 +6,14 @@ from dataclasses import replace
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from tests.helpers import frame, rows_of
 from viewmill.functions.sampling import split_of
 from viewmill.ml import queries, steps
 from viewmill.ml.features import Preparation, feature_table
-from viewmill.ml.forest import ForestSettings, TrainingData, fit_forest, score
+from viewmill.ml.forest import ForestSettings, TrainingData, fit_forest, fit_forests, score
 from viewmill.ml.passengers import (
     CSV_HEADER,
     PASSENGERS,
@@ -184,6 +185,28 @@ def test_tuning_refits_and_tests_only_the_best_depth(spark, passengers, tmp_path
     assert saved["0"] is None and PipelineModel.load(saved["4"]).stages[-1].getMaxDepth() == 4
 
 
+def test_tuning_grows_the_levels_of_a_fold_only_once(passengers, tmp_path, monkeypatch):
+    fit, grown = RandomForestClassifier.fit, []
+
+    def recording(classifier, rows):
+        grown.append(classifier.getMaxDepth())
+        return fit(classifier, rows)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", recording)
+    report = tune_depth(passengers, PASSENGERS, str(tmp_path), (1, 3), settings=SMALL_FOREST)
+    assert report.count() == 6 and grown == [3, 3, 3, report.where("is_best").first().max_depth]
+
+
+def test_forests_grown_together_equal_those_fitted_one_by_one(passengers):
+    data = TrainingData.of(passengers, PASSENGERS, SMALL_FOREST)
+    together = fit_forests(data, (0, 2, 5, 9), SMALL_FOREST)
+    for depth in (0, 2, 5):
+        models = together[depth], fit_forest(data, replace(SMALL_FOREST, max_depth=depth))
+        cut, fitted = (model.stages[-1] for model in models)
+        assert cut.getMaxDepth() == depth and cut.totalNumNodes == fitted.totalNumNodes
+        assert rows_of(score(models[0], passengers)) == rows_of(score(models[1], passengers))
+
+
 def test_any_number_of_category_values_is_encoded(spark):
     rows = [
         {"passenger_id": n, "survived": n % 2, "sex": f"s{n}", "embarked": f"e{n}", "age": n % 2}

@@ -1,16 +1,18 @@
 """Fitting a random forest together with its feature preparation, and using it."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmill.functions.sampling import SEED, TEST_SHARE, split_of
 from viewmill.ml.features import NAMED_INDICATORS, Preparation, TableLayout
+from viewmill.sources.scratch import scratch_folder, scratch_scope
 
 # Every partition sends its statistics for all open nodes, so there are no more than needed.
 _ROWS_PER_PARTITION = 250_000
@@ -89,6 +91,54 @@ def fit_forest(data: TrainingData, settings: ForestSettings = DEFAULT_FOREST) ->
     return PipelineModel([*stages, classifier.fit(PipelineModel(stages).transform(arranged))])
 
 
+def fit_forests(
+    data: TrainingData, depths: Sequence[int], settings: ForestSettings = DEFAULT_FOREST
+) -> dict[int, PipelineModel]:
+    """A forest for each depth limit, with the levels that they share grown only once.
+
+    Trees grow level by level, so a lower limit gives the top of a deeper forest. Each model equals
+    that of :func:`fit_forest`. Only with so many features that Spark needs several passes for one
+    of its levels are the features on offer at a node another random draw.
+    """
+    spark, deepest = data.rows.sparkSession, max(depths)
+    models = {deepest: fit_forest(data, replace(settings, max_depth=deepest))}
+    *stages, forest = models[deepest].stages
+    if lower := set(depths) - {deepest}:
+        with scratch_scope():
+            forest.save(saved := f"{scratch_folder(spark, 'forest')}/model")
+            for depth in lower:
+                models[depth] = PipelineModel([*stages, _load_top(spark, saved, depth)])
+    return models
+
+
+def _load_top(spark: SparkSession, saved: str, depth: int) -> RandomForestClassificationModel:
+    """A saved forest down to a depth. As in any fit, two leaves that predict alike become one."""
+
+    # Defined here so that it travels to the executors without the package.
+    def top_of(tree: pa.Table) -> pa.Table:
+        nodes = tree["nodeData"].combine_chunks().sort(by="id")
+
+        def branch(old_id: int, new_id: int, levels: int) -> list[dict]:
+            node = {**nodes[old_id].as_py(), "id": new_id}
+            if levels and node["leftChild"] >= 0:
+                left = branch(node["leftChild"], new_id + 1, levels - 1)
+                right = branch(node["rightChild"], new_id + 1 + len(left), levels - 1)
+                if len(left + right) > 2 or left[0]["prediction"] != right[0]["prediction"]:
+                    children = {"leftChild": left[0]["id"], "rightChild": right[0]["id"]}
+                    return [{**node, **children}, *left, *right]
+            return [{**node, "leftChild": -1, "rightChild": -1}]
+
+        top = pa.array(branch(0, 0, depth), nodes.type)
+        return pa.table({"treeID": tree["treeID"][: len(top)], "nodeData": top})
+
+    folder, nodes = scratch_folder(spark, "forest"), spark.read.parquet(f"{saved}/data")
+    nodes.groupBy("treeID").applyInArrow(top_of, nodes.schema).write.parquet(f"{folder}/data")
+    limited = F.regexp_replace("value", r'"maxDepth":\d+', f'"maxDepth":{depth}')
+    spark.read.text(f"{saved}/metadata").select(limited).write.text(f"{folder}/metadata")
+    spark.read.parquet(f"{saved}/treesMetadata").write.parquet(f"{folder}/treesMetadata")
+    return RandomForestClassificationModel.load(folder)
+
+
 def chance_of_one(probabilities: str = "probability") -> Column:
     """The chance of class 1 in a vector of class probabilities; 0 if that class was never seen."""
     return F.coalesce(F.get(vector_to_array(F.col(probabilities)), 1), F.lit(0.0))

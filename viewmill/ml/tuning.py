@@ -7,6 +7,7 @@ from functools import partial
 from statistics import mean
 from typing import NamedTuple
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from viewmill.ml.forest import (
     TrainingData,
     accuracy_on,
     fit_forest,
+    fit_forests,
     score,
 )
 from viewmill.ml.runs import Run
@@ -53,7 +55,7 @@ def tune_depth(
     """Cross-validate each depth on the training rows, refit the best and test it once.
 
     Returns one row per depth and fold. Ties go to the smallest depth. The run in ``registry`` gets
-    a record per depth and the refitted model. ``parallelism`` forests are fitted at a time.
+    a record per depth and the refitted model. ``parallelism`` folds are worked on at a time.
     """
     spark = rows.sparkSession
     run = Run(spark, registry, "tune_depth")
@@ -61,9 +63,12 @@ def tune_depth(
     folded = replace(data, rows=_with_folds(data.side("train"), layout.key, folds, settings.seed))
     fold = F.col("fold")
 
-    def try_out(depth: int, held_out: int) -> _Trial:
+    def try_out(held_out: int) -> list[_Trial]:
         others = replace(folded, rows=folded.rows.where(fold != held_out))
-        model = fit_forest(others, replace(settings, max_depth=depth))
+        models = fit_forests(others, depths, settings)
+        return [judge(models[depth], depth, held_out) for depth in depths]
+
+    def judge(model: PipelineModel, depth: int, held_out: int) -> _Trial:
         scored = score(model, folded.rows.where(fold == held_out))
         is_right = F.col("prediction") == F.col(layout.label)
         size, right = scored.agg(F.count("*"), F.count_if(is_right)).first()
@@ -71,9 +76,8 @@ def tune_depth(
             raise ValueError(f"there are too few training rows for {folds} folds")
         return _Trial(depth, held_out, size, Fraction(right, size))
 
-    # The deepest forests take longest, so they start first.
-    grid = [(depth, index + 1) for depth in sorted(depths, reverse=True) for index in range(folds)]
-    trials = sorted(in_parallel(spark, [partial(try_out, *cell) for cell in grid], parallelism))
+    steps = [partial(try_out, index + 1) for index in range(folds)]
+    trials = sorted(trial for tried in in_parallel(spark, steps, parallelism) for trial in tried)
     # As fractions, equal means are exactly equal.
     means = {d: mean(t.accuracy for t in trials if t.max_depth == d) for d in sorted(depths)}
     best = max(means, key=means.get)
