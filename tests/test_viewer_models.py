@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.helpers import AS_OF, assert_matches_sql, at, day, frame, rows_of, run_sql
 from viewmill.definitions import definition
 from viewmill.functions.sampling import split_of, uniform_of
-from viewmill.ml import queries
+from viewmill.ml import queries, recommendations
 from viewmill.ml.attribution import attribute_anonymous_events, attribute_events, learn_habits
 from viewmill.ml.propensity import train_lapse_model, viewing_features
 from viewmill.ml.recommendations import recommend_shows
@@ -21,6 +21,7 @@ from viewmill.ml.runs import read_records
 from viewmill.ml.segments import segment_viewers, taste_shares
 from viewmill.session import in_parallel
 from viewmill.sources.inputs import read_input
+from viewmill.sources.scratch import materialize
 
 
 @pytest.fixture(scope="module")
@@ -182,3 +183,26 @@ def test_recommendations_follow_taste_then_popularity_then_title(spark):
     assert rows_of(found.where("user_id IN ('fan', 'all')"), "show_rank", "show_title") == [
         *enumerate("bdec", start=1)
     ]
+
+
+def test_more_viewers_are_ranked_by_more_tasks_and_only_their_best_are_stored(spark, monkeypatch):
+    stored, largest = [], []
+
+    def recording(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(recommendations, "materialize", recording)
+    monkeypatch.setattr(recommendations, "_EVIDENCE_PER_TASK", 2_000, raising=False)
+    assets = frame(spark, "assets", [(f"m{show}", None, f"Show {show}") for show in range(30)])
+    for users in (200, 1_000):
+        views = [
+            {"user_id": f"u{user}", "media_id": f"m{(user + step) % 30}", "base_date": AS_OF}
+            for user in range(users)
+            for step in (0, 1, 5)
+        ]
+        found = recommend_shows(frame(spark, "video_views", views), assets, AS_OF, top=2)
+        written = [rows for _, rows in stored[-1].groupBy("_metadata.file_name").count().collect()]
+        assert found.count() == sum(written) == 2 * users
+        largest.append(max(written))
+    assert largest[1] < 2 * largest[0]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from viewmill.operators.cooccurrence import shared_owners
 from viewmill.operators.frames import stack
 from viewmill.operators.running import with_row_number
-from viewmill.operators.skew import salted_join
+from viewmill.operators.skew import salted_join, shuffle_width
 from viewmill.plans.catalog.shows import show_audiences
 from viewmill.sources.scratch import materialize
 
@@ -18,6 +18,9 @@ _SHRINKAGE = 10
 # A show's share of all viewers counts this much, which mostly orders shows that nothing points to.
 _POPULARITY_WEIGHT = 0.001
 
+# How many entries about a user and a show one task adds up and ranks, which bounds its memory.
+_EVIDENCE_PER_TASK = 1_000_000
+
 
 def recommend_shows(
     video_views: DataFrame, assets: DataFrame, cut_off: date, top: int = 10, neighbours: int = 20
@@ -29,31 +32,39 @@ def recommend_shows(
     adds up the lifts from the user's shows, and a little for popularity. Ties go to the title.
 
     Users are never paired with the whole catalogue: a show that nothing lifts can only make the
-    list if it is among the most popular that the user has not watched.
+    list if it is among the most popular that the user has not watched. Users are dealt out to as
+    many tasks as their evidence needs, and only their best candidates leave those tasks.
     """
     history, shows = show_audiences(video_views.where(F.col("base_date") <= cut_off), assets)
     users = materialize(history.groupBy("user_id").agg(F.count("*").alias("watched")))
     shows = with_row_number(shows, [], [-F.col("viewers"), "show"], "popularity_rank")
-    shows = materialize(shows.withColumn("share", F.col("viewers") / max(1, users.count())))
+    everyone, watched = users.agg(F.count("*"), F.coalesce(F.sum("watched"), F.lit(0))).first()
+    shows = materialize(shows.withColumn("share", F.col("viewers") / max(1, everyone)))
 
     lifted = salted_join(history, _lifts(history, shows, neighbours), ["show"])
     ranks = F.explode(F.sequence(F.lit(1).cast("long"), F.col("watched") + top))
     popular = salted_join(users.withColumn("popularity_rank", ranks), shows, ["popularity_rank"])
     evidence = [
-        lifted.select("user_id", F.inline("lifts")),
-        popular.select("user_id", "show", F.lit(0).cast("long").alias("lift")),
-        history.withColumn("is_watched", F.lit(True)),
+        lifted.select("user_id", "lifts"),
+        popular.select("user_id", _without_lift(F.col("share"))),
+        history.select("user_id", _without_lift(F.lit(0.0)), F.lit(True).alias("is_watched")),
     ]
-    candidates = (
+    # Spark would go by the few bytes of the stored history, not by the entries that it turns into.
+    entries = watched * (neighbours + 2) + everyone * top
+    tasks = max(shuffle_width(history), entries // _EVIDENCE_PER_TASK + 1)
+    score = F.sum("lift") / 1e12 + _POPULARITY_WEIGHT * F.max("share")
+    best = (
         stack(evidence)
+        .repartition(tasks, "user_id")
+        .select("user_id", "is_watched", F.inline("lifts"))
         .groupBy("user_id", "show")
-        .agg(F.sum("lift").alias("lift"), F.count("is_watched").alias("watched"))
+        .agg(score.alias("score"), F.count("is_watched").alias("watched"))
         .where(F.col("watched") == 0)
+        .withColumn("show_rank", _rank("user_id", F.desc("score"), "show"))
+        .where(F.col("show_rank") <= top)
     )
-    score = F.col("lift") / 1e12 + _POPULARITY_WEIGHT * F.col("share")
-    scored = salted_join(materialize(candidates), shows, ["show"]).withColumn("score", score)
-    rank = _rank("user_id", F.desc("score"), "show").alias("show_rank")
-    return scored.select("user_id", rank, "show_title", "score").where(F.col("show_rank") <= top)
+    titled = salted_join(materialize(best), shows, ["show"])
+    return titled.select("user_id", "show_rank", "show_title", "score")
 
 
 def _lifts(history: DataFrame, shows: DataFrame, neighbours: int) -> DataFrame:
@@ -69,9 +80,15 @@ def _lifts(history: DataFrame, shows: DataFrame, neighbours: int) -> DataFrame:
         .withColumn("place", _rank("item", F.desc("lift"), "other"))
         .where(F.col("place") <= neighbours)
         .groupBy(F.col("item").alias("show"))
-        .agg(F.collect_list(F.struct(F.col("other").alias("show"), "lift")).alias("lifts"))
+        .agg(F.collect_list(F.struct(F.col("other").alias("show"), "lift", "share")).alias("lifts"))
     )
 
 
+def _without_lift(share: Column) -> Column:
+    """A row's own ``show`` in the form of ``lifts``, lifted by nothing."""
+    entry = F.struct("show", F.lit(0).cast("long").alias("lift"), share.alias("share"))
+    return F.array(entry).alias("lifts")
+
+
 def _rank(key: str, *order: Column | str) -> Column:
     return F.row_number().over(Window.partitionBy(key).orderBy(*order))
