@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from tests.helpers import consent_rows, frame, rows_of, write_inputs
+from tests.helpers import consent_rows, frame, in_order, rows_of, setting, write_inputs
 from viewmill.cli import main
 from viewmill.plans.privacy import erasure
 from viewmill.sources.tables import read_table
@@ -75,3 +75,70 @@ def test_erasing_again_removes_nothing_more(spark, tables, requests, tmp_path, c
         receipt = read_table(spark, json.loads(capsys.readouterr().out)["receipt"])
         assert receipt.dropna().count() == erased
         assert rows_of(read_table(spark, tables["tracker_views"])) == KEPT
+
+
+@pytest.fixture(params=["10m", "-1"], ids=["broadcast", "shuffled"])
+def any_join(spark, request):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", request.param):
+        yield
+
+
+def rows_read_by(spark, action):
+    """How many rows the jobs of an action read from files, by the local executor's counter."""
+    source = spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem().getSourcesByName("executor")
+    counter = source.head().metricRegistry().counter("recordsRead")
+    earlier = counter.getCount()
+    action()
+    return counter.getCount() - earlier
+
+
+@pytest.mark.parametrize("name", ["tracker_views", "video_views"])
+def test_a_table_is_read_once_to_count_and_once_to_rewrite(
+    spark, requests, tmp_path, any_join, name
+):
+    views = [{"user_id": user, "device_id": "tv", "market": "DE"} for user in ("ann", None)] * 500
+    table = f"{tmp_path}/stored"
+    erasure.replace_table(frame(spark, name, views), table)
+    read = rows_read_by(
+        spark, lambda: erasure.erase_accounts(requests, {name: table}, f"{tmp_path}/case")
+    )
+    assert read // len(views) == 2
+
+
+def test_null_empty_and_repeated_ids_are_counted_as_they_are_erased(
+    spark, requests, tmp_path, any_join
+):
+    kept = [
+        *KEPT,
+        ("", "shared with no name", "ann", None, "DE"),
+        (None, "shared with no name", None, None, "DE"),
+        (None, "never signed in", None, None, "DE"),
+        (None, None, None, None, None),
+    ] * 2
+    erased = [
+        *ERASED,
+        ("ann", "shared with no name", None, None, "DE"),
+        (None, "never signed in", "ann", None, "DE"),
+        (None, None, "ann", None, "DE"),
+        ("ann", "", None, None, None),
+        (None, "", None, None, None),
+        (None, "own", "bob", None, "DE"),
+        (None, "own", "unknown", None, "DE"),
+    ] * 2
+    snapshots = [(None,), ("",), ("{",), ("{}",), ('{"accountId":"ann"}',)] * 2
+    inputs = {"tracker_views": kept + erased, "user_snapshots": snapshots, "screen_views": []}
+    tables = {name: f"{tmp_path}/{name}" for name in inputs}
+    for name, rows in inputs.items():
+        erasure.replace_table(frame(spark, name, rows), tables[name])
+
+    report = erasure.erase_accounts(requests, tables, f"{tmp_path}/case")
+    assert rows_of(read_table(spark, report.receipt)) == [
+        ("screen_views", None, 0),
+        ("tracker_views", "ann", 24),
+        ("tracker_views", "unknown", 2),
+        ("tracker_views", None, 16),
+        ("user_snapshots", "ann", 2),
+        ("user_snapshots", None, 8),
+    ]
+    assert report.unreadable_rows == {"user_snapshots": 6}
+    assert rows_of(read_table(spark, tables["tracker_views"])) == in_order(kept)

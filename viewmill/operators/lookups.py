@@ -1,5 +1,6 @@
 """Adding the columns of lookup tables to a large table whose keys are often null or hot."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -18,14 +19,45 @@ def look_up(rows: DataFrame, *lookups: DataFrame) -> DataFrame:
     shuffled once at most and evenly, whatever the session's settings.
     """
     columns = [*rows.columns, *(name for lookup in lookups for name in lookup.columns[1:])]
-    measured = [lookup if _is_broadcast(lookup) else materialize(lookup) for lookup in lookups]
-    if large := [lookup for lookup in measured if not _is_broadcast(lookup)]:
-        rows = _through_combinations(rows, large)
-    for lookup in filter(_is_broadcast, measured):
+    small, large = _small_and_large(lookups)
+    if large:
+        counted = rows.groupBy(F.struct(*_keys_of(large)).alias("_keys")).count()
+        rows, _ = _through_combinations(rows, counted, large)
+    for lookup in small:
         rows = rows.join(lookup, lookup.columns[0], "left")
     return rows.select(*columns)
 
 
+def look_up_with_tally(
+    rows: DataFrame, tally: DataFrame, *lookups: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`look_up` for the rows and for a tally of them, from which totals can be summed.
+
+    The tally has the lookups' keys, in every combination that the rows have, and amounts that add
+    up, among them the ``count`` of rows. A combination may repeat. Large lookups are answered once
+    for both results, and from the tally alone, so the rows are not read for that.
+    """
+    small, large = _small_and_large(lookups)
+    rows = look_up(rows, *small)
+    if large:
+        keys = _keys_of(lookups)
+        amounts = tally.drop(*keys).columns
+        sums = [F.sum(name).alias(name) for name in amounts]
+        counted = tally.groupBy(F.struct(*keys).alias("_keys")).agg(*sums)
+        rows, tally = _through_combinations(rows, counted, large, amounts)
+    return rows, look_up(tally, *small)
+
+
+def _keys_of(lookups: Sequence[DataFrame]) -> list[str]:
+    return list(dict.fromkeys(lookup.columns[0] for lookup in lookups))
+
+
+def _small_and_large(lookups: Sequence[DataFrame]) -> tuple[list[DataFrame], list[DataFrame]]:
+    measured = [lookup if _is_broadcast(lookup) else materialize(lookup) for lookup in lookups]
+    small = [lookup for lookup in measured if _is_broadcast(lookup)]
+    return small, [lookup for lookup in measured if not _is_broadcast(lookup)]
+
+
 def _is_broadcast(lookup: DataFrame) -> bool:
     """Whether the planner's own estimate of a table's size is within its threshold."""
     size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
@@ -33,10 +65,13 @@ def _is_broadcast(lookup: DataFrame) -> bool:
     return size <= settings.autoBroadcastJoinThreshold()
 
 
-def _through_combinations(rows: DataFrame, lookups: list[DataFrame]) -> DataFrame:
-    keys = list(dict.fromkeys(lookup.columns[0] for lookup in lookups))
+def _through_combinations(
+    rows: DataFrame, counted: DataFrame, lookups: list[DataFrame], amounts: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """Add the lookups' columns to the rows, and to the ``amounts`` of their counted ``_keys``."""
+    keys = counted.select("_keys.*").columns
     keyed, fingerprint = rows.withColumn("_keys", F.struct(*keys)), F.xxhash64("_keys")
-    combinations = materialize(keyed.groupBy("_keys").count())
+    combinations = materialize(counted)
     most, (total,) = 8 * shuffle_width(rows), combinations.agg(F.sum("count")).first()
     piece = max(1, (total or 0) / most)
     # Fewer than ``most`` combinations can be larger than a piece.
@@ -45,6 +80,8 @@ def _through_combinations(rows: DataFrame, lookups: list[DataFrame]) -> DataFram
     def answered(asked: DataFrame, lookup: DataFrame) -> DataFrame:
         return materialize(salted_join(asked, lookup, lookup.columns[:1], "left"))
 
-    answers = reduce(answered, lookups, combinations.select("_keys", "_keys.*")).drop(*keys)
+    answers = reduce(answered, lookups, combinations.select("_keys", "_keys.*", *amounts))
+    added = answers.select("_keys", *(name for lookup in lookups for name in lookup.columns[1:]))
     pieces = pieces_by_size(fingerprint, dict(hot), piece, most)
-    return join_in_pieces(keyed, answers, ["_keys"], pieces, "left")
+    joined = join_in_pieces(keyed, added, ["_keys"], pieces, "left")
+    return joined.drop("_keys"), answers.drop("_keys")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmill.operators.frames import stack
-from viewmill.operators.lookups import look_up
+from viewmill.operators.lookups import look_up_with_tally
 from viewmill.session import in_parallel
 from viewmill.sources.batches import BatchLog
 from viewmill.sources.inputs import read_input
@@ -74,9 +74,9 @@ def erase_accounts(requests: DataFrame, tables: Mapping[str, str], folder: str)
 
     def erase_from(name: str) -> DataFrame:
         stored = read_table(spark, tables[name])
-        marked = _with_erased_account(stored, name, accounts)
-        counts = marked.groupBy(F.col("_erased").alias("account_id")).agg(
-            F.count("*").alias("n_rows"), F.count_if("_is_unreadable").alias("unreadable")
+        marked, tally = _with_erased_account(stored, name, accounts)
+        counts = tally.groupBy(F.col("_erased").alias("account_id")).agg(
+            F.sum("count").alias("n_rows"), F.sum("unreadable").alias("unreadable")
         )
         journal = BatchLog(spark, f"{folder}/journal/{size}_{digest}/{name}", _COUNTS)
         journal.append(0, counts)
@@ -95,8 +95,14 @@ def _tidy(account: Column) -> Column:
     return F.btrim(F.lower(account), F.lit(" \t"))
 
 
-def _with_erased_account(rows: DataFrame, name: str, accounts: DataFrame) -> DataFrame:
-    """Add ``_erased``, the row's account if that is requested, and ``_is_unreadable``."""
+def _with_erased_account(
+    rows: DataFrame, name: str, accounts: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The rows and a tally of them, both with ``_erased``: the account, if that is requested.
+
+    The tally has a ``count`` of rows and of ``unreadable`` ones. For a table with devices it comes
+    from the same pass that finds the devices' owners.
+    """
     user, is_unreadable = F.lit(None).cast("string"), F.lit(False)
     if key := _JSON_ACCOUNT_KEYS.get(name):
         rows = parse_messages(rows, f"{key} string")
@@ -104,16 +110,29 @@ def _with_erased_account(rows: DataFrame, name: str, accounts: DataFrame) -> Dat
     elif "user_id" in rows.columns:
         user = F.col("user_id")
     named = F.coalesce(user, "distinct_id") if "distinct_id" in rows.columns else user
-    rows = rows.withColumns({"_named": _tidy(named), "_is_unreadable": is_unreadable})
+    rows = rows.withColumn("_named", _tidy(named))
     lookups = [accounts.select("account_id", "account_id").toDF("_named", "_by_name")]
+    unreadable = is_unreadable.cast("int").alias("unreadable")
 
     if column := _DEVICE_COLUMNS.get(name):
         device = F.when(F.col(column).isNotNull(), F.struct("market", column))
-        owners = rows.where(user.isNotNull() & device.isNotNull()).groupBy(device.alias("_device"))
-        owners = owners.agg(F.min("_named").alias("account_id"), F.max("_named").alias("other"))
-        sole = materialize(owners.where(F.col("account_id") == F.col("other")))
-        requested = sole.join(accounts, "account_id")
-        lookups.append(requested.select("_device", F.col("account_id").alias("_by_device")))
+        uses = rows.groupBy("market", column, "_named", user.isNull().alias("is_anonymous"))
+        uses, is_anonymous = materialize(uses.count()), F.col("is_anonymous")
+        sign_ins = uses.where(~is_anonymous).select(device.alias("_device"), "_named")
+        lookups.append(_unshared_devices(sign_ins, accounts))
         rows = rows.withColumn("_device", F.when(user.isNull(), device))
+        uses = uses.withColumn("_device", F.when(is_anonymous, device))
+        tally = uses.select("_named", "_device", "count", unreadable)
+    else:
+        tally = rows.select("_named", F.lit(1).alias("count"), unreadable)
     erased = F.coalesce(*(lookup.columns[1] for lookup in lookups))
-    return look_up(rows, *lookups).withColumn("_erased", erased)
+    rows, tally = look_up_with_tally(rows, tally, *lookups)
+    return rows.withColumn("_erased", erased), tally.withColumn("_erased", erased)
+
+
+def _unshared_devices(sign_ins: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each ``_device`` whose only account is a requested one, with that as ``_by_device``."""
+    owners = sign_ins.where(F.col("_device").isNotNull()).groupBy("_device")
+    owners = owners.agg(F.min("_named").alias("account_id"), F.max("_named").alias("other"))
+    requested = owners.where(F.col("account_id") == F.col("other")).join(accounts, "account_id")
+    return materialize(requested.select("_device", F.col("account_id").alias("_by_device")))
