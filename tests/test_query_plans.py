@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.helpers import frame, rows_of, rows_per_task, setting
 from viewmill.operators.cooccurrence import basket_tiles
 from viewmill.operators.running import with_row_number
+from viewmill.plans.usage.sessions import session_summaries
 from viewmill.plans.viewing.engagement import enrich_views
 from viewmill.registry import named_queries
 
@@ -57,6 +58,11 @@ def test_a_message_and_its_time_are_parsed_once(plan_of):
     assert (plan.count("from_json("), plan.count("regexp_extract(")) == (1, 1)
 
 
+def test_a_session_is_summed_up_with_one_shuffle_and_one_sort(plan_of):
+    steps = re.findall(r"\(\d+\) (Exchange|Sort|HashAggregate)\b", plan_of("session_summaries"))
+    assert steps == ["Exchange", "Sort"]
+
+
 def test_filters_reach_the_scan(plan_of):
     (scan,) = scans_of(plan_of("heavy_viewers"), "video_views")
     assert "EqualTo(device_platform,ott)" in scan and "GreaterThan(base_date,2024-10-24)" in scan
@@ -86,6 +92,28 @@ def bare(spark):
     return session
 
 
+def test_an_oversized_session_is_not_sent_to_one_task(bare):
+    views = bare.range(200_000).selectExpr(
+        "id AS event_seq",
+        "'DE' AS market",
+        "if(id < 100, string(id), 'hot') AS session_installation_id",
+        "'1' AS session_instance_id",
+        "timestamp_ntz '2024-10-01 10:00:00' AS ingestion_ntz",
+        "'Home' AS screen_name",
+        "'u' AS user_id",
+    )
+    summaries = session_summaries(views)
+    assert sorted(row.view_count for row in summaries.collect()) == [1] * 100 + [199_900]
+
+    def rows_dealt_by_session(node):
+        if node.nodeName() == "Exchange":
+            return node.metrics().apply("shuffleRecordsWritten").value()
+        children = node.children()
+        return sum(rows_dealt_by_session(children.apply(n)) for n in range(children.size()))
+
+    assert 100 < rows_dealt_by_session(summaries._jdf.queryExecution().executedPlan()) <= 116
+
+
 def test_null_and_popular_catalogue_ids_fill_no_task(spark, bare):
     def enriched(session):
         views = session.range(30_000).selectExpr(

@@ -1,10 +1,13 @@
 """Installations, sessions and active users."""
 
-from tests.helpers import at, day, frame, rows_of
+import pytest
+
+from tests.helpers import at, day, frame, rows_of, setting
+from viewmill.operators.skew import DEFAULT_HOT_KEY_ROWS, HOT_KEY_ROWS
 from viewmill.plans.usage import queries
 from viewmill.plans.usage.activity import rolling_active_users
 from viewmill.plans.usage.installations import installation_histogram
-from viewmill.plans.usage.sessions import landing_sessions, screen_transitions
+from viewmill.plans.usage.sessions import landing_sessions, screen_transitions, session_summaries
 
 
 def screen_views(spark, *views):
@@ -54,6 +57,31 @@ def test_a_redelivered_view_is_no_transition_but_a_repeated_screen_is(spark):
     assert transitions == [("Home", "Home", 1, 0.5), ("Home", None, 1, 0.5)]
 
 
+@pytest.mark.parametrize("hot_key_rows", [DEFAULT_HOT_KEY_ROWS, 4, 1])
+def test_summaries_treat_copies_and_nulls_alike_in_sessions_of_any_size(spark, hot_key_rows):
+    first = {**view("long", None, "05-01 10:00"), "event_seq": -1}
+    unnumbered = {**view("", "Home", "05-01 10:00"), "event_seq": None, "user_id": ""}
+    middle = {**view("long", "Search", "05-01 11:00"), "event_seq": -2}
+    views = screen_views(
+        spark,
+        *[first, unnumbered] * 2,
+        {**view("long", "Login", "05-01 10:00"), "user_id": "v"},
+        middle,
+        {**middle, "screen_name": None},
+        {**view("long", "Player", "05-02 10:00"), "user_id": "u"},
+        view("long", "Undated", None),
+        view(None, "Home", "05-01 10:00"),
+        {**first, "market": None},
+    )
+    start, end = at("05-01 10:00"), at("05-02 10:00")
+    with setting(spark, HOT_KEY_ROWS, hot_key_rows):
+        assert rows_of(session_summaries(views)) == [
+            ("CH", "i", "", start, start, "Home", "Home", 1, "", False),
+            ("CH", "i", "long", start, end, None, "Player", 5, "v", True),
+        ]
+        assert session_summaries(screen_views(spark)).isEmpty()
+
+
 def test_a_rolling_window_includes_both_of_its_ends(spark):
     visits = [("a", "05-01"), ("b", "05-15"), ("b", "05-16"), ("c", "05-31"), ("c", "06-01")]
     views = screen_views(spark, *[{"user_id": user, "base_date": day(on)} for user, on in visits])

session_summaries: shuffle a session's views once

Symptom: Building the session table shuffled 142 MB for 22 MB of input.
Evidence: Dropping copies dealt the views out by all their columns (60 MB). That scattered each session, so 954,629 partial summaries (82 MB) were shuffled again for 275,476 sessions.
Fix: Deal the views out by session, then drop copies and sum up over one sort. Oversized sessions keep the two shuffles, so that none fills a task.
Effect: at 1 GB of input CPU 320 -> 286 s, shuffle 1.52 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.36 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 336 -> 36 MB; at 6 GB of input CPU 1217 -> 748 s, shuffle 9.91 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 2.18 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 570 -> 84 MB; with hot keys, at 1 GB of input CPU 304 -> 324 s, shuffle 1.43 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.58 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 336 -> 71 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from viewmill.functions.dates import midnight
 from viewmill.operators.keyed import first_per_key, nulls_last
 from viewmill.operators.running import min_after, with_row_number, with_running
+from viewmill.operators.skew import pieces_per_key, shuffle_width
 
 SESSION = ("market", "session_installation_id", "session_instance_id")
 VIEW_FIELDS = ("event_seq", "screen_name", "ingestion_ntz", "base_date")
@@ -49,20 +50,23 @@ def screen_index(screen_views: DataFrame) -> DataFrame:
 
 
 def session_summaries(screen_views: DataFrame) -> DataFrame:
-    """One row per identified session: its span, entry and exit screen, length and first user."""
-    views = placed_views(screen_views, "screen_name", "user_id").distinct()
+    """One row per identified session: its span, entry and exit screen, length and first user.
+
+    A session's views are shuffled once, to the task that sums them up. Only those of an oversized
+    session are spread over all tasks, whose partial summaries then take a second shuffle.
+    """
+    views = placed_views(screen_views, "screen_name", "user_id")
+    pieces = pieces_per_key(views, SESSION)
+    ordinary = views if pieces is None else views.where(pieces == 1)
+    copies = ordinary.repartition(shuffle_width(views), *SESSION).groupBy(*views.columns)
+    # Spark aggregates a struct by sorting, and the session's columns come first. So one sort serves
+    # to drop copies and to sum up, where distinct() would hold two hash tables besides.
     position = F.struct("ingestion_ntz", "event_seq")
-    first_user = F.min_by("user_id", F.when(F.col("user_id").isNotNull(), position))
-    starts_anonymous = F.min_by("user_id", position).isNull()
-    return views.groupBy(*SESSION).agg(
-        F.min("ingestion_ntz").alias("started_at"),
-        F.max("ingestion_ntz").alias("ended_at"),
-        F.min_by("screen_name", position).alias("entry_screen"),
-        F.max_by("screen_name", position).alias("exit_screen"),
-        F.count("*").alias("view_count"),
-        first_user.alias("user_id"),
-        (starts_anonymous & first_user.isNotNull()).alias("signed_in_midway"),
-    )
+    summaries = _summarise(copies.agg(F.first(position).alias("position")))
+    if pieces is None:
+        return summaries
+    oversized = views.where(pieces > 1).distinct().withColumn("position", position)
+    return summaries.unionByName(_summarise(oversized))
 
 
 def screen_transitions(screen_views: DataFrame) -> DataFrame:
@@ -89,3 +93,19 @@ def placed_views(screen_views: DataFrame, *fields: str) -> DataFrame:
     """The views whose session and time are known."""
     known = [*SESSION, "ingestion_ntz"]
     return screen_views.dropna(subset=known).select(*known, "event_seq", *fields)
+
+
+def _summarise(views: DataFrame) -> DataFrame:
+    """Sum up distinct views, which ``position`` puts in order within their session."""
+    position = F.col("position")
+    first_user = F.min_by("user_id", F.when(F.col("user_id").isNotNull(), position))
+    starts_anonymous = F.min_by("user_id", position).isNull()
+    return views.groupBy(*SESSION).agg(
+        F.min("ingestion_ntz").alias("started_at"),
+        F.max("ingestion_ntz").alias("ended_at"),
+        F.min_by("screen_name", position).alias("entry_screen"),
+        F.max_by("screen_name", position).alias("exit_screen"),
+        F.count("*").alias("view_count"),
+        first_user.alias("user_id"),
+        (starts_anonymous & first_user.isNotNull()).alias("signed_in_midway"),
+    )
