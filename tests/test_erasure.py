@@ -142,3 +142,14 @@ def test_null_empty_and_repeated_ids_are_counted_as_they_are_erased(
     ]
     assert report.unreadable_rows == {"user_snapshots": 6}
     assert rows_of(read_table(spark, tables["tracker_views"])) == in_order(kept)
+
+
+def test_a_few_requests_may_own_too_many_devices_to_broadcast(spark, requests, tmp_path):
+    owned = [(user, f"tv {n}", None, None, "DE") for n in range(5_000) for user in ("ann", None)]
+    table = f"{tmp_path}/stored"
+    erasure.replace_table(frame(spark, "tracker_views", KEPT + ERASED + owned), table)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "4k"):
+        report = erasure.erase_accounts(requests, {"tracker_views": table}, f"{tmp_path}/case")
+    receipt = read_table(spark, report.receipt)
+    assert rows_of(receipt, "account_id", "n_rows") == [("ann", 10_006), (None, 4)]
+    assert rows_of(read_table(spark, table)) == KEPT
